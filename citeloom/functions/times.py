@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from itertools import pairwise
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -26,6 +27,13 @@ def period_number(moment: Column | str, span: timedelta) -> Column:
     return F.call_function("div", elapsed - F.pmod(elapsed, length), length)
 
 
+def equal_periods(rows: DataFrame, moment: str, count: int) -> list[Column]:
+    """Filters that cut the time span of ``rows`` into ``count`` periods. Every row passes exactly one."""
+    first, last = (end or 0 for end in rows.agg(F.unix_micros(F.min(moment)), F.unix_micros(F.max(moment))).first())
+    borders = [F.timestamp_micros(F.lit(first + (last + 1 - first) * n // count)) for n in range(count + 1)]
+    return [(F.col(moment) >= start) & (F.col(moment) < end) for start, end in pairwise(borders)]
+
+
 def week_start(moment: Column | str) -> Column:
     """The Monday of the timestamp's week."""
     day = F.date_from_unix_date(period_number(moment, timedelta(days=1)).cast("int"))

@@ -38,7 +38,8 @@ def train(paper_terms: DataFrame, labels: DataFrame) -> DataFrame:
 def predict(model: DataFrame, paper_terms: DataFrame) -> DataFrame:
     """``(paper_id, predicted_field)`` for the papers that have a term which the model knows."""
     evidence = paper_terms.join(model, "term").groupBy("paper_id", "field").agg(F.sum("weight").alias("score"))
-    best = top_k(evidence.withColumn("score", F.rint(F.col("score") * 1e6)), [F.desc("score"), "field"], 1, ["paper_id"])
+    rounded = evidence.withColumn("score", F.rint(F.col("score") * 1e6))
+    best = top_k(rounded, [F.desc("score"), "field"], 1, ["paper_id"])
     return best.selectExpr("paper_id", "field AS predicted_field")
 
 

@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.models.logistic import fit_probability
-from citeloom.operators import graph
+from citeloom.operators import graph, motifs
 from citeloom.operators.ordering import top_k
 from citeloom.sources.scratch import materialize
-from citeloom.sources.tables import spread
 
-# How many of its most cited references a paper recommends to its citers, and how many of its most
-# cited papers a field or the whole graph does.
-PASSED_ON = 10
+# How many of its most cited papers a field, and the whole graph, nominate to everyone.
 FIELD_LEADERS = 10
 OVERALL_LEADERS = 3
 
@@ -49,8 +46,7 @@ def _nominate(citing: DataFrame, evidence: DataFrame, profiles: DataFrame) -> Da
     """``(src, dst, n_paths, overall)``: references of references, leaders of the own field, and overall leaders."""
     cited = graph.at_end(profiles, "dst", n_citers="n_citers", field="field")
     most_cited = [F.desc("n_citers"), "dst"]
-    passed_on = materialize(top_k(evidence.join(cited, "dst"), most_cited, PASSED_ON, ["src"]).selectExpr("src AS via", "dst"))
-    by_path = spread(evidence).withColumnRenamed("dst", "via").join(passed_on, "via")
+    by_path = motifs.path_counts(evidence).where("NOT is_cited")
 
     field_leaders = materialize(top_k(cited.where("field IS NOT NULL"), most_cited, FIELD_LEADERS, ["field"]))
     by_field = citing.join(graph.at_end(profiles, "src", field="field"), "src").join(field_leaders, "field")
@@ -58,7 +54,7 @@ def _nominate(citing: DataFrame, evidence: DataFrame, profiles: DataFrame) -> Da
     leaders = [row.dst for row in cited.orderBy(*most_cited).take(OVERALL_LEADERS)]
     overall = citing.withColumn("dst", F.explode(F.lit(leaders).cast("array<bigint>")))
     return (
-        by_path.selectExpr("src", "dst", "1 AS n_paths", "0 AS overall")
+        by_path.selectExpr("from_id AS src", "to_id AS dst", "m AS n_paths", "0 AS overall")
         .union(by_field.selectExpr("src", "dst", "0", "0"))
         .union(overall.selectExpr("src", "dst", "0", "1"))
         .where("src != dst")

@@ -14,8 +14,8 @@ from citeloom.functions.text import terms
 from citeloom.operators import matching, tfidf
 from citeloom.operators.ordering import top_k
 from citeloom.operators.similarity import nearest_neighbours
+from citeloom.session import side_by_side
 from citeloom.sources.scratch import materialize
-from citeloom.sources.tables import spread
 
 CONTEXTS_PER_TERM = 12
 _QUALITY = 0.8
@@ -23,11 +23,14 @@ _QUALITY = 0.8
 
 def _usage_vectors(uses: DataFrame, keywords: DataFrame) -> DataFrame:
     """``(id, feature, weight)``: each used term's strongest contexts, by count times pointwise mutual information."""
-    contexts = keywords.selectExpr("paper_id", "term AS feature")
-    meetings = materialize(spread(contexts).join(uses.selectExpr("paper_id", "term AS id"), "paper_id").groupBy("id", "feature").count())
-    of_term = materialize(meetings.groupBy("id").agg(F.sum("count").alias("of_term")))
-    of_context = materialize(meetings.groupBy("feature").agg(F.sum("count").alias("of_context")))
-    total = of_term.agg(F.sum("of_term")).first()[0] or 0
+    in_context = uses.selectExpr("paper_id", "term AS id").join(keywords.toDF("paper_id", "feature"), "paper_id")
+    meetings = materialize(in_context.groupBy("id", "feature").count())
+    of_term, of_context, total = side_by_side(
+        uses.sparkSession,
+        lambda: materialize(meetings.groupBy("id").agg(F.sum("count").alias("of_term"))),
+        lambda: materialize(meetings.groupBy("feature").agg(F.sum("count").alias("of_context"))),
+        lambda: meetings.agg(F.sum("count")).first()[0] or 0,
+    )
     weight = F.sqrt("count") * F.log(F.col("count") / F.col("of_term") * total / F.col("of_context"))
     weighted = meetings.join(of_term, "id").join(of_context, "feature").select("id", "feature", weight.alias("weight"))
     return top_k(weighted.where("id != feature"), [F.desc("weight"), "feature"], CONTEXTS_PER_TERM, ["id"]).drop("rk")
@@ -41,21 +44,20 @@ def widen_requests(abstracts: DataFrame, requests: DataFrame, k: int, enough: in
     """
     all_keywords = materialize(tfidf.keywords(abstracts).select("paper_id", "term"))
     sizes = matching.term_sizes(all_keywords).where("n_postings > 1")
-    keywords = all_keywords.join(sizes, "term", "left_semi")
+    keywords = all_keywords.join(sizes, "term", "left_semi").select("paper_id", "term")
 
     texts = requests.select("keywords").where("keywords != ''").distinct()
     cleaned = texts.withColumn("words", F.array_distinct(terms(F.translate("keywords", ",", " "))))
     as_requests = cleaned.selectExpr("keywords AS request_id", "array_join(words, ',') AS keywords")
-    matches = matching.count_matches(as_requests, keywords).selectExpr("request_id AS keywords", "n_strict_matches AS n_matches")
+    counted = matching.count_matches(as_requests, keywords)
+    matches = counted.selectExpr("request_id AS keywords", "n_strict_matches AS n_matches")
     thin = cleaned.join(matches.where(F.col("n_matches") < enough), "keywords")
     words = materialize(thin.select("keywords", "n_matches", F.explode("words").alias("word")))
 
     asked = materialize(words.selectExpr("word AS term").distinct())
     asked_uses = tfidf.term_frequencies(abstracts).join(asked, "term", "left_semi")
-    uses = keywords.unionByName(asked_uses.drop("tf")).distinct()
-    neighbours = nearest_neighbours(
-        _usage_vectors(uses, keywords), CONTEXTS_PER_TERM, k, _QUALITY, asked.toDF("id"), sizes.selectExpr("term AS id")
-    )
+    vectors = _usage_vectors(keywords.unionByName(asked_uses.drop("tf")).distinct(), keywords)
+    neighbours = nearest_neighbours(vectors, k, _QUALITY, of=asked.toDF("id"), among=sizes.selectExpr("term AS id"))
     related = neighbours.toDF("word", "rk", "term", "similarity").join(sizes, "term")
     return words.join(related, "word").selectExpr(
         "keywords", "n_matches", "word", "rk", "term AS related_term", "similarity", "n_postings AS n_papers"

@@ -32,11 +32,13 @@ def describe_entries(
     entries = shown.distinct().withColumn("words", words)
     posted = postings.select(F.lower("term").alias("term"), "paper_id").distinct()
     asked = entries.select(*_ENTRY, "paper_id", F.explode("words").alias("term"))
-    matched = asked.join(posted, ["term", "paper_id"], "left_semi").groupBy(*_ENTRY).agg(F.count("*").alias("n_matched"))
+    found = asked.join(posted, ["term", "paper_id"], "left_semi")
+    matched = found.groupBy(*_ENTRY).agg(F.count("*").alias("n_matched"))
 
     read_fields = histories.join(papers, "paper_id").where("field IS NOT NULL").groupBy("reader_id", "field").count()
     read_totals = read_fields.groupBy("reader_id").agg(F.sum("count").alias("total"))
-    affinities = read_fields.join(read_totals, "reader_id").selectExpr("reader_id", "field", "count / total AS affinity")
+    affinity = F.expr("count / total AS affinity")
+    affinities = read_fields.join(read_totals, "reader_id").select("reader_id", "field", affinity)
     return materialize(
         with_citations(entries.join(papers, "paper_id", "left"), counts)
         .join(materialize(affinities), ["reader_id", "field"], "left")

@@ -27,9 +27,8 @@ def recommend(histories: DataFrame, k: int) -> DataFrame:
     """
     popularity = materialize(histories.groupBy("paper_id").agg(F.count("*").alias("n_readers")))
     read_together = top_cocited(histories.selectExpr("reader_id AS src", "paper_id AS dst"), NEIGHBOURS)
-    neighbours = materialize(
-        read_together.join(popularity, "paper_id").selectExpr("paper_id", "other_id", "n_citers / sqrt(n_readers + 2) AS vote")
-    )
+    vote = F.expr("n_citers / sqrt(n_readers + 2) AS vote")
+    neighbours = materialize(read_together.join(popularity, "paper_id").select("paper_id", "other_id", vote))
     voted = (
         spread(histories)
         .join(neighbours, "paper_id")
@@ -40,7 +39,8 @@ def recommend(histories: DataFrame, k: int) -> DataFrame:
     order = [F.desc("score"), "paper_id"]
     lists = materialize(top_k(voted, order, k, ["reader_id"]))
 
-    short = materialize(histories.select("reader_id").distinct().join(lists.where(F.col("rk") == k), "reader_id", "left_anti"))
+    readers = histories.select("reader_id").distinct()
+    short = materialize(readers.join(lists.where(F.col("rk") == k), "reader_id", "left_anti"))
     taken = histories.select("reader_id", "paper_id").union(lists.select("reader_id", "paper_id"))
     filler = most_popular_unread(short, taken, popularity, "n_readers", k)
     filled = lists.drop("rk").unionByName(filler.selectExpr("reader_id", "paper_id", "-1 / n_readers AS score"))

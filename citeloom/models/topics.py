@@ -37,7 +37,8 @@ def discover_topics(abstracts: DataFrame, n_topics: int, seed: int) -> Topics:
     """Cluster the papers into at most ``n_topics`` topics. A paper's rows count together."""
     most_rows = max(_MIN_ROWS, _MAX_ROW_SHARE * abstracts.count())
     usable = F.col("df").between(_MIN_ROWS, most_rows) & (F.octet_length("term") <= _MAX_TERM_BYTES)
-    vocabulary = materialize(tfidf.document_frequencies(abstracts).where(usable).orderBy(F.desc("df"), "term").limit(MAX_TERMS))
+    commonest_first = tfidf.document_frequencies(abstracts).where(usable).orderBy(F.desc("df"), "term")
+    vocabulary = materialize(commonest_first.limit(MAX_TERMS))
 
     present = spread(abstracts).select("paper_id", F.explode(F.array_distinct(terms("text"))).alias("term"))
     known_terms = F.collect_set(F.when(F.col("df").isNotNull(), F.col("term"))).alias("terms")

@@ -1,20 +1,21 @@
 """The history recommender: papers cited repeatedly by the papers that a reading history cites.
 
 A paper is *referred* if a history paper cites it. Its *support* counts the edges that reach it
-from referred papers. A history is a table with ``paper_id``; with ``by`` it holds many histories.
-No step groups by reader alone, so a shared account with a huge history spreads like any other.
+from referred papers. One history is a table of ``paper_id``; the histories of many readers also
+have ``reader_id``, and go with folded, materialized edges. Evidence is grouped by reader and paper
+together, so a shared account with a huge history spreads over the cluster like any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators import graph
 from citeloom.operators.ordering import top_k
-from citeloom.operators.unread import most_popular_unread
+from citeloom.operators.unread import first_unread, mark_history, most_popular_unread
 from citeloom.sources.scratch import materialize
 
 LIST_LENGTH = 5
@@ -23,6 +24,11 @@ LIST_LENGTH = 5
 # triangle or diamond suffices; the strict one asks for more.
 STRICT, LOOSE = 3, 2
 
+# Hubs are the papers with the longest reference lists: at most this many, each with more than this
+# many references. Their lists are walked once for all readers, and every other list once per reader.
+MAX_HUBS = 32
+HUB_REFERENCES = 2_000
+
 
 def reader_histories(reads: DataFrame) -> DataFrame:
     """The distinct ``(reader_id, paper_id)`` pairs of a reading log."""
@@ -31,42 +37,99 @@ def reader_histories(reads: DataFrame) -> DataFrame:
 
 def referred_papers(edges: DataFrame, histories: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct papers that each history cites."""
-    cited = edges.join(histories.select(*by, F.col("paper_id").alias("src")), "src")
+    cited = edges.where("dst IS NOT NULL").join(histories.select(*by, F.col("paper_id").alias("src")), "src")
     return cited.select(*by, F.col("dst").alias("paper_id")).distinct()
 
 
-def recommend(
-    edges: DataFrame, histories: DataFrame, by: Sequence[str] = (), threshold: int = STRICT, unread_only: bool = False
-) -> DataFrame:
-    """``(*by, paper_id, referred, support)`` for the papers whose ``referred + support`` reaches ``threshold``."""
-    referred = referred_papers(edges, histories, by)
+def _weigh(edges: DataFrame, referred: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, paper_id, referred, support)`` for the ``referred`` papers and those that they cite."""
     supported = edges.join(referred.withColumnRenamed("paper_id", "src"), "src")
-    evidence = supported.selectExpr(*by, "dst AS paper_id", "0 AS referred", "n_edges AS support", "false AS is_read")
-    evidence = evidence.union(referred.selectExpr(*by, "paper_id", "1", "0L", "false"))
-    if unread_only:
-        evidence = evidence.union(histories.selectExpr(*by, "paper_id", "0", "0L", "true"))
-    totals = evidence.groupBy(*by, "paper_id").agg(
-        F.max("referred").cast("double").alias("referred"),
-        F.sum("support").cast("double").alias("support"),
-        F.max("is_read").alias("is_read"),
+    return (
+        supported.selectExpr(*by, "dst AS paper_id", "0D AS referred", "n_edges AS support")
+        .union(referred.selectExpr(*by, "paper_id", "1D", "0L"))
+        .groupBy(*by, "paper_id")
+        .agg(F.max("referred").alias("referred"), F.sum("support").cast("double").alias("support"))
     )
-    return totals.where((F.col("referred") + F.col("support") >= threshold) & ~F.col("is_read")).drop("is_read")
 
 
-def best_papers(
-    edges: DataFrame,
-    histories: DataFrame,
-    by: Sequence[str] = ("reader_id",),
-    k: int = LIST_LENGTH,
-    unread_only: bool = False,
+def _reaches(threshold: int) -> Column:
+    return F.col("referred") + F.col("support") >= threshold
+
+
+def most_supported(candidates: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` candidates with most support as ``rk``, ties to the smaller id."""
+    best = top_k(candidates, [F.desc("support"), "paper_id"], k, by)
+    return best.select(*by, "rk", "paper_id", "referred", "support")
+
+
+def recommend(edges: DataFrame, history: DataFrame, threshold: int = STRICT, unread_only: bool = False) -> DataFrame:
+    """``(paper_id, referred, support)`` for one history: the papers whose sum of the two reaches ``threshold``."""
+    found = _weigh(edges, referred_papers(edges, history)).where(_reaches(threshold))
+    return found.join(history, "paper_id", "left_anti") if unread_only else found
+
+
+def recommend_to_readers(
+    edges: DataFrame, histories: DataFrame, k: int | None = None, threshold: int = STRICT, unread_only: bool = False
+) -> DataFrame:
+    """``recommend`` for every reader at once. With ``k``, only each reader's best papers, numbered in ``rk``."""
+    long_lists = edges.groupBy("src").count().where(F.col("count") > HUB_REFERENCES)
+    hubs = [row.src for row in long_lists.orderBy(F.desc("count"), "src").take(MAX_HUBS)]
+    if hubs:
+        weighed = _weigh_around_hubs(edges, histories, hubs, k, threshold, unread_only)
+    else:
+        weighed = _weigh(edges, referred_papers(edges, histories, ["reader_id"]), ["reader_id"])
+    found = weighed.where(_reaches(threshold))
+    if unread_only:
+        found = found.join(histories, ["reader_id", "paper_id"], "left_anti")
+    return found if k is None else most_supported(found, k, ["reader_id"])
+
+
+def _weigh_around_hubs(
+    edges: DataFrame, histories: DataFrame, hubs: list[int], k: int | None, threshold: int, unread_only: bool
 ) -> DataFrame:
-    """Each history's ``k`` recommendations with most support as ``rk``, ties to the smaller id."""
-    candidates = recommend(edges, histories, by, unread_only=unread_only)
-    return top_k(candidates, [F.desc("support"), "paper_id"], k, by).select(*by, "rk", "paper_id", "referred", "support")
+    """The exact evidence for every paper that can be recommended, without pairing readers with a hub's references.
+
+    A reader's ``profile`` tells which hubs they read and which their other reading cites. What
+    follows from a profile is weighed once and looked up for the papers in a reader's own evidence.
+    Any other paper has just the profile's figures, so only the profile's best can be recommended.
+    """
+    is_hub = F.col("paper_id").isin(hubs)
+    referred = materialize(referred_papers(edges, histories.where(~is_hub), ["reader_id"]))
+    contacts = histories.withColumn("is_read", F.lit(True)).unionByName(referred.withColumn("is_read", F.lit(False)))
+    profile = F.sort_array(F.collect_set(F.struct("paper_id", "is_read"))).alias("profile")
+    readers = materialize(contacts.where(is_hub).groupBy("reader_id").agg(profile))
+
+    touched = readers.select("profile").distinct().select("profile", F.inline("profile"))
+    through_hubs = referred_papers(edges, touched.where("is_read"), ["profile"])
+    shared_referred = through_hubs.union(touched.where("NOT is_read").drop("is_read")).distinct()
+    shared = materialize(_weigh(edges, shared_referred, ["profile"]))
+
+    lookup = ["profile", "paper_id"]
+    own_referred = referred.join(readers, "reader_id", "left").join(shared.where("referred = 1"), lookup, "left_anti")
+    own = (
+        _weigh(edges, own_referred, ["reader_id", "profile"])
+        .join(shared.toDF(*lookup, "shared_referred", "shared_support"), lookup, "left")
+        .selectExpr(
+            "reader_id",
+            "paper_id",
+            "referred + coalesce(shared_referred, 0) AS referred",
+            "support + coalesce(shared_support, 0) AS support",
+        )
+    )
+
+    def leaders(depth: int | None) -> DataFrame:
+        eligible = shared.where(_reaches(threshold))
+        return eligible if depth is None else most_supported(eligible, depth, ["profile"])
+
+    if k is not None and unread_only:
+        offered = first_unread(readers, "reader_id", leaders, mark_history(histories), k)
+    else:
+        offered = readers.join(materialize(leaders(k)), "profile")
+    either = own.unionByName(offered.select(*own.columns)).groupBy("reader_id", "paper_id")
+    return either.agg(F.max("referred").alias("referred"), F.max("support").alias("support"))
 
 
 def cold_start(edges: DataFrame, histories: DataFrame, readers: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The ``k`` most cited unread papers for those ``readers`` to whom their history recommends nothing."""
-    served = recommend(edges, histories, ["reader_id"]).select("reader_id").distinct()
-    cold = materialize(readers.join(served, "reader_id", "left_anti"))
+    cold = materialize(readers.join(recommend_to_readers(edges, histories, k=1), "reader_id", "left_anti"))
     return most_popular_unread(cold, histories, graph.citer_counts(edges.where("src != dst")), "n_citers", k)

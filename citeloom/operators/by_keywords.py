@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators import graph, matching, rank
 from citeloom.operators.ordering import top_papers
 from citeloom.operators.unread import first_unread
+from citeloom.session import side_by_side
 from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import spread
 
@@ -32,22 +35,36 @@ def rank_groups(edges: DataFrame, members: DataFrame, by: str) -> DataFrame:
     return rank.rank_subgraphs(graph.subgraphs(graph.fold_repeats(edges), members, by), members, by)
 
 
-def _rank_requests(requests: DataFrame, postings: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct requests with their ``query``, and ``(query, paper_id, rank)`` for each distinct query."""
-    queries = matching.resolve_queries(requests, matching.term_sizes(postings))
-    ranks = rank_groups(edges, matching.match_queries(spread(queries), postings), "query")
+def _rank_requests(
+    requests: DataFrame, postings: DataFrame, edges: DataFrame, keep: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct requests with their ``query``, and what ``keep`` leaves of each query's ``(paper_id, rank)`` rows.
+
+    However many requests ask a query, it is ranked once.
+    """
     unfiltered = F.coalesce("keywords", F.lit("")) == ""
-    if not requests.where(unfiltered).isEmpty():
-        ranks = ranks.unionByName(rank.rank_papers(edges).withColumn("query", F.lit(_WHOLE_GRAPH)))
+
+    def rank_queries() -> tuple[DataFrame, DataFrame]:
+        queries = matching.resolve_queries(requests, matching.term_sizes(postings))
+        members = matching.match_queries(spread(queries), postings)
+        return queries, materialize(keep(rank_groups(edges, members, "query")))
+
+    def rank_whole_graph() -> DataFrame | None:
+        if requests.where(unfiltered).isEmpty():
+            return None
+        return materialize(keep(rank.rank_papers(edges).withColumn("query", F.lit(_WHOLE_GRAPH))))
+
+    (queries, ranks), whole_graph = side_by_side(requests.sparkSession, rank_queries, rank_whole_graph)
     resolved = requests.distinct().join(queries, "keywords", "left")
     asked = resolved.withColumn("query", F.when(unfiltered, _WHOLE_GRAPH).otherwise(F.col("query")))
-    return asked.where("query IS NOT NULL").drop("keywords", "n_known"), ranks
+    answerable = asked.where("query IS NOT NULL").drop("keywords", "n_known")
+    return answerable, ranks if whole_graph is None else ranks.unionByName(whole_graph)
 
 
 def answer_requests(requests: DataFrame, postings: DataFrame, edges: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The ``k`` best papers for every ``(request_id, keywords)``. Null or empty keywords match every paper."""
-    asked, ranks = _rank_requests(requests.select("request_id", "keywords"), postings, edges)
-    lists = materialize(top_papers(ranks, "rank", k, ["query"]))
+    requests = requests.select("request_id", "keywords")
+    asked, lists = _rank_requests(requests, postings, edges, lambda ranks: top_papers(ranks, "rank", k, ["query"]))
     return asked.join(lists, "query").select("request_id", "rk", "paper_id", "rank")
 
 
@@ -55,8 +72,7 @@ def answer_requests_unread(
     requests: DataFrame, postings: DataFrame, edges: DataFrame, reads: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Like ``answer_requests``, but skipping the papers that the request's reader had opened before asking."""
-    asked, ranks = _rank_requests(requests, postings, edges)
-    ranks = materialize(ranks)
+    asked, ranks = _rank_requests(requests, postings, edges, lambda ranks: ranks)
     first_reads = materialize(reads.groupBy("reader_id", "paper_id").agg(F.min("read_at").alias("first_read_at")))
 
     def mark_read(offers: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ proposes the few pairs that could change the result, and is probed for all pairs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from citeloom.operators import graph
-from citeloom.operators.ordering import top_k
+from citeloom.operators.ordering import top_k, top_partners
 from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import spread
 
@@ -39,7 +39,7 @@ def _count_short(entries: DataFrame) -> DataFrame:
 
 def _add_long(short_counts: DataFrame, proposed: DataFrame, entries: DataFrame) -> DataFrame:
     """Full counts for the counted and the ``proposed`` pairs, walking the long citers of the less cited paper."""
-    ordered = proposed.where("paper_id != other_id").selectExpr("least(paper_id, other_id)", "greatest(paper_id, other_id)", "0L")
+    ordered = proposed.where("paper_id != other_id").select(F.least(*_PAIR), F.greatest(*_PAIR), F.lit(0))
     considered = materialize(_total(short_counts.union(ordered)))
     citers = materialize(graph.citer_counts(entries))
     oriented = (
@@ -51,7 +51,8 @@ def _add_long(short_counts: DataFrame, proposed: DataFrame, entries: DataFrame)
             "IF(own_citers <= other_citers, other_id, paper_id) AS probed",
         )
     )
-    shared = oriented.join(entries, "dst").join(entries.selectExpr("src", "dst AS probed"), ["src", "probed"], "left_semi")
+    probes = entries.selectExpr("src", "dst AS probed")
+    shared = oriented.join(entries, "dst").join(probes, ["src", "probed"], "left_semi")
     long_counts = shared.groupBy(*_PAIR).agg(F.count("*").alias("n_long"))
     return considered.join(long_counts, _PAIR, "left").selectExpr(*_PAIR, "n_citers + coalesce(n_long, 0) AS n_citers")
 
@@ -60,7 +61,7 @@ def _total(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*_PAIR).agg(F.sum("n_citers").alias("n_citers"))
 
 
-def _longest_first() -> Window:
+def _longest_first() -> WindowSpec:
     """A paper's long citers; there can be at most one for every ``SHORT_LIST`` edges."""
     return Window.partitionBy("dst").orderBy(F.desc("length"), "src")
 
@@ -83,9 +84,7 @@ def top_cocited(pairs: DataFrame, k: int) -> DataFrame:
         classes = long.withColumns({"class_high": longer_lists[0], "class_low": longer_lists[1]})
         delegates = top_k(classes, ["dst"], k + 1, ["src", "class_high", "class_low"])
         counts = _add_long(counts, _pair_up(long, delegates), long)
-    both_ways = counts.selectExpr("stack(2, paper_id, other_id, other_id, paper_id) AS (paper_id, other_id)", "n_citers")
-    best = top_k(both_ways, [F.desc("n_citers"), "other_id"], k, ["paper_id"])
-    return best.select("paper_id", "rk", "other_id", "n_citers")
+    return top_partners(counts, "n_citers", k)
 
 
 def _frequent_pairs(entries: DataFrame, min_support: int) -> DataFrame:

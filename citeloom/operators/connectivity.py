@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from citeloom.operators import graph
+from citeloom.operators.pieces import split_by_size
 from citeloom.operators.pinned import PinnedEdges
-from citeloom.sources.scratch import advance, materialize, release
+from citeloom.sources.scratch import advance, materialize
 
 # How many propagation steps run as one Spark job before the loop checks whether it is done.
 STEPS_PER_CHECK = 8
@@ -22,7 +26,7 @@ def _pin_both_ways(pairs: DataFrame) -> PinnedEdges:
     return PinnedEdges(graph.both_ways(pairs.select("src", "dst").union(loops)), ["forward"])
 
 
-def _receivers(sent: DataFrame):
+def _receivers(sent: DataFrame) -> GroupedData:
     return sent.groupBy("forward", F.col("dst").alias("paper_id"))
 
 
@@ -119,22 +123,47 @@ def strong_components(pairs: DataFrame) -> DataFrame:
 
     The papers of a circle agree on the first paper above them and the first below. Where those two
     are the same paper, the circle is complete. An edge whose ends disagree lies on no circle, and
-    dropping such edges breaks the rest into ever smaller pieces.
+    dropping such edges breaks the rest into independent pieces. Large pieces go through another
+    pass, and small ones are dealt to tasks.
     """
-    found = None
+    found = []
     for seed in itertools.count():
         reach = _first_reaching(pairs, seed)
-        complete = reach.where("above = below").selectExpr("paper_id", f"struct({seed} AS pass, above) AS label")
-        found = complete if found is None else found.union(complete)
         undecided = reach.where("above != below")
         agreeing = pairs.join(undecided.withColumnRenamed("paper_id", "src"), "src").join(
             undecided.withColumnRenamed("paper_id", "dst"), ["dst", "above", "below"], "left_semi"
         )
-        remaining = materialize(agreeing.select("src", "dst"))
-        release(pairs if seed else None)
-        if remaining.isEmpty():
-            return found
-        pairs = remaining
+        small, large = split_by_size(agreeing.selectExpr("xxhash64(above, below) AS piece", "src", "dst"), "piece")
+        for labels in (reach.where("above = below").withColumnRenamed("above", "label"), _label_in_tasks(small)):
+            found.append(labels.selectExpr("paper_id", f"struct({len(found)} AS source, label) AS label"))
+        if large is None:
+            return materialize(reduce(DataFrame.union, found))
+        pairs = large.select("src", "dst")
+
+
+def _label_in_tasks(bundles: GroupedData) -> DataFrame:
+    """The strong components of small pieces, by one depth-first search along the edges and one against them."""
+
+    def finish_order(root: int, onward: dict[int, list[int]], seen: set[int]) -> Iterator[int]:
+        path = [] if root in seen else [root]
+        seen.add(root)
+        while path:
+            if not onward[path[-1]]:
+                yield path.pop()
+            elif (paper := onward[path[-1]].pop()) not in seen:
+                seen.add(paper)
+                path.append(paper)
+
+    def label(bundle: pa.Table) -> pa.Table:
+        references, citers, visited, labelled = defaultdict(list), defaultdict(list), set(), set()
+        for src, dst in zip(bundle["src"].to_pylist(), bundle["dst"].to_pylist()):
+            references[src].append(dst)
+            citers[dst].append(src)
+        finished = [paper for root in list(references) for paper in finish_order(root, references, visited)]
+        labels = {paper: root for root in reversed(finished) for paper in finish_order(root, citers, labelled)}
+        return pa.table({"paper_id": list(labels), "label": list(labels.values())})
+
+    return bundles.applyInArrow(label, "paper_id bigint, label bigint")
 
 
 def circles(edges: DataFrame) -> DataFrame:

@@ -24,11 +24,10 @@ _FOUR_DIGITS = r"\A[0-9]{4}\z"
 
 
 def tag_lines(lines: DataFrame) -> DataFrame:
-    """Trim each line's end and split it into ``tag`` (empty if untagged) and ``value``."""
+    """Split each line into ``tag`` (empty if untagged) and ``value``, the rest without trailing white space."""
     line = F.col("line")
     tag = F.when(line.startswith(INDEX), INDEX).when(line.startswith("#"), F.substring(line, 1, 2)).otherwise("")
-    trimmed = lines.select("file_id", "line_no", strip_end("line").alias("line"))
-    return trimmed.withColumn("tag", tag).withColumn("value", F.substr(line, F.length("tag") + 1))
+    return lines.withColumn("tag", tag).withColumn("value", strip_end(F.substr(line, F.length("tag") + 1)))
 
 
 def names_a_key() -> Column:
@@ -68,13 +67,19 @@ def _with_context(lines: DataFrame) -> DataFrame:
 
     own_block = Window.partitionBy("file_id", "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     downwards, upwards = own_block.orderBy("line_no"), own_block.orderBy(F.desc("line_no"))
-    return blocks.join(carried, ["file_id", "block"]).select(
+    within_blocks = blocks.withColumns(
+        {
+            "next_header_no": F.min(header_no).over(upwards),
+            **{name: F.last(mark, ignorenulls=True).over(downwards) for name, mark in above.items()},
+        }
+    )
+    return within_blocks.join(carried, ["file_id", "block"], "left").selectExpr(
         "file_id",
         "line_no",
         "tag",
         "value",
-        F.coalesce(F.min(header_no).over(upwards), "later_header_no").alias("next_header_no"),
-        *(F.coalesce(F.max(mark).over(downwards), f"earlier_{name}").alias(name) for name, mark in above.items()),
+        "coalesce(next_header_no, later_header_no) AS next_header_no",
+        *(f"coalesce({name}, earlier_{name}) AS {name}" for name in above),
     )
 
 

@@ -38,7 +38,8 @@ def score_top_lists(lists: DataFrame, counts: DataFrame, by: str) -> DataFrame:
     Returns ``(by, n_papers, inversions, rank_distance, top_paper_id, top_citations)``.
     """
     entries = with_citations(lists.select(by, F.col("rk").alias("list_position"), "paper_id"), counts)
-    reranked = entries.withColumn("citation_position", F.row_number().over(Window.partitionBy(by).orderBy(*_by_citations())))
+    by_citations = Window.partitionBy(by).orderBy(*_by_citations())
+    reranked = entries.withColumn("citation_position", F.row_number().over(by_citations))
     scored = reranked.groupBy(by).agg(
         *_list_measures(),
         F.min_by("paper_id", "list_position").alias("top_paper_id"),
@@ -115,8 +116,8 @@ def _descents(blocks: DataFrame, block: str, value: str) -> DataFrame:
     Such a pair is counted at the highest bit in which the two values differ: among the entries that
     agree above that bit, every 0 is inverted with all the 1s before it.
     """
-    largest = F.max(value).over(Window.partitionBy("list_id", block))
-    bits = blocks.withColumn("n_bits", F.length(F.bin(largest))).selectExpr("*", "explode(sequence(0, n_bits - 1)) AS level")
+    n_bits = F.length(F.bin(F.max(value).over(Window.partitionBy("list_id", block))))
+    bits = blocks.withColumn("n_bits", n_bits).selectExpr("*", "explode(sequence(0, n_bits - 1)) AS level")
     split = bits.selectExpr("*", f"shiftright({value}, level + 1) AS prefix", f"shiftright({value}, level) & 1 AS bit")
     agreeing = Window.partitionBy("list_id", block, "level", "prefix").orderBy("citation_position")
     ones_before = F.sum("bit").over(agreeing.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -142,7 +143,8 @@ def holdout_accuracy(edges: DataFrame, reads: DataFrame, cutoff: Column) -> Data
     """Per reader with reading on both sides of ``cutoff``: how well the earlier part predicts the later."""
     papers = reads.where("paper_id IS NOT NULL").groupBy("reader_id", "paper_id")
     known = materialize(papers.agg((F.min("read_at") < cutoff).alias("is_early")))
-    lists = by_history.best_papers(edges, known.where("is_early"), unread_only=True)
+    histories = known.where("is_early").drop("is_early")
+    lists = by_history.recommend_to_readers(edges, histories, by_history.LIST_LENGTH, unread_only=True)
     outcomes = lists.join(known, ["reader_id", "paper_id"], "full").groupBy("reader_id")
     tallies = outcomes.agg(
         F.count("rk").cast("int").alias("n_recommended"),
@@ -163,7 +165,7 @@ def holdout_accuracy(edges: DataFrame, reads: DataFrame, cutoff: Column) -> Data
 
 def age_profile(papers: DataFrame, abstracts: DataFrame, recommendations: DataFrame) -> DataFrame:
     """Per publication year: its papers, those without a usable abstract, and its share of recommendations."""
-    described = abstracts.where(F.col("text").rlike("[A-Za-z]")).selectExpr("paper_id", "true AS has_abstract").distinct()
+    described = abstracts.where("text RLIKE '[A-Za-z]'").selectExpr("paper_id", "true AS has_abstract").distinct()
     times_recommended = recommendations.groupBy("paper_id").count()
     years = materialize(
         papers.where("pub_year IS NOT NULL")

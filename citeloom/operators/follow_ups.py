@@ -37,7 +37,8 @@ def follow_ups(events: DataFrame) -> DataFrame:
     Instead each read adds 1 over the span of asking times for which it is its paper's first
     follow-up, and a running sum over the slot gives the count at any moment.
     """
-    asked = events.where("request_id IS NOT NULL").selectExpr(*SLOT, "request_id", "unix_micros(asked_at) AS at").distinct()
+    requests = events.where("request_id IS NOT NULL")
+    asked = requests.selectExpr(*SLOT, "request_id", "unix_micros(asked_at) AS at").distinct()
     opened = events.where("request_id IS NULL").selectExpr(*SLOT, "paper_id", "unix_micros(read_at) AS at")
     previous = F.lag("at").over(Window.partitionBy(*SLOT, "paper_id").orderBy("at"))
     spans = (
@@ -45,7 +46,8 @@ def follow_ups(events: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("since", F.greatest(F.col("at") - micros(WINDOW), previous + 1))
     )
-    steps = spans.selectExpr(*SLOT, "stack(3, since, 1, NULL, at, 0, paper_id, at + 1, -1, NULL) AS (at, step, paper_id)")
+    start_read_end = "stack(3, since, 1, NULL, at, 0, paper_id, at + 1, -1, NULL) AS (at, step, paper_id)"
+    steps = spans.selectExpr(*SLOT, start_read_end)
     moments = (
         steps.union(asked.selectExpr(*SLOT, "at", "0", "NULL"))
         .groupBy(*SLOT, "at")

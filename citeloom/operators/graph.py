@@ -40,7 +40,8 @@ def reverse(edges: DataFrame) -> DataFrame:
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Every edge as it is and reversed, from a single scan; ``forward`` tells the two apart."""
-    return edges.selectExpr("inline(array(struct(true AS forward, src, dst), (false AS forward, dst AS src, src AS dst)))")
+    as_it_is, turned = "struct(true AS forward, src, dst)", "struct(false AS forward, dst AS src, src AS dst)"
+    return edges.selectExpr(f"inline(array({as_it_is}, {turned}))")
 
 
 def vertices(edges: DataFrame) -> DataFrame:

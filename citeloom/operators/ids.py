@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.functions.text import strip_end
 from citeloom.operators import dump
 from citeloom.operators.ordering import number_rows
 
@@ -50,7 +51,7 @@ def relabel_lines(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
     kept = dump.tag_lines(lines).where(~F.col("tag").isin(dump.AUTHORS, dump.YEAR, dump.VENUE))
     keyed = translate(kept.where(dump.names_a_key()), dictionary, "value", "paper_id")
     relabelled = keyed.select("file_id", "line_no", F.concat_ws("", "tag", "paper_id").alias("line"))
-    return relabelled.unionByName(kept.where(~dump.names_a_key()).select("file_id", "line_no", "line"))
+    return relabelled.union(kept.where(~dump.names_a_key()).select("file_id", "line_no", strip_end("line")))
 
 
 def numbered_abstracts(lines: DataFrame, dictionary: DataFrame) -> DataFrame:

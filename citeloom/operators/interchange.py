@@ -36,6 +36,11 @@ def _fields() -> Column:
     return F.split(text.strip("line"), r"\s+")
 
 
+def _with_each(head: Column, items: Column) -> Column:
+    """One ``(head, item)`` row per item. Beside a plain ``explode``, Spark would parse the head anew for each item."""
+    return F.inline(F.arrays_zip(F.array_repeat(head, F.size(items)), items))
+
+
 def _sort_out(lines: DataFrame, reason: Column) -> Parsed:
     judged = lines.where(text.strip("line") != "").withColumn("reason", reason)
     return Parsed(judged.where("reason IS NULL"), judged.where("reason IS NOT NULL"))
@@ -52,9 +57,8 @@ def parse_edges(lines: DataFrame) -> Parsed:
 def parse_adjacency(lines: DataFrame) -> Parsed:
     """``id ref ref`` lines as one ``(src, dst)`` per reference. One bad id rejects its whole line."""
     valid, rejects = _sort_out(lines, F.when(~F.forall(_fields(), _is_id), "bad_id"))
-    ids = valid.select(_fields().try_cast("array<bigint>").alias("ids"))
-    lists = ids.selectExpr("ids[0] AS src", "slice(ids, 2, size(ids)) AS dsts")
-    return Parsed(lists.select("src", F.explode("dsts").alias("dst")), rejects)
+    ids = _fields().try_cast("array<bigint>")
+    return Parsed(valid.select(_with_each(ids[0], F.slice(ids, 2, F.size(ids))).alias("src", "dst")), rejects)
 
 
 def parse_abstracts(lines: DataFrame) -> Parsed:
@@ -77,8 +81,7 @@ def parse_index(lines: DataFrame) -> Parsed:
         F.split(F.regexp_extract(line, _PLAIN_INDEX_LINE, 2), ",")
     )
     valid, rejects = _sort_out(lines, F.when(term == "", "unknown_form").when(~F.forall(ids, _is_id), "bad_id"))
-    lists = valid.select(term.alias("term"), ids.try_cast("array<bigint>").alias("ids"))
-    return Parsed(lists.select("term", F.explode("ids").alias("paper_id")), rejects)
+    return Parsed(valid.select(_with_each(term, ids.try_cast("array<bigint>")).alias("term", "paper_id")), rejects)
 
 
 def parse_token_lists(lines: DataFrame) -> DataFrame:

@@ -44,12 +44,12 @@ def triangles(pairs: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     return closed.groupBy("from_id", "to_id").agg(F.count("*").alias("n_triangles"))
 
 
-def patterns(pairs: DataFrame, starts: DataFrame | None = None) -> DataFrame:
-    """``(from_id, to_id, n_triangles, n_diamonds)`` for the pairs with a pattern that begins at one of ``starts``.
+def path_counts(pairs: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+    """``(from_id, to_id, m, is_cited)`` for what a start cites, or reaches through any reference but its longest.
 
-    A pattern reaches D from A in at least two ways. So the longest list among A's references need
-    not be walked: it is only probed for the papers found otherwise. This keeps a hub from pairing
-    all its citers with all its references.
+    The longest list among a paper's references is not walked, only probed for the papers found
+    otherwise. This keeps a hub from pairing all its citers with all its references, and loses no
+    pattern, since a pattern reaches D from A in at least two ways.
     """
     first_steps = _leaving(pairs, starts).selectExpr("src AS from_id", "dst AS middle")
     onward = first_steps.join(graph.at_end(_reference_counts(pairs), "middle", length="n_references"), "middle")
@@ -65,9 +65,14 @@ def patterns(pairs: DataFrame, starts: DataFrame | None = None) -> DataFrame:
         .agg(F.sum("n_paths").alias("n_paths"), F.max("is_cited").alias("is_cited"))
     )
     probes = pairs.selectExpr("src AS probed", "dst AS to_id", "1 AS hit")
+    probed = reached.join(probes, ["probed", "to_id"], "left")
+    return probed.selectExpr("from_id", "to_id", "n_paths + coalesce(hit, 0) AS m", "is_cited")
+
+
+def patterns(pairs: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+    """``(from_id, to_id, n_triangles, n_diamonds)`` for the pairs with a pattern that begins at one of ``starts``."""
     return (
-        reached.join(probes, ["probed", "to_id"], "left")
-        .withColumn("m", F.expr("n_paths + coalesce(hit, 0)"))
+        path_counts(pairs, starts)
         .selectExpr("from_id", "to_id", "IF(is_cited, m, 0) AS n_triangles", "m * (m - 1) div 2 AS n_diamonds")
         .where("n_triangles > 0 OR n_diamonds > 0")
     )

@@ -41,6 +41,12 @@ def _first_rows(rows: DataFrame, order: Order, k: int, by: Sequence[str], name:
     return rows.withColumn(name, place).where(F.col(name) <= k)
 
 
+def top_partners(pairs: DataFrame, score: str, k: int) -> DataFrame:
+    """Each paper's ``k`` best partners as ``rk``, from scored ``(paper_id, other_id)`` rows that hold a pair once."""
+    both_ways = pairs.selectExpr("stack(2, paper_id, other_id, other_id, paper_id) AS (paper_id, other_id)", score)
+    return top_k(both_ways, [F.desc(score), "other_id"], k, ["paper_id"]).select("paper_id", "rk", "other_id", score)
+
+
 def top_papers(rows: DataFrame, score: str, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` papers with the highest floating-point score, as ``rk``; near-equal scores go by ``paper_id``.
 

@@ -16,9 +16,10 @@ MIN_PARTITION_EDGES = 25_000
 MAX_PARTITION_EDGES = 2_000_000
 
 # All iterations have the same, known shape. Planning each one anew would cost more than it saves,
-# and without stage numbers in the class names they share their generated code.
+# and without stage numbers in class names or a class loader of their own they share their generated code.
 _LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.constraintPropagation.enabled": "false",

@@ -15,22 +15,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from citeloom.operators import graph
+from citeloom.operators.pieces import split_by_size
 from citeloom.operators.pinned import PinnedEdges
-from citeloom.sources.scratch import materialize
 
 RESET = 0.15
 ITERATIONS = 50
 TOLERANCE = 1e-4
 
 # How many iterations run as one Spark job, and so how many a lost executor can cost.
-ITERATIONS_PER_SAVE = 20
+ITERATIONS_PER_SAVE = 17
 
-# Among many subgraphs, one with at most this many edges is iterated inside a task, not by shuffles.
-MAX_TASK_EDGES = 250_000
+# On the way to settled ranks: after a warm-up, the change over one period is extrapolated.
+_WARM_UP, _PERIOD = 12, 6
+_FIRST_CHECK = 10
 
 
 class Progress(NamedTuple):
@@ -51,8 +52,8 @@ def _pin(edges: DataFrame, by: Sequence[str] = ()) -> PinnedEdges:
 
 def _stepper(
     pinned: PinnedEdges, base: Column, reset: float, by: Sequence[str] = ()
-) -> Callable[[DataFrame | None], DataFrame]:
-    """The step from one iteration's inflows (None at the start) to the next.
+) -> Callable[[DataFrame | None, int], DataFrame]:
+    """A function that takes inflows (None at the start) through a number of iterations.
 
     A sender whose ``base`` is null stays silent until something has flowed into it.
     """
@@ -61,24 +62,24 @@ def _stepper(
     has_rank = base.isNotNull() | F.col("inflow").isNotNull()
     at_start = pinned.edges.withColumn("inflow", F.lit(None).cast("double"))
 
-    def step(inflows: DataFrame | None) -> DataFrame:
-        sent = at_start if inflows is None else pinned.join(inflows, "left")
-        return sent.where(has_rank).groupBy(*receiver).agg(inflow)
+    def iterate(inflows: DataFrame | None, times: int) -> DataFrame:
+        for _ in range(times):
+            sent = at_start if inflows is None else pinned.join(inflows, "left")
+            inflows = sent.where(has_rank).groupBy(*receiver).agg(inflow)
+        return inflows
 
-    return step
+    return iterate
 
 
 def _inflows(edges: DataFrame, base: Column, iterations: int, reset: float, by: Sequence[str] = ()) -> DataFrame:
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    inflows = saved = None
+    inflows = None
     with _pin(edges, by) as pinned:
-        step = _stepper(pinned, base, reset, by)
-        last = iterations if pinned.n_edges else 1
-        for iteration in range(1, last + 1):
-            inflows = step(inflows)
-            if iteration % ITERATIONS_PER_SAVE == 0 or iteration == last:
-                inflows = saved = pinned.save(inflows, replacing=saved)
+        iterate = _stepper(pinned, base, reset, by)
+        needed = iterations if pinned.n_edges else 1
+        for done in range(0, needed, ITERATIONS_PER_SAVE):
+            inflows = pinned.save(iterate(inflows, min(needed - done, ITERATIONS_PER_SAVE)), replacing=inflows)
     return inflows
 
 
@@ -119,18 +120,18 @@ def settle_ranks(
     if tolerance <= 0:
         raise ValueError("tolerance must be positive")
     damping = 1.0 - reset
-    inflows = None if start is None else start.select("paper_id", ((F.col("rank") - reset) / damping).alias("inflow"))
-    saved, iterations, stretch = None, 0, ITERATIONS_PER_SAVE
+    if start is not None:
+        start = start.select("paper_id", ((F.col("rank") - reset) / damping).alias("inflow"))
     with _pin(edges) as pinned:
-        step = _stepper(pinned, F.lit(reset), reset)
+        iterate = _stepper(pinned, F.lit(reset), reset)
+        saved = pinned.save(iterate(start, _WARM_UP))
+        inflows = _extrapolate(_beside(iterate(saved, _PERIOD), saved), damping**_PERIOD)
+        iterations, stretch = _WARM_UP + _PERIOD, _FIRST_CHECK
         while True:
-            for _ in range(stretch - 1):
-                inflows = step(inflows)
-            previous = pinned.save(inflows, replacing=saved)
-            compared = step(previous).join(previous.withColumnRenamed("inflow", "previous"), "paper_id")
-            saved = pinned.save(compared, replacing=previous)
-            inflows, iterations = saved.drop("previous"), iterations + stretch
-            change = damping * (saved.selectExpr("max(abs(inflow - previous))").first()[0] or 0.0)
+            previous = pinned.save(iterate(inflows, stretch - 1), replacing=saved)
+            saved = pinned.save(_beside(iterate(previous, 1), previous), replacing=previous)
+            inflows, iterations = saved.drop("earlier"), iterations + stretch
+            change = damping * (saved.selectExpr("max(abs(inflow - earlier))").first()[0] or 0.0)
             if change <= tolerance:
                 return Progress(_ranks(graph.vertices(edges), inflows, reset), iterations, change)
             if on_progress:
@@ -140,6 +141,20 @@ def settle_ranks(
             stretch = min(max(expected, 2), ITERATIONS_PER_SAVE)
 
 
+def _beside(inflows: DataFrame, earlier: DataFrame) -> DataFrame:
+    return inflows.join(earlier.withColumnRenamed("inflow", "earlier"), "paper_id")
+
+
+def _extrapolate(compared: DataFrame, decay: float) -> DataFrame:
+    """Skip ahead as if every later period repeated the last one's change, times ``decay`` (Haveliwala et al., 2003).
+
+    That is just what happens in closed circles whose length divides the period, and those are the
+    last to settle. It about halves the iterations. Only the starting point of the next ones moves.
+    """
+    to_come = (F.col("inflow") - F.col("earlier")) * (decay / (1.0 - decay))
+    return compared.select("paper_id", F.greatest(F.col("inflow") + to_come, F.lit(0.0)).alias("inflow"))
+
+
 def rank_subgraphs(
     edges: DataFrame, members: DataFrame, by: str, iterations: int = ITERATIONS, reset: float = RESET
 ) -> DataFrame:
@@ -148,20 +163,14 @@ def rank_subgraphs(
     Groups are measured first. The large ones share one distributed loop. The small ones, usually
     nearly all, are dealt to tasks by a single shuffle and iterated there.
     """
-    edges = materialize(edges.select(by, "src", "dst", "n_edges"))
-    sizes = materialize(edges.groupBy(by).count().withColumn("is_large", F.col("count") > MAX_TASK_EDGES))
-    totals = dict(sizes.groupBy("is_large").sum("count").collect())
-    large = sizes.where("is_large").select(by)
-
-    n_bundles = max(edges.sparkSession.sparkContext.defaultParallelism, totals.get(False, 0) // MAX_TASK_EDGES)
-    small = edges.join(large, by, "left_anti") if True in totals else edges
-    inflows = _inflows_in_tasks(small, by, n_bundles, iterations, reset)
-    if True in totals:
-        inflows = inflows.unionByName(_inflows(edges.join(large, by), F.lit(reset), iterations, reset, [by]))
+    small, large = split_by_size(edges.select(by, "src", "dst", "n_edges"), by)
+    inflows = _inflows_in_tasks(small, by, edges.schema[by].dataType.simpleString(), iterations, reset)
+    if large is not None:
+        inflows = inflows.unionByName(_inflows(large, F.lit(reset), iterations, reset, [by]))
     return _ranks(members, inflows, reset, [by])
 
 
-def _inflows_in_tasks(edges: DataFrame, by: str, n_bundles: int, iterations: int, reset: float) -> DataFrame:
+def _inflows_in_tasks(bundles: GroupedData, by: str, by_type: str, iterations: int, reset: float) -> DataFrame:
     """Iterate each bundle of small graphs as one block-diagonal system, to pay Python's overhead per bundle."""
 
     def iterate(bundle: pa.Table) -> pa.Table:
@@ -178,6 +187,4 @@ def _inflows_in_tasks(edges: DataFrame, by: str, n_bundles: int, iterations: int
         group, paper = np.divmod(nodes, len(ids))
         return pa.table({by: groups.dictionary.take(group), "paper_id": ids[paper], "inflow": inflow})
 
-    schema = f"{by} {edges.schema[by].dataType.simpleString()}, paper_id bigint, inflow double"
-    bundled = edges.withColumn("bundle", F.pmod(F.xxhash64(by), F.lit(n_bundles)))
-    return bundled.groupBy("bundle").applyInArrow(iterate, schema)
+    return bundles.applyInArrow(iterate, f"{by} {by_type}, paper_id bigint, inflow double")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeloom.functions.text import terms
 from citeloom.operators import tfidf
 from citeloom.operators.ordering import top_k, top_papers
 from citeloom.sources.scratch import materialize
@@ -18,6 +19,14 @@ _BANDS = 16
 # Keeps rounding noise from making equal vectors look as if they could beat one another.
 _NOISE = 1e-9
 
+# How many vectors test a guess, and by how much they must find it better than asked: three standard errors.
+PANEL_SIZE = 225
+_PANEL_MARGIN = 0.1
+
+_COSINE = """aggregate(
+    zip_with(features, weights, (f, w) -> w * get(other_weights, CAST(array_position(other_features, f) AS int) - 1)),
+    0D, (total, product) -> total + coalesce(product, 0D)) AS similarity"""
+
 
 def closest_to_history(abstracts: DataFrame, history: Sequence[int], k: int) -> DataFrame:
     """``(rk, paper_id, similarity)``: the unread papers closest to the sum of the history's TF-IDF vectors.
@@ -25,9 +34,9 @@ def closest_to_history(abstracts: DataFrame, history: Sequence[int], k: int) ->
     The profile travels as a column of the vocabulary, so one pass gives dot products and norms.
     """
     is_read = F.col("paper_id").isin(list(history))
-    read_terms = tfidf.term_frequencies(abstracts.where(is_read)).groupBy("term").agg(F.sum("tf").alias("read_tf"))
+    read_terms = abstracts.where(is_read).select(F.explode(terms("text")).alias("term")).groupBy("term").count()
     n_documents = abstracts.count()
-    profile_weight = F.col("read_tf") * F.log10(F.lit(float(n_documents)) / F.col("df"))
+    profile_weight = F.col("count") * F.log10(F.lit(float(n_documents)) / F.col("df"))
     profiled = tfidf.document_frequencies(abstracts).join(read_terms, "term", "left")
     vocabulary = materialize(profiled.select("term", "df", profile_weight.alias("profile")))
     profile_norm = vocabulary.selectExpr("sqrt(sum(profile * profile))").first()[0] or 0.0
@@ -46,7 +55,7 @@ def _postings(vectors: DataFrame) -> DataFrame:
     """
     entries = materialize(vectors.where("weight > 0").select("id", F.xxhash64("feature").alias("feature"), "weight"))
     usage = materialize(entries.groupBy("feature").agg(F.count("*").alias("n_users")))
-    so_far = Window.partitionBy("id").orderBy(F.desc("n_users"), "feature")
+    so_far = Window.partitionBy("id").orderBy(F.desc("n_users"), "feature").rowsBetween(Window.unboundedPreceding, 0)
     entry = F.struct("feature", "weight", "n_users", "norm")
     packed = materialize(
         entries.join(usage, "feature")
@@ -67,43 +76,16 @@ def _as_other(postings: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _cosine(width: int) -> Column:
-    """The dot product, unrolled over the ``width`` entries so that it stays inside generated code."""
-    other_weight = "get(other_weights, CAST(array_position(other_features, get(features, {0})) AS int) - 1)"
-    return F.expr(" + ".join(f"coalesce(get(weights, {i}) * {other_weight.format(i)}, 0D)" for i in range(width)))
-
-
 def _best(scored: DataFrame, k: int) -> DataFrame:
     pairs = scored.where("id != other_id").groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
     return top_k(pairs, [F.desc("similarity"), "other_id"], k, ["id"]).select("id", "rk", "other_id", "similarity")
 
 
-def nearest_neighbours(
-    vectors: DataFrame,
-    width: int,
-    k: int,
-    quality: float = 1.0,
-    of: DataFrame | None = None,
-    among: DataFrame | None = None,
-) -> DataFrame:
-    """``(id, rk, other_id, similarity)``: the ``k`` nearest neighbours of every vector.
+def _guess(seekers: DataFrame, offered: DataFrame, k: int) -> DataFrame:
+    """The best among each feature's heaviest users and among its users with the same weight, which finds copies.
 
-    ``vectors`` holds ``(id, feature, weight)``, at most ``width`` rows per id; ``of`` and ``among``
-    restrict the ids on either side. Similarities are true cosines. On any data, the i-th neighbour
-    found is at least ``quality`` times as similar as the true i-th; 1 gives the exact answer, and
-    less allows more pruning.
-
-    A first guess comes from each feature's heaviest users and from users with the same weight,
-    which finds copies. Then everything that could still beat the guess is searched: two vectors
-    whose rarest shared feature is f have a cosine of at most the product of their bounds at f
-    (Anastasiu and Karypis, 2014). Common features come first, have small bounds and drop out.
+    Whatever shares only one feature with a seeker cannot beat that feature's heaviest users.
     """
-    if not 0 < quality <= 1:
-        raise ValueError("quality must be above 0 and at most 1")
-    postings = _postings(vectors)
-    seekers = postings if of is None else postings.join(of, "id", "left_semi")
-    offered = postings if among is None else postings.join(among, "id", "left_semi")
-    scored = ["id", "other_id", _cosine(width).alias("similarity")]
 
     def with_levels(rows: DataFrame) -> DataFrame:
         """Level -1 gathers all users of a feature, and any other level those with one rounded weight."""
@@ -111,9 +93,16 @@ def nearest_neighbours(
         return rows.withColumn("level", F.explode(F.expr(levels)))
 
     leaders = top_k(with_levels(offered), [F.desc("weight"), "id"], k + 1, ["feature", "level"])
-    tried = with_levels(seekers).join(_as_other(leaders, "feature", "level"), ["feature", "level"])
-    guess = materialize(_best(tried.select(*scored), k))
+    tried = with_levels(seekers).join(materialize(_as_other(leaders, "feature", "level")), ["feature", "level"])
+    return materialize(_best(tried.selectExpr("id", "other_id", _COSINE), k))
 
+
+def _improve(guess: DataFrame, seekers: DataFrame, offered: DataFrame, k: int, quality: float) -> DataFrame:
+    """The guess after trying everything that could be more than ``1 / quality`` times as close as its last place.
+
+    Two vectors whose rarest shared feature is f have a cosine of at most the product of their bounds
+    at f (Anastasiu and Karypis, 2014). Common features come first, have small bounds and drop out.
+    """
     to_beat = guess.where(F.col("rk") == k).select("id", (F.col("similarity") + _NOISE).alias("to_beat"))
     searches = (
         seekers.where(F.col("n_users") > k + 1)
@@ -124,5 +113,39 @@ def nearest_neighbours(
     )
     banded = offered.where(F.col("n_users") > k + 1).withColumn("band", F.floor(F.col("bound") * _BANDS))
     rivals = searches.join(_as_other(banded, "feature", "band"), ["feature", "band"]).where("other_bound > needed")
-    better = rivals.select(*scored, "to_beat").where("similarity > to_beat").drop("to_beat")
+    better = rivals.selectExpr("id", "other_id", _COSINE, "to_beat").where("similarity > to_beat").drop("to_beat")
     return _best(guess.drop("rk").union(better), k)
+
+
+def _share_found(guess: DataFrame, seekers: DataFrame, offered: DataFrame, k: int) -> float:
+    """The guess's total similarity over that of the true neighbours, measured on a random panel of vectors."""
+    panel = materialize(guess.where("rk = 1").select("id").orderBy(F.xxhash64("id")).limit(PANEL_SIZE))
+    guessed = guess.join(panel, "id", "left_semi")
+    found, possible = (
+        lists.agg(F.sum("similarity")).first()[0] for lists in (guessed, _improve(guessed, seekers, offered, k, 1.0))
+    )
+    return found / possible if possible else 1.0
+
+
+def nearest_neighbours(
+    vectors: DataFrame, k: int, quality: float = 1.0, of: DataFrame | None = None, among: DataFrame | None = None
+) -> DataFrame:
+    """``(id, rk, other_id, similarity)``: about the ``k`` nearest neighbours of every vector, with true cosines.
+
+    ``vectors`` holds ``(id, feature, weight)``, a few rows per id; ``of`` and ``among`` restrict the
+    ids on either side. ``quality`` is the least share of the true neighbours' total similarity that
+    is to be found, and 1 gives the exact answer.
+
+    A first guess takes linear time. An exact search for a panel of vectors then measures it, and
+    unless it is clearly good enough, that search is run for all vectors.
+    """
+    if not 0 < quality <= 1:
+        raise ValueError("quality must be above 0 and at most 1")
+    postings = _postings(vectors)
+    seekers = postings if of is None else postings.join(of, "id", "left_semi")
+    offered = postings if among is None else postings.join(among, "id", "left_semi")
+    guess = _guess(seekers, offered, k)
+    required = quality + _PANEL_MARGIN
+    if required <= 1 and _share_found(guess, seekers, offered, k) >= required:
+        return guess
+    return _improve(guess, seekers, offered, k, quality)

@@ -53,7 +53,8 @@ def frequent_terms(abstracts: DataFrame, share: float) -> DataFrame:
 def citation_percentiles(papers: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per field of papers that have ``citations``: one row for each of the ``percents``."""
     values = F.percentile_approx("citations", [percent / 100 for percent in percents], _PERCENTILE_ACCURACY)
-    fields = papers.where("field IS NOT NULL").groupBy("field").agg(F.count("*").alias("n_papers"), values.alias("values"))
+    by_field = papers.where("field IS NOT NULL").groupBy("field")
+    fields = by_field.agg(F.count("*").alias("n_papers"), values.alias("values"))
     levels = F.inline(F.arrays_zip(F.lit(list(percents)), "values")).alias("pct", "citations")
     return fields.select("field", "n_papers", levels).select("field", "pct", "n_papers", "citations")
 

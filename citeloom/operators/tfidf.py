@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.text import terms, tokens
-from citeloom.operators.ordering import top_k
+from citeloom.operators.ordering import largest_group, top_k
+from citeloom.session import side_by_side
 from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import spread
 
@@ -27,10 +28,20 @@ EVERY_ROW = ""
 COMMON_TERMS = 500_000
 _COMMON_TERM_BYTES = 40
 
+# The most rows of one paper that are brought to a single task.
+MAX_GATHERED_ROWS = 1_000
+
 
 def term_frequencies(abstracts: DataFrame, tokenise: Tokeniser = terms) -> DataFrame:
-    """``(paper_id, term, tf)``"""
-    occurrences = spread(abstracts).select("paper_id", F.explode(tokenise("text")).alias("term"))
+    """``(paper_id, term, tf)``
+
+    The texts are gathered by paper before they are split, so that counting terms and choosing
+    keywords need no shuffle of the far more numerous term rows. If a paper has too many rows for
+    that, terms are counted where the rows lie and then shuffled by paper and term.
+    """
+    can_gather = largest_group(abstracts, ["paper_id"]) <= MAX_GATHERED_ROWS
+    texts = abstracts.repartition("paper_id") if can_gather else spread(abstracts)
+    occurrences = texts.select("paper_id", F.explode(tokenise("text")).alias("term"))
     return occurrences.groupBy("paper_id", "term").agg(F.count("*").alias("tf"))
 
 
@@ -73,8 +84,13 @@ def score_terms(frequencies: DataFrame, vocabulary: DataFrame, n_documents: int)
 
 def tf_idf(abstracts: DataFrame, tokenise: Tokeniser = terms) -> DataFrame:
     """``(term, paper_id, tf, df, score)`` for every term of every paper."""
-    vocabulary = materialize(document_frequencies(abstracts, tokenise))
-    return score_terms(term_frequencies(abstracts, tokenise), vocabulary, abstracts.count())
+    frequencies, vocabulary, n_documents = side_by_side(
+        abstracts.sparkSession,
+        lambda: term_frequencies(abstracts, tokenise),
+        lambda: materialize(document_frequencies(abstracts, tokenise)),
+        abstracts.count,
+    )
+    return score_terms(frequencies, vocabulary, n_documents)
 
 
 def smoothed_tf_idf(abstracts: DataFrame) -> DataFrame:

@@ -37,8 +37,8 @@ def first_unread(
         shared = [column for column in askers.columns if column in listed.columns]
         offers = mark_read(_places(askers, depth).join(listed, [*shared, "place"])).fillna(False, ["is_read"])
         picks = top_k(offers.where("NOT is_read"), ["place"], k, [asker])
-        tallies = offers.groupBy(*askers.columns).agg(F.expr(f"count(*) = {depth} AND count_if(NOT is_read) < {k} AS short"))
-        askers = materialize(tallies.where("short").drop("short"))
+        is_short = F.expr(f"count(*) = {depth} AND count_if(NOT is_read) < {k} AS is_short")
+        askers = materialize(offers.groupBy(*askers.columns).agg(is_short).where("is_short").drop("is_short"))
         if askers.isEmpty():
             return reduce(DataFrame.unionByName, finished, picks)
         finished.append(picks.join(askers, asker, "left_anti"))
@@ -54,16 +54,19 @@ def _places(askers: DataFrame, depth: int) -> DataFrame:
     return pages.withColumn("place", F.explode(places)).drop("page")
 
 
+def mark_history(histories: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """The ``mark_read`` of ``first_unread`` for distinct ``(reader_id, paper_id)`` pairs."""
+    read = histories.selectExpr("reader_id", "paper_id", "true AS is_read")
+    return lambda offers: offers.join(read, ["reader_id", "paper_id"], "left")
+
+
 def most_popular_unread(
-    readers: DataFrame, histories: DataFrame, popularity: DataFrame, measure: str, k: int, reader: str = "reader_id"
+    readers: DataFrame, histories: DataFrame, popularity: DataFrame, measure: str, k: int
 ) -> DataFrame:
     """Each reader's ``k`` papers outside their history with the largest ``measure``, ties to the smaller id."""
-    read = histories.select(reader, "paper_id", F.lit(True).alias("is_read"))
-    lists = first_unread(
-        readers.select(reader),
-        reader,
-        lambda depth: top_k(popularity, [F.desc(measure), "paper_id"], depth),
-        lambda offers: offers.join(read, [reader, "paper_id"], "left"),
-        k,
-    )
-    return lists.select(reader, "rk", "paper_id", measure)
+
+    def leaders(depth: int) -> DataFrame:
+        return top_k(popularity, [F.desc(measure), "paper_id"], depth)
+
+    lists = first_unread(readers.select("reader_id"), "reader_id", leaders, mark_history(histories), k)
+    return lists.select("reader_id", "rk", "paper_id", measure)

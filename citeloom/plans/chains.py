@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.operators import by_history, by_keywords, graph, ids, keyword_index
+from citeloom.operators.keyword_index import by_term
 from citeloom.plans import defaults
-from citeloom.plans.corpus import by_term
 from citeloom.sources import files, sinks
 from citeloom.sources.inputs import read_dump
 from citeloom.sources.scratch import scratch_path

@@ -92,7 +92,8 @@ def five_best(candidates: str) -> str:
 UNREAD = "unread AS (SELECT * FROM supported ANTI JOIN histories USING (reader_id, paper_id))"
 
 PATTERNS = """patterns AS (
-    SELECT from_id, to_id, CASE WHEN direct.src IS NULL THEN 0 ELSE m END AS n_triangles, m * (m - 1) // 2 AS n_diamonds
+    SELECT from_id, to_id, CASE WHEN direct.src IS NULL THEN 0 ELSE m END AS n_triangles,
+           m * (m - 1) // 2 AS n_diamonds
     FROM (SELECT a.src AS from_id, b.dst AS to_id, count(*) AS m
           FROM pairs a JOIN pairs b ON a.dst = b.src AND a.src <> b.dst GROUP BY ALL)
     LEFT JOIN pairs direct ON direct.src = from_id AND direct.dst = to_id

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from citeloom.functions import formats
 from citeloom.functions.text import tokens
 from citeloom.operators import keyword_index, tfidf
+from citeloom.operators.keyword_index import by_term
 from citeloom.plans import defaults
+from citeloom.plans.loaders import job_paths, load_texts
 from citeloom.sources import sinks
 from citeloom.sources.inputs import read_abstracts
 from citeloom.sources.scratch import materialize, scratch_path
-from citeloom.sources.tables import load_table, spread, table_path
+from citeloom.sources.tables import load_table, spread
 
 PREVIEW_ROWS = 20
 
@@ -28,15 +30,6 @@ _TERM_VIEWS = {
 }
 
 
-def load_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "abstracts", "paper_id", "text")
-
-
-def by_term(postings: DataFrame) -> DataFrame:
-    """Postings in the order in which they are stored: a keyword filter then skips nearly all of the table."""
-    return postings.orderBy("term", "paper_id")
-
-
 def build_keyword_index(
     spark: SparkSession, abstracts: str, output: str, keywords_per_paper: int = tfidf.KEYWORDS_PER_PAPER
 ) -> DataFrame:
@@ -65,7 +58,7 @@ def register_term_views(abstracts: DataFrame) -> None:
 
 def keyword_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term that is a keyword of at least two papers, with those papers."""
-    return build_keyword_index(spark, table_path(data_dir, "abstracts"), scratch_path(spark))
+    return build_keyword_index(spark, *job_paths(spark, data_dir, "abstracts"))
 
 
 def paper_keywords(spark: SparkSession, data_dir: str, k: int = tfidf.KEYWORDS_PER_PAPER) -> DataFrame:

@@ -26,7 +26,8 @@ _PLACE = "row_number() OVER (PARTITION BY paper_id ORDER BY round(score, 9) DESC
 
 KEYWORDS = f"{SCORES}, keywords AS (SELECT paper_id, {_PLACE} AS rk, term, tf, df, score FROM scores QUALIFY rk <= 10)"
 
-POSTINGS = f"{KEYWORDS}, postings AS (SELECT term, paper_id FROM keywords QUALIFY count(*) OVER (PARTITION BY term) > 1)"
+POSTINGS = f"""{KEYWORDS},
+    postings AS (SELECT term, paper_id FROM keywords QUALIFY count(*) OVER (PARTITION BY term) > 1)"""
 
 _TOKENS = "[lower(word) FOR word IN regexp_extract_all(coalesce(text, ''), '[A-Za-z0-9_-]+')]"
 

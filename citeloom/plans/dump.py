@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from citeloom.functions import formats
 from citeloom.operators import ids
 from citeloom.operators.dump import find_defects, parse_records
+from citeloom.plans.loaders import job_paths
 from citeloom.sources import sinks
 from citeloom.sources.inputs import read_dump
-from citeloom.sources.scratch import materialize, scratch_path
-from citeloom.sources.tables import table_path
+from citeloom.sources.scratch import materialize
 
 
 def write_dictionary(dictionary: DataFrame, path: str) -> None:
@@ -68,35 +68,31 @@ def validate_dump(spark: SparkSession, dump: str, output: str) -> DataFrame:
     return defects.drop("line")
 
 
-def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "dump_lines"), scratch_path(spark)
-
-
 def dump_id_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key of the dump with its dense id and how often it is delivered and cited."""
-    return number_keys(spark, *_paths(spark, data_dir))
+    return number_keys(spark, *job_paths(spark, data_dir, "dump_lines"))
 
 
 def dump_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump's lines without authors, years and venues, and with ids in place of keys."""
-    return relabel_dump(spark, *_paths(spark, data_dir))
+    return relabel_dump(spark, *job_paths(spark, data_dir, "dump_lines"))
 
 
 def dump_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The abstract of every record of the dump, under its key's id."""
-    return extract_abstracts(spark, *_paths(spark, data_dir))
+    return extract_abstracts(spark, *job_paths(spark, data_dir, "dump_lines"))
 
 
 def dump_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the dump with the ids of its references, in order."""
-    return extract_graph(spark, *_paths(spark, data_dir))
+    return extract_graph(spark, *job_paths(spark, data_dir, "dump_lines"))
 
 
 def dump_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump as one typed row per record."""
-    return parse_dump(spark, *_paths(spark, data_dir))
+    return parse_dump(spark, *job_paths(spark, data_dir, "dump_lines"))
 
 
 def dump_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place and defect of every defective line of the dump."""
-    return validate_dump(spark, *_paths(spark, data_dir))
+    return validate_dump(spark, *job_paths(spark, data_dir, "dump_lines"))

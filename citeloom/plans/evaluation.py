@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.times import instant
-from citeloom.operators import evaluation, graph, sampling
+from citeloom.operators import by_history, by_keywords, evaluation, graph, sampling
 from citeloom.operators.crawls import with_citations
+from citeloom.operators.ordering import top_papers
 from citeloom.plans import defaults
-from citeloom.plans.corpus import load_texts
-from citeloom.plans.history import load_histories, reader_recommendations
+from citeloom.plans.history import reader_recommendations
 from citeloom.plans.keywords import request_recommendations
-from citeloom.plans.network import load_citations, load_counts
+from citeloom.plans.loaders import (
+    load_citations,
+    load_counted_edges,
+    load_counts,
+    load_edges,
+    load_histories,
+    load_reads,
+    load_texts,
+)
 from citeloom.sources import sinks
 from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import load_table
@@ -84,8 +92,8 @@ def whole_ranking_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_holdout_accuracy(spark: SparkSession, data_dir: str, cutoff: str = defaults.CUTOFF) -> DataFrame:
     """Precision, recall and F-measure of recommending from each reader's reading before ``cutoff``."""
-    reads = load_table(spark, data_dir, "reading_log", "reader_id", "paper_id", "read_at")
-    return evaluation.holdout_accuracy(graph.counted_edges(load_citations(spark, data_dir)), reads, instant(cutoff))
+    edges = load_counted_edges(spark, data_dir)
+    return evaluation.holdout_accuracy(edges, load_reads(spark, data_dir), instant(cutoff))
 
 
 def recommendation_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +112,25 @@ def sample_histories(
 ) -> DataFrame:
     """Repeatable random reading histories from each field, as test inputs for the history recommender."""
     return sampling.draw_histories(load_table(spark, data_dir, "papers", "paper_id", "field"), per_field, length, seed)
+
+
+def sampled_keyword_experiment(
+    spark: SparkSession, data_dir: str, size: int = 100, seed: int = defaults.SEED
+) -> DataFrame:
+    """Test the keyword recommender before there is a search log: score its lists for randomly drawn terms."""
+    postings = load_table(spark, data_dir, "term_postings")
+    members = postings.join(materialize(sampling.draw_terms(postings, size, seed)), "term", "left_semi").distinct()
+    ranks = by_keywords.rank_groups(load_edges(spark, data_dir), members, "term")
+    lists = top_papers(ranks, "rank", by_keywords.LIST_LENGTH, ["term"])
+    return evaluation.score_top_lists(lists, load_counts(spark, data_dir), "term")
+
+
+def sampled_history_experiment(
+    spark: SparkSession, data_dir: str, per_field: int = 5, length: int = 8, seed: int = defaults.SEED
+) -> DataFrame:
+    """Test the history recommender before there is a reading log: score its lists for random histories per field."""
+    drawn = sample_histories(spark, data_dir, per_field, length, seed)
+    histories = materialize(drawn.select(F.struct("field", "history_no").alias("reader_id"), "paper_id"))
+    lists = by_history.recommend_to_readers(load_counted_edges(spark, data_dir), histories, by_history.LIST_LENGTH)
+    scores = evaluation.score_top_lists(lists, load_counts(spark, data_dir), "reader_id")
+    return scores.select("reader_id.*", *scores.columns[1:])

@@ -1,6 +1,19 @@
 """The results of the evaluation plans, stated in DuckDB SQL."""
 
-from citeloom.plans.common_sql import COUNTS, CUTOFF, EDGES, PAIRS, UNREAD, best, five_best, statement, support
+from citeloom.plans.common_sql import (
+    COUNTS,
+    CUTOFF,
+    EDGES,
+    PAIRS,
+    UNREAD,
+    VERTICES,
+    best,
+    five_best,
+    ranks,
+    statement,
+    support,
+    tiers,
+)
 from citeloom.plans.defaults import SEED
 from citeloom.plans.history_sql import READER_LISTS
 from citeloom.plans.keywords_sql import REQUEST_RANKS
@@ -110,3 +123,25 @@ SAMPLE_HISTORIES = f"""
     SELECT * FROM (SELECT field, unnest([1, 2, 3, 4, 5]) AS history_no, paper_id FROM papers WHERE field IS NOT NULL)
     QUALIFY row_number() OVER (
         PARTITION BY field, history_no ORDER BY md5(concat_ws(':', {SEED}, history_no, paper_id))) <= 8"""
+
+SAMPLED_KEYWORD_EXPERIMENT = statement(
+    EDGES,
+    VERTICES,
+    f"members AS (SELECT term AS g, paper_id FROM term_postings SEMI JOIN ({SAMPLE_KEYWORDS}) USING (term))",
+    ranks(),
+    tiers("ranks", "rank"),
+    best(8),
+    "entries AS (SELECT g AS list_id, rk, paper_id FROM best)",
+    QUALITY,
+    "SELECT list_id AS term, n_papers, inversions, rank_distance, top_paper_id, top_citations FROM quality",
+)
+
+SAMPLED_HISTORY_EXPERIMENT = statement(
+    EDGES,
+    f"histories AS (SELECT struct_pack(field, history_no) AS reader_id, paper_id FROM ({SAMPLE_HISTORIES}))",
+    support(),
+    five_best("supported"),
+    "entries AS (SELECT reader_id AS list_id, rk, paper_id FROM lists)",
+    QUALITY,
+    "SELECT list_id.*, n_papers, inversions, rank_distance, top_paper_id, top_citations FROM quality",
+)

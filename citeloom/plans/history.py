@@ -9,18 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from citeloom.operators import by_history, connectivity, graph, motifs, rank, similarity
 from citeloom.operators.by_history import LIST_LENGTH
 from citeloom.plans import defaults
-from citeloom.plans.corpus import load_texts
-from citeloom.plans.network import load_citations, load_edges, load_pairs
+from citeloom.plans.loaders import (
+    describe_papers,
+    load_citations,
+    load_counted_edges,
+    load_edges,
+    load_histories,
+    load_pairs,
+    load_texts,
+)
 from citeloom.sources import sinks
 from citeloom.sources.inputs import read_citations
 from citeloom.sources.scratch import materialize, scratch_path
 from citeloom.sources.tables import load_table, table_path, values_table
 
 
-def load_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return by_history.reader_histories(load_table(spark, data_dir, "reading_log", "reader_id", "paper_id"))
-
-
 def _history_table(spark: SparkSession, history: Sequence[int]) -> DataFrame:
     return values_table(spark, "paper_id", "bigint", history)
 
@@ -52,6 +55,14 @@ def history_recommendation(spark: SparkSession, data_dir: str, history: Sequence
     return recommend_by_history(spark, table_path(data_dir, "citations"), history, scratch_path(spark))
 
 
+def history_reading_list(
+    spark: SparkSession, data_dir: str, history: Sequence[int] = defaults.HISTORY, k: int = LIST_LENGTH
+) -> DataFrame:
+    """The best unread papers for a reading history, with title, year and citation count."""
+    found = by_history.recommend(load_edges(spark, data_dir), _history_table(spark, history), unread_only=True)
+    return describe_papers(spark, data_dir, by_history.most_supported(found, k))
+
+
 def reversed_history_recommendation(
     spark: SparkSession, data_dir: str, history: Sequence[int] = defaults.HISTORY
 ) -> DataFrame:
@@ -84,18 +95,18 @@ def content_recommendation(
 
 
 def _graph_and_histories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return graph.counted_edges(load_citations(spark, data_dir)), load_histories(spark, data_dir)
+    return load_counted_edges(spark, data_dir), load_histories(spark, data_dir)
 
 
 def reader_recommendations(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Every reader's best papers by the history recommender."""
-    return by_history.best_papers(*_graph_and_histories(spark, data_dir), k=k)
+    return by_history.recommend_to_readers(*_graph_and_histories(spark, data_dir), k)
 
 
 def reader_unread_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All unread recommendations of every reader, where a single triangle or diamond suffices."""
     edges, histories = _graph_and_histories(spark, data_dir)
-    return by_history.recommend(edges, histories, ["reader_id"], by_history.LOOSE, unread_only=True)
+    return by_history.recommend_to_readers(edges, histories, threshold=by_history.LOOSE, unread_only=True)
 
 
 def triangle_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

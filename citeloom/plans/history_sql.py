@@ -1,6 +1,7 @@
 """The results of the history plans, stated in DuckDB SQL."""
 
 from citeloom.plans.common_sql import (
+    COUNTS,
     EDGES,
     HISTORIES,
     HISTORY,
@@ -22,6 +23,17 @@ READER_LISTS = f"{EDGES}, {HISTORIES}, {support()}, {five_best('supported')}"
 
 HISTORY_RECOMMENDATION = statement(EDGES, _ONE_HISTORY, support(), _STRICT)
 
+HISTORY_READING_LIST = statement(
+    EDGES,
+    COUNTS,
+    _ONE_HISTORY,
+    support(),
+    UNREAD,
+    five_best("unread"),
+    """SELECT rk, paper_id, referred, support, title, pub_year, coalesce(cited_count, 0) AS citations
+    FROM lists LEFT JOIN papers USING (paper_id) LEFT JOIN counts USING (paper_id)""",
+)
+
 REVERSED_HISTORY_RECOMMENDATION = statement(
     EDGES, "reversed AS (SELECT dst AS src, src AS dst FROM edges)", _ONE_HISTORY, support("reversed"), _STRICT
 )
@@ -100,7 +112,8 @@ COLD_START_RECOMMENDATIONS = statement(
         FROM pairs GROUP BY dst)""",
     """places AS (
         SELECT reader_id, unnest(range(1, n_read + 6)) AS place
-        FROM (SELECT reader_id, count(paper_id) AS n_read FROM cold LEFT JOIN histories USING (reader_id) GROUP BY 1))""",
+        FROM (SELECT reader_id, count(paper_id) AS n_read
+              FROM cold LEFT JOIN histories USING (reader_id) GROUP BY 1))""",
     """SELECT reader_id, row_number() OVER (PARTITION BY reader_id ORDER BY place)::INT AS rk, paper_id, n_citers
     FROM places JOIN cited USING (place) ANTI JOIN histories USING (reader_id, paper_id) QUALIFY rk <= 5""",
 )

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.functions import formats
 from citeloom.operators import graph, interchange, keyword_index
+from citeloom.plans.loaders import job_paths
 from citeloom.sources import sinks
 from citeloom.sources.inputs import read_import_lines
-from citeloom.sources.scratch import scratch_path
 from citeloom.sources.tables import table_path
 
 
@@ -58,23 +58,19 @@ def load_term_index(spark: SparkSession, lines: str, output: str) -> DataFrame:
     return postings
 
 
-def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "import_lines"), scratch_path(spark)
-
-
 def edge_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of the imported edge lists, with their repeats."""
-    return load_edge_list(spark, *_paths(spark, data_dir))
+    return load_edge_list(spark, *job_paths(spark, data_dir, "import_lines"))
 
 
 def adjacency_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of the imported adjacency lines, with their repeats."""
-    return load_adjacency(spark, *_paths(spark, data_dir))
+    return load_adjacency(spark, *job_paths(spark, data_dir, "import_lines"))
 
 
 def abstract_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imported abstract lines as typed rows."""
-    return load_abstract_lines(spark, *_paths(spark, data_dir))
+    return load_abstract_lines(spark, *job_paths(spark, data_dir, "import_lines"))
 
 
 def abstract_token_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +80,4 @@ def abstract_token_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_index_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct postings of the imported index lines."""
-    return load_term_index(spark, *_paths(spark, data_dir))
+    return load_term_index(spark, *job_paths(spark, data_dir, "import_lines"))

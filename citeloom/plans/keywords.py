@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeloom.operators import by_keywords, crawls, graph, keyword_index, matching
+from citeloom.operators import by_keywords, graph, keyword_index, matching
 from citeloom.operators.by_keywords import LIST_LENGTH
 from citeloom.operators.ordering import top_papers
 from citeloom.plans import defaults
-from citeloom.plans.corpus import by_term, load_texts
-from citeloom.plans.network import load_edges
+from citeloom.plans.loaders import describe_papers, load_edges, load_reads, load_texts
 from citeloom.sources import sinks
 from citeloom.sources.inputs import read_citations, read_postings
 from citeloom.sources.scratch import materialize, scratch_path
@@ -54,15 +53,9 @@ def keyword_reading_list(
     The keyword index built on the way is written to ``postings/`` for later queries.
     """
     postings = keyword_index.build_postings(load_texts(spark, data_dir))
-    postings = sinks.save_table(by_term(postings), f"{output or scratch_path(spark)}/postings")
-    best = materialize(top_papers(by_keywords.rank_matches(load_edges(spark, data_dir), postings, keywords), "rank", k))
-
-    def of_best(table: str, *columns: str) -> DataFrame:
-        return load_table(spark, data_dir, table, *columns).join(best, "paper_id", "left_semi")
-
-    described = best.join(of_best("papers", "paper_id", "title", "pub_year"), "paper_id", "left")
-    cited = crawls.with_citations(described, crawls.current_counts(of_best("citation_crawls")))
-    return cited.select("rk", "paper_id", "rank", "title", "pub_year", "citations")
+    postings = sinks.save_table(keyword_index.by_term(postings), f"{output or scratch_path(spark)}/postings")
+    ranks = by_keywords.rank_matches(load_edges(spark, data_dir), postings, keywords)
+    return describe_papers(spark, data_dir, top_papers(ranks, "rank", k).select("rk", "paper_id", "rank"))
 
 
 def _search_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -81,5 +74,5 @@ def request_recommendations(spark: SparkSession, data_dir: str, k: int = LIST_LE
 
 def keyword_and_history_recommendations(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Answer each logged request with the best-ranked matching papers that its reader had not read yet."""
-    reads = load_table(spark, data_dir, "reading_log", "reader_id", "paper_id", "read_at")
+    reads = load_reads(spark, data_dir)
     return by_keywords.answer_requests_unread(*_search_log(spark, data_dir), load_edges(spark, data_dir), reads, k)

@@ -10,9 +10,8 @@ from citeloom.models import fields, links, logistic, related_terms, relevance, t
 from citeloom.operators.by_history import reader_histories
 from citeloom.operators.by_keywords import LIST_LENGTH
 from citeloom.plans import defaults
-from citeloom.plans.corpus import load_texts, paper_keywords
-from citeloom.plans.history import load_histories
-from citeloom.plans.network import load_counts, load_pairs
+from citeloom.plans.corpus import paper_keywords
+from citeloom.plans.loaders import load_counts, load_histories, load_pairs, load_reads, load_texts
 from citeloom.sources import sinks
 from citeloom.sources.scratch import materialize, scratch_path
 from citeloom.sources.tables import load_table
@@ -50,7 +49,8 @@ def citation_prediction(
     """Suggest missing references with a tenth of the edges hidden, and report the share of those recovered."""
     pairs, is_hidden = load_pairs(spark, data_dir), _one_in(10, "src", "dst")
     papers = load_table(spark, data_dir, "papers", "paper_id", "field", "pub_year")
-    suggested = materialize(links.suggest_references(pairs.where(~is_hidden), papers, paper_keywords(spark, data_dir), k, seed))
+    keywords = paper_keywords(spark, data_dir)
+    suggested = materialize(links.suggest_references(pairs.where(~is_hidden), papers, keywords, k, seed))
     hidden = pairs.where(is_hidden).join(suggested, ["src", "dst"], "left")
     figures = hidden.selectExpr("count(*) AS n_hidden", "try_divide(count(rk), count(*)) AS share_recovered")
     sinks.write_report(spark, output, figures.first().asDict())
@@ -75,7 +75,7 @@ def reader_taste_model(
     spark: SparkSession, data_dir: str, k: int = 5, cutoff: str = defaults.CUTOFF, output: str | None = None
 ) -> DataFrame:
     """Recommend from what all readers read before ``cutoff``, and report the hits on their later reading."""
-    reads = load_table(spark, data_dir, "reading_log", "reader_id", "paper_id", "read_at")
+    reads = load_reads(spark, data_dir)
     earlier = F.col("read_at") < instant(cutoff)
     lists = materialize(taste.recommend(materialize(reader_histories(reads.where(earlier))), k))
     hits = lists.join(reader_histories(reads.where(~earlier)), ["reader_id", "paper_id"])

@@ -9,30 +9,12 @@ from citeloom.operators import cocitation, communities, connectivity, crawls, gr
 from citeloom.operators.audit import audit_citations
 from citeloom.operators.by_keywords import LIST_LENGTH, rank_groups
 from citeloom.operators.ordering import top_papers
+from citeloom.plans.loaders import job_paths, load_citations, load_counts, load_edges, load_pairs
 from citeloom.sources import files, sinks
 from citeloom.sources.inputs import read_citations
-from citeloom.sources.scratch import materialize, scratch_path
+from citeloom.sources.scratch import materialize
 from citeloom.sources.stored import StoredTable
-from citeloom.sources.tables import load_table, table_path
-
-
-def load_citations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "citations", "src", "dst")
-
-
-def load_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One edge per resolved citation."""
-    return graph.edge_rows(load_citations(spark, data_dir))
-
-
-def load_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The graph without repeats and self-citations, materialized."""
-    return materialize(graph.simple_edges(load_citations(spark, data_dir)))
-
-
-def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each paper's current crawled citation count."""
-    return crawls.current_counts(load_table(spark, data_dir, "citation_crawls"))
+from citeloom.sources.tables import load_table
 
 
 def rank_graph(spark: SparkSession, citations: str, output: str, iterations: int = rank.ITERATIONS) -> DataFrame:
@@ -68,12 +50,12 @@ def rank_graph_until_settled(
 
 def citation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importance of every paper in the citation graph, after fifty iterations."""
-    return rank_graph(spark, table_path(data_dir, "citations"), scratch_path(spark))
+    return rank_graph(spark, *job_paths(spark, data_dir, "citations"))
 
 
 def citation_rank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importance of every paper in the citation graph, iterated until it settles."""
-    return rank_graph_until_settled(spark, table_path(data_dir, "citations"), scratch_path(spark))
+    return rank_graph_until_settled(spark, *job_paths(spark, data_dir, "citations"))
 
 
 def field_classics(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:

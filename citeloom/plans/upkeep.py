@@ -11,14 +11,16 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.functions.times import instant
+from citeloom.functions.times import equal_periods, instant
 from citeloom.operators import catalog, crawls, graph, ids, keyword_index, rank, tfidf
 from citeloom.plans import defaults
+from citeloom.plans.loaders import job_paths
+from citeloom.session import side_by_side
 from citeloom.sources import files
 from citeloom.sources.inputs import read_abstracts, read_citations, read_dump
 from citeloom.sources.scratch import materialize, scratch_path
 from citeloom.sources.stored import StoredTable
-from citeloom.sources.tables import load_table, read_table, table_path
+from citeloom.sources.tables import load_table, read_table
 
 # The tables of a store: their schemas and, for those that take upserts, their keys.
 STORE_TABLES = {
@@ -41,6 +43,7 @@ _INITIAL = "initial"
 
 
 def stored_table(spark: SparkSession, store: str, name: str) -> StoredTable:
+    """One of the ``STORE_TABLES`` of a store."""
     return StoredTable(spark, f"{store}/{name}", *STORE_TABLES[name])
 
 
@@ -60,7 +63,7 @@ def extend_dictionary(spark: SparkSession, papers: str, dump: str, store: str) -
 
 
 def upsert_catalog(spark: SparkSession, papers: str, dump: str, store: str) -> DataFrame:
-    """Merge a dump's details into the stored catalogue, which starts from ``papers``, and tell each row's ``action``."""
+    """Merge a dump's details into the stored catalogue, which starts from ``papers``; ``action`` tells the effect."""
     lines = read_dump(spark, dump)
     dictionary = _extended_dictionary(spark, papers, lines, store)
     table = stored_table(spark, store, "catalog")
@@ -91,11 +94,13 @@ def apply_crawls(batch: DataFrame, store: str, label: str = "") -> None:
 
 
 def upsert_citation_counts(spark: SparkSession, attempts: str, store: str, batches: int = 1) -> DataFrame:
-    """Apply a table of crawl attempts to the stored citation counts; a rerun goes on with the unfinished batch."""
+    """Apply a table of crawl attempts to the stored citation counts, in ``batches`` of consecutive periods.
+
+    A rerun after a stop goes on with the unfinished batch.
+    """
     rows, delivery = read_table(spark, attempts, "citation_crawls"), files.fingerprint(spark, attempts)
-    for batch in range(batches):
-        own_rows = rows.where(F.pmod(F.xxhash64("crawled_at"), F.lit(batches)) == batch)
-        apply_crawls(own_rows, store, f"{delivery}-{batch + 1}-of-{batches}")
+    for number, period in enumerate(equal_periods(rows, "crawled_at", batches), start=1):
+        apply_crawls(rows.where(period), store, f"{delivery}-{number}-of-{batches}")
     return stored_table(spark, store, "citation_counts").read()
 
 
@@ -120,9 +125,12 @@ def apply_abstracts(abstracts: DataFrame, store: str) -> DataFrame:
         *key, count = rows.columns
         return table.read().groupBy(*key).agg(F.sum(count).alias(count))
 
-    frequencies = add_up("term_frequencies", tfidf.term_frequencies(abstracts))
-    vocabulary = materialize(add_up("document_frequencies", tfidf.document_frequencies(abstracts)))
-    n_documents = add_up("corpus_size", abstracts.selectExpr("count(*) AS n_documents")).first()[0]
+    frequencies, vocabulary, n_documents = side_by_side(
+        spark,
+        lambda: add_up("term_frequencies", tfidf.term_frequencies(abstracts)),
+        lambda: materialize(add_up("document_frequencies", tfidf.document_frequencies(abstracts))),
+        lambda: add_up("corpus_size", abstracts.selectExpr("count(*) AS n_documents")).first()[0],
+    )
     keywords = tfidf.best_terms(tfidf.score_terms(frequencies, vocabulary, n_documents))
 
     index = stored_table(spark, store, "postings")
@@ -152,28 +160,24 @@ def refresh_ranks(spark: SparkSession, citations: str, store: str) -> DataFrame:
     return apply_citations(read_citations(spark, citations), store)
 
 
-def _paths(spark: SparkSession, data_dir: str, *tables: str) -> list[str]:
-    return [*(table_path(data_dir, table) for table in tables), scratch_path(spark)]
-
-
 def id_dictionary_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's id dictionary after adding the keys of the new dump."""
-    return extend_dictionary(spark, *_paths(spark, data_dir, "papers", "dump_lines"))
+    return extend_dictionary(spark, *job_paths(spark, data_dir, "papers", "dump_lines"))
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue after merging the new dump, with what happened to each paper."""
-    return upsert_catalog(spark, *_paths(spark, data_dir, "papers", "dump_lines"))
+    return upsert_catalog(spark, *job_paths(spark, data_dir, "papers", "dump_lines"))
 
 
 def citation_graph_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The citation graph after merging the new dump, with the origin of each edge."""
-    return merge_graph(spark, *_paths(spark, data_dir, "citations", "papers", "dump_lines"))
+    return merge_graph(spark, *job_paths(spark, data_dir, "citations", "papers", "dump_lines"))
 
 
 def citation_counts_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Each paper's current crawled count, after all crawls were applied in several batches."""
-    return upsert_citation_counts(spark, *_paths(spark, data_dir, "citation_crawls"), batches)
+    return upsert_citation_counts(spark, *job_paths(spark, data_dir, "citation_crawls"), batches)
 
 
 def keyword_index_refresh(spark: SparkSession, data_dir: str, cutoff: str = defaults.CUTOFF) -> DataFrame:

@@ -43,7 +43,8 @@ CITATION_COUNTS_UPSERT = """
     SELECT paper_id, cited_count, CASE WHEN cited_count IS NOT NULL THEN crawled_at END AS counted_at,
            max(crawled_at) OVER (PARTITION BY paper_id) AS last_tried_at
     FROM citation_crawls
-    QUALIFY row_number() OVER (PARTITION BY paper_id ORDER BY cited_count IS NULL, crawled_at DESC, cited_count DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY paper_id ORDER BY cited_count IS NULL, crawled_at DESC, cited_count DESC) = 1"""
 
 _OLD_INDEX = statement(f"corpus AS (SELECT * FROM abstracts WHERE added_at < {CUTOFF})", POSTINGS, "FROM postings")
 _NEW_INDEX = statement(CORPUS, POSTINGS, "FROM postings")

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Without this, adaptive execution leaves a hot join key in one task whenever splitting it
-# would cost the next aggregate a shuffle of its own.
-_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_DEFAULTS = {
+    # Without this, a hot join key stays in one task whenever splitting it would cost another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ids compress well and joins along citations multiply them, so even a small shuffle is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, object] | None = None) -> SparkSession:
@@ -37,3 +44,13 @@ def derived_session(spark: SparkSession, settings: Mapping[str, object]) -> Spar
     for key, value in {**changed, **settings}.items():
         derived.conf.set(key, str(value))
     return derived
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that none waits while cores are idle, and return their results.
+
+    The steps keep the caller's job group and scratch scope. If one fails, the others still run to their end.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

@@ -31,7 +31,7 @@ class Version(NamedTuple):
 
 
 class StoredTable:
-    """A table at ``path`` with a DDL ``schema``. With a ``key`` it takes upserts, without one appends."""
+    """A table at ``path`` with a DDL ``schema``. With a never-null ``key`` it takes upserts, else appends."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
         self.spark, self.path, self.schema, self.key = spark, str(path), schema, list(key)
@@ -50,9 +50,12 @@ class StoredTable:
         live = self._live(self.versions())
         if not live:
             return empty_table(self.spark, self.schema)
-        rows = self._scan(live)
         if self.key and len(live) > 1:
-            rows = self._newest(rows)
+            later = self._scan(live[1:])
+            untouched = self._scan(live[:1]).join(later.select(*self.key), self.key, "left_anti")
+            rows = untouched.unionByName(self._newest(later))
+        else:
+            rows = self._scan(live)
         return rows.where("NOT _deleted").select(*self._fields.names)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
@@ -87,7 +90,7 @@ class StoredTable:
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-        return rows.withColumn("_age", age).where("_age = 1")
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     @staticmethod
     def _live(versions: list[Version]) -> list[Version]:

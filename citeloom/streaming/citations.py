@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.operators import motifs
-from citeloom.sources.scratch import materialize, scratch_path
-from citeloom.sources.tables import table_path
+from citeloom.plans.loaders import job_paths
+from citeloom.sources.scratch import materialize
 from citeloom.streaming.job import StreamJob
 
 
@@ -61,9 +61,9 @@ def detect_patterns(
 
 def stream_citation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paper's citation counts after reading the citations as a stream."""
-    return track_citation_counts(spark, table_path(data_dir, "citations"), scratch_path(spark))
+    return track_citation_counts(spark, *job_paths(spark, data_dir, "citations"))
 
 
 def stream_pattern_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """All citation triangles and diamonds after reading the citations as a stream."""
-    return detect_patterns(spark, table_path(data_dir, "citations"), scratch_path(spark))
+    return detect_patterns(spark, *job_paths(spark, data_dir, "citations"))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.operators import dump, tfidf
-from citeloom.sources.scratch import scratch_path
-from citeloom.sources.tables import table_path
+from citeloom.plans.loaders import job_paths
 from citeloom.streaming.job import StreamJob
 
 
@@ -61,9 +60,9 @@ def track_document_frequencies(
 
 def stream_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest record of every paper after reading the dump as a stream."""
-    return ingest_dump(spark, table_path(data_dir, "dump_lines"), scratch_path(spark))
+    return ingest_dump(spark, *job_paths(spark, data_dir, "dump_lines"))
 
 
 def stream_document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term's counts and IDF after reading the abstracts as a stream."""
-    return track_document_frequencies(spark, table_path(data_dir, "abstracts"), scratch_path(spark))
+    return track_document_frequencies(spark, *job_paths(spark, data_dir, "abstracts"))

@@ -80,4 +80,5 @@ class StreamJob:
                 query.stop()
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        return rows.writeStream.trigger(**self._trigger).option("checkpointLocation", f"{self._store}/_checkpoints/{name}")
+        checkpoint = f"{self._store}/_checkpoints/{name}"
+        return rows.writeStream.trigger(**self._trigger).option("checkpointLocation", checkpoint)

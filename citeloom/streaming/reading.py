@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.times import micros, week_start
-from citeloom.operators import by_history, graph
+from citeloom.operators import graph
+from citeloom.operators.by_history import LIST_LENGTH, recommend_to_readers
 from citeloom.operators.ordering import top_k
+from citeloom.plans.loaders import job_paths
 from citeloom.sources.inputs import read_citations
-from citeloom.sources.scratch import materialize, scratch_path
-from citeloom.sources.tables import spread, table_path
+from citeloom.sources.scratch import materialize
+from citeloom.sources.tables import spread
 from citeloom.streaming.job import StreamJob
 
 # An event that is logged longer than this after the reading does not count for its week.
@@ -66,8 +68,8 @@ def track_reader_recommendations(
         read_papers.append(newly_read, label)
         readers = materialize(newly_read.select("reader_id").distinct())
         histories = spread(read_papers.read()).join(readers, "reader_id", "left_semi")
-        fresh = materialize(by_history.best_papers(edges, histories, unread_only=True))
-        places = readers.withColumn("rk", F.explode(F.sequence(F.lit(1), F.lit(by_history.LIST_LENGTH))))
+        fresh = materialize(recommend_to_readers(edges, histories, LIST_LENGTH, unread_only=True))
+        places = readers.withColumn("rk", F.explode(F.sequence(F.lit(1), F.lit(LIST_LENGTH))))
         lists.upsert(fresh, label, delete=places.join(fresh, lists.key, "left_anti"))
 
     job.run(_reads(job, inbox).select(*_READER_PAPER).dropDuplicates(), replace_lists)
@@ -102,15 +104,14 @@ def track_weekly_reads(
 
 def stream_reading_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reader's history after reading the log as a stream."""
-    return track_reading_histories(spark, table_path(data_dir, "reading_log"), scratch_path(spark))
+    return track_reading_histories(spark, *job_paths(spark, data_dir, "reading_log"))
 
 
 def stream_reader_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reader's best unread recommendations after reading the log as a stream."""
-    inbox, citations = table_path(data_dir, "reading_log"), table_path(data_dir, "citations")
-    return track_reader_recommendations(spark, inbox, citations, scratch_path(spark))
+    return track_reader_recommendations(spark, *job_paths(spark, data_dir, "reading_log", "citations"))
 
 
 def stream_weekly_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's papers with most readers after reading the log as a stream."""
-    return track_weekly_reads(spark, table_path(data_dir, "reading_log"), scratch_path(spark))
+    return track_weekly_reads(spark, *job_paths(spark, data_dir, "reading_log"))

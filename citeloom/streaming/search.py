@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from citeloom.operators import crawls, follow_ups, matching
 from citeloom.operators.by_keywords import LIST_LENGTH
 from citeloom.operators.ordering import top_k
+from citeloom.plans.loaders import job_paths
 from citeloom.sources.inputs import read_postings
-from citeloom.sources.scratch import materialize, scratch_path
-from citeloom.sources.tables import read_table, table_path
+from citeloom.sources.scratch import materialize
+from citeloom.sources.tables import read_table
 from citeloom.streaming.job import StreamJob
 
 
@@ -59,7 +60,8 @@ def track_follow_ups(
     """
     job = StreamJob(spark, store, files_per_batch, every)
     events = job.table(
-        "events", "reader_id bigint, slot bigint, request_id bigint, asked_at timestamp, paper_id bigint, read_at timestamp"
+        "events",
+        "reader_id bigint, slot bigint, request_id bigint, asked_at timestamp, paper_id bigint, read_at timestamp",
     )
     results = job.table(
         "follow_ups", "request_id bigint, reader_id bigint, n_papers bigint, first_paper_id bigint", ["request_id"]
@@ -81,11 +83,9 @@ def track_follow_ups(
 
 def stream_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every request after reading the search log as a stream."""
-    inputs = (table_path(data_dir, table) for table in ("keyword_requests", "term_postings", "citation_crawls"))
-    return answer_requests(spark, *inputs, scratch_path(spark))
+    return answer_requests(spark, *job_paths(spark, data_dir, "keyword_requests", "term_postings", "citation_crawls"))
 
 
 def stream_request_follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:
     """What followed each request, after reading the search log and the reading log as streams."""
-    inboxes = (table_path(data_dir, table) for table in ("keyword_requests", "reading_log"))
-    return track_follow_ups(spark, *inboxes, scratch_path(spark))
+    return track_follow_ups(spark, *job_paths(spark, data_dir, "keyword_requests", "reading_log"))
