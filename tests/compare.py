@@ -32,6 +32,10 @@ def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    return _tuples(sql_table(data_dir, sql))
+
+
 def _order(row: tuple) -> tuple:
     exact = [(value is None, 0 if value is None else value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
