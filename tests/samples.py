@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from citeloom.plans import defaults
 from citeloom.sources.tables import SCHEMAS, table_path
 
+CUTOFF = datetime.fromisoformat(defaults.CUTOFF).replace(tzinfo=timezone.utc)
+
 HOT_PAPER = 7
 PAPER_IDS = [*range(1, 56), 0, -3, 2**40, 2**62]
 UNCATALOGUED = [900, 901, 902]
@@ -83,9 +85,8 @@ class _Dice(random.Random):
         return self.choice([1, self.randrange(6), self.randrange(60)])
 
     def moment(self) -> datetime:
-        cutoff = datetime.fromisoformat(defaults.CUTOFF).replace(tzinfo=timezone.utc)
         days, minutes = self.choice([-90, -2, -1, 0, 0, 30]), self.choice([-30, -15, 0, 0, 15, 30, 45])
-        return cutoff + timedelta(days=days, minutes=minutes, microseconds=self.choice([0, 0, 0, 1, -1]))
+        return CUTOFF + timedelta(days=days, minutes=minutes, microseconds=self.choice([0, 0, 0, 1, -1]))
 
     def text(self) -> str:
         words = self.choices(WORDS, k=self.choice([0, 1, 3, 5, 8, 30])) + self.choice([[], ["deep learning"] * 3])

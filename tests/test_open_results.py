@@ -6,20 +6,17 @@ import inspect
 import json
 import math
 from collections import Counter
-from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
 
-from citeloom.plans import corpus_sql, defaults
+from citeloom.plans import corpus_sql
 from tests import brute_force
 from tests.brute_force import grouped
 from tests.compare import assert_rows, rows_of, sql_rows
-from tests.samples import read_rows
+from tests.samples import CUTOFF, read_rows
 from tests.statements import QUERIES, STATEMENTS
 
-CUTOFF = datetime.fromisoformat(defaults.CUTOFF).replace(tzinfo=timezone.utc)
-
 
 def _edges(data_dir):
     return brute_force.resolved(read_rows(data_dir, "citations", "src", "dst"))
