@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -9,18 +10,24 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.sources.scratch import materialize
+
 
 def fit_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:
     """Learn the probability that the boolean ``label`` is true from non-null numeric ``features``.
 
-    With examples of only one kind, or none, there is nothing to tell apart and the result is a constant.
+    Examples that agree to one decimal are counted together first, so the optimiser's passes read a
+    table of weighted cases that hardly grows with the data. With examples of only one kind, or
+    none, there is nothing to tell apart and the result is a constant.
     """
-    n_examples, n_positive = examples.agg(F.count("*"), F.count_if(label)).first()
-    if n_positive in (0, n_examples):
-        return F.lit((n_positive + 1) / (n_examples + 2))
-    vector = array_to_vector(F.array(*(F.col(feature).cast("double") for feature in features)))
-    training = examples.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
-    model = LogisticRegression(maxIter=25, regParam=1e-4, tol=1e-4).fit(training)
+    coarse = ((F.rint(F.col(feature) * 10) / 10).alias(feature) for feature in features)
+    cases = materialize(examples.groupBy(*coarse, label).count())
+    totals = Counter(dict(cases.groupBy(label).sum("count").collect()))
+    if len(totals) < 2:
+        return F.lit((totals[True] + 1) / (totals.total() + 2))
+    vector = array_to_vector(F.array(*features))
+    training = cases.select(vector.alias("features"), F.col(label).cast("double").alias("label"), "count")
+    model = LogisticRegression(maxIter=25, regParam=1e-4, tol=1e-4, weightCol="count").fit(training)
     terms = (F.col(feature) * float(weight) for feature, weight in zip(features, model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

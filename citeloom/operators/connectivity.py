@@ -22,12 +22,7 @@ STEPS_PER_CHECK = 8
 
 def _pin_both_ways(pairs: DataFrame) -> PinnedEdges:
     """Both directions of every edge, plus a loop at each paper, along which it hands its state to itself."""
-    loops = graph.vertices(pairs).selectExpr("paper_id AS src", "paper_id AS dst")
-    return PinnedEdges(graph.both_ways(pairs.select("src", "dst").union(loops)), ["forward"])
-
-
-def _receivers(sent: DataFrame) -> GroupedData:
-    return sent.groupBy("forward", F.col("dst").alias("paper_id"))
+    return PinnedEdges(graph.both_ways(pairs.select("src", "dst").union(graph.loops(pairs))), ["forward"])
 
 
 def lineage(pairs: DataFrame, history: Sequence[int]) -> DataFrame:
@@ -40,7 +35,7 @@ def lineage(pairs: DataFrame, history: Sequence[int]) -> DataFrame:
         found, saved = read_loops.selectExpr("forward", "src AS paper_id", "0 AS hops"), None
         hops = F.expr("min(IF(src = dst, hops, hops + 1)) AS hops")
         for depth in itertools.count(1):
-            found = _receivers(pinned.join(found).where(f"src = dst OR hops = {depth - 1}")).agg(hops)
+            found = pinned.send(found, F.expr(f"src = dst OR hops = {depth - 1}")).agg(hops)
             if depth % STEPS_PER_CHECK == 0:
                 found = saved = pinned.save(found, replacing=saved)
                 if saved.where(F.col("hops") == depth).isEmpty():
@@ -96,24 +91,24 @@ def components(edges: DataFrame) -> DataFrame:
 def _first_reaching(pairs: DataFrame, seed: int) -> DataFrame:
     """Per paper, the first in a random order among those that reach it (``above``) and that it reaches (``below``).
 
-    After every few steps each paper adopts its label's label, which lengthens the known stretch
-    of a long path geometrically.
+    A paper sends only when its label has improved. After every few steps it adopts its label's
+    label, which lengthens the known stretch of a long path geometrically.
     """
     own_label = F.xxhash64(F.lit(seed), "paper_id")
     label, before = F.expr("min(label) AS label"), F.expr("min(IF(src = dst, label, NULL)) AS before")
-    saved = None
+    worth_sending, saved = F.expr("src = dst OR label IS DISTINCT FROM before"), None
     with _pin_both_ways(pairs) as pinned:
         papers = pinned.edges.where("src = dst").selectExpr("forward", "src AS paper_id")
-        labels = papers.withColumn("label", own_label)
+        labels = papers.withColumns({"label": own_label, "before": F.lit(None)})
         while True:
             for _ in range(STEPS_PER_CHECK):
-                labels = _receivers(pinned.join(labels)).agg(label, before)
+                labels = pinned.send(labels, worth_sending).agg(label, before)
             saved = pinned.save(labels, replacing=saved)
             if saved.where("label < before").isEmpty():
                 break
             onward = saved.select("forward", own_label.alias("label"), F.col("label").alias("next_label"))
-            jumped = saved.join(onward, ["forward", "label"]).selectExpr("forward", "paper_id", "next_label AS label")
-            labels = saved = advance(saved, jumped)
+            jumped = saved.join(onward, ["forward", "label"]).withColumn("label", F.col("next_label"))
+            labels = saved = advance(saved, jumped.select(*saved.columns))
     sides = (F.expr("min(IF(forward, label, NULL)) AS above"), F.expr("min(IF(forward, NULL, label)) AS below"))
     return advance(saved, saved.groupBy("paper_id").agg(*sides))
 

@@ -44,9 +44,14 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(f"inline(array({as_it_is}, {turned}))")
 
 
-def vertices(edges: DataFrame) -> DataFrame:
+def vertices(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``paper_id`` of every end of an edge."""
-    return edges.select(F.explode(F.array("src", "dst")).alias("paper_id")).distinct()
+    return edges.select(*by, F.explode(F.array("src", "dst")).alias("paper_id")).distinct()
+
+
+def loops(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """An edge from every paper to itself. A state sent along it survives an iteration without a second join."""
+    return vertices(edges, by).selectExpr(*by, "paper_id AS src", "paper_id AS dst")
 
 
 def degrees(edges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from citeloom.session import derived_session
@@ -35,8 +35,8 @@ class PinnedEdges:
     """
 
     def __init__(self, edges: DataFrame, by: Sequence[str] = ()):
+        self.by = list(by)
         self._spark = edges.sparkSession
-        self._sender = [*by, "src"]
         session = derived_session(self._spark, _LOOP_SETTINGS)
         self._table = materialize(edges, session)
 
@@ -46,30 +46,37 @@ class PinnedEdges:
         session.conf.set("spark.sql.shuffle.partitions", partitions)
 
         self._hubs = self._find_hubs(max(MIN_PARTITION_EDGES, self.n_edges // partitions))
-        self._keys, sharded = self._sender, self._table
+        sharded, shared = self._table, self.by
         if self._hubs is not None:
-            self._keys = [*self._sender, "shard"]
             shard = F.pmod(F.xxhash64("dst"), F.coalesce("n_shards", F.lit(1)))
-            sharded = sharded.join(self._hubs, self._sender, "left").withColumn("shard", shard).drop("n_shards")
-        self.edges = sharded.repartition(partitions, *self._keys).persist()
+            sharded, shared = self._with_shard(sharded, "src", shard), [*by, "shard"]
+        self.edges = sharded.repartition(partitions, *shared, "src").persist()
+
+        # The columns that a state has too are renamed once here, which spares every iteration a step.
+        self._outgoing = self.edges.withColumnsRenamed({key: f"edge_{key}" for key in shared})
+        self._from_sender = F.expr(" AND ".join([*(f"edge_{key} = {key}" for key in shared), "src = paper_id"]))
+        self._receiver = [*map(F.col, by), F.col("dst").alias("paper_id")]
 
     def _find_hubs(self, partition_edges: int) -> DataFrame | None:
         """Each hub outweighs a partition, so there are fewer hubs than partitions to broadcast."""
         if self.n_edges <= partition_edges:
             return None
-        hubs = self._table.groupBy(*self._sender).count().where(F.col("count") > partition_edges)
+        hubs = self._table.groupBy(*self.by, "src").count().where(F.col("count") > partition_edges)
         if hubs.count() == 0:
             return None
         n_shards = F.ceil(4 * F.col("count") / partition_edges)
-        return F.broadcast(materialize(hubs.select(*self._sender, n_shards.alias("n_shards"))))
+        return F.broadcast(materialize(hubs.select(*self.by, "src", n_shards.alias("n_shards"))))
+
+    def _with_shard(self, rows: DataFrame, sender: str, shard: Column) -> DataFrame:
+        counted = rows.join(self._hubs.withColumnRenamed("src", sender), [*self.by, sender], "left")
+        return counted.withColumn("shard", shard).drop("n_shards")
 
-    def join(self, state: DataFrame, how: str = "inner") -> DataFrame:
-        """Every edge with the state of its sender."""
-        senders = state.withColumnRenamed("paper_id", "src")
+    def send(self, state: DataFrame, only: Column | None = None) -> GroupedData:
+        """Every edge, or ``only`` some, with the state of its sender, grouped by its receiver as ``paper_id``."""
         if self._hubs is not None:
-            shard = F.explode(F.sequence(F.lit(0), F.coalesce("n_shards", F.lit(1)) - 1))
-            senders = senders.join(self._hubs, self._sender, "left").withColumn("shard", shard).drop("n_shards")
-        return self.edges.join(senders.hint("shuffle_hash"), self._keys, how)
+            state = self._with_shard(state, "paper_id", F.expr("explode(sequence(0, coalesce(n_shards, 1) - 1))"))
+        condition = self._from_sender if only is None else self._from_sender & only
+        return self._outgoing.join(state.hint("shuffle_hash"), condition).groupBy(*self._receiver)
 
     def save(self, state: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Run the iterations behind ``state`` into a scratch table, which outlives the block."""

@@ -3,8 +3,8 @@
 Ranks start at 0.15 and all papers are updated at once. Nothing is normalised, and a paper that
 cites nothing passes nothing on. Repeated citations and self-citations count.
 
-The loops keep only each cited paper's ``inflow``, the sum in the formula. A paper without a row
-has none, so an iteration is one join and one aggregate.
+The formula is linear, so an iteration need only pass on how each rank changed in the one before.
+Citations mostly lead back in time, and so most papers soon have no change left and fall silent.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from citeloom.operators import graph
 from citeloom.operators.pieces import split_by_size
 from citeloom.operators.pinned import PinnedEdges
+from citeloom.sources.scratch import materialize
 
 RESET = 0.15
 ITERATIONS = 50
@@ -33,6 +34,9 @@ ITERATIONS_PER_SAVE = 17
 _WARM_UP, _PERIOD = 12, 6
 _FIRST_CHECK = 10
 
+# A smaller change of a rank is of the order of the rounding errors in its sum.
+_IS_MOVING = "abs(change) > 1e-14 * rank"
+
 
 class Progress(NamedTuple):
     """The ``(paper_id, rank)`` rows after some iterations, and the largest change in the last one."""
@@ -42,67 +46,66 @@ class Progress(NamedTuple):
     last_change: float
 
 
-def _rank(base: Column, reset: float) -> Column:
-    return F.coalesce(base, F.lit(0.0)) + (1.0 - reset) * F.coalesce("inflow", F.lit(0.0))
+def _pin(edges: DataFrame, reset: float, by: Sequence[str] = ()) -> PinnedEdges:
+    """The edges with the ``share`` of their sender's rank that they pass on, and a loop without one at each paper."""
+    shares = graph.with_weights(edges, by).select(*by, "src", "dst", ((1.0 - reset) * F.col("weight")).alias("share"))
+    return PinnedEdges(shares.unionByName(graph.loops(edges, by), allowMissingColumns=True), by)
 
 
-def _pin(edges: DataFrame, by: Sequence[str] = ()) -> PinnedEdges:
-    return PinnedEdges(graph.with_weights(edges, by).drop("n_edges"), by)
+def _at_base(pinned: PinnedEdges, base: Column) -> DataFrame:
+    loops = pinned.edges.where("share IS NULL")
+    return loops.select(*pinned.by, F.col("src").alias("paper_id"), base.alias("rank"))
 
 
-def _stepper(
-    pinned: PinnedEdges, base: Column, reset: float, by: Sequence[str] = ()
-) -> Callable[[DataFrame | None, int], DataFrame]:
-    """A function that takes inflows (None at the start) through a number of iterations.
+def _iterate(pinned: PinnedEdges, ranks: DataFrame, base: Column, times: int) -> DataFrame:
+    """Every paper's ``rank`` and its last ``change``, ``times`` iterations after ``ranks``.
 
-    A sender whose ``base`` is null stays silent until something has flowed into it.
+    ``base`` is the constant term of the paper ``src``. The first iteration sends whole ranks.
     """
-    receiver = [*map(F.col, by), F.col("dst").alias("paper_id")]
-    inflow = F.sum(F.col("weight") * _rank(base, reset)).alias("inflow")
-    has_rank = base.isNotNull() | F.col("inflow").isNotNull()
-    at_start = pinned.edges.withColumn("inflow", F.lit(None).cast("double"))
-
-    def iterate(inflows: DataFrame | None, times: int) -> DataFrame:
-        for _ in range(times):
-            sent = at_start if inflows is None else pinned.join(inflows, "left")
-            inflows = sent.where(has_rank).groupBy(*receiver).agg(inflow)
-        return inflows
+    whole = F.sum(F.coalesce(F.expr("share * rank"), base))
+    before = F.expr("max(IF(share IS NULL, rank, NULL))")
+    state = pinned.send(ranks).agg(whole.alias("rank"), (whole - before).alias("change"))
 
-    return iterate
+    worth_sending = F.expr(f"share IS NULL OR {_IS_MOVING}")
+    rank = F.expr("sum(coalesce(share * change, rank)) AS rank")
+    change = F.expr("sum(coalesce(share * change, 0D)) AS change")
+    for _ in range(times - 1):
+        state = pinned.send(state, worth_sending).agg(rank, change)
+    return state
 
 
-def _inflows(edges: DataFrame, base: Column, iterations: int, reset: float, by: Sequence[str] = ()) -> DataFrame:
+def _ranks_after(edges: DataFrame, base: Column, iterations: int, reset: float, by: Sequence[str] = ()) -> DataFrame:
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    inflows = None
-    with _pin(edges, by) as pinned:
-        iterate = _stepper(pinned, base, reset, by)
-        needed = iterations if pinned.n_edges else 1
-        for done in range(0, needed, ITERATIONS_PER_SAVE):
-            inflows = pinned.save(iterate(inflows, min(needed - done, ITERATIONS_PER_SAVE)), replacing=inflows)
-    return inflows
+    with _pin(edges, reset, by) as pinned:
+        state = _at_base(pinned, base)
+        for left in range(iterations, 0, -ITERATIONS_PER_SAVE):
+            stretch = min(left, ITERATIONS_PER_SAVE) if pinned.n_edges else 1
+            state = pinned.save(_iterate(pinned, state, base, stretch), replacing=state)
+            if left == stretch or state.where(_IS_MOVING).isEmpty():
+                break
+    return state.drop("change")
 
 
-def _ranks(papers: DataFrame, inflows: DataFrame, reset: float, by: Sequence[str] = ()) -> DataFrame:
-    joined = papers.join(inflows, [*by, "paper_id"], "left")
-    return joined.select(*papers.columns, _rank(F.lit(reset), reset).alias("rank"))
+def _with_ranks(papers: DataFrame, ranks: DataFrame, reset: float, by: Sequence[str] = ()) -> DataFrame:
+    joined = papers.join(ranks, [*by, "paper_id"], "left")
+    return joined.select(*papers.columns, F.coalesce("rank", F.lit(reset)).alias("rank"))
 
 
 def rank_papers(
     edges: DataFrame, papers: DataFrame | None = None, iterations: int = ITERATIONS, reset: float = RESET
 ) -> DataFrame:
-    """The ``rank`` of ``papers`` (default: every end of an edge) after a fixed number of iterations."""
-    papers = graph.vertices(edges) if papers is None else papers
-    return _ranks(papers, _inflows(edges, F.lit(reset), iterations, reset), reset)
+    """The ``rank`` of ``papers`` (default: every end of an edge) after a fixed number of iterations, materialized."""
+    ranks = _ranks_after(edges, F.lit(reset), iterations, reset)
+    return ranks if papers is None else materialize(_with_ranks(papers, ranks, reset))
 
 
 def rank_from_history(
     edges: DataFrame, history: Sequence[int], iterations: int = ITERATIONS, reset: float = RESET
 ) -> DataFrame:
     """Ranks when only the history's papers have a base value: one row per unread paper that they reach."""
-    inflows = _inflows(edges, F.when(F.col("src").isin(list(history)), reset), iterations, reset)
-    unread = inflows.where(~F.col("paper_id").isin(list(history)))
-    return unread.select("paper_id", _rank(F.lit(0.0), reset).alias("rank"))
+    base = F.when(F.col("src").isin(list(history)), reset).otherwise(0.0)
+    return _ranks_after(edges, base, iterations, reset).where("rank > 0").where(~F.col("paper_id").isin(list(history)))
 
 
 def settle_ranks(
@@ -115,44 +118,40 @@ def settle_ranks(
     """Iterate until no rank changes by more than ``tolerance``, from the ranks in ``start`` if given.
 
     Whatever the start, each rank is then within ``tolerance / reset`` of its limit, relatively.
-    ``on_progress`` sees the ranks of the cited papers after each unfinished stretch of iterations.
+    ``on_progress`` sees the ranks after each stretch of iterations but the last.
     """
     if tolerance <= 0:
         raise ValueError("tolerance must be positive")
-    damping = 1.0 - reset
-    if start is not None:
-        start = start.select("paper_id", ((F.col("rank") - reset) / damping).alias("inflow"))
-    with _pin(edges) as pinned:
-        iterate = _stepper(pinned, F.lit(reset), reset)
-        saved = pinned.save(iterate(start, _WARM_UP))
-        inflows = _extrapolate(_beside(iterate(saved, _PERIOD), saved), damping**_PERIOD)
-        iterations, stretch = _WARM_UP + _PERIOD, _FIRST_CHECK
+    base, damping = F.lit(reset), 1.0 - reset
+    with _pin(edges, reset) as pinned:
+        ranks = _at_base(pinned, base)
+        if start is not None:
+            ranks = _with_ranks(ranks.select("paper_id"), start, reset)
+        saved, iterations, stretch = None, 0, _WARM_UP
         while True:
-            previous = pinned.save(iterate(inflows, stretch - 1), replacing=saved)
-            saved = pinned.save(_beside(iterate(previous, 1), previous), replacing=previous)
-            inflows, iterations = saved.drop("earlier"), iterations + stretch
-            change = damping * (saved.selectExpr("max(abs(inflow - earlier))").first()[0] or 0.0)
+            saved = pinned.save(_iterate(pinned, ranks, base, stretch), replacing=saved)
+            ranks, iterations = saved.drop("change"), iterations + stretch
+            change = saved.where(_IS_MOVING).selectExpr("max(abs(change))").first()[0] or 0.0
             if change <= tolerance:
-                return Progress(_ranks(graph.vertices(edges), inflows, reset), iterations, change)
+                return Progress(ranks, iterations, change)
             if on_progress:
-                cited = inflows.select("paper_id", _rank(F.lit(reset), reset).alias("rank"))
-                on_progress(Progress(cited, iterations, change))
-            expected = math.ceil(math.log(tolerance / change, damping))
-            stretch = min(max(expected, 2), ITERATIONS_PER_SAVE)
-
-
-def _beside(inflows: DataFrame, earlier: DataFrame) -> DataFrame:
-    return inflows.join(earlier.withColumnRenamed("inflow", "earlier"), "paper_id")
+                on_progress(Progress(ranks, iterations, change))
+            if iterations == _WARM_UP:
+                ranks = _extrapolate(ranks, _iterate(pinned, ranks, base, _PERIOD), damping**_PERIOD, reset)
+                iterations, stretch = iterations + _PERIOD, _FIRST_CHECK
+            else:
+                stretch = min(math.ceil(math.log(tolerance / change, damping)), ITERATIONS_PER_SAVE)
 
 
-def _extrapolate(compared: DataFrame, decay: float) -> DataFrame:
-    """Skip ahead as if every later period repeated the last one's change, times ``decay`` (Haveliwala et al., 2003).
+def _extrapolate(earlier: DataFrame, later: DataFrame, decay: float, reset: float) -> DataFrame:
+    """Skip ahead as if every further period repeated the last one's change, times ``decay`` (Haveliwala et al., 2003).
 
     That is just what happens in closed circles whose length divides the period, and those are the
     last to settle. It about halves the iterations. Only the starting point of the next ones moves.
     """
-    to_come = (F.col("inflow") - F.col("earlier")) * (decay / (1.0 - decay))
-    return compared.select("paper_id", F.greatest(F.col("inflow") + to_come, F.lit(0.0)).alias("inflow"))
+    compared = later.join(earlier.withColumnRenamed("rank", "earlier"), "paper_id")
+    to_come = (F.col("rank") - F.col("earlier")) * (decay / (1.0 - decay))
+    return compared.select("paper_id", F.greatest(F.col("rank") + to_come, F.lit(reset)).alias("rank"))
 
 
 def rank_subgraphs(
@@ -164,13 +163,13 @@ def rank_subgraphs(
     nearly all, are dealt to tasks by a single shuffle and iterated there.
     """
     small, large = split_by_size(edges.select(by, "src", "dst", "n_edges"), by)
-    inflows = _inflows_in_tasks(small, by, edges.schema[by].dataType.simpleString(), iterations, reset)
+    ranks = _ranks_in_tasks(small, by, edges.schema[by].dataType.simpleString(), iterations, reset)
     if large is not None:
-        inflows = inflows.unionByName(_inflows(large, F.lit(reset), iterations, reset, [by]))
-    return _ranks(members, inflows, reset, [by])
+        ranks = ranks.unionByName(_ranks_after(large, F.lit(reset), iterations, reset, [by]))
+    return _with_ranks(members, ranks, reset, [by])
 
 
-def _inflows_in_tasks(bundles: GroupedData, by: str, by_type: str, iterations: int, reset: float) -> DataFrame:
+def _ranks_in_tasks(bundles: GroupedData, by: str, by_type: str, iterations: int, reset: float) -> DataFrame:
     """Iterate each bundle of small graphs as one block-diagonal system, to pay Python's overhead per bundle."""
 
     def iterate(bundle: pa.Table) -> pa.Table:
@@ -181,10 +180,10 @@ def _inflows_in_tasks(bundles: GroupedData, by: str, by_type: str, iterations: i
         src, dst = np.split(ends, 2)
         repeats = bundle["n_edges"].to_numpy()
         weights = repeats / np.bincount(src, repeats)[src]
-        inflow = np.zeros(len(nodes))
+        ranks = np.full(len(nodes), reset)
         for _ in range(iterations):
-            inflow = np.bincount(dst, weights * (reset + (1.0 - reset) * inflow)[src], len(nodes))
+            ranks = reset + (1.0 - reset) * np.bincount(dst, weights * ranks[src], len(nodes))
         group, paper = np.divmod(nodes, len(ids))
-        return pa.table({by: groups.dictionary.take(group), "paper_id": ids[paper], "inflow": inflow})
+        return pa.table({by: groups.dictionary.take(group), "paper_id": ids[paper], "rank": ranks})
 
-    return bundles.applyInArrow(iterate, f"{by} {by_type}, paper_id bigint, inflow double")
+    return bundles.applyInArrow(iterate, f"{by} {by_type}, paper_id bigint, rank double")

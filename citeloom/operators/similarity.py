@@ -2,31 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.text import terms
 from citeloom.operators import tfidf
 from citeloom.operators.ordering import top_k, top_papers
-from citeloom.sources.scratch import materialize
+from citeloom.session import side_by_side
+from citeloom.sources.scratch import advance, materialize
 from citeloom.sources.tables import spread
 
-# Norm bounds are cut into this many bands, which turns the search for large ones into an equi-join.
-_BANDS = 16
+# The neighbour search sorts all vectors into lines, and compares them within blocks of a line.
+FIRST_LINES = 4
+BLOCK_VECTORS = 128
+_WINNERS = 4
 
-# Keeps rounding noise from making equal vectors look as if they could beat one another.
-_NOISE = 1e-9
-
-# How many vectors test a guess, and by how much they must find it better than asked: three standard errors.
+# How many vectors test the search, and by how much they must find it better than asked: three standard errors.
 PANEL_SIZE = 225
 _PANEL_MARGIN = 0.1
 
-_COSINE = """aggregate(
-    zip_with(features, weights, (f, w) -> w * get(other_weights, CAST(array_position(other_features, f) AS int) - 1)),
-    0D, (total, product) -> total + coalesce(product, 0D)) AS similarity"""
-
 
 def closest_to_history(abstracts: DataFrame, history: Sequence[int], k: int) -> DataFrame:
     """``(rk, paper_id, similarity)``: the unread papers closest to the sum of the history's TF-IDF vectors.
@@ -47,105 +45,104 @@ def closest_to_history(abstracts: DataFrame, history: Sequence[int], k: int) ->
     return top_papers(close, "similarity", k).select("rk", "paper_id", "similarity")
 
 
-def _postings(vectors: DataFrame) -> DataFrame:
-    """One row per entry of a unit vector, carrying the whole vector so that a join can score pairs on the spot.
-
-    Entries are ordered from the commonest feature to the rarest. ``bound`` is the vector's norm up
-    to and including the entry.
-    """
-    entries = materialize(vectors.where("weight > 0").select("id", F.xxhash64("feature").alias("feature"), "weight"))
-    usage = materialize(entries.groupBy("feature").agg(F.count("*").alias("n_users")))
-    so_far = Window.partitionBy("id").orderBy(F.desc("n_users"), "feature").rowsBetween(Window.unboundedPreceding, 0)
-    entry = F.struct("feature", "weight", "n_users", "norm")
-    packed = materialize(
-        entries.join(usage, "feature")
-        .withColumn("norm", F.sqrt(F.sum(F.pow("weight", 2)).over(so_far)))
+def _unit_vectors(entries: DataFrame, of: DataFrame | None, among: DataFrame | None) -> DataFrame:
+    """``(id, features, weights, seeks, is_offered)`` for every vector with a positive weight, materialized."""
+    entry = F.struct(F.xxhash64("feature").alias("feature"), "weight")
+    vectors = (
+        entries.where("weight > 0")
         .groupBy("id")
-        .agg(F.collect_list(entry).alias("entries"), F.max("norm").alias("length"))
-        .withColumn("weights", F.expr("transform(entries, entry -> entry.weight / length)"))
-    )
-    unpacked = spread(packed).selectExpr("id", "length", "entries.feature AS features", "weights", "inline(entries)")
-    return unpacked.selectExpr(
-        "id", "features", "weights", "feature", "n_users", "weight / length AS weight", "norm / length AS bound"
+        .agg(F.collect_list(entry).alias("entries"), F.expr("sqrt(sum(weight * weight)) AS length"))
+        .selectExpr("id", "entries.feature AS features", "transform(entries.weight, w -> w / length) AS weights")
     )
+    for flag, ids in (("seeks", of), ("is_offered", among)):
+        if ids is None:
+            vectors = vectors.withColumn(flag, F.lit(True))
+        else:
+            vectors = vectors.join(ids.withColumn(flag, F.lit(True)), "id", "left").fillna(False, [flag])
+    return materialize(vectors)
 
 
-def _as_other(postings: DataFrame, *keys: str) -> DataFrame:
-    return postings.selectExpr(
-        *keys, "id AS other_id", "bound AS other_bound", "features AS other_features", "weights AS other_weights"
-    )
+def _best_possible(panel: DataFrame, vectors: DataFrame, k: int) -> float:
+    """The total similarity of the panel's true neighbours."""
+    entries = "inline(arrays_zip(features, weights))"
+    own = panel.selectExpr("id", f"{entries} AS (feature, weight)")
+    others = vectors.where("is_offered").selectExpr("id AS other_id", f"{entries} AS (feature, other_weight)")
+    pairs = others.join(F.broadcast(own), "feature").where("id != other_id").groupBy("id", "other_id")
+    cosines = pairs.agg(F.expr("sum(weight * other_weight) AS similarity"))
+    return _total(top_k(cosines, [F.desc("similarity")], k, ["id"]))
 
 
-def _best(scored: DataFrame, k: int) -> DataFrame:
-    pairs = scored.where("id != other_id").groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
-    return top_k(pairs, [F.desc("similarity"), "other_id"], k, ["id"]).select("id", "rk", "other_id", "similarity")
+def _total(neighbours: DataFrame) -> float:
+    return neighbours.agg(F.sum("similarity")).first()[0] or 0.0
 
 
-def _guess(seekers: DataFrame, offered: DataFrame, k: int) -> DataFrame:
-    """The best among each feature's heaviest users and among its users with the same weight, which finds copies.
+def _line_up(vectors: DataFrame, lines: range) -> DataFrame:
+    """Every vector once per ``line``, sorted so that similar vectors tend to stand close together.
 
-    Whatever shares only one feature with a seeker cannot beat that feature's heaviest users.
+    In each line the features race, with random handicaps that all vectors share, and a vector is
+    sorted by its winners (Moulton and Jiang, 2018). Line 0 goes by weight alone. Range partitioning
+    spreads even a huge group of equal vectors evenly.
     """
+    handicap = f"IF(line = 0, 1D, -ln((shiftrightunsigned(xxhash64(line, f), 12) + 1) / {2**52}D))"
+    race = f"sort_array(zip_with(features, weights, (f, w) -> ({handicap} / w / w AS time, xxhash64(f, line) AS name)))"
+    entered = spread(vectors).withColumn("line", F.explode(F.sequence(F.lit(lines.start), F.lit(lines.stop - 1))))
+    order = ["line", "winners", F.xxhash64("line", "id")]
+    raced = entered.withColumn("winners", F.expr(f"slice({race}.name, 1, {_WINNERS})"))
+    return raced.repartitionByRange(*order).sortWithinPartitions(*order).drop("winners")
 
-    def with_levels(rows: DataFrame) -> DataFrame:
-        """Level -1 gathers all users of a feature, and any other level those with one rounded weight."""
-        levels = f"IF(n_users > {k + 1}, array(-1, CAST(weight * 1e6 AS int)), array(-1))"
-        return rows.withColumn("level", F.explode(F.expr(levels)))
 
-    leaders = top_k(with_levels(offered), [F.desc("weight"), "id"], k + 1, ["feature", "level"])
-    tried = with_levels(seekers).join(materialize(_as_other(leaders, "feature", "level")), ["feature", "level"])
-    return materialize(_best(tried.selectExpr("id", "other_id", _COSINE), k))
+def _compare_in_blocks(lined_up: DataFrame, k: int) -> DataFrame:
+    """``(id, other_id, similarity)``: each vector's ``k`` nearest within its block of a line, by one matrix product."""
 
+    def nearest(block: pa.RecordBatch) -> pa.RecordBatch:
+        line, seeks, is_offered = (np.asarray(block[name]) for name in ("line", "seeks", "is_offered"))
+        features, column = np.unique(block["features"].flatten(), return_inverse=True)
+        places, matrix = np.arange(len(block)), np.zeros((len(block), len(features)))
+        matrix[np.repeat(places, block["features"].value_lengths()), column] = block["weights"].flatten()
+        cosines = (matrix @ matrix.T) * (np.outer(seeks, is_offered) & np.equal.outer(line, line))
+        np.fill_diagonal(cosines, 0.0)
+        best = np.argsort(-cosines, axis=1)[:, :k]
+        own, other, ids = np.repeat(places, best.shape[1]), best.ravel(), block["id"]
+        return pa.record_batch({"id": ids.take(own), "other_id": ids.take(other), "similarity": cosines[own, other]})
 
-def _improve(guess: DataFrame, seekers: DataFrame, offered: DataFrame, k: int, quality: float) -> DataFrame:
-    """The guess after trying everything that could be more than ``1 / quality`` times as close as its last place.
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (nearest(batch.slice(start, BLOCK_VECTORS)) for start in range(0, len(batch), BLOCK_VECTORS))
+
+    id_type = lined_up.schema["id"].dataType.simpleString()
+    return lined_up.mapInArrow(compare, f"id {id_type}, other_id {id_type}, similarity double").where("similarity > 0")
 
-    Two vectors whose rarest shared feature is f have a cosine of at most the product of their bounds
-    at f (Anastasiu and Karypis, 2014). Common features come first, have small bounds and drop out.
-    """
-    to_beat = guess.where(F.col("rk") == k).select("id", (F.col("similarity") + _NOISE).alias("to_beat"))
-    searches = (
-        seekers.where(F.col("n_users") > k + 1)
-        .join(to_beat, "id")
-        .withColumn("needed", F.col("to_beat") / quality / F.col("bound"))
-        .where("needed < 1")
-        .withColumn("band", F.explode(F.sequence(F.floor(F.col("needed") * _BANDS), F.lit(_BANDS))))
-    )
-    banded = offered.where(F.col("n_users") > k + 1).withColumn("band", F.floor(F.col("bound") * _BANDS))
-    rivals = searches.join(_as_other(banded, "feature", "band"), ["feature", "band"]).where("other_bound > needed")
-    better = rivals.selectExpr("id", "other_id", _COSINE, "to_beat").where("similarity > to_beat").drop("to_beat")
-    return _best(guess.drop("rk").union(better), k)
-
-
-def _share_found(guess: DataFrame, seekers: DataFrame, offered: DataFrame, k: int) -> float:
-    """The guess's total similarity over that of the true neighbours, measured on a random panel of vectors."""
-    panel = materialize(guess.where("rk = 1").select("id").orderBy(F.xxhash64("id")).limit(PANEL_SIZE))
-    guessed = guess.join(panel, "id", "left_semi")
-    found, possible = (
-        lists.agg(F.sum("similarity")).first()[0] for lists in (guessed, _improve(guessed, seekers, offered, k, 1.0))
-    )
-    return found / possible if possible else 1.0
+
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    """A vector has at most ``k`` rows per line, so its rows can be gathered before repeats are dropped."""
+    pairs = scored.repartition("id").groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
+    return top_k(pairs, [F.desc("similarity"), "other_id"], k, ["id"]).select("id", "rk", "other_id", "similarity")
 
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, quality: float = 1.0, of: DataFrame | None = None, among: DataFrame | None = None
+    entries: DataFrame, k: int, quality: float, of: DataFrame | None = None, among: DataFrame | None = None
 ) -> DataFrame:
     """``(id, rk, other_id, similarity)``: about the ``k`` nearest neighbours of every vector, with true cosines.
 
-    ``vectors`` holds ``(id, feature, weight)``, a few rows per id; ``of`` and ``among`` restrict the
-    ids on either side. ``quality`` is the least share of the true neighbours' total similarity that
-    is to be found, and 1 gives the exact answer.
+    ``entries`` holds ``(id, feature, weight)``, a small, bounded number per id; ``of`` and ``among``
+    restrict the ids on either side. ``quality`` is the least share of the true neighbours' total
+    similarity that is to be found.
 
-    A first guess takes linear time. An exact search for a panel of vectors then measures it, and
-    unless it is clearly good enough, that search is run for all vectors.
+    A line costs one sort. The true neighbours of a random panel tell how much the lines have found,
+    and their number doubles until that is clearly enough.
     """
-    if not 0 < quality <= 1:
-        raise ValueError("quality must be above 0 and at most 1")
-    postings = _postings(vectors)
-    seekers = postings if of is None else postings.join(of, "id", "left_semi")
-    offered = postings if among is None else postings.join(among, "id", "left_semi")
-    guess = _guess(seekers, offered, k)
     required = quality + _PANEL_MARGIN
-    if required <= 1 and _share_found(guess, seekers, offered, k) >= required:
-        return guess
-    return _improve(guess, seekers, offered, k, quality)
+    if not _PANEL_MARGIN < required < 1:
+        raise ValueError(f"quality must be above 0 and below {1 - _PANEL_MARGIN}")
+    vectors = _unit_vectors(entries, of, among)
+    panel = materialize(vectors.where("seeks").orderBy(F.xxhash64("id")).limit(PANEL_SIZE))
+    possible, found = side_by_side(
+        entries.sparkSession,
+        lambda: _best_possible(panel, vectors, k),
+        lambda: materialize(_best(_compare_in_blocks(_line_up(vectors, range(FIRST_LINES)), k), k)),
+    )
+    n_lines = FIRST_LINES
+    while _total(found.join(panel, "id", "left_semi")) < required * possible:
+        further = _compare_in_blocks(_line_up(vectors, range(n_lines, 2 * n_lines)), k)
+        found, n_lines = advance(found, _best(found.drop("rk").union(further), k)), 2 * n_lines
+    return found

@@ -65,8 +65,7 @@ def citation_reach(pairs: DataFrame, steps: int) -> DataFrame:
     Each paper holds a sketch of itself and all that lead to it, and merges its citers' sketches
     once per step (Boldi, Rosa and Vigna, 2011). The sets themselves would be quadratic in size.
     """
-    loops = graph.vertices(pairs).selectExpr("paper_id AS src", "paper_id AS dst")
-    edges = spread(pairs).union(loops)
+    edges = spread(pairs).union(graph.loops(pairs))
     receiver, n_citers = F.col("dst").alias("paper_id"), (F.count("*") - 1).alias("n_citers")
     balls, saved = edges.groupBy(receiver).agg(F.hll_sketch_agg("src", _REACH_PRECISION).alias("ball"), n_citers), None
     for _ in range(steps - 1):

@@ -24,7 +24,7 @@ def recommend_by_keywords(
     index lacks is ignored, or with ``strict`` lets nothing match.
     """
     edges = graph.edge_rows(read_citations(spark, citations))
-    ranks = materialize(by_keywords.rank_matches(edges, read_postings(spark, index), keywords, strict))
+    ranks = by_keywords.rank_matches(edges, read_postings(spark, index), keywords, strict)
     sinks.write_ranking(ranks, f"{output}/ranking")
     return ranks
 

@@ -20,7 +20,7 @@ from citeloom.sources.tables import load_table
 def rank_graph(spark: SparkSession, citations: str, output: str, iterations: int = rank.ITERATIONS) -> DataFrame:
     """Rank every paper of a citation table or edge-list files, and write ``(id,rank)`` lines to ``ranking/``."""
     edges = graph.edge_rows(read_citations(spark, citations))
-    ranks = materialize(rank.rank_papers(edges, iterations=iterations))
+    ranks = rank.rank_papers(edges, iterations=iterations)
     sinks.write_ranking(ranks, f"{output}/ranking")
     return ranks
 
@@ -41,11 +41,10 @@ def rank_graph_until_settled(
         saved.replace(progress.ranks, label=str(done + progress.iterations))
 
     final = rank.settle_ranks(edges, tolerance, saved.read() if done else None, save)
-    ranks = materialize(final.ranks)
-    sinks.write_ranking(ranks, f"{output}/ranking")
+    sinks.write_ranking(final.ranks, f"{output}/ranking")
     figures = {"iterations": done + final.iterations, "resumed_after": done, "last_change": final.last_change}
     sinks.write_report(spark, output, figures)
-    return ranks
+    return final.ranks
 
 
 def citation_rank(spark: SparkSession, data_dir: str) -> DataFrame:

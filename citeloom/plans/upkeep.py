@@ -6,8 +6,6 @@ changing anything, and a stop leaves each table readable in its old or its new s
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,12 +102,6 @@ def upsert_citation_counts(spark: SparkSession, attempts: str, store: str, batch
     return stored_table(spark, store, "citation_counts").read()
 
 
-def _content_label(rows: DataFrame) -> str:
-    """A label that depends on the rows alone, not on their order or on the files that they came in."""
-    digest = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()
-    return hashlib.sha256(repr(tuple(digest)).encode()).hexdigest()[:16]
-
-
 def apply_abstracts(abstracts: DataFrame, store: str) -> DataFrame:
     """Add a delivery of abstracts to the stored keyword index, and return the postings that changed.
 
@@ -117,7 +109,7 @@ def apply_abstracts(abstracts: DataFrame, store: str) -> DataFrame:
     again from those counts, because the corpus size and document frequencies move everyone's keywords.
     """
     spark, abstracts = abstracts.sparkSession, abstracts.select("paper_id", "text")
-    label = _content_label(abstracts)
+    label = files.digest(abstracts)
 
     def add_up(name: str, rows: DataFrame) -> DataFrame:
         table = stored_table(spark, store, name)

@@ -4,15 +4,10 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
-
-
-class FileInfo(NamedTuple):
-    path: str
-    size: int
-    modified: int
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str):
@@ -31,10 +26,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file named as ``DataFrame.inputFiles`` names it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).getLen()
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def input_size(rows: DataFrame, max_files: int) -> int | None:
+    """The bytes of the files behind ``rows``, or None if there are no such files or more than ``max_files``."""
+    uris = rows._jdf.inputFiles()
+    return sum(total_size(rows.sparkSession, unquote(uri)) for uri in uris) if 0 < len(uris) <= max_files else None
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -45,33 +46,34 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def data_files(spark: SparkSession, path: str) -> Iterator[FileInfo]:
-    """The files that Spark would read for a file, folder or glob, found lazily."""
+def _data_file_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names of the files that Spark would read for a file, folder or glob, found lazily."""
     file_system, location = locate(spark, path)
 
-    def walk(status) -> Iterator[FileInfo]:
-        if status.isFile():
-            yield FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
-            return
-        for child in file_system.listStatus(status.getPath()):
-            if not child.getPath().getName().startswith(("_", ".")):
-                yield from walk(child)
+    def walk(statuses) -> Iterator[str]:
+        for status in statuses:
+            if (name := status.getPath().getName()).startswith(("_", ".")):
+                continue
+            yield from [name] if status.isFile() else walk(file_system.listStatus(status.getPath()))
 
-    for match in file_system.globStatus(location) or []:
-        yield from walk(match)
+    return walk(file_system.globStatus(location) or [])
 
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names Parquet data rather than text files."""
-    if str(path).rstrip("/").endswith(".parquet"):
-        return True
-    first = next(data_files(spark, path), None)
-    return first is not None and first.path.endswith(".parquet")
+    return str(path).rstrip("/").endswith(".parquet") or next(_data_file_names(spark, path), "").endswith(".parquet")
+
+
+def digest(rows: DataFrame) -> str:
+    """A short name that depends on the rows alone, not on their order or on the files that they came in."""
+    sums = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()
+    return hashlib.sha256(repr(tuple(sums)).encode()).hexdigest()[:16]
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest that changes whenever a file under ``path`` is added, removed or rewritten."""
-    return hashlib.sha256(repr(sorted(data_files(spark, path))).encode()).hexdigest()[:16]
+    """A digest that changes whenever a file under ``path`` is added, removed or rewritten. No file is opened."""
+    listing = spark.read.format("binaryFile").load(str(path), recursiveFileLookup=True)
+    return digest(listing.select("path", "length", "modificationTime"))
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:

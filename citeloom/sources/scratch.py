@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.sources import files
 
+# Spark decides on broadcasts by file size, and dictionary encoding could make a huge table look tiny.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _run_folders: dict[str, str] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
@@ -57,7 +60,7 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     path = scratch_path(rows.sparkSession)
     if (made := _scope.get()) is not None:
         made.append(path)
-    rows.write.parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     table = (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
     _table_paths[table] = path
     return table

@@ -19,13 +19,15 @@ from pyspark.sql import types as T
 from citeloom.sources import files
 from citeloom.sources.tables import empty_table
 
-# An upsert writes only its changes; after this many, they are folded into a new full copy.
-CHANGES_BEFORE_REWRITE = 16
+# A write holds only its changes. Once a read would need more folders than this, the newer ones are merged.
+MAX_LIVE_VERSIONS = 16
 
 
 class Version(NamedTuple):
+    """A committed write. It takes the place of all earlier ones from the number ``first`` on."""
+
     number: int
-    kind: str
+    first: int
     label: str
     folder: str
 
@@ -40,30 +42,22 @@ class StoredTable:
     def versions(self) -> list[Version]:
         """The committed writes, oldest first."""
         names = (name.split(".") for name in files.child_names(self.spark, f"{self.path}/_commits"))
-        return [Version(int(parts[0]), parts[1], parts[2], f"{self.path}/{'.'.join(parts)}") for parts in names]
-
-    def has(self, label: str) -> bool:
-        return any(version.label == label for version in self.versions())
+        return [Version(int(parts[0]), int(parts[1]), parts[2], f"{self.path}/{'.'.join(parts)}") for parts in names]
 
     def read(self) -> DataFrame:
         """The current rows. The result stays valid, and unchanged, after later writes."""
-        live = self._live(self.versions())
+        live = self._live()
         if not live:
             return empty_table(self.spark, self.schema)
-        if self.key and len(live) > 1:
-            later = self._scan(live[1:])
-            untouched = self._scan(live[:1]).join(later.select(*self.key), self.key, "left_anti")
-            rows = untouched.unionByName(self._newest(later))
-        else:
-            rows = self._scan(live)
-        return rows.where("NOT _deleted").select(*self._fields.names)
+        return self._merged(live).where("NOT _deleted").select(*self._fields.names)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the table's whole content."""
-        self._commit(self._flagged(rows), "full", label)
+        self._commit(self._flagged(rows), label, first=1)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        self._commit(self._flagged(rows), "changes", label)
+        """Add ``rows`` to a table without a key."""
+        self.upsert(rows, label)
 
     def upsert(self, rows: DataFrame, label: str = "", delete: DataFrame | None = None) -> None:
         """Insert or overwrite ``rows`` by key, and drop the keys in ``delete``, which must be other keys."""
@@ -71,39 +65,53 @@ class StoredTable:
         if delete is not None:
             dropped = delete.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(dropped, allowMissingColumns=True)
-        self._commit(changes, "changes", label)
-        if len(self._live(self.versions())) > CHANGES_BEFORE_REWRITE:
-            self.replace(self.read())
+        self._commit(changes, label)
+        self._compact()
 
     def superseded(self) -> list[str]:
         """Folders that the current content no longer needs, for a retention job to remove."""
-        versions = self.versions()
-        return [version.folder for version in versions[: len(versions) - len(self._live(versions))]]
-
-    def _flagged(self, rows: DataFrame) -> DataFrame:
-        typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields)
-        return rows.selectExpr(*typed, "false AS _deleted")
+        live = self._live()
+        return [version.folder for version in self.versions() if version not in live]
+
+    def _compact(self) -> None:
+        """A version is rewritten only once the newer ones outweigh it, so small batches never rewrite a large table."""
+        live = self._live()
+        if len(live) > MAX_LIVE_VERSIONS:
+            sizes = [files.total_size(self.spark, version.folder) for version in live]
+            start = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(live) - 2)
+            self._commit(self._merged(live[start:]), label="", first=live[start].first)
+
+    def _live(self) -> list[Version]:
+        live = []
+        for version in reversed(self.versions()):
+            if not live or version.number < live[0].first:
+                live.insert(0, version)
+        return live
+
+    def _merged(self, versions: list[Version]) -> DataFrame:
+        """The newest row of every key. The oldest version, usually the bulk, is filtered rather than sorted."""
+        if not self.key or len(versions) == 1:
+            return self._scan(versions)
+        later = self._scan(versions[1:])
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        untouched = self._scan(versions[:1]).join(later.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(later.withColumn("_age", age).where("_age = 1").drop("_age"))
 
     def _scan(self, versions: list[Version]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version int")
         return reader.parquet(*(version.folder for version in versions))
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
-
-    @staticmethod
-    def _live(versions: list[Version]) -> list[Version]:
-        start = max((place for place, version in enumerate(versions) if version.kind == "full"), default=0)
-        return versions[start:]
+    def _flagged(self, rows: DataFrame) -> DataFrame:
+        typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields)
+        return rows.selectExpr(*typed, "false AS _deleted")
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _commit(self, rows: DataFrame, label: str, first: int | None = None) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_-]*", label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
         versions = self.versions()
         if label and any(version.label == label for version in versions):
             return
         number = versions[-1].number + 1 if versions else 1
-        name = f"{number:09d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
+        name = f"{number:09d}.{first or number}.{label}.{uuid.uuid4().hex[:8]}"
         rows.withColumn("_version", F.lit(number)).write.parquet(f"{self.path}/{name}")
         files.write_note(self.spark, f"{self.path}/_commits/{name}")

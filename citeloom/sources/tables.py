@@ -85,9 +85,6 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Larger inputs are returned as they are: their scan is parallel already.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    inputs = rows.inputFiles()
-    if 0 < len(inputs) < cores and sum(files.file_size(spark, uri) for uri in inputs) < cores * _SELF_SPLITTING_BYTES:
-        return rows.repartition(cores)
-    return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = files.input_size(rows, max_files=cores - 1)
+    return rows if size is None or size >= cores * _SELF_SPLITTING_BYTES else rows.repartition(cores)

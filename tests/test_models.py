@@ -15,22 +15,23 @@ from tests.statements import QUERIES
 VECTORS = "id bigint, feature string, weight double"
 
 
-def test_the_full_quality_search_finds_the_true_neighbours(table):
+def test_a_few_vectors_get_their_true_neighbours(table):
     dice = random.Random(8)
-    entries = [(n, feature, dice.random()) for n in range(120) for feature in dice.sample("abcdefghijkl", 4)]
-    entries += [(n, feature, 1.0) for n in range(200, 260) for feature in "abz"] + [(300, "a", 0.0)]
+    entries = [(n, feature, dice.random()) for n in range(40) for feature in dice.sample("abcdefghijkl", 4)]
+    entries += [(n, feature, 1.0) for n in range(200, 220) for feature in "abz"] + [(300, "a", 0.0), (301, "y", 1.0)]
     cosines = brute_force.cosines(entries)
     expected = {(n, rk): cosine for n in cosines for rk, (_, cosine) in enumerate(cosines[n].most_common(3), start=1)}
-    found = rows_of(similarity.nearest_neighbours(table(VECTORS, entries), k=3))
+    found = rows_of(similarity.nearest_neighbours(table(VECTORS, entries), k=3, quality=0.5))
     assert {(n, rk): cosine for n, rk, _, cosine in found} == pytest.approx(expected)
 
 
-def test_a_guess_that_fails_on_the_panel_is_improved(table):
+def test_lines_are_added_until_the_asked_quality_is_reached(table, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_VECTORS", 2)
     dice = random.Random(9)
-    broad = [(n, feature, 1 + dice.random() / 5) for n in range(40) for feature in "abcdef"]
-    decoys = [(100 + n, feature, 1.0) for n, feature in enumerate("abcdef" * 3)]
-    found = rows_of(similarity.nearest_neighbours(table(VECTORS, broad + decoys), k=2, quality=0.75))
-    assert min(cosine for *_, cosine in found) > 0.95
+    entries = [(n, feature, dice.random()) for n in range(400) for feature in dice.sample("abcdefghijklmnopqrst", 5)]
+    possible = sum(cosine for others in brute_force.cosines(entries).values() for _, cosine in others.most_common(5))
+    found = rows_of(similarity.nearest_neighbours(table(VECTORS, entries), k=5, quality=0.8))
+    assert sum(cosine for *_, cosine in found) >= 0.8 * possible
 
 
 def test_terms_are_related_by_their_contexts_without_ever_meeting(table):

@@ -22,21 +22,26 @@ def names(spark, tmp_path) -> StoredTable:
     return StoredTable(spark, str(tmp_path), SCHEMA, ["id"])
 
 
-def test_upserts_overwrite_insert_and_delete_by_key(names, table, monkeypatch):
-    monkeypatch.setattr(stored, "CHANGES_BEFORE_REWRITE", 3)
+def test_upserts_overwrite_insert_and_delete_by_key(names, table):
     assert_rows(names.read(), [])
     names.replace(table(SCHEMA, [(1, "a"), (2, "b"), (3, "c")]))
     first = names.read()
-    names.upsert(table(SCHEMA, [(2, None), (4, "d")]), delete=table(SCHEMA, [(3,)]))
-    names.upsert(table(SCHEMA, [(4, "e")]))
-    assert_rows(names.read(), [(1, "a"), (2, None), (4, "e")])
-    assert names.superseded() == []
-    names.upsert(table(SCHEMA, [(3, "f")]))
-    assert_rows(names.read(), [(1, "a"), (2, None), (3, "f"), (4, "e")])
-    assert len(names.superseded()) == 4
+    names.upsert(table(SCHEMA, [(2, None), (4, "d")]), delete=table(SCHEMA, [(1,), (3,)]))
+    names.upsert(table(SCHEMA, [(1, "again"), (4, "e")]))
+    assert_rows(names.read(), [(1, "again"), (2, None), (4, "e")])
     assert_rows(first, [(1, "a"), (2, "b"), (3, "c")])
 
 
+def test_small_changes_are_merged_without_rewriting_the_bulk(spark, names, table, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_LIVE_VERSIONS", 3)
+    names.replace(spark.range(50_000).selectExpr("id", "'old' AS name"))
+    for batch in range(5):
+        names.upsert(table(SCHEMA, [(0, f"new {batch}")]), f"batch-{batch}", delete=table(SCHEMA, [(batch + 1,)]))
+    names.upsert(table(SCHEMA, [(0, "replayed")]), "batch-0")
+    assert_rows(names.read().where("id <= 6"), [(0, "new 4"), (6, "old")])
+    assert names.superseded() == [version.folder for version in names.versions()[1:-1]]
+
+
 def test_a_label_is_written_once_and_a_failed_write_does_not_count(names, table):
     names.replace(table(SCHEMA, [(1, "old")]), "first")
     names.replace(table(SCHEMA, [(1, "replayed")]), "first")
