@@ -30,7 +30,7 @@ def describe_entries(
     """The distinct entries with their features: place, citations, age, and fit to the query or the reader."""
     words = F.array_distinct(F.split(F.lower(F.trim("keywords")), r"\s*,\s*"))
     entries = shown.distinct().withColumn("words", words)
-    posted = postings.select(F.lower("term").alias("term"), "paper_id").distinct()
+    posted = materialize(postings.select(F.lower("term").alias("term"), "paper_id").distinct())
     asked = entries.select(*_ENTRY, "paper_id", F.explode("words").alias("term"))
     found = asked.join(posted, ["term", "paper_id"], "left_semi")
     matched = found.groupBy(*_ENTRY).agg(F.count("*").alias("n_matched"))

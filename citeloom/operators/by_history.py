@@ -36,9 +36,9 @@ def reader_histories(reads: DataFrame) -> DataFrame:
 
 
 def referred_papers(edges: DataFrame, histories: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The distinct papers that each history cites."""
-    cited = edges.where("dst IS NOT NULL").join(histories.select(*by, F.col("paper_id").alias("src")), "src")
-    return cited.select(*by, F.col("dst").alias("paper_id")).distinct()
+    """The distinct papers that each history cites, materialized: if they are few, no edge is ever shuffled."""
+    cited = edges.join(histories.select(*by, F.col("paper_id").alias("src")), "src")
+    return materialize(cited.select(*by, F.col("dst").alias("paper_id")).distinct())
 
 
 def _weigh(edges: DataFrame, referred: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -94,7 +94,7 @@ def _weigh_around_hubs(
     Any other paper has just the profile's figures, so only the profile's best can be recommended.
     """
     is_hub = F.col("paper_id").isin(hubs)
-    referred = materialize(referred_papers(edges, histories.where(~is_hub), ["reader_id"]))
+    referred = referred_papers(edges, histories.where(~is_hub), ["reader_id"])
     contacts = histories.withColumn("is_read", F.lit(True)).unionByName(referred.withColumn("is_read", F.lit(False)))
     profile = F.sort_array(F.collect_set(F.struct("paper_id", "is_read"))).alias("profile")
     readers = materialize(contacts.where(is_hub).groupBy("reader_id").agg(profile))

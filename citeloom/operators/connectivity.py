@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from citeloom.operators import graph
@@ -19,28 +19,59 @@ from citeloom.sources.scratch import advance, materialize
 # How many propagation steps run as one Spark job before the loop checks whether it is done.
 STEPS_PER_CHECK = 8
 
+# Citation paths are short. A search that is still going after this many checks has met a long chain.
+CHECKS_BEFORE_LEAPING = 4
 
-def _pin_both_ways(pairs: DataFrame) -> PinnedEdges:
-    """Both directions of every edge, plus a loop at each paper, along which it hands its state to itself."""
-    return PinnedEdges(graph.both_ways(pairs.select("src", "dst").union(graph.loops(pairs))), ["forward"])
+_HAS_NEWS = "value IS DISTINCT FROM before"
 
 
-def lineage(pairs: DataFrame, history: Sequence[int]) -> DataFrame:
-    """``(direction, paper_id, hops)``: the fewest steps from the history to each 'source' and 'follower'.
+def _least_arriving(pairs: DataFrame, start: Column, cost: int) -> DataFrame:
+    """``(forward, paper_id, value)``: the least value that arrives at each paper along the edges, and against them.
 
-    Both searches run side by side, and only the papers found in the last step send.
+    Every paper begins with ``start``, which may be null, and each edge adds ``cost``. Both
+    directions run side by side, and a paper sends only when its value has just improved.
     """
-    with _pin_both_ways(pairs) as pinned:
-        read_loops = pinned.edges.where((F.col("src") == F.col("dst")) & F.col("src").isin(list(history)))
-        found, saved = read_loops.selectExpr("forward", "src AS paper_id", "0 AS hops"), None
-        hops = F.expr("min(IF(src = dst, hops, hops + 1)) AS hops")
-        for depth in itertools.count(1):
-            found = pinned.send(found, F.expr(f"src = dst OR hops = {depth - 1}")).agg(hops)
-            if depth % STEPS_PER_CHECK == 0:
-                found = saved = pinned.save(found, replacing=saved)
-                if saved.where(F.col("hops") == depth).isEmpty():
-                    break
-    return found.where("hops > 0").selectExpr("IF(forward, 'source', 'follower') AS direction", "paper_id", "hops")
+    least = F.expr(f"min(IF(src = dst, value, value + {cost})) AS value")
+    before = F.expr("min(IF(src = dst, value, NULL)) AS before")
+    worth_sending, saved = F.expr(f"src = dst OR {_HAS_NEWS}"), None
+    edges = graph.both_ways(pairs.select("src", "dst").union(graph.loops(pairs)))
+    with PinnedEdges(edges, ["forward"]) as pinned:
+        papers = pinned.edges.where("src = dst").selectExpr("forward", "src AS paper_id")
+        state = papers.withColumns({"value": start, "before": F.lit(None)})
+        for checks in itertools.count(1):
+            for _ in range(STEPS_PER_CHECK):
+                state = pinned.send(state, worth_sending).agg(least, before)
+            state = saved = pinned.save(state, replacing=saved)
+            if saved.where(_HAS_NEWS).isEmpty():
+                return saved.drop("before")
+            if checks >= CHECKS_BEFORE_LEAPING:
+                state = saved = _leap(edges, saved, cost)
+
+
+def _leap(edges: DataFrame, state: DataFrame, cost: int) -> DataFrame:
+    """Carry values along one chosen incoming edge per paper, over any distance, by pointer doubling."""
+    pointer = F.expr("max_by(src, struct(src != dst, src)) AS pointer")
+    pointers = edges.groupBy("forward", F.col("dst").alias("paper_id")).agg(pointer)
+    state = advance(state, state.join(pointers, ["forward", "paper_id"]))
+    while True:
+        behind = state.selectExpr("forward", "paper_id AS pointer", "pointer AS further", f"value + {cost} AS offer")
+        leapt = state.join(behind, ["forward", "pointer"]).selectExpr(
+            "forward",
+            "paper_id",
+            "before",
+            "further AS pointer",
+            "least(value, offer) IS DISTINCT FROM value AS has_gained",
+            "least(value, offer) AS value",
+        )
+        state, cost = advance(state, leapt), 2 * cost
+        if state.where("has_gained").isEmpty():
+            return state
+
+
+def lineage(pairs: DataFrame, history: Sequence[int]) -> DataFrame:
+    """``(direction, paper_id, hops)``: the fewest steps from the history to each 'source' and 'follower'."""
+    found = _least_arriving(pairs, F.when(F.col("paper_id").isin(list(history)), 0), cost=1).where("value > 0")
+    return found.selectExpr("IF(forward, 'source', 'follower') AS direction", "paper_id", "value AS hops")
 
 
 def name_groups(labels: DataFrame, name: str) -> DataFrame:
@@ -89,28 +120,10 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def _first_reaching(pairs: DataFrame, seed: int) -> DataFrame:
-    """Per paper, the first in a random order among those that reach it (``above``) and that it reaches (``below``).
-
-    A paper sends only when its label has improved. After every few steps it adopts its label's
-    label, which lengthens the known stretch of a long path geometrically.
-    """
-    own_label = F.xxhash64(F.lit(seed), "paper_id")
-    label, before = F.expr("min(label) AS label"), F.expr("min(IF(src = dst, label, NULL)) AS before")
-    worth_sending, saved = F.expr("src = dst OR label IS DISTINCT FROM before"), None
-    with _pin_both_ways(pairs) as pinned:
-        papers = pinned.edges.where("src = dst").selectExpr("forward", "src AS paper_id")
-        labels = papers.withColumns({"label": own_label, "before": F.lit(None)})
-        while True:
-            for _ in range(STEPS_PER_CHECK):
-                labels = pinned.send(labels, worth_sending).agg(label, before)
-            saved = pinned.save(labels, replacing=saved)
-            if saved.where("label < before").isEmpty():
-                break
-            onward = saved.select("forward", own_label.alias("label"), F.col("label").alias("next_label"))
-            jumped = saved.join(onward, ["forward", "label"]).withColumn("label", F.col("next_label"))
-            labels = saved = advance(saved, jumped.select(*saved.columns))
-    sides = (F.expr("min(IF(forward, label, NULL)) AS above"), F.expr("min(IF(forward, NULL, label)) AS below"))
-    return advance(saved, saved.groupBy("paper_id").agg(*sides))
+    """Per paper, the first in a random order of those that reach it (``above``) and that it reaches (``below``)."""
+    labels = _least_arriving(pairs, F.xxhash64(F.lit(seed), "paper_id"), cost=0)
+    sides = (F.expr("min(IF(forward, value, NULL)) AS above"), F.expr("min(IF(forward, NULL, value)) AS below"))
+    return materialize(labels.groupBy("paper_id").agg(*sides))
 
 
 def strong_components(pairs: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from citeloom.plans.loaders import (
     load_texts,
 )
 from citeloom.sources import sinks
-from citeloom.sources.inputs import read_citations
+from citeloom.sources.inputs import read_edges
 from citeloom.sources.scratch import materialize, scratch_path
 from citeloom.sources.tables import load_table, table_path, values_table
 
@@ -42,7 +42,7 @@ def recommend_by_history(
     ``citations`` is a table or edge-list files. ``reverse`` follows citations backwards, which finds
     recent work instead of classics.
     """
-    edges = graph.edge_rows(read_citations(spark, citations))
+    edges = read_edges(spark, citations)
     edges = graph.reverse(edges) if reverse else edges
     read = _history_table(spark, history)
     papers = materialize(by_history.recommend(edges, read, threshold=threshold, unread_only=unread_only))

@@ -10,7 +10,7 @@ from citeloom.operators.ordering import top_papers
 from citeloom.plans import defaults
 from citeloom.plans.loaders import describe_papers, load_edges, load_reads, load_texts
 from citeloom.sources import sinks
-from citeloom.sources.inputs import read_citations, read_postings
+from citeloom.sources.inputs import read_edges, read_postings
 from citeloom.sources.scratch import materialize, scratch_path
 from citeloom.sources.tables import load_table, table_path
 
@@ -23,7 +23,7 @@ def recommend_by_keywords(
     Both inputs may be tables or text files. Empty keywords rank the whole graph. A word that the
     index lacks is ignored, or with ``strict`` lets nothing match.
     """
-    edges = graph.edge_rows(read_citations(spark, citations))
+    edges = read_edges(spark, citations)
     ranks = by_keywords.rank_matches(edges, read_postings(spark, index), keywords, strict)
     sinks.write_ranking(ranks, f"{output}/ranking")
     return ranks

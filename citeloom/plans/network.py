@@ -11,7 +11,7 @@ from citeloom.operators.by_keywords import LIST_LENGTH, rank_groups
 from citeloom.operators.ordering import top_papers
 from citeloom.plans.loaders import job_paths, load_citations, load_counts, load_edges, load_pairs
 from citeloom.sources import files, sinks
-from citeloom.sources.inputs import read_citations
+from citeloom.sources.inputs import read_edges
 from citeloom.sources.scratch import materialize
 from citeloom.sources.stored import StoredTable
 from citeloom.sources.tables import load_table
@@ -19,7 +19,7 @@ from citeloom.sources.tables import load_table
 
 def rank_graph(spark: SparkSession, citations: str, output: str, iterations: int = rank.ITERATIONS) -> DataFrame:
     """Rank every paper of a citation table or edge-list files, and write ``(id,rank)`` lines to ``ranking/``."""
-    edges = graph.edge_rows(read_citations(spark, citations))
+    edges = read_edges(spark, citations)
     ranks = rank.rank_papers(edges, iterations=iterations)
     sinks.write_ranking(ranks, f"{output}/ranking")
     return ranks
@@ -32,7 +32,7 @@ def rank_graph_until_settled(
 
     Intermediate ranks are kept in ``progress/``, and a rerun on the same input goes on from there.
     """
-    edges = graph.edge_rows(read_citations(spark, citations))
+    edges = read_edges(spark, citations)
     folder = f"{output}/progress/{files.fingerprint(spark, citations)}"
     saved = StoredTable(spark, folder, "paper_id bigint, rank double")
     done = max((int(version.label) for version in saved.versions()), default=0)

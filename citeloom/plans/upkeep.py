@@ -15,10 +15,10 @@ from citeloom.plans import defaults
 from citeloom.plans.loaders import job_paths
 from citeloom.session import side_by_side
 from citeloom.sources import files
-from citeloom.sources.inputs import read_abstracts, read_citations, read_dump
+from citeloom.sources.inputs import read_abstracts, read_dump, read_edges
 from citeloom.sources.scratch import materialize, scratch_path
 from citeloom.sources.stored import StoredTable
-from citeloom.sources.tables import load_table, read_table
+from citeloom.sources.tables import load_table, read_rows, read_table
 
 # The tables of a store: their schemas and, for those that take upserts, their keys.
 STORE_TABLES = {
@@ -45,6 +45,11 @@ def stored_table(spark: SparkSession, store: str, name: str) -> StoredTable:
     return StoredTable(spark, f"{store}/{name}", *STORE_TABLES[name])
 
 
+def read_stored(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """The current rows of a table that a batch or streaming job keeps in ``store``."""
+    return read_rows(spark, f"{store}/{table}")
+
+
 def _extended_dictionary(spark: SparkSession, papers: str, lines: DataFrame, store: str) -> DataFrame:
     dictionary = stored_table(spark, store, "dictionary")
     catalogued = read_table(spark, papers, "papers", "paper_key", "paper_id")
@@ -78,7 +83,7 @@ def merge_graph(spark: SparkSession, citations: str, papers: str, dump: str, sto
     lines = read_dump(spark, dump)
     dictionary = _extended_dictionary(spark, papers, lines, store)
     table = stored_table(spark, store, "graph")
-    table.replace(graph.counted_edges(read_citations(spark, citations)).withColumn("origin", F.lit("stored")), _INITIAL)
+    table.replace(graph.fold_repeats(read_edges(spark, citations)).withColumn("origin", F.lit("stored")), _INITIAL)
     table.replace(catalog.merge_references(table.read(), lines, dictionary), files.fingerprint(spark, dump))
     return table.read()
 
@@ -138,18 +143,18 @@ def refresh_keyword_index(spark: SparkSession, abstracts: str, store: str) -> Da
     return apply_abstracts(read_abstracts(spark, abstracts), store)
 
 
-def apply_citations(citations: DataFrame, store: str) -> DataFrame:
+def apply_citations(edges: DataFrame, store: str) -> DataFrame:
     """Settle the stored ranks on the current graph, starting from their old values, and return both."""
-    table = stored_table(citations.sparkSession, store, "ranks")
+    table = stored_table(edges.sparkSession, store, "ranks")
     old = table.read()
-    table.replace(rank.settle_ranks(graph.edge_rows(citations), start=old).ranks)
+    table.replace(rank.settle_ranks(edges, start=old).ranks)
     compared = table.read().join(old.withColumnRenamed("rank", "old_rank"), "paper_id", "left")
     return compared.select("paper_id", "old_rank", "rank")
 
 
 def refresh_ranks(spark: SparkSession, citations: str, store: str) -> DataFrame:
     """Update the stored ranks to the whole current graph, and return each paper's old and new rank."""
-    return apply_citations(read_citations(spark, citations), store)
+    return apply_citations(read_edges(spark, citations), store)
 
 
 def id_dictionary_extend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,5 +188,5 @@ def keyword_index_refresh(spark: SparkSession, data_dir: str, cutoff: str = defa
 def citation_rank_refresh(spark: SparkSession, data_dir: str, cutoff: str = defaults.CUTOFF) -> DataFrame:
     """Each paper's rank before and after the citations added since ``cutoff``."""
     citations, store = load_table(spark, data_dir, "citations"), scratch_path(spark)
-    apply_citations(citations.where(F.col("added_at") < instant(cutoff)), store)
-    return apply_citations(citations, store)
+    apply_citations(graph.edge_rows(citations.where(F.col("added_at") < instant(cutoff))), store)
+    return apply_citations(graph.edge_rows(citations), store)

@@ -10,6 +10,16 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_AT_START = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A job runs many plans with stages in common, and builds many columns whose call sites nobody needs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These also go to sessions that others have started.
 _DEFAULTS = {
     # Without this, a hot join key stays in one task whenever splitting it would cost another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -20,9 +30,7 @@ _DEFAULTS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, object] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("citeloom").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("citeloom").config(map={**_AT_START, **(settings or {})})
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())

@@ -1,14 +1,14 @@
-"""Job inputs, each accepted both as a Parquet table and as text files."""
+"""Job inputs, each accepted as Parquet files, as a stored table and as text files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.operators import interchange
+from citeloom.operators import graph, interchange
 from citeloom.sources import text_files
 from citeloom.sources.files import holds_parquet
-from citeloom.sources.tables import read_table
+from citeloom.sources.tables import conform, read_rows, read_table
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
@@ -25,11 +25,16 @@ def read_import_lines(spark: SparkSession, path: str, layout: str) -> DataFrame:
     return text_files.read_lines(spark, path)
 
 
-def read_citations(spark: SparkSession, path: str) -> DataFrame:
-    """``(src, dst)`` from a citation table or from the well-formed lines of ``src dst`` files."""
-    if holds_parquet(spark, path):
-        return read_table(spark, path, "citations", "src", "dst")
-    return interchange.parse_edges(text_files.read_lines(spark, path)).rows
+def read_edges(spark: SparkSession, path: str) -> DataFrame:
+    """``(src, dst, n_edges)`` from a citation table or from the well-formed lines of ``src dst`` files.
+
+    A table may count repeats in a column ``n_edges`` of its own, as a stored graph does.
+    """
+    if not holds_parquet(spark, path):
+        return graph.edge_rows(interchange.parse_edges(text_files.read_lines(spark, path)).rows)
+    rows = read_rows(spark, path)
+    counted = rows if "n_edges" in rows.columns else rows.withColumn("n_edges", F.lit(1))
+    return conform(counted, path, "src bigint, dst bigint, n_edges bigint").where("dst IS NOT NULL")
 
 
 def read_abstracts(spark: SparkSession, path: str) -> DataFrame:

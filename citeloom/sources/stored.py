@@ -7,6 +7,7 @@ committed before is skipped, which makes replayed batches harmless. One writer a
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citeloom.sources import files
-from citeloom.sources.tables import empty_table
 
 # A write holds only its changes. Once a read would need more folders than this, the newer ones are merged.
 MAX_LIVE_VERSIONS = 16
@@ -39,6 +39,12 @@ class StoredTable:
         self.spark, self.path, self.schema, self.key = spark, str(path), schema, list(key)
         self._fields = T.StructType.fromDDL(schema)
 
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> StoredTable | None:
+        """The table that a job has stored at ``path``, or None if the path holds something else."""
+        definition = files.read_note(spark, f"{path}/_table.json")
+        return cls(spark, path, **json.loads(definition)) if definition else None
+
     def versions(self) -> list[Version]:
         """The committed writes, oldest first."""
         names = (name.split(".") for name in files.child_names(self.spark, f"{self.path}/_commits"))
@@ -48,7 +54,8 @@ class StoredTable:
         """The current rows. The result stays valid, and unchanged, after later writes."""
         live = self._live()
         if not live:
-            return empty_table(self.spark, self.schema)
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields)
+            return self.spark.range(1).select(*nulls).limit(0)
         return self._merged(live).where("NOT _deleted").select(*self._fields.names)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
@@ -111,6 +118,9 @@ class StoredTable:
         versions = self.versions()
         if label and any(version.label == label for version in versions):
             return
+        if not versions:
+            definition = json.dumps({"schema": self.schema, "key": self.key})
+            files.write_note(self.spark, f"{self.path}/_table.json", definition)
         number = versions[-1].number + 1 if versions else 1
         name = f"{number:09d}.{first or number}.{label}.{uuid.uuid4().hex[:8]}"
         rows.withColumn("_version", F.lit(number)).write.parquet(f"{self.path}/{name}")

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from citeloom.session import apply_defaults
 from citeloom.sources import files
+from citeloom.sources.stored import StoredTable
 
 SCHEMAS = {
     "papers": (
@@ -46,9 +47,19 @@ def load_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
 
 
 def read_table(spark: SparkSession, path: str, name: str, *columns: str) -> DataFrame:
-    """Read Parquet data at ``path`` as the table ``name``, checking the columns that are asked for."""
-    rows = apply_defaults(spark).read.parquet(str(path))
-    declared = T.StructType.fromDDL(SCHEMAS[name])
+    """Read the data at ``path`` as the table ``name``, checking the columns that are asked for."""
+    return conform(read_rows(spark, path), path, SCHEMAS[name], *columns)
+
+
+def read_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of Parquet files or of a stored table, as they are."""
+    stored = StoredTable.find(apply_defaults(spark), path)
+    return stored.read() if stored else spark.read.parquet(str(path))
+
+
+def conform(rows: DataFrame, path: str, schema: str, *columns: str) -> DataFrame:
+    """The ``columns`` (default: all) of a DDL ``schema`` in their declared types, or a ``SchemaError``."""
+    declared = T.StructType.fromDDL(schema)
     found = {field.name: field.dataType for field in rows.schema}
     wanted = [declared[column] for column in columns or declared.names]
     for field in wanted:
@@ -75,11 +86,6 @@ def values_table(spark: SparkSession, column: str, data_type: str, values: Itera
     return spark.range(0, 1, numPartitions=1).select(F.explode(array).alias(column))
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    fields = T.StructType.fromDDL(schema)
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a few small files to all cores before costly per-row work.
 

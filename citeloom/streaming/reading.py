@@ -12,7 +12,7 @@ from citeloom.operators import graph
 from citeloom.operators.by_history import LIST_LENGTH, recommend_to_readers
 from citeloom.operators.ordering import top_k
 from citeloom.plans.loaders import job_paths
-from citeloom.sources.inputs import read_citations
+from citeloom.sources.inputs import read_edges
 from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import spread
 from citeloom.streaming.job import StreamJob
@@ -62,7 +62,7 @@ def track_reader_recommendations(
         "reader_id bigint, rk int, paper_id bigint, referred double, support double",
         ["reader_id", "rk"],
     )
-    edges = materialize(graph.counted_edges(read_citations(spark, citations)))
+    edges = materialize(graph.fold_repeats(read_edges(spark, citations)))
 
     def replace_lists(newly_read: DataFrame, label: str) -> None:
         read_papers.append(newly_read, label)

@@ -68,7 +68,7 @@ def track_follow_ups(
     )
 
     def settle(arrived: DataFrame, label: str) -> None:
-        events.append(arrived, label)
+        events.append(arrived.distinct(), label)
         first, last = arrived.agg(F.min("slot"), F.max("slot")).first()
         recent = events.read().where(F.col("slot").between(F.lit(first), F.lit(last)))
         touched = materialize(arrived.select(*follow_ups.SLOT).distinct())

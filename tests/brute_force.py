@@ -32,10 +32,11 @@ def grouped(pairs: Iterable[tuple]) -> defaultdict[object, set]:
 
 def reachable(onward: Mapping[int, set[int]], start: int, steps: float = math.inf) -> set[int]:
     """The start and everything within ``steps`` of it."""
-    found = frontier = {start}
+    found, frontier = {start}, {start}
     while frontier and steps > 0:
         frontier = {paper for known in frontier for paper in onward.get(known, ())} - found
-        found, steps = found | frontier, steps - 1
+        found |= frontier
+        steps -= 1
     return found
 
 
@@ -60,13 +61,14 @@ def components(edges: Edges) -> list[tuple]:
 
 
 def circles(edges: Edges) -> list[tuple]:
-    references, citers, rows = grouped(edges), grouped((dst, src) for src, dst in edges), []
-    for paper in ends(edges):
-        below = reachable(references, paper)
-        group = below & reachable(citers, paper)
-        if len(group) > 1 or paper in references[paper]:
-            rows.append((paper, min(group), len(group), below == group))
-    return rows
+    references, citers, rows = grouped(edges), grouped((dst, src) for src, dst in edges), {}
+    for first in sorted(ends(edges)):
+        if first not in rows:
+            below = reachable(references, first)
+            if citers[first] & below:
+                group = below & reachable(citers, first)
+                rows.update({paper: (paper, first, len(group), below == group) for paper in group})
+    return list(rows.values())
 
 
 def modularity(edges: Edges, community: Mapping[int, int]) -> float:

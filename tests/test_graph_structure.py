@@ -16,12 +16,12 @@ def _ring(papers: list[int]) -> list[tuple[int, int]]:
     return list(itertools.pairwise([*papers, papers[0]]))
 
 
-LONG_RING = _ring(random.Random(1).sample(range(1000, 2000), 120))
+LONG_RING = _ring(random.Random(1).sample(range(1000, 5000), 3000))
 ODD_SHAPES = [(-5, -5), (2**62, -(2**62)), (-(2**62), 2**62), (700, 701), (700, 701), (701, 701)]
 
 
 def test_components_follow_paths_of_any_length(edges):
-    citations = samples.random_graph(2, 300, 220) + LONG_RING[1:] + ODD_SHAPES
+    citations = samples.random_graph(2, 300, 220) + LONG_RING[:120] + ODD_SHAPES
     assert_rows(connectivity.components(edges([*citations, (800, None)])), brute_force.components(citations))
 
 
@@ -36,9 +36,10 @@ def test_a_chain_of_circles_too_large_for_a_task_takes_further_passes(edges, mon
     assert_rows(connectivity.circles(edges(citations)), brute_force.circles(citations))
 
 
-def test_lineage_goes_both_ways_around_a_ring(edges):
-    expected = [("source", hops, hops) for hops in range(1, 20)] + [("follower", 20 - n, n) for n in range(1, 20)]
-    assert_rows(connectivity.lineage(edges(_ring(list(range(20)))), [0]), expected)
+def test_lineage_goes_both_ways_around_a_long_ring_and_takes_its_shortcut(edges):
+    sources = [("source", paper, paper if paper < 900 else paper - 799) for paper in range(1, 2000)]
+    followers = [("follower", paper, 2000 - paper if paper > 100 else 1201 - paper) for paper in range(1, 2000)]
+    assert_rows(connectivity.lineage(edges([*_ring(list(range(2000))), (100, 900)]), [0]), sources + followers)
 
 
 def test_a_handbook_that_everyone_cites_does_not_merge_communities(edges):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citeloom.plans import corpus_sql, network, upkeep, upkeep_sql
-from citeloom.sources import stored
+from citeloom.sources import inputs, stored
 from citeloom.sources.stored import StoredTable
 from citeloom.sources.tables import load_table, table_path
 from tests import brute_force, samples, stops
@@ -86,7 +86,15 @@ def test_a_refreshed_index_equals_a_rebuild_and_ignores_a_repeated_delivery(spar
     assert not upkeep.apply_abstracts(abstracts.where("added_at >= '2024-10-01'"), store).isEmpty()
     assert upkeep.refresh_keyword_index(spark, str(tmp_path / "later"), store).isEmpty()
     rebuilt = f"SELECT term, unnest(paper_ids) AS paper_id FROM ({corpus_sql.KEYWORD_INDEX_BUILD})"
-    assert_matches_sql(upkeep.stored_table(spark, store, "postings").read(), odd_dir, rebuilt)
+    assert_matches_sql(inputs.read_postings(spark, f"{store}/postings"), odd_dir, rebuilt)
+
+
+def test_a_stored_graph_feeds_the_next_job_with_its_repeats(spark, table, tmp_path):
+    graph = upkeep.stored_table(spark, str(tmp_path), "graph")
+    graph.replace(table(graph.schema, [(8, 9, 1, "stored")]))
+    graph.replace(table(graph.schema, [(1, 2, 2, "dump"), (1, 3, 1, "dump")]))
+    upkeep.refresh_ranks(spark, graph.path, str(tmp_path))
+    assert_rows(upkeep.read_stored(spark, str(tmp_path), "ranks"), [(1, 0.15), (2, 0.235), (3, 0.1925)])
 
 
 def test_a_stopped_ranking_resumes_from_its_saved_ranks(spark, tmp_path, monkeypatch):
