@@ -20,6 +20,7 @@ TITLE, AUTHORS, YEAR, VENUE = "#*", "#@", "#t", "#c"
 # Files are parsed in blocks of this many lines, so that no task has to hold a whole file.
 BLOCK_LINES = 16_384
 
+_IN_ABSTRACT = "tag_no = abstract_no"
 _FOUR_DIGITS = r"\A[0-9]{4}\z"
 
 
@@ -96,6 +97,13 @@ def _last_detail(tag: str) -> Column:
     return F.nullif(F.ltrim(F.max_by("value", F.when(_tagged(tag), F.col("line_no")))), F.lit(""))
 
 
+def _last_abstract() -> Column:
+    start = F.max(F.when(_tagged(ABSTRACT), F.col("line_no")))
+    parts = F.sort_array(F.collect_list(F.when(F.expr(_IN_ABSTRACT), F.struct("line_no", "value"))))
+    text = F.array_join(F.filter(parts, lambda part: part["line_no"] >= start)["value"], " ")
+    return F.when(start.isNotNull(), strip_end(text))
+
+
 def parse_records(lines: DataFrame) -> DataFrame:
     """One row per ``#index`` line with a key: its place, details, ``refs`` in order and ``abstract``.
 
@@ -104,7 +112,6 @@ def parse_records(lines: DataFrame) -> DataFrame:
     """
     owner = F.when(_tagged(TITLE, AUTHORS, YEAR, VENUE), F.col("next_header_no")).otherwise(F.col("header.line_no"))
     reference = F.when(_tagged(REFERENCE) & (F.col("value") != ""), F.struct("line_no", "value"))
-    abstract_line = F.when(F.col("tag_no") == F.col("abstract_no"), F.struct("line_no", "value"))
     grouped = (
         _with_context(lines)
         .withColumn("owner", owner)
@@ -116,13 +123,10 @@ def parse_records(lines: DataFrame) -> DataFrame:
             _last_detail(AUTHORS).alias("authors"),
             _last_detail(YEAR).alias("year"),
             _last_detail(VENUE).alias("venue"),
-            F.sort_array(F.collect_list(reference)).alias("references"),
-            F.sort_array(F.collect_list(abstract_line)).alias("abstract_lines"),
-            F.max(F.when(_tagged(ABSTRACT), F.col("line_no"))).alias("abstract_start"),
+            F.sort_array(F.collect_list(reference))["value"].alias("refs"),
+            _last_abstract().alias("abstract"),
         )
     )
-    last_abstract = F.filter("abstract_lines", lambda part: part["line_no"] >= F.col("abstract_start"))
-    abstract = F.when(F.col("abstract_start").isNotNull(), strip_end(F.array_join(last_abstract["value"], " ")))
     return grouped.where("paper_key != ''").select(
         "file_id",
         F.col("owner").alias("line_no"),
@@ -131,8 +135,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
         "authors",
         F.when(F.col("year").rlike(_FOUR_DIGITS), F.col("year").try_cast("int")).alias("pub_year"),
         "venue",
-        F.col("references.value").alias("refs"),
-        abstract.alias("abstract"),
+        "refs",
+        "abstract",
     )
 
 
@@ -141,6 +145,13 @@ def record_details(lines: DataFrame) -> DataFrame:
     return parse_records(_only(lines, INDEX, TITLE, YEAR, VENUE)).drop("authors", "refs", "abstract")
 
 
+def record_abstracts(lines: DataFrame) -> DataFrame:
+    """The place, ``paper_key`` and ``abstract`` of the records that have one."""
+    parts = _with_context(lines).where(_IN_ABSTRACT).where("header.key != ''")
+    records = parts.groupBy("file_id", "header").agg(_last_abstract().alias("abstract"))
+    return records.selectExpr("file_id", "header.line_no", "header.key AS paper_key", "abstract")
+
+
 def record_outlines(lines: DataFrame) -> DataFrame:
     """The records with their ``refs`` and with ``has_abstract`` in place of the text."""
     records = parse_records(_without_abstract_text(_only(lines, INDEX, REFERENCE, ABSTRACT)))

@@ -56,8 +56,7 @@ def relabel_lines(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def numbered_abstracts(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(file_id, line_no, paper_id, text)`` for every record that has an abstract."""
-    records = dump.parse_records(lines).where("abstract IS NOT NULL")
-    numbered = translate(records, dictionary, "paper_key", "paper_id")
+    numbered = translate(dump.record_abstracts(lines), dictionary, "paper_key", "paper_id")
     return numbered.select("file_id", "line_no", "paper_id", F.col("abstract").alias("text"))
 
 

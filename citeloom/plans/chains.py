@@ -17,7 +17,7 @@ from citeloom.operators.keyword_index import by_term
 from citeloom.plans import defaults
 from citeloom.sources import files, sinks
 from citeloom.sources.inputs import read_dump
-from citeloom.sources.scratch import scratch_path
+from citeloom.sources.scratch import materialize, scratch_path
 from citeloom.sources.stages import Stages
 from citeloom.sources.tables import table_path
 
@@ -72,8 +72,8 @@ def run_history_chain(spark: SparkSession, dump: str, history: Sequence[str], ou
     prepared = _PreparedDump(spark, dump, output)
 
     def build() -> DataFrame:
-        read = prepared.dictionary.where(F.col("paper_key").isin(list(history)))
-        papers = by_history.recommend(prepared.edges, read)
+        read = materialize(prepared.dictionary.where(F.col("paper_key").isin(list(history))))
+        papers = materialize(by_history.recommend(prepared.edges, read))
         return papers.join(prepared.dictionary, "paper_id").select("paper_key", "referred", "support")
 
     stages = prepared.stages.given(sorted(set(history)))

@@ -11,6 +11,7 @@ from citeloom.operators import keyword_index, tfidf
 from citeloom.operators.keyword_index import by_term
 from citeloom.plans import defaults
 from citeloom.plans.loaders import job_paths, load_texts
+from citeloom.session import side_by_side
 from citeloom.sources import sinks
 from citeloom.sources.inputs import read_abstracts
 from citeloom.sources.scratch import materialize, scratch_path
@@ -41,8 +42,11 @@ def build_keyword_index(
     postings = keyword_index.build_postings(read_abstracts(spark, abstracts), keywords_per_paper)
     postings = sinks.save_table(by_term(postings), f"{output}/postings")
     lines = materialize(keyword_index.posting_lines(postings))
-    sinks.write_lines(lines, formats.index_line(), f"{output}/index")
-    sinks.write_lines(lines, formats.index_tuple_line(), f"{output}/index_tuples")
+    side_by_side(
+        spark,
+        lambda: sinks.write_lines(lines, formats.index_line(), f"{output}/index"),
+        lambda: sinks.write_lines(lines, formats.index_tuple_line(), f"{output}/index_tuples"),
+    )
     return keyword_index.posting_lists(postings)
 
 

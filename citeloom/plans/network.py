@@ -61,7 +61,7 @@ def field_classics(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) ->
     """The classic papers of every research field, ranked by the citations inside that field."""
     papers = load_table(spark, data_dir, "papers", "paper_id", "field", "title", "pub_year")
     ranks = rank_groups(load_edges(spark, data_dir), papers.select("field", "paper_id").dropna(), "field")
-    classics = top_papers(ranks, "rank", k, ["field"]).join(papers.drop("field"), "paper_id")
+    classics = materialize(top_papers(ranks, "rank", k, ["field"])).join(papers.drop("field"), "paper_id")
     return classics.select("field", "rk", "paper_id", "rank", "title", "pub_year")
 
 

@@ -52,9 +52,11 @@ def _data_file_names(spark: SparkSession, path: str) -> Iterator[str]:
 
     def walk(statuses) -> Iterator[str]:
         for status in statuses:
-            if (name := status.getPath().getName()).startswith(("_", ".")):
-                continue
-            yield from [name] if status.isFile() else walk(file_system.listStatus(status.getPath()))
+            if status.isFile():
+                yield status.getPath().getName()
+            else:
+                children = file_system.listStatus(status.getPath())
+                yield from walk(child for child in children if not child.getPath().getName().startswith(("_", ".")))
 
     return walk(file_system.globStatus(location) or [])
 

@@ -42,7 +42,7 @@ class StoredTable:
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> StoredTable | None:
         """The table that a job has stored at ``path``, or None if the path holds something else."""
-        definition = files.read_note(spark, f"{path}/_table.json")
+        definition = None if files.is_file(spark, path) else files.read_note(spark, f"{path}/_table.json")
         return cls(spark, path, **json.loads(definition)) if definition else None
 
     def versions(self) -> list[Version]:

@@ -7,16 +7,23 @@ from pyspark.sql import functions as F
 
 from citeloom.operators import dump, tfidf
 from citeloom.plans.loaders import job_paths
+from citeloom.sources.text_files import read_numbered_lines
 from citeloom.streaming.job import StreamJob
 
 
 def ingest_dump(
-    spark: SparkSession, inbox: str, store: str, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    store: str,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+    text: bool = False,
 ) -> DataFrame:
     """Keep ``records/`` current: each key's number of records and its last one, whenever that arrived.
 
     A dump file must arrive whole. Since its lines may lie in several Parquet files, a batch takes
     all that is waiting; set ``files_per_batch`` only if every Parquet file holds whole dump files.
+    With ``text``, the inbox gets raw dump files, and the number in a file's name is its ``file_id``.
     """
     job = StreamJob(spark, store, files_per_batch, every)
     records = job.table(
@@ -33,7 +40,14 @@ def ingest_dump(
         latest = merged.agg(F.sum("n_records").alias("n_records"), last.alias("last"))
         records.upsert(latest.select("paper_key", "n_records", "last.*"), label)
 
-    job.run(job.read(inbox, "dump_lines", batch_bytes=None), add_files)
+    def add_text_files(arrived: DataFrame, label: str) -> None:
+        if paths := [file.path for file in arrived.collect()]:
+            add_files(read_numbered_lines(spark, *paths, ids_from_names=True), label)
+
+    if text:
+        job.run(job.read_paths(inbox), add_text_files)
+    else:
+        job.run(job.read(inbox, "dump_lines", batch_bytes=None), add_files)
     return records.read()
 
 

@@ -15,6 +15,9 @@ from citeloom.sources.tables import SCHEMAS
 
 # A backlog is worked off in batches of this size, which also bounds what a hot key sends to one task.
 BATCH_BYTES = 4 << 30
+BATCH_FILES = 1_000
+
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 # No row is dropped for being late, so state cannot expire. RocksDB keeps it off the heap.
 _STATE_SETTINGS = {
@@ -53,6 +56,11 @@ class StreamJob:
             inbox = f"{folder}{slash}{{{name}}}"
         return reader.parquet(inbox)
 
+    def read_paths(self, inbox: str) -> DataFrame:
+        """The ``path`` of every file that arrives in ``inbox``, as a stream with a bounded number per batch."""
+        reader = self._session.readStream.format("binaryFile").schema(_FILE_LISTING)
+        return reader.option("maxFilesPerTrigger", self._files_per_batch or BATCH_FILES).load(inbox).select("path")
+
     def table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self._spark, f"{self._store}/{name}", schema, key)
 

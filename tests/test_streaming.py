@@ -12,7 +12,7 @@ from citeloom.sources import files
 from citeloom.sources.tables import table_path
 from citeloom.streaming import citations, corpus, reading, search
 from tests import stops
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 from tests.statements import STATEMENTS
 
 # Per query: its job, the tables that arrive as streams, and the tables that stay fixed.
@@ -80,6 +80,15 @@ class TestStoppedAndResumed:
         assert_matches_sql(results[name].result(), odd_dir, STATEMENTS[name])
 
 
+def test_raw_dump_files_are_ordered_by_their_numbers_not_by_arrival(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, content in {"dump 10.txt": "#indexA\r\n#%C\r\n", "dump 9.txt": "#indexB\n#!text\n\n#indexA\n#%B"}.items():
+        (inbox / name).write_text(content)
+        records = corpus.ingest_dump(spark, str(inbox), str(tmp_path / "store"), text=True)
+    assert_rows(records, [("A", 2, 10, 1, ["C"], False), ("B", 1, 9, 1, [], True)])
+
+
 def test_late_reads_go_to_a_side_table_once(spark, odd_dir, tmp_path):
     for _ in range(2):
         reading.track_weekly_reads(spark, table_path(odd_dir, "reading_log"), str(tmp_path))
