@@ -86,12 +86,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A result that is not saved is previewed."""
+    """Run one command. A query whose result is not saved is previewed."""
     parser = build_parser()
     options = vars(parser.parse_args(argv))
     name, save_to, show, master = (options.pop(key) for key in ("command", "save_to", "show", "master"))
-    if show is None:
-        show = 0 if save_to else PREVIEW_ROWS
+    if show is None and "data_dir" in options and not save_to:
+        show = PREVIEW_ROWS
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("citeloom").setLevel(logging.INFO)
     try:

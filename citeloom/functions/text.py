@@ -13,6 +13,9 @@ TERM_PATTERN = r"[a-z](?:[^ \t\n\r\f]*[a-z])?"
 # A token is a maximal run of ASCII letters, digits, underscore and hyphen.
 TOKEN_PATTERN = "[A-Za-z0-9_-]+"
 
+# The only other letters whose lower case holds an ASCII letter. They must not end up in a token.
+_LOWER_CASE_IS_ASCII = ("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "\N{KELVIN SIGN}")
+
 
 def strip_end(text: Column | str) -> Column:
     """The text without trailing ASCII white space."""
@@ -32,18 +35,12 @@ def terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM_PATTERN), 0)
 
 
-def cased_tokens(text: Column | str) -> Column:
-    """The tokens of a text as they are written. Null text has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), 0)
-
-
-def lower_all(words: Column | str) -> Column:
-    return F.transform(words, lambda word: F.lower(word))
-
-
 def tokens(text: Column | str) -> Column:
     """The lower-cased tokens of a text: ``'(3D) it's'`` gives ``3d, it, s``.
 
-    This is the tokeniser for exploring a corpus, where numbers and codes matter too.
+    This is the tokeniser for exploring a corpus, where numbers and codes matter too. Null text has no tokens.
     """
-    return lower_all(cased_tokens(text))
+    text = F.coalesce(text, F.lit(""))
+    for letter in _LOWER_CASE_IS_ASCII:
+        text = F.replace(text, F.lit(letter), F.lit(" "))
+    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)

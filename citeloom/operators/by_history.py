@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators import graph
 from citeloom.operators.ordering import top_k
-from citeloom.operators.unread import first_unread, mark_history, most_popular_unread
+from citeloom.operators.unread import first_unread, most_popular_unread, outside_history
 from citeloom.sources.scratch import materialize
 
 LIST_LENGTH = 5
@@ -122,7 +122,7 @@ def _weigh_around_hubs(
         return eligible if depth is None else most_supported(eligible, depth, ["profile"])
 
     if k is not None and unread_only:
-        offered = first_unread(readers, "reader_id", leaders, mark_history(histories), k)
+        offered = first_unread(readers, "reader_id", leaders, outside_history(histories), k)
     else:
         offered = readers.join(materialize(leaders(k)), "profile")
     either = own.unionByName(offered.select(*own.columns)).groupBy("reader_id", "paper_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators import graph, matching, rank
 from citeloom.operators.ordering import top_papers
-from citeloom.operators.unread import first_unread
+from citeloom.operators.unread import first_unread, unread_when_asked
 from citeloom.session import side_by_side
 from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import spread
@@ -73,11 +73,9 @@ def answer_requests_unread(
 ) -> DataFrame:
     """Like ``answer_requests``, but skipping the papers that the request's reader had opened before asking."""
     asked, ranks = _rank_requests(requests, postings, edges, lambda ranks: ranks)
-    first_reads = materialize(reads.groupBy("reader_id", "paper_id").agg(F.min("read_at").alias("first_read_at")))
 
-    def mark_read(offers: DataFrame) -> DataFrame:
-        joined = offers.join(first_reads, ["reader_id", "paper_id"], "left")
-        return joined.withColumn("is_read", F.col("first_read_at") < F.col("asked_at"))
+    def best(depth: int) -> DataFrame:
+        return top_papers(ranks, "rank", depth, ["query"])
 
-    lists = first_unread(asked, "request_id", lambda depth: top_papers(ranks, "rank", depth, ["query"]), mark_read, k)
+    lists = first_unread(materialize(asked), "request_id", best, unread_when_asked(reads), k)
     return lists.select("request_id", "rk", "paper_id", "rank")

@@ -86,6 +86,5 @@ def parse_index(lines: DataFrame) -> Parsed:
 
 def parse_token_lists(lines: DataFrame) -> DataFrame:
     """A lenient reading of abstract lines: the first token is the ``paper_id``, the others its ``tokens``."""
-    words = lines.where(F.col("line").rlike(text.TOKEN_PATTERN)).select(text.cased_tokens("line").alias("words"))
-    rest = F.slice("words", 2, F.size("words"))
-    return words.select(F.col("words")[0].alias("paper_id"), text.lower_all(rest).alias("tokens"))
+    first, tokens = F.regexp_extract("line", text.TOKEN_PATTERN, 0), text.tokens("line")
+    return lines.where(first != "").select(first.alias("paper_id"), F.slice(tokens, 2, F.size(tokens)).alias("tokens"))

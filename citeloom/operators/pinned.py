@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.session import derived_session
 from citeloom.sources.scratch import materialize, release
 
-# A partition is worth a task of its own from the first size on, and must not exceed the second.
+# A partition is worth a task of its own from the first size on. Up to the second, the states of its
+# senders fit a hash table; beyond it they are sorted, which can spill to disk.
 MIN_PARTITION_EDGES = 25_000
 MAX_PARTITION_EDGES = 2_000_000
 
@@ -26,6 +27,13 @@ _LOOP_SETTINGS = {
 }
 
 
+def _partition_count(spark: SparkSession, n_edges: int) -> int:
+    """As many partitions as the edges call for, but no more than the session allows its shuffles."""
+    worthwhile = min(n_edges // MIN_PARTITION_EDGES, spark.sparkContext.defaultParallelism)
+    needed = min(math.ceil(n_edges / MAX_PARTITION_EDGES), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(2, worthwhile, needed)
+
+
 class PinnedEdges:
     """Edges cached by sender for the length of a ``with`` block.
 
@@ -41,16 +49,17 @@ class PinnedEdges:
         self._table = materialize(edges, session)
 
         self.n_edges = self._table.count()
-        worthwhile = min(self.n_edges // MIN_PARTITION_EDGES, self._spark.sparkContext.defaultParallelism)
-        partitions = max(2, worthwhile, math.ceil(self.n_edges / MAX_PARTITION_EDGES))
+        partitions = _partition_count(self._spark, self.n_edges)
         session.conf.set("spark.sql.shuffle.partitions", partitions)
+        self._strategy = "shuffle_hash" if self.n_edges <= partitions * MAX_PARTITION_EDGES else "merge"
 
         self._hubs = self._find_hubs(max(MIN_PARTITION_EDGES, self.n_edges // partitions))
         sharded, shared = self._table, self.by
         if self._hubs is not None:
             shard = F.pmod(F.xxhash64("dst"), F.coalesce("n_shards", F.lit(1)))
             sharded, shared = self._with_shard(sharded, "src", shard), [*by, "shard"]
-        self.edges = sharded.repartition(partitions, *shared, "src").persist()
+        placed = sharded.repartition(partitions, *shared, "src")
+        self.edges = (placed.sortWithinPartitions(*shared, "src") if self._strategy == "merge" else placed).persist()
 
         # The columns that a state has too are renamed once here, which spares every iteration a step.
         self._outgoing = self.edges.withColumnsRenamed({key: f"edge_{key}" for key in shared})

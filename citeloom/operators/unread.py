@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,56 +18,81 @@ _DEEPENING = 8
 _PAGE = 4096
 
 
+class Leaders(NamedTuple):
+    """The first ``depth`` papers, numbered in ``place``, of the rankings that the columns ``by`` tell apart."""
+
+    rows: DataFrame
+    by: list[str]
+    depth: int
+
+    def offered_to(self, askers: DataFrame) -> DataFrame:
+        """Each asker with the leaders of its ranking; long stretches are dealt to tasks page by page."""
+        pages = askers.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(math.ceil(self.depth / _PAGE) - 1))))
+        if self.depth > _PAGE:
+            pages = pages.repartition(askers.sparkSession.sparkContext.defaultParallelism)
+        places = F.expr(f"sequence(page * {_PAGE} + 1, least((page + 1) * {_PAGE}, {self.depth}))")
+        return pages.withColumn("place", F.explode(places)).drop("page").join(self.rows, [*self.by, "place"])
+
+
+# Gives askers those leaders of their ranking that they have not read.
+UnreadOffers = Callable[[DataFrame, Leaders], DataFrame]
+
+
+def outside_history(histories: DataFrame) -> UnreadOffers:
+    """For askers with a ``reader_id``: the papers that are not among the reader's ``histories`` rows."""
+    return lambda readers, leaders: leaders.offered_to(readers).join(histories, ["reader_id", "paper_id"], "left_anti")
+
+
+def unread_when_asked(reads: DataFrame) -> UnreadOffers:
+    """For askers with a ``reader_id``, which may be null: the papers not opened before their ``asked_at``.
+
+    What a reader had read before the earliest of their waiting requests is struck out once for all
+    of them, so a shared account that reads and asks a lot does not cost the product of the two.
+    """
+    first_reads = materialize(reads.groupBy("reader_id", "paper_id").agg(F.min("read_at").alias("first_read_at")))
+    is_unread = "(first_read_at < asked_at) IS NOT true"
+
+    def offers(requests: DataFrame, leaders: Leaders) -> DataFrame:
+        key = ["reader_id", *leaders.by]
+        earliest = requests.groupBy(*key).agg(F.min("asked_at").alias("asked_at"))
+        left = leaders.offered_to(earliest).join(first_reads, ["reader_id", "paper_id"], "left").where(is_unread)
+        requests, left = (rows.withColumn("search", F.struct(*key)) for rows in (requests, left))
+        return requests.join(left.drop(*key, "asked_at"), "search").where(is_unread).drop("search", "first_read_at")
+
+    return offers
+
+
 def first_unread(
-    askers: DataFrame,
-    asker: str,
-    leaders: Callable[[int], DataFrame],
-    mark_read: Callable[[DataFrame], DataFrame],
-    k: int,
+    askers: DataFrame, asker: str, best: Callable[[int], DataFrame], unread: UnreadOffers, k: int
 ) -> DataFrame:
     """For each row of ``askers``, identified by ``asker``, the first ``k`` unread papers of its ranking as ``rk``.
 
-    ``leaders(depth)`` gives the first places of every ranking, numbered in ``rk``; the columns that
-    it shares with ``askers`` say which ranking is whose. ``mark_read`` adds ``is_read`` to offers.
-    Everyone is offered a few more than ``k`` papers. Only those left short go on to longer stretches
-    of their ranking, until it ends, so the result is exact however much anyone has read.
+    ``best(depth)`` gives the first places of every ranking, numbered in ``rk``; the columns that it
+    shares with ``askers`` say which ranking is whose. Everyone is offered a few more than ``k``
+    papers. Only those left short go on to longer stretches of their ranking, until it ends, so the
+    result is exact however much anyone has read.
     """
     finished, depth = [], _FIRST_DEPTH_FACTOR * k
     while True:
-        listed = materialize(leaders(depth).withColumnRenamed("rk", "place"))
-        shared = [column for column in askers.columns if column in listed.columns]
-        offers = mark_read(_places(askers, depth).join(listed, [*shared, "place"])).fillna(False, ["is_read"])
-        picks = top_k(offers.where("NOT is_read"), ["place"], k, [asker])
-        is_short = F.expr(f"count(*) = {depth} AND count_if(NOT is_read) < {k} AS is_short")
-        askers = materialize(offers.groupBy(*askers.columns).agg(is_short).where("is_short").drop("is_short"))
-        if askers.isEmpty():
+        listed = materialize(best(depth).withColumnRenamed("rk", "place"))
+        by = [column for column in askers.columns if column in listed.columns]
+        picks = materialize(top_k(unread(askers, Leaders(listed, by, depth)), ["place"], k, [asker]))
+        short = askers.join(picks.where(F.col("rk") == k), asker, "left_anti")
+        going_on = listed.where(F.col("place") == depth)
+        askers = materialize(short.join(going_on, by, "left_semi") if by else short)
+        if askers.isEmpty() or going_on.isEmpty():
             return reduce(DataFrame.unionByName, finished, picks)
         finished.append(picks.join(askers, asker, "left_anti"))
         depth *= _DEEPENING
 
 
-def _places(askers: DataFrame, depth: int) -> DataFrame:
-    """Each asker with the places 1 to ``depth``; long stretches are dealt to tasks page by page."""
-    pages = askers.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(math.ceil(depth / _PAGE) - 1))))
-    if depth > _PAGE:
-        pages = pages.repartition(askers.sparkSession.sparkContext.defaultParallelism)
-    places = F.expr(f"sequence(page * {_PAGE} + 1, least((page + 1) * {_PAGE}, {depth}))")
-    return pages.withColumn("place", F.explode(places)).drop("page")
-
-
-def mark_history(histories: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """The ``mark_read`` of ``first_unread`` for distinct ``(reader_id, paper_id)`` pairs."""
-    read = histories.selectExpr("reader_id", "paper_id", "true AS is_read")
-    return lambda offers: offers.join(read, ["reader_id", "paper_id"], "left")
-
-
 def most_popular_unread(
     readers: DataFrame, histories: DataFrame, popularity: DataFrame, measure: str, k: int
 ) -> DataFrame:
     """Each reader's ``k`` papers outside their history with the largest ``measure``, ties to the smaller id."""
 
-    def leaders(depth: int) -> DataFrame:
+    def best(depth: int) -> DataFrame:
         return top_k(popularity, [F.desc(measure), "paper_id"], depth)
 
-    lists = first_unread(readers.select("reader_id"), "reader_id", leaders, mark_history(histories), k)
+    lists = first_unread(readers.select("reader_id"), "reader_id", best, outside_history(histories), k)
     return lists.select("reader_id", "rk", "paper_id", measure)

@@ -8,8 +8,10 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from citeloom.operators import matching, tfidf
+from citeloom.operators.pinned import PinnedEdges
 from citeloom.plans import corpus, history, loaders
 from citeloom.session import derived_session, side_by_side
 from citeloom.sources import scratch
@@ -55,6 +57,15 @@ def test_a_derived_session_leaves_the_callers_settings_alone(spark):
     assert first.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_an_iteration_shuffles_its_messages_and_nothing_else(edges, capsys):
+    with PinnedEdges(edges([(1, 2), (2, 3)]).withColumn("g", F.col("src") % 2), ["g"]) as pinned:
+        state, shuffles = pinned.edges.selectExpr("g", "src AS paper_id", "1 AS value"), []
+        for _ in range(3):
+            state = pinned.send(state).agg(F.sum("value").alias("value"))
+            shuffles.append(_plan(state, capsys).count(") Exchange"))
+    assert shuffles[1:] == [shuffles[0] + 1, shuffles[0] + 2]
+
+
 def test_keyword_and_paper_filters_reach_the_scan(spark, odd_dir, capsys):
     postings = load_table(spark, odd_dir, "term_postings")
     assert "In(term, [deep,learning])" in _plan(matching.matching_papers(postings, "deep,learning"), capsys)

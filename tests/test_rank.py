@@ -23,7 +23,9 @@ def test_small_shapes_have_their_closed_form_ranks(edges):
     assert min(value for _, value in rows_of(ranks)) == 0.15
 
 
-def test_a_paper_that_cites_most_others_is_sharded_without_changing_ranks(edges, monkeypatch):
+@pytest.mark.parametrize("fitting_memory", [20, 1000])
+def test_a_paper_that_cites_most_others_is_sharded_without_changing_ranks(edges, monkeypatch, fitting_memory):
+    monkeypatch.setattr(pinned, "MAX_PARTITION_EDGES", fitting_memory)
     monkeypatch.setattr(pinned, "MIN_PARTITION_EDGES", 10)
     with_hub = GRAPH + [(1, paper) for paper in range(400)]
     with pinned.PinnedEdges(edges(with_hub)) as partitioned:
