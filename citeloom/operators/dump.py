@@ -7,10 +7,11 @@ untagged lines. Every function takes the dump as ``(file_id, line_no, line)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.text import strip_end
+from citeloom.operators.running import max_so_far, min_to_come, with_running
 from citeloom.sources.scratch import materialize
 
 # The line tags of the dump format.
@@ -44,44 +45,16 @@ def _with_context(lines: DataFrame) -> DataFrame:
     """Tagged lines with the nearest landmarks of their file, the line itself included.
 
     ``header`` is the ``#index`` line above and ``next_header_no`` the one below; ``tag_no`` and
-    ``abstract_no`` are the numbers of the last tagged line and the last ``#!`` line. Windows run
-    inside blocks; one summary row per block carries the landmarks across block borders.
+    ``abstract_no`` are the numbers of the last tagged line and the last ``#!`` line.
     """
-    blocks = tag_lines(lines).withColumn("block", F.expr(f"line_no div {BLOCK_LINES}"))
-    above = {
-        "header": F.when(_tagged(INDEX), F.struct("line_no", F.col("value").alias("key"))),
-        "tag_no": F.when(F.col("tag") != "", F.col("line_no")),
-        "abstract_no": F.when(_tagged(ABSTRACT), F.col("line_no")),
+    line_no = F.col("line_no")
+    landmarks = {
+        "next_header_no": min_to_come(F.when(_tagged(INDEX), line_no)),
+        "header": max_so_far(F.when(_tagged(INDEX), F.struct(line_no, F.col("value").alias("key")))),
+        "tag_no": max_so_far(F.when(F.col("tag") != "", line_no)),
+        "abstract_no": max_so_far(F.when(_tagged(ABSTRACT), line_no)),
     }
-    header_no = F.when(_tagged(INDEX), F.col("line_no"))
-
-    summaries = blocks.groupBy("file_id", "block").agg(
-        F.min(header_no).alias("header_no"), *(F.max(mark).alias(name) for name, mark in above.items())
-    )
-    other_blocks = Window.partitionBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summaries.select(
-        "file_id",
-        "block",
-        F.min("header_no").over(other_blocks.orderBy(F.desc("block"))).alias("later_header_no"),
-        *(F.max(name).over(other_blocks.orderBy("block")).alias(f"earlier_{name}") for name in above),
-    )
-
-    own_block = Window.partitionBy("file_id", "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    downwards, upwards = own_block.orderBy("line_no"), own_block.orderBy(F.desc("line_no"))
-    within_blocks = blocks.withColumns(
-        {
-            "next_header_no": F.min(header_no).over(upwards),
-            **{name: F.last(mark, ignorenulls=True).over(downwards) for name, mark in above.items()},
-        }
-    )
-    return within_blocks.join(carried, ["file_id", "block"], "left").selectExpr(
-        "file_id",
-        "line_no",
-        "tag",
-        "value",
-        "coalesce(next_header_no, later_header_no) AS next_header_no",
-        *(f"coalesce({name}, earlier_{name}) AS {name}" for name in above),
-    )
+    return with_running(tag_lines(lines).drop("line"), ["file_id"], "line_no", BLOCK_LINES, landmarks)
 
 
 def _only(lines: DataFrame, *tags: str) -> DataFrame:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.times import micros, period_number
+from citeloom.operators.running import min_to_come, sum_so_far, with_running
+from citeloom.sources.scratch import materialize
 
 WINDOW = timedelta(minutes=30)
+_SWEEP_BLOCK = timedelta(seconds=1)
 
 SLOT = ["reader_id", "slot"]
 
@@ -33,33 +36,34 @@ def slotted_events(requests: DataFrame, reads: DataFrame) -> DataFrame:
 def follow_ups(events: DataFrame) -> DataFrame:
     """Per request of ``slotted_events``, the ``n_papers`` opened within the window and the ``first_paper_id``.
 
-    Requests are never paired with reads, which would be quadratic for a busy shared account.
-    Instead each read adds 1 over the span of asking times for which it is its paper's first
-    follow-up, and a running sum over the slot gives the count at any moment.
+    Requests are never paired with reads, which would be quadratic for a busy shared account. A paper
+    counts for all asking times in a slot but those in one gap: after its last read in the slot, and
+    more than a window before its first read in the next. A running sum gives the count at any moment.
     """
-    requests = events.where("request_id IS NOT NULL")
-    asked = requests.selectExpr(*SLOT, "request_id", "unix_micros(asked_at) AS at").distinct()
-    opened = events.where("request_id IS NULL").selectExpr(*SLOT, "paper_id", "unix_micros(read_at) AS at")
-    previous = F.lag("at").over(Window.partitionBy(*SLOT, "paper_id").orderBy("at"))
-    spans = (
-        opened.join(asked.select(*SLOT).distinct(), SLOT, "left_semi")
-        .distinct()
-        .withColumn("since", F.greatest(F.col("at") - micros(WINDOW), previous + 1))
+    requests, window = events.where("request_id IS NOT NULL"), micros(WINDOW)
+    asked = materialize(requests.select(*SLOT, "request_id", _time_in_slot("asked_at")).distinct())
+    reads = events.where("request_id IS NULL").select(*SLOT, "paper_id", _time_in_slot("read_at"))
+    opened = materialize(reads.join(materialize(asked.select(*SLOT).distinct()), SLOT, "left_semi"))
+    gaps = opened.groupBy(*SLOT, "paper_id").agg(
+        F.expr(f"max(IF(at < {window}, at + 1, 0)) AS gone"),
+        F.expr(f"min(IF(at < {window}, {window}, at - {window})) AS back"),
     )
-    start_read_end = "stack(3, since, 1, NULL, at, 0, paper_id, at + 1, -1, NULL) AS (at, step, paper_id)"
-    steps = spans.selectExpr(*SLOT, start_read_end)
     moments = (
-        steps.union(asked.selectExpr(*SLOT, "at", "0", "NULL"))
+        gaps.selectExpr(*SLOT, "stack(3, 0L, 1, gone, -1, greatest(gone, back), 1) AS (at, step)", "NULL AS paper_id")
+        .union(opened.selectExpr(*SLOT, "at", "0", "paper_id"))
+        .union(asked.selectExpr(*SLOT, "at", "0", "NULL"))
         .groupBy(*SLOT, "at")
         .agg(F.sum("step").alias("step"), F.min("paper_id").alias("paper_id"))
     )
-    sweep = Window.partitionBy(*SLOT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    states = moments.withColumns(
-        {
-            "n_papers": F.sum("step").over(sweep.orderBy("at")),
-            "next_paper_id": F.last("paper_id", ignorenulls=True).over(sweep.orderBy(F.desc("at"))),
-        }
-    )
+    sweeps = {
+        "n_papers": sum_so_far(F.col("step")),
+        "next_read": min_to_come(F.expr("IF(paper_id IS NULL, NULL, struct(at, paper_id))")),
+    }
+    states = with_running(materialize(moments), SLOT, "at", micros(_SWEEP_BLOCK), sweeps)
     return asked.join(states, [*SLOT, "at"]).selectExpr(
-        "request_id", "reader_id", "n_papers", "IF(n_papers > 0, next_paper_id, NULL) AS first_paper_id"
+        "request_id", "reader_id", "n_papers", "IF(n_papers > 0, next_read.paper_id, NULL) AS first_paper_id"
     )
+
+
+def _time_in_slot(moment: str) -> Column:
+    return (F.unix_micros(moment) - F.col("slot") * micros(WINDOW)).alias("at")

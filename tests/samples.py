@@ -23,7 +23,7 @@ UNCATALOGUED = [900, 901, 902]
 
 WORDS = (
     "deep learning Deep LEARNING graph search the of rank index web (3D) it's C++ UTF-8 42 a1b x_y -- ### a###b "
-    "Müller naïve étude İstanbul Kelvin straße ΣΟΦΟΣ 深度 a😀b a～b deep net a\x0bb a,b"
+    "Müller naïve e\u0301tude İstanbul \u212aelvin straße ΣΟΦΟΣ 深度 a😀b a～b deep\xa0net a\x0bb a,b"
 ).split(" ") + [f"topic{letter}" for letter in "abcdefghijklmnop"]
 
 REQUESTS = [
@@ -34,12 +34,12 @@ REQUESTS = [
 IMPORT_LINES = {
     "edges": [
         *("1 2", "1 2", " 001\t2 \r", "3 3", "4 5 extra", "# 1 2", " # 1 2", "", " \t", "6", "1,2", "x 2", "-1 2"),
-        *("1 2x", "9" * 18 + " 1", "9" * 19 + " 1", "١ 2", "7\x0b8", "7 8"),
+        *("1 2x", "9" * 18 + " 1", "9" * 19 + " 1", "١ 2", "7\x0b8", "7\xa08"),
     ],
     "adjacency": ["1 2 3 2", "1 3", "4", "4 ", " 5\t5\r", "", "6 7 x", "x", "# 1 2", "8 " + "9" * 19, "08 09"],
     "abstracts": [
         *("1###Deep text", "1###Deep text", " 2 ### a###b \r", "3###", "3####x", "###x", "4##x", "x###y", "", "!!"),
-        *("5###Müller ", "9" * 19 + "###big", "A-1 K Two_Words"),
+        *("5###Müller\xa0", "9" * 19 + "###big", "A-1 \u212a Two_Words"),
     ],
     "index": [
         *("deep###1,2", "deep###2,3\r", "(deep,List(4, 01))", "a,b###5", "(a,List(1)),List(2))", "x###y###6", " p###1"),
@@ -146,7 +146,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     lines = [(layout, line) for layout, lines in IMPORT_LINES.items() for line in lines]
     repeatable = {
         "abstracts": [(dice.paper(), dice.or_null(dice.text()), dice.moment()) for _ in range(130)]
-        + [(paper, text, dice.moment()) for paper, text in [(1, "graph rank"), (6, None), (6, "Web of K İ")]],
+        + [(paper, text, dice.moment()) for paper, text in [(1, "graph rank"), (6, None), (6, "Web of \u212a İ")]],
         "citations": citations,
         "term_postings": [(dice.choice(terms), dice.paper()) for _ in range(330)] + [("rare", 913)],
         "keyword_requests": [

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from citeloom.operators import evaluation, ordering
+from citeloom.operators import evaluation, ordering, running
 from tests.compare import assert_rows
 
 
@@ -24,6 +24,18 @@ def test_both_ways_of_numbering_groups_agree(spark, largest):
     assert_rows(numbered, [(n % 3, n, n // 3 + 1) for n in range(90)])
 
 
+def test_running_aggregates_carry_across_blocks(spark):
+    rows = spark.range(-20, 40).selectExpr("pmod(id, 2) AS g", "id", "IF(id % 13 = 0, id, NULL) AS mark")
+    columns = {
+        "total": running.sum_so_far(F.col("id")),
+        "last": running.max_so_far(F.col("mark")),
+        "next": running.min_to_come(F.col("mark")),
+    }
+    up, down = "OVER (PARTITION BY g ORDER BY id)", "OVER (PARTITION BY g ORDER BY id DESC)"
+    plain = rows.selectExpr("*", f"sum(id) {up}", f"max(mark) {up}", f"min(mark) {down}")
+    assert_rows(running.with_running(rows, ["g"], "id", 5, columns), plain.collect())
+
+
 def test_a_long_top_list_is_exact(spark):
     best = ordering.top_k(spark.range(9000).selectExpr("id % 2 AS g", "id"), ["id"], 1500, ["g"])
     assert_rows(best, [(n % 2, n, n // 2 + 1) for n in range(3000)])
