@@ -58,8 +58,7 @@ class PinnedEdges:
         if self._hubs is not None:
             shard = F.pmod(F.xxhash64("dst"), F.coalesce("n_shards", F.lit(1)))
             sharded, shared = self._with_shard(sharded, "src", shard), [*by, "shard"]
-        placed = sharded.repartition(partitions, *shared, "src")
-        self.edges = (placed.sortWithinPartitions(*shared, "src") if self._strategy == "merge" else placed).persist()
+        self.edges = sharded.repartition(partitions, *shared, "src").sortWithinPartitions(*shared, "src").persist()
 
         # The columns that a state has too are renamed once here, which spares every iteration a step.
         self._outgoing = self.edges.withColumnsRenamed({key: f"edge_{key}" for key in shared})
@@ -85,7 +84,7 @@ class PinnedEdges:
         if self._hubs is not None:
             state = self._with_shard(state, "paper_id", F.expr("explode(sequence(0, coalesce(n_shards, 1) - 1))"))
         condition = self._from_sender if only is None else self._from_sender & only
-        return self._outgoing.join(state.hint("shuffle_hash"), condition).groupBy(*self._receiver)
+        return self._outgoing.join(state.hint(self._strategy), condition).groupBy(*self._receiver)
 
     def save(self, state: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Run the iterations behind ``state`` into a scratch table, which outlives the block."""

@@ -16,6 +16,7 @@ from citeloom.plans import corpus, history, loaders
 from citeloom.session import derived_session, side_by_side
 from citeloom.sources import scratch
 from citeloom.sources.tables import load_table
+from tests.samples import random_graph
 
 
 def _plan(rows, capsys) -> str:
@@ -57,13 +58,16 @@ def test_a_derived_session_leaves_the_callers_settings_alone(spark):
     assert first.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
-def test_an_iteration_shuffles_its_messages_and_nothing_else(edges, capsys):
-    with PinnedEdges(edges([(1, 2), (2, 3)]).withColumn("g", F.col("src") % 2), ["g"]) as pinned:
+@pytest.mark.parametrize("fitting_memory, join", [(1000, "ShuffledHashJoin"), (2, "SortMergeJoin")])
+def test_an_iteration_shuffles_its_messages_and_nothing_else(edges, capsys, monkeypatch, fitting_memory, join):
+    monkeypatch.setattr("citeloom.operators.pinned.MAX_PARTITION_EDGES", fitting_memory)
+    with PinnedEdges(edges(random_graph(1, 20, 50)).withColumn("g", F.col("src") % 2), ["g"]) as pinned:
         state, shuffles = pinned.edges.selectExpr("g", "src AS paper_id", "1 AS value"), []
         for _ in range(3):
             state = pinned.send(state).agg(F.sum("value").alias("value"))
             shuffles.append(_plan(state, capsys).count(") Exchange"))
     assert shuffles[1:] == [shuffles[0] + 1, shuffles[0] + 2]
+    assert join in _plan(state, capsys)
 
 
 def test_keyword_and_paper_filters_reach_the_scan(spark, odd_dir, capsys):
