@@ -1,4 +1,4 @@
-"""Topics without labels: k-means on the unit IDF vectors of the papers' terms."""
+"""Topics without labels: k-means by cosine on the IDF vectors of the papers' terms."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,12 +53,15 @@ def discover_topics(abstracts: DataFrame, n_topics: int, seed: int) -> Topics:
 
 
 def _cluster(papers: DataFrame, n_topics: int, seed: int) -> DataFrame:
+    """Papers with no term that tells them from others have no direction to cluster by, and get topic 0."""
     stages = [
         CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=MAX_TERMS),
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=n_topics, predictionCol="topic", distanceMeasure="cosine", maxIter=ITERATIONS, seed=seed),
+        IDF(inputCol="counts", outputCol="features"),
     ]
-    described = spread(papers).where("size(terms) > 0")
-    clustered = Pipeline(stages=stages).fit(described).transform(described).select(*papers.columns, "topic")
-    return materialize(clustered.union(papers.where("size(terms) = 0").withColumn("topic", F.lit(0))))
+    vectors = Pipeline(stages=stages).fit(papers).transform(papers)
+    has_direction = F.coalesce(F.array_max(F.unwrap_udt("features")["values"]) > 0, F.lit(False))
+    described, assigned = vectors.where(has_direction), vectors.where(~has_direction).withColumn("topic", F.lit(0))
+    if not described.isEmpty():
+        k_means = KMeans(k=n_topics, predictionCol="topic", distanceMeasure="cosine", maxIter=ITERATIONS, seed=seed)
+        assigned = assigned.unionByName(k_means.fit(described).transform(described))
+    return materialize(assigned.select(*papers.columns, "topic"))

@@ -48,19 +48,18 @@ def _summed(links: DataFrame, *by: str) -> DataFrame:
 
 def _move(links: DataFrame, nodes: DataFrame, total_degree: int, lot: Column) -> DataFrame:
     """One sweep: each node whose ``lot`` lets it move takes the best of its own and its neighbours' labels."""
-    offers = (
-        links.where("src != dst")
-        .withColumnRenamed("dst", "paper_id")
-        .where(F.pmod(lot, F.lit(100)) < _MOVING_PERCENT)
-        .join(graph.at_end(nodes, "src", label="label"), "src")
-        .selectExpr("paper_id", "label", "weight")
+    volumes = materialize(nodes.groupBy("label").agg(F.sum("degree").alias("volume")))
+    offered = graph.at_end(nodes.join(volumes, "label"), "src", label="label", volume="volume")
+    neighbours = links.where("src != dst").selectExpr("src", "dst AS paper_id", "weight")
+    options = (
+        neighbours.where(F.pmod(lot, F.lit(100)) < _MOVING_PERCENT)
+        .union(nodes.selectExpr("paper_id AS src", "paper_id", "0L"))
+        .join(offered, "src")
     )
-    options = _summed(offers.union(nodes.selectExpr("paper_id", "label", "0L")), "paper_id", "label")
-    volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
     gain = F.expr(f"weight - degree * ((volume - IF(label = own_label, degree, 0)) / {total_degree})")
     tie_break = F.xxhash64(lot, "label") / 2.0**63 * 1e-9
     return (
-        options.join(materialize(volumes), "label")
+        _summed(options, "paper_id", "label", "volume")
         .join(nodes.withColumnRenamed("label", "own_label"), "paper_id")
         .groupBy("paper_id", "degree")
         .agg(F.max_by("label", gain + tie_break).alias("label"))

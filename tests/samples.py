@@ -120,6 +120,25 @@ def _odd_dump(dice: _Dice) -> list[tuple]:
     return dice.sample(lines, len(lines))
 
 
+def copied_tables() -> dict[str, list[tuple]]:
+    """Tables with a single distinct row each, repeated where a table may repeat rows."""
+    repeatable = {
+        "abstracts": (1, "deep learning", CUTOFF),
+        "citations": (1, 6, CUTOFF),
+        "term_postings": ("deep", 1),
+        "keyword_requests": (1, 1, "deep", CUTOFF),
+        "reading_log": (1, 1, CUTOFF - timedelta(hours=1), CUTOFF),
+        "citation_crawls": (1, None, CUTOFF),
+        "shown_lists": (5, 1, 1),
+    }
+    return {
+        "papers": [(1, "key1")],
+        "dump_lines": [(1, 1, "#indexkey1")],
+        "import_lines": [(1, "edges", "")],
+        **{name: [row] * 3 for name, row in repeatable.items()},
+    }
+
+
 def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """Rows for every table, with each kind of dirt that the tables may hold."""
     dice = _Dice(seed)

@@ -14,7 +14,7 @@ from citeloom.plans import corpus_sql
 from tests import brute_force
 from tests.brute_force import grouped
 from tests.compare import assert_rows, rows_of, sql_rows
-from tests.samples import CUTOFF, read_rows
+from tests.samples import CUTOFF, copied_tables, read_rows, write_tables
 from tests.statements import QUERIES, STATEMENTS
 
 
@@ -273,3 +273,27 @@ class TestOddTables:
     @pytest.mark.parametrize("name", OPEN_QUERIES)
     def test_is_right(self, results, odd_dir, name):
         getattr(Always, name)(results[name].result()[0], odd_dir)
+
+
+class TestNothingToLearnFrom:
+    ROW_COUNTS = {
+        "citation_communities": 2,
+        "approx_similar_papers": 0,
+        "structural_similarity": 0,
+        "field_classifier": 1,
+        "abstract_topics": 1,
+        "citation_prediction": 0,
+        "relevance_reranker": 1,
+        "reader_taste_model": 0,
+        "related_keywords": 0,
+    }
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, spark, run_ahead, tmp_path_factory):
+        data_dir = write_tables(tmp_path_factory.mktemp("copies"), **copied_tables())
+        return run_ahead(lambda name: rows_of(QUERIES[name](spark, data_dir)))
+
+    @pytest.mark.parametrize("name", ROW_COUNTS)
+    def test_copies_of_one_row_still_give_a_result(self, results, name):
+        assert len(results[name].result()) == self.ROW_COUNTS[name]
