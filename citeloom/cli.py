@@ -70,6 +70,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, h
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job and query, described by its docstring."""
     parser = argparse.ArgumentParser(prog="citeloom", description="Paper recommendations on Apache Spark.")
     subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, function in commands().items():

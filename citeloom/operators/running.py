@@ -19,14 +19,17 @@ class Running(NamedTuple):
 
 
 def sum_so_far(value: Column) -> Running:
+    """The sum of the values up to each row, 0 if all are null."""
     return Running(value, F.sum, lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried), F.asc)
 
 
 def max_so_far(value: Column) -> Running:
+    """The largest non-null value up to each row."""
     return Running(value, F.max, F.greatest, F.asc)
 
 
 def min_to_come(value: Column) -> Running:
+    """The smallest non-null value from each row on."""
     return Running(value, F.min, F.least, F.desc)
 
 

@@ -33,7 +33,15 @@ def build_session(master: str | None = None, settings: Mapping[str, object] | No
     builder = SparkSession.builder.appName("citeloom").config(map={**_AT_START, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return apply_defaults(builder.getOrCreate())
+    spark = builder.getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return apply_defaults(spark)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:

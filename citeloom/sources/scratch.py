@@ -17,6 +17,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citeloom.session import is_local
 from citeloom.sources import files
 
 # Spark decides on broadcasts by file size, and dictionary encoding could make a huge table look tiny.
@@ -32,7 +33,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="citeloom-"))
     return context.getCheckpointDir()

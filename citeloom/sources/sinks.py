@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 
 def write_table(rows: DataFrame, path: str) -> None:
+    """Write a Parquet table in place of any earlier one."""
     rows.write.mode("overwrite").parquet(path)
 
 
