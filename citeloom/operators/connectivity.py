@@ -7,14 +7,14 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from citeloom.operators import graph
-from citeloom.operators.pieces import split_by_size
+from citeloom.operators import graph, pieces
 from citeloom.operators.pinned import PinnedEdges
-from citeloom.sources.scratch import advance, materialize
+from citeloom.sources.scratch import advance, materialize, release
 
 # How many propagation steps run as one Spark job before the loop checks whether it is done.
 STEPS_PER_CHECK = 8
@@ -99,12 +99,32 @@ def chain_labels(levels: Sequence[DataFrame]) -> DataFrame:
     return materialize(labels)
 
 
+def smallest_reachable(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vertices of a few undirected edges inside a task, and for each the smallest vertex that it reaches."""
+    vertices, ends = np.unique(np.concatenate([src, dst]), return_inverse=True)
+    ends, parent = ends.reshape(2, -1), np.arange(len(vertices))
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return vertices, vertices[parent]
+
+
+def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges = pa.Table.from_batches(batches)
+    papers, labels = smallest_reachable(edges["src"].to_numpy(), edges["dst"].to_numpy())
+    yield pa.record_batch({"paper_id": papers, "label": labels})
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``(paper_id, component_id, n_papers)`` for every end of an edge, ignoring direction.
 
     By randomised contraction (Boegeholz, Brand and Todor, 2020): every paper merges into the first,
     in a fresh random order, among itself and its neighbours. The graph shrinks by a constant factor
-    each time, so even a long chain takes only logarithmically many passes.
+    each time, so even a long chain takes only logarithmically many passes. Once the contracted
+    graph is measured to be small, one task finishes it.
     """
     edges, levels = edges.select("src", "dst"), []
     for seed in itertools.count():
@@ -115,8 +135,13 @@ def components(edges: DataFrame) -> DataFrame:
         levels.append(materialize(ends.groupBy("paper_id").agg(F.min("label").alias("label"))))
         merged = relabel_edges(edges, levels[-1]).where("src != dst")
         edges = advance(edges, merged.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
-        if edges.isEmpty():
-            return name_groups(chain_labels(levels), "component_id")
+        if (n_left := edges.count()) <= pieces.MAX_TASK_EDGES:
+            break
+    if n_left:
+        levels.append(materialize(edges.coalesce(1).mapInArrow(_label_remainder, "paper_id bigint, label bigint")))
+    labels = chain_labels(levels)
+    release(edges, *levels)
+    return name_groups(labels, "component_id")
 
 
 def _first_reaching(pairs: DataFrame, seed: int) -> DataFrame:
@@ -141,7 +166,8 @@ def strong_components(pairs: DataFrame) -> DataFrame:
         agreeing = pairs.join(undecided.withColumnRenamed("paper_id", "src"), "src").join(
             undecided.withColumnRenamed("paper_id", "dst"), ["dst", "above", "below"], "left_semi"
         )
-        small, large = split_by_size(agreeing.selectExpr("xxhash64(above, below) AS piece", "src", "dst"), "piece")
+        named = agreeing.selectExpr("xxhash64(above, below) AS piece", "src", "dst")
+        small, large = pieces.split_by_size(named, "piece")
         for labels in (reach.where("above = below").withColumnRenamed("above", "label"), _label_in_tasks(small)):
             found.append(labels.selectExpr("paper_id", f"struct({len(found)} AS source, label) AS label"))
         if large is None:

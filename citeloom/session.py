@@ -7,9 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+import citeloom
+
+# Functions that run inside tasks travel with them, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(citeloom)
+
 _AT_START = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -25,6 +30,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ids compress well and joins along citations multiply them, so even a small shuffle is worth all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Steps hand over written tables, so a step's shuffle files need not wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 

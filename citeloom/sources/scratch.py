@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -82,12 +82,22 @@ def advance(previous: DataFrame | None, rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Release every table materialized inside the block, so that long-running jobs do not pile them up."""
-    made: list[str] = []
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release every table materialized inside the block, so that long-running jobs do not pile them up.
+
+    The block gets a function ``keep``, which lets one such table outlive it and returns that table.
+    """
+    made, outer = [], _scope.get()
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.remove(_table_paths[table])
+        if outer is not None:
+            outer.append(_table_paths[table])
+        return table
+
     token = _scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
         for path in made:

@@ -76,7 +76,7 @@ def conform(rows: DataFrame, path: str, schema: str, *columns: str) -> DataFrame
 def _stands_in_for(found: T.DataType, declared: T.DataType) -> bool:
     if isinstance(found, T.ArrayType) and isinstance(declared, T.ArrayType):
         return _stands_in_for(found.elementType, declared.elementType)
-    families = (T.IntegralType, (T.TimestampType, T.TimestampNTZType))
+    families = (T.IntegralType, (T.FloatType, T.DoubleType), (T.TimestampType, T.TimestampNTZType))
     return found == declared or any(isinstance(found, kind) and isinstance(declared, kind) for kind in families)
 
 
