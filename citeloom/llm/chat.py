@@ -87,7 +87,7 @@ def format_windows(
     if max_tokens < 1 or history_tokens < 0:
         raise ValueError("a window needs a positive budget, and its history none below 0")
     apply_defaults(turns.sparkSession)
-    escaped = (template.escape(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name) for name in ("role", "text"))
+    escaped = (template.escape(F.expr(f"ifnull(string({name}), '')")).alias(name) for name in ("role", "text"))
     rows = turns.where("conv_id IS NOT NULL").select("conv_id", F.col("turn").cast("bigint"), *escaped)
     n_tokens = count_tokens(F.col("role")) + count_tokens(F.col("text")) + _MARKERS_PER_TURN
     placed = _with_prefix_sums(rows.withColumn("n_tokens", n_tokens.cast("bigint")))

@@ -95,7 +95,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, tile_siz
         distinct.join(linked.groupBy("first_id").agg(F.sum("n_links").alias("n_links")), "first_id", "left")
         .join(groups.selectExpr("paper_id AS first_id", "component_id"), "first_id", "left")
         .selectExpr(
-            "digest", "check", "n_copies - 1 + zeroifnull(n_links) AS n_links", "coalesce(component_id, first_id) AS root"
+            "digest",
+            "check",
+            "n_copies - 1 + zeroifnull(n_links) AS n_links",
+            "coalesce(component_id, first_id) AS root",
         )
     )
     release(distinct, linked)
@@ -133,7 +136,7 @@ def _links(units: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: fl
 
 
 def _link_tiles(pair: pa.Table, threshold: float) -> pa.Table:
-    """For each vector with a link in this pair of tiles: how many vectors it links, and the smallest that it reaches."""
+    """For each vector with a link in this pair of tiles: how many it links, and the smallest that it reaches."""
     pair = pair.sort_by("tile")
     ids, n_copies, tiles = (pair[name].to_numpy() for name in ("first_id", "n_copies", "tile"))
     vectors = pc.list_flatten(pair["embedding"]).to_numpy().reshape(len(ids), -1)

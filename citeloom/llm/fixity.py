@@ -79,7 +79,7 @@ def audit_replicas(spark: SparkSession, replicas: Mapping[str, str], split_bytes
     if len(replicas) < 2:
         raise ValueError("an audit compares at least two replicas")
     apply_defaults(spark)
-    scans = (hash_records(spark, path, split_bytes).withColumn("replica", F.lit(name)) for name, path in replicas.items())
+    scans = (hash_records(spark, replicas[name], split_bytes).withColumn("replica", F.lit(name)) for name in replicas)
     levels = merkle_trees(reduce(DataFrame.union, scans))
     disputed = levels[0].join(mismatching_records(levels, len(replicas)), ["file", "offset"], "left_semi")
     uris = {name: folder_uri(spark, path) for name, path in replicas.items()}

@@ -107,7 +107,7 @@ def _candidates(
     postings: np.ndarray, lists: np.ndarray, threshold: Fraction, quota: int, n_found: np.ndarray
 ) -> Iterator[np.ndarray]:
     """Batches of ``(asker, earlier)`` places. Counts each asker's in ``n_found``, and stops it once over ``quota``."""
-    doc_id, line_no, size, n_skipped, bitmap_0, bitmap_1 = (postings[name].astype(np.int64) for name in _POSTING.names[:6])
+    doc_id, line_no, size, n_skipped, *halves = (postings[name].astype(np.int64) for name in _POSTING.names[:6])
     reaches, (top, bottom) = np.minimum(reach(size, n_skipped, threshold), 1 << 31), threshold.as_integer_ratio()
 
     # Within a list the postings are sorted by size, so those that a line reaches are one range.
@@ -119,8 +119,8 @@ def _candidates(
     while len(active):
         step = np.minimum(end[active] - cursor[active], max(_TASK_PAIRS // len(active), 1))
         own, other = np.repeat(active, step), hosts[ranges(cursor[active], step)]
-        n_flipped = sum(np.bitwise_count((bits[own] ^ bits[other]).view(np.uint64)) for bits in (bitmap_0, bitmap_1))
-        close = np.flatnonzero(n_flipped.astype(np.int64) * (bottom + top) <= (size[own] + size[other]) * (bottom - top))
+        n_flipped = sum(np.bitwise_count((bits[own] ^ bits[other]).view(np.uint64)) for bits in halves)
+        close = np.flatnonzero(n_flipped <= (size[own] + size[other]) * (bottom - top) // (bottom + top))
         own, other = own[close], other[close]
         is_earlier = np.where(doc_id[other] == doc_id[own], line_no[other] < line_no[own], doc_id[other] < doc_id[own])
         pairs = np.stack([own, other])[:, is_earlier & (size[own] <= reaches[other])]

@@ -51,7 +51,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("containment").alias("containment"),
         F.array_join(F.sort_array(F.collect_list("item_id")), ",").alias("items"),
     )
-    report = docs.select("doc_id").join(summaries, "doc_id", "left").fillna({"n_items": 0, "containment": 0, "items": ""})
+    nothing_found = {"n_items": 0, "containment": 0, "items": ""}
+    report = docs.select("doc_id").join(summaries, "doc_id", "left").fillna(nothing_found)
     return report.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "containment", "items")
 
 

@@ -60,14 +60,16 @@ def write_warc(pages: DataFrame, folder: str, date: str, file_bytes: int = 32 <<
     def write(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         store, root = FileSystem.from_uri(uri)
         name, draft = f"pages-{key[0].as_py():06}.warc.gz", f"{root}/_{uuid.uuid4().hex}"
-        table, offsets, lengths = table.sort_by([(column, "ascending") for column in ("page_id", "url", "html")]), [], []
+        table = table.sort_by([(column, "ascending") for column in ("page_id", "url", "html")])
+        offsets, lengths = [], []
         with store.open_output_stream(draft, compression=None) as stream:
             for url, html in zip(table["url"].to_pylist(), table["html"].to_pylist()):
                 offsets.append(stream.tell())
                 record = _resource_record(f"{date}/{name}/{offsets[-1]}/{url}", url, date, html)
                 lengths.append(stream.write(zlib.compress(record, level, _GZIP)))
         store.move(draft, f"{root}/{name}")
-        return pa.table({"page_id": table["page_id"], "file": [name] * len(table), "offset": offsets, "length": lengths})
+        index = {"page_id": table["page_id"], "file": [name] * len(table), "offset": offsets, "length": lengths}
+        return pa.table(index)
 
     dealt = rows.withColumn("number", F.pmod(F.xxhash64("page_id", "url"), F.lit(n_files))).groupBy("number")
     schema = "page_id bigint, file string, offset bigint, length bigint"
@@ -111,7 +113,7 @@ def hash_records(spark: SparkSession, folder: str, split_bytes: int = 64 << 20)
             with store.open_input_file(f"{root}/{split['file']}") as file:
                 found = [(split["file"], *row) for row in _hash_split(file, split["start"], split_bytes)]
             if found:
-                yield pa.record_batch([pa.array(values) for values in zip(*found)], ["file", "offset", "length", "digest"])
+                yield pa.record_batch(list(map(pa.array, zip(*found))), ["file", "offset", "length", "digest"])
 
     splits = listing.select(name, F.explode(starts).alias("start")).repartition(n_tasks)
     return splits.mapInArrow(scan, "file string, offset bigint, length bigint, digest binary")
@@ -146,7 +148,7 @@ def _hash_split(file: pa.NativeFile, start: int, split_bytes: int) -> Iterator[t
 
 
 class Inspection(NamedTuple):
-    """A ``state`` of 'intact', 'trailing_bytes' (intact, but followed by others) or 'damaged', and a sound record's URL."""
+    """A ``state`` of 'intact', 'trailing_bytes' (sound, but followed by others) or 'damaged', and the URL if sound."""
 
     state: str
     url: str | None

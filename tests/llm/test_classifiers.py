@@ -68,7 +68,8 @@ def test_whole_texts_count_and_texts_without_letters_are_undetermined(cluttered,
 
 def test_without_labels_every_language_is_undetermined(cluttered):
     model = language.fit_language_model(cluttered([], LABELLED))
-    assert rows_of(language.identify_languages(cluttered([(1, "a")]), model).select("lang_pred", "score")) == [("und", 0)]
+    found = language.identify_languages(cluttered([(1, "a")]), model)
+    assert rows_of(found.select("lang_pred", "score")) == [("und", 0)]
     assert rows_of(language.identify_languages(cluttered([]), model)) == []
 
 

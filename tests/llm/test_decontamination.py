@@ -49,7 +49,8 @@ def test_case_and_punctuation_hide_nothing_and_clean_documents_stay(cluttered):
     leak = "filler " * 30_000 + "WHAT is\nthe (boiling) point, of made up metal"
     docs = cluttered([(1, leak), (1, leak), (2, "What is the boiling point of water?"), (3, None), (None, question)])
     assert rows_of(decontamination.find_test_items(docs, items)) == [(1, 1, 1.0), (1, 2, 1.0), (1, None, 1.0)]
-    assert rows_of(decontamination.drop_contaminated(docs, items).select("doc_id", "item")) == [(2, "extra"), (3, "extra")]
+    clean = decontamination.drop_contaminated(docs, items)
+    assert rows_of(clean.select("doc_id", "item")) == [(2, "extra"), (3, "extra")]
 
 
 @pytest.mark.parametrize("docs, items", [([], [(1, "a")]), ([(1, "a")], [])])

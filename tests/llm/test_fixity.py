@@ -20,7 +20,8 @@ DATE = "2024-01-01T00:00:00Z"
 def pages():
     dice = random.Random(1)
     rows = [(number, f"http://example.org/{number}", dice.randbytes(3000).hex()) for number in range(400)]
-    odd = [(400, None, None), (None, "a b\r\nWARC-Type: x", "WARC/1.1\r\n\r\né"), (401, "", dice.randbytes(5 << 20).hex())]
+    huge = dice.randbytes(5 << 20).hex()
+    odd = [(400, None, None), (None, "a b\r\nWARC-Type: x", "WARC/1.1\r\n\r\né"), (401, "", huge)]
     return [*rows, rows[0], *odd]
 
 
@@ -70,7 +71,8 @@ def test_every_kind_of_damage_is_located(spark, table, pages, tmp_path):
     report = rows_of(fixity.audit_replicas(spark, replicas).select("replica", "file", "offset", "state", "url"))
     arrived = (names[3], shifted[-1][1] + 1, 0, shifted[-1][3])
     findings = [(flipped[2], "damaged"), (beheaded[1], "trailing_bytes"), (beheaded[2], "absent"), (cut[-2], "damaged")]
-    findings += [(cut[-1], "absent"), (shifted[-2], "damaged"), (shifted[-1], "moved"), *((row, "absent") for row in lost)]
+    findings += [(cut[-1], "absent"), (shifted[-2], "damaged"), (shifted[-1], "moved")]
+    findings += [(row, "absent") for row in lost]
     states = [(row, {"good": "intact", "bad": state}) for row, state in findings]
     assert report == sorted(
         (replica, name, offset, state, f"http://example.org/{page_id}")
@@ -88,8 +90,10 @@ def test_equal_and_empty_replicas_have_no_findings(spark, cluttered, archive, tm
 
 def test_branches_that_match_are_not_entered(table):
     places = [(name, offset) for name in "xy" for offset in (0, 10, 1 << 20, 1 << 30)]
-    rows = [(replica, *place, 1, b"?" if (replica, place) == ("c", ("x", 10)) else b"!") for replica in "abc" for place in places]
-    records, *above = fixity.merkle_trees(table("replica string, file string, offset bigint, length int, digest binary", rows))
+    digests = {(replica, *place): b"same" for replica in "abc" for place in places} | {("c", "x", 10): b"other"}
+    rows = [(*place, 1, digest) for place, digest in digests.items()]
+    leaves = table("replica string, file string, offset bigint, length int, digest binary", rows)
+    records, *above = fixity.merkle_trees(leaves)
     assert rows_of(fixity.mismatching_records([records, *above], 3)) == [("x", 10)]
     all_unlike = records.withColumn("digest", records["replica"])
     assert rows_of(fixity.mismatching_records([all_unlike, *above], 3)) == [("x", 0), ("x", 10)]

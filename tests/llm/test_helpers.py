@@ -30,7 +30,8 @@ def test_words_are_found_and_hashed_alike_exactly_if_equal(texts):
 @given(st.lists(st.lists(st.integers(0, 5), max_size=6), max_size=6))
 def test_lists_become_sorted_sets_and_survive_packing(lists):
     flat = np.array([value for values in lists for value in values], np.uint64)
-    values, bounds = arrays.unpack(arrays.pack(*arrays.to_sets(flat, arrays.bounds_of(list(map(len, lists))))), np.uint64)
+    packed = arrays.pack(*arrays.to_sets(flat, arrays.bounds_of(list(map(len, lists)))))
+    values, bounds = arrays.unpack(packed, np.uint64)
     assert [values[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == [sorted(set(own)) for own in lists]
 
 

@@ -15,7 +15,8 @@ def _brute_force(rows, threshold, width):
     sets = {}
     for doc_id, text in rows:
         words = words_of(text, fold=True)
-        sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+        starts = range(max(len(words) - width + 1, bool(words)))
+        sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
     pairs = combinations(sets.items(), 2)
     links = [(a, b) for (a, x), (b, y) in pairs if x & y and len(x & y) >= Fraction(str(threshold)) * len(x | y)]
     return sorted((doc_id, len(sets[doc_id]), root) for doc_id, root in smallest_linked(sets, links).items())
@@ -40,7 +41,12 @@ def test_the_threshold_itself_links_and_chains_connect(cluttered):
 
 def test_a_crowd_of_near_copies_is_not_expanded_into_its_pairs(cluttered, monkeypatch):
     text, n_verified, verify = " ".join(prose(random.Random(1), 60)), [], jaccard._verified
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *more: n_verified.append(pairs.count()) or verify(pairs, *more))
+
+    def counting(pairs, *more):
+        n_verified.append(pairs.count())
+        return verify(pairs, *more)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
     kept = jaccard.drop_near_duplicates(cluttered([(number, f"{text} {number}") for number in range(500)]))
     assert rows_of(kept.select("doc_id", "size")) == [(0, "extra")] and sum(n_verified) < 1000
 

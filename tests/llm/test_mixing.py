@@ -40,7 +40,8 @@ def test_a_scarce_value_is_taken_whole_and_the_others_make_up_for_it(cluttered,
 
 def test_topics_follow_the_most_repeated_long_word(cluttered):
     texts = ["Compilers the the the compilers gardening", "compilers " * 9000, "a b", "", None, "gardening compilers"]
-    found = rows_of(mixing.with_tokens_and_topic(cluttered(enumerate(texts)), 1000).select("doc_id", "n_tokens", "topic"))
+    described = mixing.with_tokens_and_topic(cluttered(enumerate(texts)), 1000)
+    found = rows_of(described.select("doc_id", "n_tokens", "topic"))
     topic = found[0][2]
     assert_rows(found[:5], [(0, 6, topic), (1, 9000, topic), (2, 2, None), (3, 0, None), (4, 0, None)])
     assert topic is not None and found[5][2] is not None

@@ -16,7 +16,7 @@ from citeloom.llm.documents import SCHEMAS, load
 from citeloom.session import side_by_side
 from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import table_path
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows
 from tests.llm.corpus import prose
 from tests.samples import arrow_table
 
@@ -68,7 +68,7 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, planted_dir):
         assert docs.columns == corpus_pipeline.COLUMNS
         clashing = docs.withColumns(dict.fromkeys(["score", "n_lines_removed", "component_id", "selected"], F.lit("")))
         kept = materialize(stage(spark, clashing, planted_dir))
-        removed[name] = {doc_id for doc_id, in set(rows_of(docs.select("doc_id"))) - set(rows_of(kept.select("doc_id")))}
+        removed[name] = {row.doc_id for row in docs.select("doc_id").subtract(kept.select("doc_id")).collect()}
         if name == "line_dedup":
             shortened = kept.where("doc_id = 103").first()
             assert "\n" not in shortened.text and shortened.n_chars == len(shortened.text)
