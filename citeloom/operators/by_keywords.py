@@ -25,8 +25,12 @@ def rank_matches(edges: DataFrame, postings: DataFrame, keywords: str, strict: b
     if not keywords:
         return rank.rank_papers(edges)
     matches = materialize(matching.matching_papers(postings, keywords, strict))
-    in_graph = graph.vertices(edges).join(matches, "paper_id", "left_semi")
-    return rank.rank_papers(materialize(graph.subgraph(edges, matches)), in_graph)
+    # One pass keeps the edges that touch a match, with their other ends blanked out.
+    for end in ("src", "dst"):
+        matched = edges.join(graph.at_end(matches, end, match="paper_id"), end, "left")
+        edges = matched.withColumn(end, F.col("match")).drop("match")
+    touching = materialize(edges.where("src IS NOT NULL OR dst IS NOT NULL"))
+    return rank.rank_papers(touching.dropna(), graph.vertices(touching).dropna())
 
 
 def rank_groups(edges: DataFrame, members: DataFrame, by: str) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.text import terms
 from citeloom.operators import tfidf
-from citeloom.operators.ordering import split_groups, top_k
+from citeloom.operators.ordering import top_k
 from citeloom.sources.scratch import materialize
 
-# In text files, a list with more ids than about this goes on in further lines of the same term.
-IDS_PER_LINE = 1_000_000
+# One task sorts at most 2 ** 20 ids of a term.
+ID_RANGE_BITS = 20
 
 
 def shared_terms_only(postings: DataFrame) -> DataFrame:
@@ -32,17 +32,13 @@ def by_term(postings: DataFrame) -> DataFrame:
 
 
 def posting_lists(postings: DataFrame) -> DataFrame:
-    """Distinct postings as one row per term, with ``n_papers`` and the ascending ``paper_ids``."""
-    return _lists(postings, "term")
+    """Distinct postings as one row per term, with ``n_papers`` and the ascending ``paper_ids``.
 
-
-def posting_lines(postings: DataFrame) -> DataFrame:
-    """Like ``posting_lists``, but a list too long for one row is split over several, losing no id."""
-    return _lists(split_groups(postings, ["term"], "paper_id", IDS_PER_LINE), "term", "piece")
-
-
-def _lists(postings: DataFrame, *by: str) -> DataFrame:
-    lists = postings.groupBy(*by).agg(F.sort_array(F.collect_list("paper_id")).alias("paper_ids"))
+    A list is sorted in ranges of ids, on many tasks. Its one row then only joins the ranges end to end.
+    """
+    id_range = F.shiftright("paper_id", ID_RANGE_BITS)
+    ranges = postings.groupBy("term", id_range).agg(F.sort_array(F.collect_list("paper_id")).alias("ids"))
+    lists = ranges.groupBy("term").agg(F.flatten(F.sort_array(F.collect_list("ids"))).alias("paper_ids"))
     return lists.select("term", F.size("paper_ids").cast("bigint").alias("n_papers"), "paper_ids")
 
 

@@ -17,6 +17,7 @@ MAX_GROUP_ROWS = 1_000_000
 
 # Floating-point scores this close are equal: they may differ only by the order of a sum.
 SCORE_TOLERANCE = 1e-9
+_CELLS_PER_TOLERANCE = 25
 
 # Up to this k, Spark cuts every group to k rows before the shuffle by itself.
 _MAP_SIDE_LIMIT = 1000
@@ -28,6 +29,8 @@ _ROW_BITS = 33
 
 def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = (), name: str = "rk") -> DataFrame:
     """The first ``k`` rows of each group, or of all rows, numbered from 1 in column ``name``."""
+    if not by and k > MAX_GROUP_ROWS:
+        return number_rows(rows, order, name).where(F.col(name) <= k).withColumn(name, F.col(name).cast("int"))
     if not by:
         rows = rows.orderBy(*order).limit(k)
     elif k > _MAP_SIDE_LIMIT:
@@ -50,17 +53,22 @@ def top_partners(pairs: DataFrame, score: str, k: int) -> DataFrame:
 def top_papers(rows: DataFrame, score: str, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` papers with the highest floating-point score, as ``rk``; near-equal scores go by ``paper_id``.
 
-    Rounding alone would part two equal scores that straddle a rounding step. So scores are first
-    cut into cells as wide as the tolerance, of which only the best few rows can matter, and those
-    few are then tied by their true distances.
+    The best remaining score ties with all that are within the tolerance of it, so a shorter list
+    always begins a longer one. Scores are compared in fine cells. Only ``k`` rows of a cell can
+    matter, and only the cells down to one tolerance below the ``k``-th row, which bounds the contenders.
     """
-    cells = rows.withColumn("_cell", F.rint(F.col(score) / SCORE_TOLERANCE))
+    cells = rows.withColumn("_cell", F.rint(F.col(score) * (_CELLS_PER_TOLERANCE / SCORE_TOLERANCE)))
     cell_leaders = top_k(cells, ["paper_id"], k, [*by, "_cell"]).drop("rk")
-    contenders = top_k(cell_leaders, [F.desc("_cell"), "paper_id"], 3 * k, by).drop("rk", "_cell")
-    descending = Window.partitionBy(*by).orderBy(F.desc(score), "paper_id")
-    gaps = contenders.withColumn("_gap", F.lag(score).over(descending) - F.col(score))
-    tiers = gaps.withColumn("_tier", F.count_if(F.col("_gap") > SCORE_TOLERANCE).over(descending))
-    return _first_rows(tiers, ["_tier", "paper_id"], k, by, "rk").drop("_gap", "_tier")
+    contenders = top_k(cell_leaders, [F.desc("_cell"), "paper_id"], (_CELLS_PER_TOLERANCE + 2) * k, by).drop("rk")
+    descending = Window.partitionBy(*by).orderBy(F.desc("_cell"), "paper_id")
+    best_tied = f"(best, cell) -> IF(cell >= _cell AND best - cell > {_CELLS_PER_TOLERANCE}, cell, best)"
+    tiers = (
+        contenders.withColumn("_gap", F.lag("_cell").over(descending) - F.col("_cell"))
+        .withColumn("_chain", F.count_if(F.col("_gap") > _CELLS_PER_TOLERANCE).over(descending))
+        .withColumn("_cells", F.collect_set("_cell").over(Window.partitionBy(*by, "_chain")))
+        .withColumn("_tier", F.expr(f"aggregate(sort_array(_cells, false), double('inf'), {best_tied})"))
+    )
+    return _first_rows(tiers, [F.desc("_tier"), "paper_id"], k, by, "rk").select(*rows.columns, "rk")
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
@@ -96,15 +104,3 @@ def number_within(rows: DataFrame, by: Sequence[str], order: Order, name: str, l
     numbered = number_rows(rows, [*by, *order], name)
     starts = materialize(numbered.groupBy(*by).agg(F.min(name).alias("_start")))
     return numbered.join(starts, list(by)).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
-
-
-def split_groups(rows: DataFrame, by: Sequence[str], member: str, limit: int) -> DataFrame:
-    """Add ``piece``, which cuts every group of more than ``limit`` rows into pieces of about that size.
-
-    ``rows`` is read repeatedly and should be materialized. ``member`` tells a group's rows apart.
-    """
-    if rows.count() <= limit:
-        return rows.withColumn("piece", F.lit(0).cast("bigint"))
-    oversized = rows.groupBy(*by).agg(F.ceil(F.count("*") / limit).alias("_pieces")).where("_pieces > 1")
-    piece = F.pmod(F.xxhash64(member), F.coalesce("_pieces", F.lit(1)))
-    return rows.join(materialize(oversized), list(by), "left").withColumn("piece", piece).drop("_pieces")

@@ -12,7 +12,7 @@ from citeloom.session import derived_session
 from citeloom.sources.scratch import materialize, release
 
 # A partition is worth a task of its own from the first size on. Up to the second, the states of its
-# senders fit a hash table; beyond it they are sorted, which can spill to disk.
+# senders fit a hash table.
 MIN_PARTITION_EDGES = 25_000
 MAX_PARTITION_EDGES = 2_000_000
 
@@ -28,10 +28,9 @@ _LOOP_SETTINGS = {
 
 
 def _partition_count(spark: SparkSession, n_edges: int) -> int:
-    """As many partitions as the edges call for, but no more than the session allows its shuffles."""
+    """As many partitions as the edges call for, whatever the session sets for its other shuffles."""
     worthwhile = min(n_edges // MIN_PARTITION_EDGES, spark.sparkContext.defaultParallelism)
-    needed = min(math.ceil(n_edges / MAX_PARTITION_EDGES), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(2, worthwhile, needed)
+    return max(2, worthwhile, math.ceil(n_edges / MAX_PARTITION_EDGES))
 
 
 class PinnedEdges:
@@ -51,7 +50,6 @@ class PinnedEdges:
         self.n_edges = self._table.count()
         partitions = _partition_count(self._spark, self.n_edges)
         session.conf.set("spark.sql.shuffle.partitions", partitions)
-        self._strategy = "shuffle_hash" if self.n_edges <= partitions * MAX_PARTITION_EDGES else "merge"
 
         self._hubs = self._find_hubs(max(MIN_PARTITION_EDGES, self.n_edges // partitions))
         sharded, shared = self._table, self.by
@@ -84,7 +82,7 @@ class PinnedEdges:
         if self._hubs is not None:
             state = self._with_shard(state, "paper_id", F.expr("explode(sequence(0, coalesce(n_shards, 1) - 1))"))
         condition = self._from_sender if only is None else self._from_sender & only
-        return self._outgoing.join(state.hint(self._strategy), condition).groupBy(*self._receiver)
+        return self._outgoing.join(state.hint("shuffle_hash"), condition).groupBy(*self._receiver)
 
     def save(self, state: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Run the iterations behind ``state`` into a scratch table, which outlives the block."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.text import terms, tokens
-from citeloom.operators.ordering import largest_group, top_k
+from citeloom.operators.ordering import top_k
 from citeloom.session import side_by_side
 from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import spread
@@ -32,14 +32,21 @@ _COMMON_TERM_BYTES = 40
 MAX_GATHERED_ROWS = 1_000
 
 
-def term_frequencies(abstracts: DataFrame, tokenise: Tokeniser = terms) -> DataFrame:
+def row_counts(abstracts: DataFrame) -> tuple[int, int]:
+    """The number of rows and the most that one paper has, from a single pass over the ids."""
+    counts = abstracts.groupBy("paper_id").count()
+    return tuple(counts.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first())
+
+
+def term_frequencies(abstracts: DataFrame, tokenise: Tokeniser = terms, most_rows: int | None = None) -> DataFrame:
     """``(paper_id, term, tf)``
 
     The texts are gathered by paper before they are split, so that counting terms and choosing
     keywords need no shuffle of the far more numerous term rows. If a paper has too many rows for
-    that, terms are counted where the rows lie and then shuffled by paper and term.
+    that, terms are counted where the rows lie and then shuffled by paper and term. ``most_rows``
+    spares the measuring, where ``row_counts`` are known.
     """
-    can_gather = largest_group(abstracts, ["paper_id"]) <= MAX_GATHERED_ROWS
+    can_gather = (row_counts(abstracts)[1] if most_rows is None else most_rows) <= MAX_GATHERED_ROWS
     texts = abstracts.repartition("paper_id") if can_gather else spread(abstracts)
     occurrences = texts.select("paper_id", F.explode(tokenise("text")).alias("term"))
     return occurrences.groupBy("paper_id", "term").agg(F.count("*").alias("tf"))
@@ -84,20 +91,25 @@ def score_terms(frequencies: DataFrame, vocabulary: DataFrame, n_documents: int)
 
 def tf_idf(abstracts: DataFrame, tokenise: Tokeniser = terms) -> DataFrame:
     """``(term, paper_id, tf, df, score)`` for every term of every paper."""
-    frequencies, vocabulary, n_documents = side_by_side(
+    (n_documents, most_rows), vocabulary = side_by_side(
         abstracts.sparkSession,
-        lambda: term_frequencies(abstracts, tokenise),
+        lambda: row_counts(abstracts),
         lambda: materialize(document_frequencies(abstracts, tokenise)),
-        abstracts.count,
     )
-    return score_terms(frequencies, vocabulary, n_documents)
+    return score_terms(term_frequencies(abstracts, tokenise, most_rows), vocabulary, n_documents)
+
+
+def smoothed_idf(n_documents: int) -> Column:
+    """``log10((N + 1) / (df + 1))``"""
+    return F.log10(F.lit(n_documents + 1.0) / (F.col("df") + 1))
 
 
 def smoothed_tf_idf(abstracts: DataFrame) -> DataFrame:
-    """Token scores with ``idf = log10((N + 1) / (df + 1))``, where ``df`` counts papers rather than rows."""
-    frequencies = materialize(term_frequencies(abstracts, tokens))
+    """Token scores with the ``smoothed_idf``, where ``df`` counts papers rather than rows."""
+    n_documents, most_rows = row_counts(abstracts)
+    frequencies = materialize(term_frequencies(abstracts, tokens, most_rows))
     vocabulary = materialize(frequencies.groupBy("term").agg(F.count("*").alias("df")))
-    idf = F.log10(F.lit(abstracts.count() + 1.0) / (F.col("df") + 1))
+    idf = smoothed_idf(n_documents)
     return with_vocabulary(frequencies, vocabulary).select(
         "paper_id", F.col("term").alias("token"), "tf", "df", idf.alias("idf"), (F.col("tf") * idf).alias("tf_idf")
     )

@@ -51,6 +51,14 @@ def test_steps_that_run_side_by_side_stay_in_their_scratch_scope(spark):
     assert count == 5 and made and not any(file.exists() for file in made)
 
 
+def test_a_kept_table_outlives_its_scope_but_not_the_one_around_it(spark):
+    with scratch.scratch_scope(spark):
+        with scratch.scratch_scope(spark) as keep:
+            made = _files(keep(scratch.materialize(spark.range(3))))
+        assert made and all(file.exists() for file in made)
+    assert not any(file.exists() for file in made)
+
+
 def test_a_derived_session_leaves_the_callers_settings_alone(spark):
     first = derived_session(spark, {"spark.sql.shuffle.partitions": 3})
     second = derived_session(first, {"spark.sql.adaptive.enabled": "false"})
@@ -58,16 +66,17 @@ def test_a_derived_session_leaves_the_callers_settings_alone(spark):
     assert first.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
-@pytest.mark.parametrize("fitting_memory, join", [(1000, "ShuffledHashJoin"), (2, "SortMergeJoin")])
-def test_an_iteration_shuffles_its_messages_and_nothing_else(edges, capsys, monkeypatch, fitting_memory, join):
+@pytest.mark.parametrize("fitting_memory, partitions", [(1000, 2), (2, 25)])
+def test_an_iteration_shuffles_its_messages_and_nothing_else(edges, capsys, monkeypatch, fitting_memory, partitions):
     monkeypatch.setattr("citeloom.operators.pinned.MAX_PARTITION_EDGES", fitting_memory)
     with PinnedEdges(edges(random_graph(1, 20, 50)).withColumn("g", F.col("src") % 2), ["g"]) as pinned:
         state, shuffles = pinned.edges.selectExpr("g", "src AS paper_id", "1 AS value"), []
         for _ in range(3):
             state = pinned.send(state).agg(F.sum("value").alias("value"))
             shuffles.append(_plan(state, capsys).count(") Exchange"))
+        assert pinned.edges.rdd.getNumPartitions() == partitions
     assert shuffles[1:] == [shuffles[0] + 1, shuffles[0] + 2]
-    assert join in _plan(state, capsys)
+    assert "ShuffledHashJoin" in _plan(state, capsys)
 
 
 def test_keyword_and_paper_filters_reach_the_scan(spark, odd_dir, capsys):

@@ -65,3 +65,15 @@ def test_inversions_of_a_list_that_spans_many_blocks_are_exact(table, monkeypatc
     distance = sum(abs(new - old) for new, old in enumerate(by_citations)) / 700
     papers = table("paper_id bigint, citations bigint", enumerate(citations))
     assert_rows(evaluation.score_ranking(papers, ["paper_id"]), [(700, inversions, distance)])
+
+
+def test_a_chain_of_near_ties_is_measured_from_the_best_remaining_score(table):
+    scores = table("paper_id bigint, score double", [(paper, 0.15 + paper * 8e-10) for paper in range(1, 41)])
+    for k in (2, 8):
+        best = ordering.top_papers(scores, "score", k).select("rk", "paper_id")
+        assert_rows(best, enumerate([39, 40, 37, 38, 35, 36, 33, 34][:k], start=1))
+
+
+def test_a_top_list_too_long_for_one_task_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", 10)
+    assert_rows(ordering.top_k(spark.range(99), [F.desc("id")], 30), [(99 - rk, rk) for rk in range(1, 31)])
