@@ -24,9 +24,8 @@ LIST_LENGTH = 5
 # triangle or diamond suffices; the strict one asks for more.
 STRICT, LOOSE = 3, 2
 
-# Hubs are the papers with the longest reference lists: at most this many, each with more than this
-# many references. Their lists are walked once for all readers, and every other list once per reader.
-MAX_HUBS = 32
+# Hubs are the papers with more references than this. Their lists are walked once for all readers
+# who meet the same hubs, and every other list once per reader.
 HUB_REFERENCES = 2_000
 
 
@@ -68,13 +67,26 @@ def recommend(edges: DataFrame, history: DataFrame, threshold: int = STRICT, unr
     return found.join(history, "paper_id", "left_anti") if unread_only else found
 
 
+def find_hubs(edges: DataFrame) -> DataFrame:
+    """The ``paper_id`` of every hub among folded edges, materialized."""
+    lengths = edges.groupBy(F.col("src").alias("paper_id")).count()
+    return materialize(lengths.where(F.col("count") > HUB_REFERENCES).select("paper_id"))
+
+
 def recommend_to_readers(
-    edges: DataFrame, histories: DataFrame, k: int | None = None, threshold: int = STRICT, unread_only: bool = False
+    edges: DataFrame,
+    histories: DataFrame,
+    k: int | None = None,
+    threshold: int = STRICT,
+    unread_only: bool = False,
+    hubs: DataFrame | None = None,
 ) -> DataFrame:
-    """``recommend`` for every reader at once. With ``k``, only each reader's best papers, numbered in ``rk``."""
-    long_lists = edges.groupBy("src").count().where(F.col("count") > HUB_REFERENCES)
-    hubs = [row.src for row in long_lists.orderBy(F.desc("count"), "src").take(MAX_HUBS)]
-    if hubs:
+    """``recommend`` for every reader at once. With ``k``, only each reader's best papers, numbered in ``rk``.
+
+    A caller who asks repeatedly about one graph can ``find_hubs`` once and pass them in.
+    """
+    hubs = find_hubs(edges) if hubs is None else hubs
+    if not hubs.isEmpty():
         weighed = _weigh_around_hubs(edges, histories, hubs, k, threshold, unread_only)
     else:
         weighed = _weigh(edges, referred_papers(edges, histories, ["reader_id"]), ["reader_id"])
@@ -85,21 +97,21 @@ def recommend_to_readers(
 
 
 def _weigh_around_hubs(
-    edges: DataFrame, histories: DataFrame, hubs: list[int], k: int | None, threshold: int, unread_only: bool
+    edges: DataFrame, histories: DataFrame, hubs: DataFrame, k: int | None, threshold: int, unread_only: bool
 ) -> DataFrame:
     """The exact evidence for every paper that can be recommended, without pairing readers with a hub's references.
 
-    A reader's ``profile`` tells which hubs they read and which their other reading cites. What
+    A reader's ``profile`` is a digest of the hubs they read and those their other reading cites. What
     follows from a profile is weighed once and looked up for the papers in a reader's own evidence.
     Any other paper has just the profile's figures, so only the profile's best can be recommended.
     """
-    is_hub = F.col("paper_id").isin(hubs)
-    referred = referred_papers(edges, histories.where(~is_hub), ["reader_id"])
-    contacts = histories.withColumn("is_read", F.lit(True)).unionByName(referred.withColumn("is_read", F.lit(False)))
-    profile = F.sort_array(F.collect_set(F.struct("paper_id", "is_read"))).alias("profile")
-    readers = materialize(contacts.where(is_hub).groupBy("reader_id").agg(profile))
+    referred = referred_papers(edges, histories.join(hubs, "paper_id", "left_anti"), ["reader_id"])
+    met = histories.withColumn("is_read", F.lit(True)).unionByName(referred.withColumn("is_read", F.lit(False)))
+    contacts = materialize(met.join(hubs, "paper_id", "left_semi").distinct())
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "paper_id", "is_read")).alias(half) for half in ("high", "low"))
+    readers = materialize(contacts.groupBy("reader_id").agg(F.struct(*halves).alias("profile")))
 
-    touched = readers.select("profile").distinct().select("profile", F.inline("profile"))
+    touched = contacts.join(readers, "reader_id").select("profile", "paper_id", "is_read").distinct()
     through_hubs = referred_papers(edges, touched.where("is_read"), ["profile"])
     shared_referred = through_hubs.union(touched.where("NOT is_read").drop("is_read")).distinct()
     shared = materialize(_weigh(edges, shared_referred, ["profile"]))

@@ -1,40 +1,85 @@
 """Papers that stand together in reference lists, from materialized distinct ``(src, dst)`` pairs.
 
-Only lists of bounded length are expanded into pairs. A longer list still counts in full: it
-proposes the few pairs that could change the result, and is probed for all pairs under consideration.
+Lists are expanded into their pairs, each once, and long ones in tiles. But where only a small part
+of a long list can change the result, it just proposes those pairs. It still counts in full, because
+it is probed for all pairs under consideration.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators import graph
-from citeloom.operators.ordering import top_k, top_partners
+from citeloom.operators.ordering import number_rows, top_k, top_partners
+from citeloom.operators.running import Running, sum_so_far, with_running, xor_so_far
 from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import spread
 
-# The longest reference list that is expanded into its pairs.
+# The longest reference list that is expanded in one piece, and about the size of a longer one's tiles.
 SHORT_LIST = 128
 
+# A long list proposes only if at most one in so many of its members matter. Otherwise expanding it costs less.
+_LEAST_SAVING = 4
+
+# A task sorts at most this many of the long lists that cite one paper.
+_BLOCK_LISTS = 4096
+
 _PAIR = ["paper_id", "other_id"]
 
 
-def _split_by_length(pairs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The entries of the short lists, and those of the long ones with their ``length``, if there are any."""
-    lengths = pairs.groupBy("src").agg(F.count("*").alias("length"))
-    long_lists = materialize(lengths.where(F.col("length") > SHORT_LIST))
-    if long_lists.isEmpty():
-        return pairs, None
-    return pairs.join(long_lists, "src", "left_anti"), materialize(pairs.join(long_lists, "src"))
+def _lengths(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("src").agg(F.count("*").alias("length"))
 
 
-def _count_short(entries: DataFrame) -> DataFrame:
-    """``(paper_id, other_id, n_citers)`` over short lists, the smaller id first."""
+def _expand(entries: DataFrame) -> DataFrame:
+    """Every ``(paper_id, other_id)`` pair of each short list, the smaller id first."""
     lists = entries.groupBy("src").agg(F.sort_array(F.collect_list("dst")).alias("refs")).where("size(refs) > 1")
     firsts = spread(lists).selectExpr("refs", "posexplode(refs) AS (place, paper_id)")
-    together = firsts.selectExpr("paper_id", "explode(slice(refs, place + 2, size(refs))) AS other_id")
-    return together.groupBy(*_PAIR).agg(F.count("*").alias("n_citers"))
+    return firsts.selectExpr("paper_id", "explode(slice(refs, place + 2, size(refs))) AS other_id")
+
+
+def _expand_in_tiles(entries: DataFrame) -> DataFrame:
+    """The same for lists of any length, whose pairs of tiles are dealt to all tasks."""
+    sized = entries.select("src", "dst").join(_lengths(entries), "src")
+    dealt = sized.withColumn("n_tiles", F.ceil(F.col("length") / SHORT_LIST))
+    tile = F.pmod(F.xxhash64("dst"), "n_tiles").alias("tile")
+    tiles = materialize(dealt.groupBy("src", "n_tiles", tile).agg(F.collect_list("dst").alias("refs")))
+    return (
+        tiles.withColumn("other_tile", F.expr("explode(sequence(tile, n_tiles - 1))"))
+        .join(tiles.selectExpr("src", "tile AS other_tile", "refs AS other_refs"), ["src", "other_tile"])
+        .repartition("src", "tile", "other_tile")
+        .withColumn("paper_id", F.explode("refs"))
+        .withColumn("other_id", F.explode("other_refs"))
+        .where("tile < other_tile OR paper_id < other_id")
+        .select(F.least(*_PAIR).alias("paper_id"), F.greatest(*_PAIR).alias("other_id"))
+    )
+
+
+def _count_pairs(
+    pairs: DataFrame, choose: Callable[[DataFrame], DataFrame], propose: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """``(paper_id, other_id, n_citers)`` for all pairs that can matter.
+
+    ``choose`` picks the entries of the long lists that matter, and ``propose`` makes pairs of a
+    list's entries and its chosen ones.
+    """
+
+    def counted(together: DataFrame) -> DataFrame:
+        return together.groupBy(*_PAIR).agg(F.count("*").alias("n_citers"))
+
+    long_lists = materialize(_lengths(pairs).where(F.col("length") > SHORT_LIST))
+    if long_lists.isEmpty():
+        return counted(_expand(pairs))
+    long = materialize(pairs.join(number_rows(long_lists, [F.desc("length"), "src"], "list_no"), "src"))
+    chosen = materialize(choose(long).select("src", "dst"))
+    wasteful = long_lists.join(chosen.groupBy("src").count(), "src").where(f"count * {_LEAST_SAVING} > length")
+    expanded = materialize(wasteful.select("src"))
+    together = _expand(pairs.join(long_lists, "src", "left_anti")).union(_expand_in_tiles(long.join(expanded, "src")))
+    probed, chosen = (entries.join(expanded, "src", "left_anti") for entries in (long, chosen))
+    return _add_long(counted(together), propose(probed, chosen), probed)
 
 
 def _add_long(short_counts: DataFrame, proposed: DataFrame, entries: DataFrame) -> DataFrame:
@@ -61,9 +106,9 @@ def _total(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*_PAIR).agg(F.sum("n_citers").alias("n_citers"))
 
 
-def _longest_first() -> WindowSpec:
-    """A paper's long citers; there can be at most one for every ``SHORT_LIST`` edges."""
-    return Window.partitionBy("dst").orderBy(F.desc("length"), "src")
+def _over_longer_lists(long: DataFrame, **columns: Running) -> DataFrame:
+    """Running aggregates over each paper's long citers, from the longest list down to the entry's own."""
+    return with_running(long, ["dst"], "list_no", _BLOCK_LISTS, columns)
 
 
 def _pair_up(entries: DataFrame, partners: DataFrame) -> DataFrame:
@@ -77,23 +122,21 @@ def top_cocited(pairs: DataFrame, k: int) -> DataFrame:
     in the very same longer lists are at least as good partners, so only the ``k + 1`` smallest ids
     of each such class can reach anyone's top ``k``. The longest list is a single class.
     """
-    short, long = _split_by_length(pairs)
-    counts = _count_short(short)
-    if long is not None:
-        longer_lists = [F.bit_xor(F.xxhash64(F.lit(seed), "src")).over(_longest_first()) for seed in (1, 2)]
-        classes = long.withColumns({"class_high": longer_lists[0], "class_low": longer_lists[1]})
-        delegates = top_k(classes, ["dst"], k + 1, ["src", "class_high", "class_low"])
-        counts = _add_long(counts, _pair_up(long, delegates), long)
-    return top_partners(counts, "n_citers", k)
+
+    def delegates(long: DataFrame) -> DataFrame:
+        digests = {half: xor_so_far(F.xxhash64(F.lit(half), "src")) for half in ("high", "low")}
+        return top_k(_over_longer_lists(long, **digests), ["dst"], k + 1, ["src", *digests])
+
+    return top_partners(_count_pairs(pairs, delegates, _pair_up), "n_citers", k)
 
 
 def _frequent_pairs(entries: DataFrame, min_support: int) -> DataFrame:
-    """A frequent pair with no short list has a list in which both papers have ``min_support - 1`` longer ones."""
-    short, long = _split_by_length(entries)
-    counts = _count_short(short)
-    if long is not None:
-        deep = long.withColumn("depth", F.row_number().over(_longest_first())).where(F.col("depth") >= min_support)
-        counts = _add_long(counts, _pair_up(deep, deep), long)
+    """A frequent pair with only long lists has one in which both papers have ``min_support - 1`` longer ones."""
+
+    def deep(long: DataFrame) -> DataFrame:
+        return _over_longer_lists(long, depth=sum_so_far(F.lit(1))).where(F.col("depth") >= min_support)
+
+    counts = _count_pairs(entries, deep, lambda _, chosen: _expand_in_tiles(chosen))
     return counts.where(F.col("n_citers") >= min_support)
 
 

@@ -23,6 +23,11 @@ def sum_so_far(value: Column) -> Running:
     return Running(value, F.sum, lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried), F.asc)
 
 
+def xor_so_far(value: Column) -> Running:
+    """The bitwise exclusive or of the values up to each row, which for hashes is a digest of their set."""
+    return Running(value, F.bit_xor, lambda own, carried: F.zeroifnull(own).bitwiseXOR(F.zeroifnull(carried)), F.asc)
+
+
 def max_so_far(value: Column) -> Running:
     """The largest non-null value up to each row."""
     return Running(value, F.max, F.greatest, F.asc)
