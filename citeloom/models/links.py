@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.models.logistic import fit_probability
-from citeloom.operators import graph, motifs
+from citeloom.operators import graph
+from citeloom.operators.by_history import find_hubs
 from citeloom.operators.ordering import top_k
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize, release
+from citeloom.sources.tables import spread
+
+
+class Leaders(NamedTuple):
+    """How many of its most cited papers the whole graph nominates to everyone, a field to its papers, and a hub.
+
+    An ordinary reference nominates all that it cites. A hub cites thousands, so its offers are
+    worked out once for all its citers. Paths through it count for every nomination all the same.
+    """
+
+    overall: int = 3
+    of_field: int = 10
+    of_hub: int = 100
 
-# How many of its most cited papers a field, and the whole graph, nominate to everyone.
-FIELD_LEADERS = 10
-OVERALL_LEADERS = 3
+
+DEFAULT_LEADERS = Leaders()
 
 # One known edge in this many is kept out of the evidence, to serve as an example of a missing one.
 _EXAMPLE_EVERY = 10
@@ -42,50 +57,70 @@ def _profiles(known: DataFrame, evidence: DataFrame, papers: DataFrame, keywords
     )
 
 
-def _nominate(citing: DataFrame, evidence: DataFrame, profiles: DataFrame) -> DataFrame:
+def _nominate(citing: DataFrame, evidence: DataFrame, profiles: DataFrame, leaders: Leaders) -> DataFrame:
     """``(src, dst, n_paths, overall)``: references of references, leaders of the own field, and overall leaders."""
     cited = graph.at_end(profiles, "dst", n_citers="n_citers", field="field")
     most_cited = [F.desc("n_citers"), "dst"]
-    by_path = motifs.path_counts(evidence).where("NOT is_cited")
+    hubs = graph.at_end(find_hubs(evidence), "middle")
+    first_steps, second_steps = evidence.toDF("src", "middle"), evidence.toDF("middle", "dst")
+    by_path = spread(first_steps).join(second_steps.join(hubs, "middle", "left_anti"), "middle")
+
+    to_hubs, from_hubs = (steps.join(hubs, "middle") for steps in (first_steps, second_steps))
+    by_hub = to_hubs.join(top_k(from_hubs.join(cited, "dst"), most_cited, leaders.of_hub, ["middle"]), "middle")
 
-    field_leaders = materialize(top_k(cited.where("field IS NOT NULL"), most_cited, FIELD_LEADERS, ["field"]))
+    field_leaders = materialize(top_k(cited.where("field IS NOT NULL"), most_cited, leaders.of_field, ["field"]))
     by_field = citing.join(graph.at_end(profiles, "src", field="field"), "src").join(field_leaders, "field")
 
-    leaders = [row.dst for row in cited.orderBy(*most_cited).take(OVERALL_LEADERS)]
-    overall = citing.withColumn("dst", F.explode(F.lit(leaders).cast("array<bigint>")))
-    return (
-        by_path.selectExpr("from_id AS src", "to_id AS dst", "m AS n_paths", "0 AS overall")
+    best = [row.dst for row in cited.orderBy(*most_cited).take(leaders.overall)]
+    overall = citing.withColumn("dst", F.explode(F.lit(best).cast("array<bigint>")))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("src", "dst").agg(F.sum("n_paths").alias("n_paths"), F.max("overall").alias("overall"))
+
+    nominated = summed(
+        by_path.selectExpr("src", "dst", "1 AS n_paths", "0 AS overall")
+        .union(by_hub.selectExpr("src", "dst", "0", "0"))
         .union(by_field.selectExpr("src", "dst", "0", "0"))
         .union(overall.selectExpr("src", "dst", "0", "1"))
         .where("src != dst")
-        .groupBy("src", "dst")
-        .agg(F.sum("n_paths").alias("n_paths"), F.max("overall").alias("overall"))
     )
+    if hubs.isEmpty():
+        return nominated
+    hub_paths = nominated.join(to_hubs, "src").join(from_hubs, ["middle", "dst"], "left_semi")
+    return summed(nominated.union(hub_paths.selectExpr("src", "dst", "1", "0")))
 
 
-def suggest_references(known: DataFrame, papers: DataFrame, keywords: DataFrame, k: int, seed: int) -> DataFrame:
-    """``(src, rk, dst, score)``: up to ``k`` papers that each citing paper of the materialized ``known`` edges lacks.
-
-    A tenth of the known edges is withheld from the evidence, and the model learns to tell those
-    from the other nominations.
-    """
-    is_example = F.pmod(F.xxhash64(F.lit(seed), "src", "dst"), F.lit(_EXAMPLE_EVERY)) == 0
-    evidence = known.where(~is_example)
+def _described_nominations(
+    known: DataFrame, evidence: DataFrame, papers: DataFrame, keywords: DataFrame, leaders: Leaders
+) -> DataFrame:
+    """The features of what the ``evidence`` nominates and does not hold already."""
     profiles = _profiles(known, evidence, papers, keywords)
     described = profiles.select("paper_id", F.struct("*").alias("profile"))
-    nominated = materialize(
-        _nominate(known.select("src").distinct(), evidence, profiles)
-        .join(known.withColumn("is_withheld", is_example), ["src", "dst"], "left")
-        .where("is_withheld IS NOT false")
+    return (
+        _nominate(known.select("src").distinct(), evidence, profiles, leaders)
+        .join(evidence, ["src", "dst"], "left_anti")
         .join(graph.at_end(described, "src", citing="profile"), "src")
         .join(graph.at_end(described, "dst", cited="profile"), "dst")
-        .selectExpr(
-            "src",
-            "dst",
-            "is_withheld IS true AS is_withheld",
-            *(f"CAST({value} AS float) AS {name}" for name, value in _FEATURES.items()),
-        )
+        .selectExpr("src", "dst", *(f"CAST({value} AS float) AS {name}" for name, value in _FEATURES.items()))
+    )
+
+
+def suggest_references(
+    known: DataFrame, papers: DataFrame, keywords: DataFrame, k: int, seed: int, leaders: Leaders = DEFAULT_LEADERS
+) -> DataFrame:
+    """``(src, rk, dst, score)``: up to ``k`` papers that each citing paper of the materialized ``known`` edges lacks.
+
+    For training, a tenth of the known edges is withheld from the evidence, and the model learns to
+    tell those from the other nominations. The suggestions are then made from all known edges.
+    """
+    known, keywords = known.select("src", "dst"), materialize(keywords.select("paper_id", "term"))
+    is_example = F.pmod(F.xxhash64(F.lit(seed), "src", "dst"), F.lit(_EXAMPLE_EVERY)) == 0
+    examples = materialize(
+        _described_nominations(known, known.where(~is_example), papers, keywords, leaders)
+        .join(known.where(is_example).withColumn("is_withheld", F.lit(True)), ["src", "dst"], "left")
+        .fillna(False, ["is_withheld"])
     )
-    score = fit_probability(nominated, list(_FEATURES), "is_withheld")
-    missing = nominated.where("NOT is_withheld").select("src", "dst", score.alias("score"))
+    score = fit_probability(examples, list(_FEATURES), "is_withheld").alias("score")
+    release(examples)
+    missing = _described_nominations(known, known, papers, keywords, leaders).select("src", "dst", score)
     return top_k(missing, [F.desc("score"), "dst"], k, ["src"]).select("src", "rk", "dst", "score")

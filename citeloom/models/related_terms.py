@@ -12,17 +12,16 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.text import terms
 from citeloom.operators import matching, tfidf
-from citeloom.operators.ordering import top_k
 from citeloom.operators.similarity import nearest_neighbours
 from citeloom.session import side_by_side
 from citeloom.sources.scratch import materialize
 
-CONTEXTS_PER_TERM = 12
-_QUALITY = 0.8
 
+def _usage_vectors(uses: DataFrame, keywords: DataFrame, width: int) -> DataFrame:
+    """``(id, feature, weight)``: all contexts of each used term, hashed into ``width`` features.
 
-def _usage_vectors(uses: DataFrame, keywords: DataFrame) -> DataFrame:
-    """``(id, feature, weight)``: each used term's strongest contexts, by count times pointwise mutual information."""
+    A context weighs the root of its count times its positive pointwise mutual information.
+    """
     in_context = uses.selectExpr("paper_id", "term AS id").join(keywords.toDF("paper_id", "feature"), "paper_id")
     meetings = materialize(in_context.groupBy("id", "feature").count())
     of_term, of_context, total = side_by_side(
@@ -32,15 +31,20 @@ def _usage_vectors(uses: DataFrame, keywords: DataFrame) -> DataFrame:
         lambda: meetings.agg(F.sum("count")).first()[0] or 0,
     )
     weight = F.sqrt("count") * F.log(F.col("count") / F.col("of_term") * total / F.col("of_context"))
-    weighted = meetings.join(of_term, "id").join(of_context, "feature").select("id", "feature", weight.alias("weight"))
-    return top_k(weighted.where("id != feature"), [F.desc("weight"), "feature"], CONTEXTS_PER_TERM, ["id"]).drop("rk")
+    weighted = meetings.where("id != feature").join(of_term, "id").join(of_context, "feature").where(weight > 0)
+    folded = weighted.groupBy("id", F.pmod(F.xxhash64("feature"), F.lit(width)).alias("feature"))
+    return folded.agg(F.sum(weight).alias("weight"))
 
 
-def widen_requests(abstracts: DataFrame, requests: DataFrame, k: int, enough: int) -> DataFrame:
+def widen_requests(
+    abstracts: DataFrame, requests: DataFrame, k: int, enough: int, width: int = 4096, quality: float = 0.7
+) -> DataFrame:
     """Suggestions for every distinct ``keywords`` text that matches fewer than ``enough`` papers' keywords.
 
     One row per ``word`` of the text and each of its up to ``k`` related terms. Only terms that are a
     keyword of at least two papers are suggested; ``n_papers`` says how many each would bring in.
+    Asked and suggested terms are described alike, by vectors of ``width`` features, and the search
+    finds at least ``quality`` of the similarity of the truly nearest.
     """
     all_keywords = materialize(tfidf.keywords(abstracts).select("paper_id", "term"))
     sizes = matching.term_sizes(all_keywords).where("n_postings > 1")
@@ -55,9 +59,9 @@ def widen_requests(abstracts: DataFrame, requests: DataFrame, k: int, enough: in
     words = materialize(thin.select("keywords", "n_matches", F.explode("words").alias("word")))
 
     asked = materialize(words.selectExpr("word AS term").distinct())
-    asked_uses = tfidf.term_frequencies(abstracts).join(asked, "term", "left_semi")
-    vectors = _usage_vectors(keywords.unionByName(asked_uses.drop("tf")).distinct(), keywords)
-    neighbours = nearest_neighbours(vectors, k, _QUALITY, of=asked.toDF("id"), among=sizes.selectExpr("term AS id"))
+    uses = tfidf.term_frequencies(abstracts).join(asked.union(sizes.select("term")), "term", "left_semi")
+    vectors = _usage_vectors(uses, keywords, width)
+    neighbours = nearest_neighbours(vectors, k, quality, of=asked.toDF("id"), among=sizes.selectExpr("term AS id"))
     related = neighbours.toDF("word", "rk", "term", "similarity").join(sizes, "term")
     return words.join(related, "word").selectExpr(
         "keywords", "n_matches", "word", "rk", "term AS related_term", "similarity", "n_postings AS n_papers"

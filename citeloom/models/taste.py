@@ -13,35 +13,53 @@ from pyspark.sql import functions as F
 from citeloom.operators.cocitation import top_cocited
 from citeloom.operators.ordering import top_k
 from citeloom.operators.unread import most_popular_unread
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize, release
 from citeloom.sources.tables import spread
 
-NEIGHBOURS = 20
+_DEEPENING = 4
 
 
-def recommend(histories: DataFrame, k: int) -> DataFrame:
-    """``(reader_id, rk, paper_id, score)``: ``k`` unread papers per reader of the materialized ``histories``.
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    return top_k(scored, [F.desc("score"), "paper_id"], k, ["reader_id"]).select("reader_id", "rk", "paper_id", "score")
 
-    A vote is the number of common readers, damped by the popularity of the voting paper. Readers
-    with too few voted papers get the most read ones next, at scores below zero.
-    """
-    popularity = materialize(histories.groupBy("paper_id").agg(F.count("*").alias("n_readers")))
-    read_together = top_cocited(histories.selectExpr("reader_id AS src", "paper_id AS dst"), NEIGHBOURS)
+
+def _voted_lists(voters: DataFrame, histories: DataFrame, popularity: DataFrame, k: int, depth: int) -> DataFrame:
+    """The lists of the readers whose histories are ``voters``, when each paper votes for ``depth`` partners or more."""
+    read_together = top_cocited(histories.selectExpr("reader_id AS src", "paper_id AS dst"), depth)
     vote = F.expr("n_citers / sqrt(n_readers + 2) AS vote")
-    neighbours = materialize(read_together.join(popularity, "paper_id").select("paper_id", "other_id", vote))
+    partners = materialize(read_together.join(popularity, "paper_id").select("paper_id", "rk", "other_id", vote))
     voted = (
-        spread(histories)
-        .join(neighbours, "paper_id")
+        spread(voters)
+        .join(partners, "paper_id")
         .groupBy("reader_id", F.col("other_id").alias("paper_id"))
         .agg((F.rint(F.sum("vote") * 1e9) / 1e9).alias("score"))
-        .join(histories, ["reader_id", "paper_id"], "left_anti")
+        .join(voters, ["reader_id", "paper_id"], "left_anti")
     )
-    order = [F.desc("score"), "paper_id"]
-    lists = materialize(top_k(voted, order, k, ["reader_id"]))
+    lists = materialize(_best(voted, k))
+    left_short = voters.join(lists.where(F.col("rk") == k), "reader_id", "left_anti")
+    has_more = materialize(left_short.join(partners.where(F.col("rk") == depth), "paper_id", "left_semi"))
+    release(partners)
+    if has_more.isEmpty():
+        return lists
+    voters = materialize(voters.join(has_more, "reader_id", "left_semi"))
+    fellow_readers = histories.join(voters, "paper_id", "left_semi")
+    theirs = materialize(histories.join(fellow_readers, "reader_id", "left_semi"))
+    deeper = _voted_lists(voters, theirs, popularity, k, depth * _DEEPENING)
+    return lists.join(has_more, "reader_id", "left_anti").unionByName(deeper)
+
 
+def recommend(histories: DataFrame, k: int, neighbours: int = 20) -> DataFrame:
+    """``(reader_id, rk, paper_id, score)``: ``k`` unread papers per reader of the materialized ``histories``.
+
+    A paper votes for its closest ``neighbours``, and for ever more of them where that leaves a reader
+    short. A vote is the number of common readers, damped by the popularity of the voting paper. Only
+    readers whose papers have no partners left get the most read ones next, at scores below zero.
+    """
+    popularity = materialize(histories.groupBy("paper_id").agg(F.count("*").alias("n_readers")))
+    lists = _voted_lists(histories, histories, popularity, k, neighbours)
     readers = histories.select("reader_id").distinct()
     short = materialize(readers.join(lists.where(F.col("rk") == k), "reader_id", "left_anti"))
     taken = histories.select("reader_id", "paper_id").union(lists.select("reader_id", "paper_id"))
     filler = most_popular_unread(short, taken, popularity, "n_readers", k)
     filled = lists.drop("rk").unionByName(filler.selectExpr("reader_id", "paper_id", "-1 / n_readers AS score"))
-    return top_k(filled, order, k, ["reader_id"]).select("reader_id", "rk", "paper_id", "score")
+    return _best(filled, k)

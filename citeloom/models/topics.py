@@ -6,23 +6,14 @@ from typing import NamedTuple
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.functions.text import terms
 from citeloom.operators import tfidf
 from citeloom.operators.ordering import top_k
-from citeloom.sources.scratch import materialize
-from citeloom.sources.tables import spread
+from citeloom.sources.scratch import advance, materialize
 
-# The model's dimensions: the commonest terms of at most this length that are not in too many rows.
-MAX_TERMS = 50_000
-_MAX_TERM_BYTES = 40
-_MAX_ROW_SHARE = 0.25
-_MIN_ROWS = 3
-
-ITERATIONS = 15
 LEADING_TERMS = 10
 
 
@@ -33,35 +24,47 @@ class Topics(NamedTuple):
     leading_terms: DataFrame
 
 
-def discover_topics(abstracts: DataFrame, n_topics: int, seed: int) -> Topics:
-    """Cluster the papers into at most ``n_topics`` topics. A paper's rows count together."""
-    most_rows = max(_MIN_ROWS, _MAX_ROW_SHARE * abstracts.count())
-    usable = F.col("df").between(_MIN_ROWS, most_rows) & (F.octet_length("term") <= _MAX_TERM_BYTES)
-    commonest_first = tfidf.document_frequencies(abstracts).where(usable).orderBy(F.desc("df"), "term")
-    vocabulary = materialize(commonest_first.limit(MAX_TERMS))
+def discover_topics(
+    abstracts: DataFrame,
+    n_topics: int,
+    seed: int,
+    min_rows: int = 3,
+    max_row_share: float = 0.25,
+    n_features: int = 1 << 15,
+    iterations: int = 15,
+) -> Topics:
+    """Cluster the papers into at most ``n_topics`` topics. A paper's rows count together.
 
-    present = spread(abstracts).select("paper_id", F.explode(F.array_distinct(terms("text"))).alias("term"))
-    known_terms = F.collect_set(F.when(F.col("df").isNotNull(), F.col("term"))).alias("terms")
-    papers = materialize(present.join(F.broadcast(vocabulary), "term", "left").groupBy("paper_id").agg(known_terms))
-    assigned = papers.withColumn("topic", F.lit(0)) if vocabulary.isEmpty() else _cluster(papers, n_topics, seed)
+    A paper is described by its telling terms: those in at least ``min_rows`` rows and at most
+    ``max_row_share`` of all. If it has none, all its terms describe it. However many there are,
+    terms are hashed into ``n_features`` dimensions, which bounds the model and leaves none out.
+    """
+    n_rows, most_rows = tfidf.row_counts(abstracts)
+    vocabulary = materialize(tfidf.document_frequencies(abstracts))
+    is_telling = F.col("df").between(min_rows, max(min_rows, max_row_share * n_rows))
+    telling = F.collect_list(F.when(is_telling, F.col("term")))
+    description = F.when(F.size(telling) > 0, telling).otherwise(F.collect_list("term")).alias("terms")
+    present = tfidf.with_vocabulary(tfidf.term_frequencies(abstracts, most_rows=most_rows), vocabulary)
+    papers = materialize(present.groupBy("paper_id").agg(description))
+    k_means = KMeans(k=n_topics, predictionCol="topic", distanceMeasure="cosine", maxIter=iterations, seed=seed)
+    assigned = advance(papers, _cluster(papers, k_means, n_features))
 
     usage = assigned.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term")
-    counted = usage.agg(F.count("*").alias("n_papers")).join(F.broadcast(vocabulary), "term")
+    counted = usage.agg(F.count("*").alias("n_papers")).join(vocabulary, "term")
     typical = F.expr("n_papers / df * n_papers")
     leading = top_k(counted, [typical.desc(), "term"], LEADING_TERMS, ["topic"])
     return Topics(assigned.select("paper_id", "topic"), leading.select("topic", "rk", "term", "n_papers"))
 
 
-def _cluster(papers: DataFrame, n_topics: int, seed: int) -> DataFrame:
-    """Papers with no term that tells them from others have no direction to cluster by, and get topic 0."""
+def _cluster(papers: DataFrame, k_means: KMeans, n_features: int) -> DataFrame:
+    """A paper whose terms are all in every other paper has no direction to cluster by, and gets topic 0."""
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=MAX_TERMS),
+        HashingTF(inputCol="terms", outputCol="counts", numFeatures=n_features),
         IDF(inputCol="counts", outputCol="features"),
     ]
     vectors = Pipeline(stages=stages).fit(papers).transform(papers)
     has_direction = F.coalesce(F.array_max(F.unwrap_udt("features")["values"]) > 0, F.lit(False))
     described, assigned = vectors.where(has_direction), vectors.where(~has_direction).withColumn("topic", F.lit(0))
     if not described.isEmpty():
-        k_means = KMeans(k=n_topics, predictionCol="topic", distanceMeasure="cosine", maxIter=ITERATIONS, seed=seed)
         assigned = assigned.unionByName(k_means.fit(described).transform(described))
-    return materialize(assigned.select(*papers.columns, "topic"))
+    return assigned.select(*papers.columns, "topic")

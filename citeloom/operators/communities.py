@@ -6,61 +6,83 @@ community. Here a paper joins a community only for the links beyond what its siz
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators import graph
 from citeloom.operators.connectivity import chain_labels, name_groups, relabel_edges
-from citeloom.sources.scratch import advance, materialize
+from citeloom.sources.scratch import advance, materialize, release
 
-LEVELS = 3
-SWEEPS = 4
+TOLERANCE = 0.02
 
 # The share of nodes that may move in one sweep. If all did, neighbours would swap places forever.
 _MOVING_PERCENT = 75
 
 
-def find_communities(citations: DataFrame, levels: int = LEVELS, sweeps: int = SWEEPS) -> DataFrame:
+def find_communities(citations: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """``(paper_id, community_id, n_papers)`` for every paper that is linked to another.
 
     On each level, nodes move to the neighbouring community that raises modularity most, and the
-    communities then become the nodes of the next level. Labels only ever travel along links.
+    communities then become the nodes of the next level. Labels only ever travel along links. Both
+    sweeps and levels go on for as long as they raise the modularity by ``tolerance``.
     """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
     linked = graph.both_ways(citations.where("src != dst")).select("src", "dst").distinct()
     links = materialize(linked.withColumn("weight", F.lit(1).cast("bigint")))
-    total_degree = max(links.count(), 1)
-    found = []
-    for level in range(levels):
-        if found:
-            links = advance(links, _summed(relabel_edges(links, found[-1]), "src", "dst"))
-        degrees = links.groupBy(F.col("dst").alias("paper_id")).agg(F.sum("weight").alias("degree"))
-        nodes = materialize(degrees.withColumn("label", F.col("paper_id")))
-        for sweep in range(sweeps):
-            lot = F.xxhash64(F.lit(level), F.lit(sweep), "paper_id")
-            nodes = advance(nodes, _move(links, nodes, total_degree, lot))
-        found.append(nodes)
-    return name_groups(chain_labels(found), "community_id")
+    total_degree, levels = max(links.count(), 1), []
+    while True:
+        nodes, gain = _settle(links, total_degree, tolerance, seed=len(levels))
+        levels.append(nodes)
+        if gain < tolerance:
+            break
+        links = advance(links, _summed(relabel_edges(links, nodes), "src", "dst"))
+    labels = chain_labels(levels)
+    release(links, *levels)
+    return name_groups(labels, "community_id")
 
 
 def _summed(links: DataFrame, *by: str) -> DataFrame:
     return links.groupBy(*by).agg(F.sum("weight").alias("weight"))
 
 
+def _settle(links: DataFrame, total_degree: int, tolerance: float, seed: int) -> tuple[DataFrame, float]:
+    """The labelled nodes of one level and the modularity gained. One unlucky sweep does not end it; two do."""
+    degrees = links.groupBy(F.col("dst").alias("paper_id")).agg(F.sum("weight").alias("degree"))
+    nodes, reached = materialize(degrees.withColumn("label", F.col("paper_id"))), []
+    for sweep in itertools.count():
+        lot = F.xxhash64(F.lit(seed), F.lit(sweep), "paper_id")
+        nodes = _move(links, nodes, total_degree, lot)
+        worth, wanted = (total or 0.0 for total in nodes.agg(F.sum("worth"), F.sum("best_worth")).first())
+        reached.append(worth / total_degree)
+        if wanted - worth < 1e-6 or (sweep >= 2 and reached[-1] - reached[-3] < 2 * tolerance):
+            return nodes, reached[-1] - reached[0]
+
+
 def _move(links: DataFrame, nodes: DataFrame, total_degree: int, lot: Column) -> DataFrame:
-    """One sweep: each node whose ``lot`` lets it move takes the best of its own and its neighbours' labels."""
+    """One sweep: each node whose ``lot`` lets it move takes the best of its own and its neighbours' labels.
+
+    ``worth`` is what the node's old label added to the modularity, times the total degree, and
+    ``best_worth`` is the same for the best label.
+    """
     volumes = materialize(nodes.groupBy("label").agg(F.sum("degree").alias("volume")))
     offered = graph.at_end(nodes.join(volumes, "label"), "src", label="label", volume="volume")
     neighbours = links.where("src != dst").selectExpr("src", "dst AS paper_id", "weight")
-    options = (
-        neighbours.where(F.pmod(lot, F.lit(100)) < _MOVING_PERCENT)
-        .union(nodes.selectExpr("paper_id AS src", "paper_id", "0L"))
-        .join(offered, "src")
-    )
-    gain = F.expr(f"weight - degree * ((volume - IF(label = own_label, degree, 0)) / {total_degree})")
+    options = neighbours.union(nodes.selectExpr("paper_id AS src", "paper_id", "0L")).join(offered, "src")
+    worth = F.expr(f"weight - degree * ((volume - IF(label = own_label, degree, 0)) / {total_degree})")
     tie_break = F.xxhash64(lot, "label") / 2.0**63 * 1e-9
-    return (
+    may_move = F.pmod(lot, F.lit(100)) < _MOVING_PERCENT
+    moved = materialize(
         _summed(options, "paper_id", "label", "volume")
-        .join(nodes.withColumnRenamed("label", "own_label"), "paper_id")
-        .groupBy("paper_id", "degree")
-        .agg(F.max_by("label", gain + tie_break).alias("label"))
+        .join(nodes.selectExpr("paper_id", "degree", "label AS own_label"), "paper_id")
+        .groupBy("paper_id", "degree", "own_label")
+        .agg(
+            F.when(may_move, F.max_by("label", worth + tie_break)).otherwise(F.col("own_label")).alias("label"),
+            F.max(F.when(F.col("label") == F.col("own_label"), worth)).alias("worth"),
+            F.max(worth).alias("best_worth"),
+        )
     )
+    release(nodes, volumes)
+    return moved

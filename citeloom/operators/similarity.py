@@ -13,11 +13,12 @@ from citeloom.functions.text import terms
 from citeloom.operators import tfidf
 from citeloom.operators.ordering import top_k, top_papers
 from citeloom.session import side_by_side
-from citeloom.sources.scratch import advance, materialize
+from citeloom.sources.scratch import advance, materialize, release
 from citeloom.sources.tables import spread
 
 # The neighbour search sorts all vectors into lines, and compares them within blocks of a line.
 FIRST_LINES = 4
+FURTHER_LINES = 8
 BLOCK_VECTORS = 128
 _WINNERS = 4
 
@@ -124,12 +125,12 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``(id, rk, other_id, similarity)``: about the ``k`` nearest neighbours of every vector, with true cosines.
 
-    ``entries`` holds ``(id, feature, weight)``, a small, bounded number per id; ``of`` and ``among``
+    ``entries`` holds ``(id, feature, weight)``, a bounded number per id; ``of`` and ``among``
     restrict the ids on either side. ``quality`` is the least share of the true neighbours' total
     similarity that is to be found.
 
     A line costs one sort. The true neighbours of a random panel tell how much the lines have found,
-    and their number doubles until that is clearly enough.
+    and more are added, a fixed number at a time, until that is clearly enough.
     """
     required = quality + _PANEL_MARGIN
     if not _PANEL_MARGIN < required < 1:
@@ -143,6 +144,7 @@ def nearest_neighbours(
     )
     n_lines = FIRST_LINES
     while _total(found.join(panel, "id", "left_semi")) < required * possible:
-        further = _compare_in_blocks(_line_up(vectors, range(n_lines, 2 * n_lines)), k)
-        found, n_lines = advance(found, _best(found.drop("rk").union(further), k)), 2 * n_lines
+        further = _compare_in_blocks(_line_up(vectors, range(n_lines, n_lines + FURTHER_LINES)), k)
+        found, n_lines = advance(found, _best(found.drop("rk").union(further), k)), n_lines + FURTHER_LINES
+    release(vectors, panel)
     return found

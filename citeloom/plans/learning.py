@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,22 +37,42 @@ def field_classifier(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def abstract_topics(
-    spark: SparkSession, data_dir: str, n_topics: int = 16, seed: int = defaults.SEED, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    n_topics: int = 16,
+    seed: int = defaults.SEED,
+    min_rows: int = 3,
+    max_row_share: float = 0.25,
+    output: str | None = None,
 ) -> DataFrame:
-    """Assign every paper to a topic learned from the abstracts alone; ``leading_terms/`` describes the topics."""
-    found = topics.discover_topics(load_texts(spark, data_dir), n_topics, seed)
+    """Assign every paper to a topic learned from the abstracts alone; ``leading_terms/`` describes the topics.
+
+    Terms in fewer than ``min_rows`` rows, or in more than ``max_row_share`` of them, count only for
+    papers that have no others.
+    """
+    found = topics.discover_topics(load_texts(spark, data_dir), n_topics, seed, min_rows, max_row_share)
     sinks.write_table(found.leading_terms, f"{output or scratch_path(spark)}/leading_terms")
     return found.assignments
 
 
 def citation_prediction(
-    spark: SparkSession, data_dir: str, k: int = 10, seed: int = defaults.SEED, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    seed: int = defaults.SEED,
+    leaders: Sequence[int] = links.DEFAULT_LEADERS,
+    output: str | None = None,
 ) -> DataFrame:
-    """Suggest missing references with a tenth of the edges hidden, and report the share of those recovered."""
+    """Suggest missing references with a tenth of the edges hidden, and report the share of those recovered.
+
+    Besides the references of references, the ``leaders`` are considered: so many of the most cited
+    papers overall, of the own field, and of each cited paper with thousands of references.
+    """
     pairs, is_hidden = load_pairs(spark, data_dir), _one_in(10, "src", "dst")
     papers = load_table(spark, data_dir, "papers", "paper_id", "field", "pub_year")
     keywords = paper_keywords(spark, data_dir)
-    suggested = materialize(links.suggest_references(pairs.where(~is_hidden), papers, keywords, k, seed))
+    known = pairs.where(~is_hidden)
+    suggested = materialize(links.suggest_references(known, papers, keywords, k, seed, links.Leaders(*leaders)))
     hidden = pairs.where(is_hidden).join(suggested, ["src", "dst"], "left")
     figures = hidden.selectExpr("count(*) AS n_hidden", "try_divide(count(rk), count(*)) AS share_recovered")
     sinks.write_report(spark, output, figures.first().asDict())

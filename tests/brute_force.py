@@ -7,6 +7,8 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 
+import numpy as np
+
 Edges = list[tuple[int, int]]
 
 
@@ -78,6 +80,19 @@ def modularity(edges: Edges, community: Mapping[int, int]) -> float:
     return inside / len(links) - sum((degree / (2 * len(links))) ** 2 for degree in degrees.values())
 
 
+def simrank(pairs: Iterable[tuple[int, int]], decay: float, steps: int) -> tuple[dict[int, int], np.ndarray]:
+    """Each paper's place in the matrix of SimRank similarities, and that matrix with an empty diagonal."""
+    place = {paper: number for number, paper in enumerate(ends(list(pairs)))}
+    citers, alike = np.zeros((len(place), len(place)), np.float32), np.eye(len(place), dtype=np.float32)
+    for src, dst in pairs:
+        citers[place[dst], place[src]] = 1
+    citers /= np.maximum(citers.sum(axis=1, keepdims=True), 1)
+    for _ in range(steps):
+        alike = decay * citers @ alike @ citers.T
+        np.fill_diagonal(alike, 1)
+    return place, alike - np.eye(len(place))
+
+
 def cosines(entries: Iterable[tuple]) -> dict[object, Counter]:
     """For every id of ``(id, feature, weight)`` rows, its positive cosine with each other id."""
     entries = [entry for entry in entries if entry[2] > 0]

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
-from citeloom.operators import communities, connectivity, graph, pieces, simrank
+from citeloom.operators import cocitation, communities, connectivity, graph, pieces, simrank
 from tests import brute_force, samples
 from tests.compare import assert_rows, rows_of
 
@@ -20,7 +22,9 @@ LONG_RING = _ring(random.Random(1).sample(range(1000, 5000), 3000))
 ODD_SHAPES = [(-5, -5), (2**62, -(2**62)), (-(2**62), 2**62), (700, 701), (700, 701), (701, 701)]
 
 
-def test_components_follow_paths_of_any_length(edges):
+@pytest.mark.parametrize("task_edges", [0, 30])
+def test_components_follow_paths_of_any_length(edges, monkeypatch, task_edges):
+    monkeypatch.setattr(pieces, "MAX_TASK_EDGES", task_edges)
     citations = samples.random_graph(2, 300, 220) + LONG_RING[:120] + ODD_SHAPES
     assert_rows(connectivity.components(edges([*citations, (800, None)])), brute_force.components(citations))
 
@@ -53,14 +57,44 @@ def test_a_handbook_that_everyone_cites_does_not_merge_communities(edges):
 
 
 def test_papers_are_alike_if_alike_papers_cite_them(edges):
-    twins, cousins, stranger = [(1, 10), (1, 11), (2, 10), (2, 11)], [(10, 20), (11, 21)], [(3, 30)]
+    twins, cousins, stranger = [(1, 10), (1, 11)], [(10, 20), (11, 21)], [(3, 30)]
     alike = simrank.most_alike(edges(twins + cousins + stranger), k=3)
     decay = simrank.DECAY
     assert_rows(alike, [(10, 1, 11, decay), (11, 1, 10, decay), (20, 1, 21, decay**2), (21, 1, 20, decay**2)])
 
 
-def test_structural_similarity_grows_with_the_share_of_common_citers(edges):
-    citers = {100: range(0, 20), 101: range(2, 22), 102: range(12, 32)}
-    alike = simrank.most_alike(edges([(src, dst) for dst in citers for src in citers[dst]]), k=2, walks=64)
-    found = dict(rows_of(alike.where("paper_id = 100").select("other_id", "similarity")))
-    assert found == pytest.approx({101: simrank.DECAY * 18 / 22, 102: simrank.DECAY * 8 / 32}, abs=0.1)
+def test_structural_similarity_estimates_exact_simrank_and_finds_its_best_lists(edges):
+    citations = {edge for edge in samples.random_graph(6, 150, 350) if edge[0] != edge[1]}
+    found = rows_of(simrank.most_alike(edges(citations), k=3, walks=256, quality=0.99))
+    place, exact = brute_force.simrank(citations, simrank.DECAY, 10)
+    truths = [exact[place[paper], place[other]] for paper, _, other, _ in found]
+    assert [row[-1] for row in found] == pytest.approx(truths, abs=0.1)
+    assert sum(truths) >= 0.95 * np.sort(exact)[:, -3:].sum()
+
+
+def test_walks_go_on_as_far_as_the_tolerance_asks(edges):
+    chains = [edge for first in (10, 20) for edge in itertools.pairwise([0, *range(first, first + 7)])]
+    alike = simrank.most_alike(edges(chains), k=1, walks=4, tolerance=0.03).where("paper_id < other_id")
+    assert_rows(alike, [(10 + depth, 1, 20 + depth, simrank.DECAY ** (depth + 1)) for depth in range(6)])
+
+
+def test_communities_grow_until_the_modularity_stops_rising(edges):
+    found = rows_of(communities.find_communities(edges(LONG_RING)))
+    assert brute_force.modularity(LONG_RING, {paper: community for paper, community, _ in found}) > 0.95
+
+
+def test_overlapping_long_lists_are_counted_exactly_from_no_more_rows_than_their_pairs(table, monkeypatch):
+    dice, n_rows = random.Random(5), []
+    lists = [dice.sample(range(300), length) for length in [290, 280, 200, *[150] * 9, 5, 3]]
+    counts = Counter(pair for refs in lists for pair in itertools.permutations(refs, 2))
+
+    def counting(make_pairs):
+        return lambda *entries: n_rows.append((pairs := make_pairs(*entries)).count()) or pairs
+
+    for name in ("_expand", "_expand_in_tiles", "_pair_up"):
+        monkeypatch.setattr(cocitation, name, counting(getattr(cocitation, name)))
+    pairs = table("src bigint, dst bigint", [(src, dst) for src, refs in enumerate(lists) for dst in refs])
+    partners = brute_force.grouped((paper, (-n, other)) for (paper, other), n in counts.items())
+    expected = [(own, rk, other, -n) for own in partners for rk, (n, other) in enumerate(sorted(partners[own])[:3], 1)]
+    assert_rows(cocitation.top_cocited(pairs, 3), expected)
+    assert all(n_rows) and sum(n_rows) < counts.total() / 2

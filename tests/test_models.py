@@ -6,12 +6,13 @@ import random
 
 import pytest
 
-from citeloom.models import related_terms
-from citeloom.operators import similarity
+from citeloom.models import links, related_terms, taste, topics
+from citeloom.operators import by_history, similarity
 from tests import brute_force, samples
 from tests.compare import rows_of
 from tests.statements import QUERIES
 
+ABSTRACTS = "paper_id bigint, text string"
 VECTORS = "id bigint, feature string, weight double"
 
 
@@ -36,12 +37,48 @@ def test_lines_are_added_until_the_asked_quality_is_reached(table, monkeypatch):
 
 def test_terms_are_related_by_their_contexts_without_ever_meeting(table):
     texts = ["car engine wheel", "automobile engine wheel", "cat whisker paw", "kitten whisker paw"] * 2
-    abstracts = table("paper_id bigint, text string", enumerate(texts))
+    abstracts = table(ABSTRACTS, enumerate(texts))
     requests = table("keywords string", zip(["Car", "kitten", "engine", "unheard", None]))
     widened = related_terms.widen_requests(abstracts, requests, k=1, enough=3).select("keywords", "related_term")
     assert rows_of(widened) == [("Car", "automobile"), ("kitten", "cat")]
 
 
+def test_every_context_of_a_term_counts(table):
+    contexts = [f"context{first}{second}" for first in "abcdef" for second in "abcdef"]
+    uses = [("asked", context) for context in contexts] + [("half", context) for context in contexts[::2]]
+    texts = [*map(" ".join, uses), *["other thing"] * 200]
+    requests = table("keywords string", [("asked",)])
+    widened = related_terms.widen_requests(table(ABSTRACTS, enumerate(texts)), requests, k=1, enough=99)
+    ((related, cosine),) = rows_of(widened.select("related_term", "similarity"))
+    assert related == "half" and 0.5 < cosine < 0.75
+
+
+def test_topics_use_terms_of_any_length_and_place_papers_with_only_rare_ones(table):
+    names = ["a" * 50, "b" * 50, "c" * 50, "d" * 50]
+    texts = [f"the {name} {name}s" for name in names] * 5 + ["unheard"]
+    found = topics.discover_topics(table(ABSTRACTS, enumerate(texts)), n_topics=5, seed=1)
+    topic_of = dict(rows_of(found.assignments))
+    assert len(set(topic_of.values())) == 5 and all(topic_of[paper] == topic_of[paper % 4] for paper in range(20))
+    leading = dict(rows_of(found.leading_terms.where("rk = 1").select("topic", "term")))
+    assert [leading[topic_of[paper]] for paper in (0, 1, 2, 3, 20)] == [*names, "unheard"]
+
+
+@pytest.mark.parametrize("hub_references, expected", [(99, [10, 11, 12, 20]), (2, [10, 12, 20])])
+def test_references_are_nominated_through_every_reference(table, monkeypatch, hub_references, expected):
+    monkeypatch.setattr(by_history, "HUB_REFERENCES", hub_references)
+    known = table("src bigint, dst bigint", [(1, 2), (1, 3), (2, 10), (2, 11), (2, 12), (3, 20), (4, 12)])
+    papers = table("paper_id bigint, field string, pub_year int", [])
+    keywords = table("paper_id bigint, term string", [])
+    suggested = links.suggest_references(known, papers, keywords, 9, seed=1, leaders=links.Leaders(0, 0, of_hub=2))
+    assert rows_of(suggested.select("src", "dst")) == [(1, paper) for paper in expected]
+
+
+def test_a_reader_who_has_read_the_closest_partners_gets_further_ones_before_popular_papers(table):
+    read = {1: [1, 2], 2: [1, 2, 3], 3: [1, 2], **{reader: [9] for reader in range(4, 9)}}
+    histories = table("reader_id bigint, paper_id bigint", [(own, paper) for own in read for paper in read[own]])
+    assert rows_of(taste.recommend(histories, k=1, neighbours=1).where("reader_id = 1").select("paper_id")) == [(3,)]
+
+
 def _with_other_answers(tables: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
     """The tables with different fields, citations, judgements and reads wherever those are held out."""
     return {

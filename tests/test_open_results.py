@@ -8,8 +8,10 @@ import math
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 
+from citeloom.operators import simrank
 from citeloom.plans import corpus_sql
 from tests import brute_force
 from tests.brute_force import grouped
@@ -138,7 +140,7 @@ class Always:
     @staticmethod
     def structural_similarity(rows, data_dir):
         citers = grouped((dst, src) for src, dst in _pairs(data_dir))
-        above = {paper: brute_force.reachable(citers, paper, 3) for paper in citers}
+        above = {paper: brute_force.reachable(citers, paper, 5) for paper in citers}
         for paper, found in _ranked_lists(rows, 5).items():
             assert paper not in found and all(0 < similarity < 1 for similarity in found.values())
             assert not any(above[paper].isdisjoint(above[other]) for other in found)
@@ -203,6 +205,9 @@ class Quality:
         compared = [(fields.get(paper), fields.get(other)) for paper, _, other, _ in rows]
         agreeing = [own == other for own, other in compared if own and other]
         assert sum(agreeing) >= 0.5 * len(agreeing)
+        place, exact = brute_force.simrank(_pairs(data_dir), simrank.DECAY, 6)
+        found = sum(exact[place[paper], place[other]] for paper, _, other, _ in rows)
+        assert found >= 0.9 * np.sort(exact)[:, -5:].sum()
 
     @staticmethod
     def field_classifier(rows, data_dir, report):
