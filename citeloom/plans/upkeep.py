@@ -16,7 +16,7 @@ from citeloom.plans.loaders import job_paths
 from citeloom.session import side_by_side
 from citeloom.sources import files
 from citeloom.sources.inputs import read_abstracts, read_dump, read_edges
-from citeloom.sources.scratch import materialize, scratch_path
+from citeloom.sources.scratch import materialize, release, scratch_path
 from citeloom.sources.stored import StoredTable
 from citeloom.sources.tables import load_table, read_rows, read_table
 
@@ -29,9 +29,7 @@ STORE_TABLES = {
         "paper_id bigint, cited_count bigint, counted_at timestamp, last_tried_at timestamp",
         ("paper_id",),
     ),
-    "term_frequencies": ("paper_id bigint, term string, tf bigint", ()),
-    "document_frequencies": ("term string, df bigint", ()),
-    "corpus_size": ("n_documents bigint", ()),
+    "corpus_counts": ("kind string, paper_id bigint, term string, digest binary, n bigint", ()),
     "postings": ("term string, paper_id bigint", ("term", "paper_id")),
     "ranks": ("paper_id bigint, rank double", ()),
 }
@@ -66,16 +64,20 @@ def extend_dictionary(spark: SparkSession, papers: str, dump: str, store: str) -
 
 
 def upsert_catalog(spark: SparkSession, papers: str, dump: str, store: str) -> DataFrame:
-    """Merge a dump's details into the stored catalogue, which starts from ``papers``; ``action`` tells the effect."""
+    """Merge a dump's details into the stored catalogue, which starts from ``papers``; ``action`` tells the effect.
+
+    A dump that was merged before changes nothing, even if others have been merged since.
+    """
     lines = read_dump(spark, dump)
     dictionary = _extended_dictionary(spark, papers, lines, store)
     table = stored_table(spark, store, "catalog")
     table.replace(read_table(spark, papers, "papers", "paper_key", "paper_id", *catalog.DETAILS), _INITIAL)
-    before = table.read()
+    before, delivery = table.read().withColumn("action", F.lit("unchanged")), files.fingerprint(spark, dump)
+    if table.has_label(delivery):
+        return before
     changes = materialize(catalog.merge_details(before, lines, dictionary))
-    if not changes.isEmpty():
-        table.upsert(changes)
-    return changes.unionByName(before.join(changes, "paper_key", "left_anti").withColumn("action", F.lit("unchanged")))
+    table.upsert(changes, delivery)
+    return changes.unionByName(before.join(changes, "paper_key", "left_anti"))
 
 
 def merge_graph(spark: SparkSession, citations: str, papers: str, dump: str, store: str) -> DataFrame:
@@ -83,7 +85,9 @@ def merge_graph(spark: SparkSession, citations: str, papers: str, dump: str, sto
     lines = read_dump(spark, dump)
     dictionary = _extended_dictionary(spark, papers, lines, store)
     table = stored_table(spark, store, "graph")
-    table.replace(graph.fold_repeats(read_edges(spark, citations)).withColumn("origin", F.lit("stored")), _INITIAL)
+    if not table.has_label(_INITIAL):
+        initial = graph.fold_repeats(read_edges(spark, citations, store))
+        table.replace(initial.withColumn("origin", F.lit("stored")), _INITIAL)
     table.replace(catalog.merge_references(table.read(), lines, dictionary), files.fingerprint(spark, dump))
     return table.read()
 
@@ -107,26 +111,43 @@ def upsert_citation_counts(spark: SparkSession, attempts: str, store: str, batch
     return stored_table(spark, store, "citation_counts").read()
 
 
+def _count_new_rows(abstracts: DataFrame, counts: StoredTable) -> None:
+    """Add the rows that ``counts`` lacks: their copies as kind 'row' and their terms as 'tf' and 'df', at once."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct(F.unix_micros("added_at").alias("added_at"), "text")), 256))
+    delivered = abstracts.groupBy("paper_id", digest.alias("digest"))
+    counted = counts.read().where("kind = 'row'").groupBy("paper_id", "digest").agg(F.sum("n").alias("n_counted"))
+    new = materialize(
+        delivered.agg(F.count("*").alias("n_delivered"), F.first("text").alias("text"))
+        .join(counted, ["paper_id", "digest"], "left")
+        .selectExpr("'row' AS kind", "paper_id", "digest", "text", "n_delivered - zeroifnull(n_counted) AS n")
+        .where("n > 0")
+    )
+    if not new.isEmpty():
+        rows = new.selectExpr("paper_id", "text", "explode(sequence(1, n))")
+        frequencies = tfidf.term_frequencies(rows).selectExpr("'tf' AS kind", "paper_id", "term", "tf AS n")
+        of_terms = frequencies.union(tfidf.document_frequencies(rows).selectExpr("'df'", "NULL", "term", "df"))
+        counts.append(new.unionByName(of_terms, allowMissingColumns=True))
+    release(new)
+
+
 def apply_abstracts(abstracts: DataFrame, store: str) -> DataFrame:
-    """Add a delivery of abstracts to the stored keyword index, and return the postings that changed.
+    """Add a delivery of ``(paper_id, text, added_at)`` rows to the stored index, and return the postings that changed.
 
-    Only the delivery is tokenised; its counts join the stored ones. All papers are then scored
-    again from those counts, because the corpus size and document frequencies move everyone's keywords.
+    Deliveries may overlap: a row counts as often as it has stood in any one of them. Only new rows
+    are tokenised; their counts join the stored ones. All papers are then scored again from those
+    counts, because the corpus size and document frequencies move everyone's keywords.
     """
-    spark, abstracts = abstracts.sparkSession, abstracts.select("paper_id", "text")
-    label = files.digest(abstracts)
-
-    def add_up(name: str, rows: DataFrame) -> DataFrame:
-        table = stored_table(spark, store, name)
-        table.append(rows, label)
-        *key, count = rows.columns
-        return table.read().groupBy(*key).agg(F.sum(count).alias(count))
-
-    frequencies, vocabulary, n_documents = side_by_side(
-        spark,
-        lambda: add_up("term_frequencies", tfidf.term_frequencies(abstracts)),
-        lambda: materialize(add_up("document_frequencies", tfidf.document_frequencies(abstracts))),
-        lambda: add_up("corpus_size", abstracts.selectExpr("count(*) AS n_documents")).first()[0],
+    spark = abstracts.sparkSession
+    table = stored_table(spark, store, "corpus_counts")
+    _count_new_rows(abstracts, table)
+    counts = table.read()
+
+    def totals(kind: str, *by: str) -> DataFrame:
+        return counts.where(F.col("kind") == kind).groupBy(*by).agg(F.sum("n").alias(kind))
+
+    frequencies = totals("tf", "paper_id", "term")
+    vocabulary, n_documents = side_by_side(
+        spark, lambda: materialize(totals("df", "term")), lambda: totals("row").first()[0] or 0
     )
     keywords = tfidf.best_terms(tfidf.score_terms(frequencies, vocabulary, n_documents))
 
@@ -140,7 +161,7 @@ def apply_abstracts(abstracts: DataFrame, store: str) -> DataFrame:
 
 def refresh_keyword_index(spark: SparkSession, abstracts: str, store: str) -> DataFrame:
     """Add newly delivered abstracts to the stored keyword index, and return the postings that changed."""
-    return apply_abstracts(read_abstracts(spark, abstracts), store)
+    return apply_abstracts(read_abstracts(spark, abstracts, store), store)
 
 
 def apply_citations(edges: DataFrame, store: str) -> DataFrame:
@@ -154,7 +175,7 @@ def apply_citations(edges: DataFrame, store: str) -> DataFrame:
 
 def refresh_ranks(spark: SparkSession, citations: str, store: str) -> DataFrame:
     """Update the stored ranks to the whole current graph, and return each paper's old and new rank."""
-    return apply_citations(read_edges(spark, citations), store)
+    return apply_citations(read_edges(spark, citations, store), store)
 
 
 def id_dictionary_extend(spark: SparkSession, data_dir: str) -> DataFrame:

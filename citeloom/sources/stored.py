@@ -1,8 +1,9 @@
 """Tables that are updated in place, on plain Parquet.
 
-Every write goes to a new folder and counts only once its empty marker file exists, so a stop at
-any moment leaves the previous content readable. Writes carry a label, and a label that was
-committed before is skipped, which makes replayed batches harmless. One writer at a time.
+Every write goes to a new folder and counts only once its commit note is whole, so a stop at any
+moment leaves the previous content readable. The newest note lists all folders that are in use, so
+neither reading nor writing ever goes through the history. Writes carry a label, and a label that
+was committed before is skipped, which makes replayed batches harmless. One writer at a time.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import json
 import re
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from citeloom.sources import files
 # A write holds only its changes. Once a read would need more folders than this, the newer ones are merged.
 MAX_LIVE_VERSIONS = 16
 
+# Up to this many wanted values are handed to the scan, which then skips the rest of a sorted table.
+MAX_PUSHED_VALUES = 1_000
+
 
 class Version(NamedTuple):
     """A committed write. It takes the place of all earlier ones from the number ``first`` on."""
@@ -33,7 +37,10 @@ class Version(NamedTuple):
 
 
 class StoredTable:
-    """A table at ``path`` with a DDL ``schema``. With a never-null ``key`` it takes upserts, else appends."""
+    """A table at ``path`` with a DDL ``schema``. With a never-null ``key`` it takes upserts, else appends.
+
+    Its files are sorted by its first column.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
         self.spark, self.path, self.schema, self.key = spark, str(path), schema, list(key)
@@ -45,19 +52,42 @@ class StoredTable:
         definition = None if files.is_file(spark, path) else files.read_note(spark, f"{path}/_table.json")
         return cls(spark, path, **json.loads(definition)) if definition else None
 
+    def live_versions(self) -> list[Version]:
+        """The writes that make up the current content, oldest first."""
+        number = self._note("_newest")
+        if number is None:
+            number = max(len(files.child_names(self.spark, f"{self.path}/_commits")) - 1, 0)
+        live = self._live_after(number)
+        while later := self._live_after(number + 1):
+            number, live = number + 1, later
+        return live
+
     def versions(self) -> list[Version]:
-        """The committed writes, oldest first."""
-        names = (name.split(".") for name in files.child_names(self.spark, f"{self.path}/_commits"))
-        return [Version(int(parts[0]), int(parts[1]), parts[2], f"{self.path}/{'.'.join(parts)}") for parts in names]
+        """All writes that were ever committed, oldest first."""
+        newest = max((version.number for version in self.live_versions()), default=0)
+        return [self._live_after(number)[-1] for number in range(1, newest + 1)]
+
+    def has_label(self, label: str) -> bool:
+        """Whether a write with this label was committed."""
+        number = self._note(f"_labels/{label}") if label else None
+        return number is not None and any(version.label == label for version in self._live_after(number))
 
     def read(self) -> DataFrame:
         """The current rows. The result stays valid, and unchanged, after later writes."""
-        live = self._live()
+        live = self.live_versions()
         if not live:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields)
             return self.spark.range(1).select(*nulls).limit(0)
         return self._merged(live).where("NOT _deleted").select(*self._fields.names)
 
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose first column has a value of the one column of ``wanted``."""
+        column = self._fields.names[0]
+        values = wanted.distinct().take(MAX_PUSHED_VALUES + 1)
+        if len(values) > MAX_PUSHED_VALUES:
+            return self.read().join(wanted.toDF(column).distinct(), column, "left_semi")
+        return self.read().where(F.col(column).isin([row[0] for row in values]))
+
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the table's whole content."""
         self._commit(self._flagged(rows), label, first=1)
@@ -77,23 +107,31 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """Folders that the current content no longer needs, for a retention job to remove."""
-        live = self._live()
+        live = self.live_versions()
         return [version.folder for version in self.versions() if version not in live]
 
     def _compact(self) -> None:
         """A version is rewritten only once the newer ones outweigh it, so small batches never rewrite a large table."""
-        live = self._live()
+        live = self.live_versions()
         if len(live) > MAX_LIVE_VERSIONS:
             sizes = [files.total_size(self.spark, version.folder) for version in live]
             start = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(live) - 2)
-            self._commit(self._merged(live[start:]), label="", first=live[start].first)
+            merged = self._merged(live[start:]).repartitionByRange(*self._fields.names[:2])
+            self._commit(merged, label="", first=live[start].first)
 
-    def _live(self) -> list[Version]:
-        live = []
-        for version in reversed(self.versions()):
-            if not live or version.number < live[0].first:
-                live.insert(0, version)
-        return live
+    def _note(self, name: str) -> Any:
+        """The value in a note, or None if the note is missing or a stop has cut it short."""
+        try:
+            return json.loads(files.read_note(self.spark, f"{self.path}/{name}") or "")["value"]
+        except json.JSONDecodeError:
+            return None
+
+    def _write_note(self, name: str, value: object) -> None:
+        files.write_note(self.spark, f"{self.path}/{name}", json.dumps({"value": value}))
+
+    def _live_after(self, number: int) -> list[Version]:
+        names = (name.split(".") for name in self._note(f"_commits/{number:09d}") or [])
+        return [Version(int(parts[0]), int(parts[1]), parts[2], f"{self.path}/{'.'.join(parts)}") for parts in names]
 
     def _merged(self, versions: list[Version]) -> DataFrame:
         """The newest row of every key. The oldest version, usually the bulk, is filtered rather than sorted."""
@@ -115,13 +153,18 @@ class StoredTable:
     def _commit(self, rows: DataFrame, label: str, first: int | None = None) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_-]*", label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        versions = self.versions()
-        if label and any(version.label == label for version in versions):
+        if self.has_label(label):
             return
-        if not versions:
+        live = self.live_versions()
+        if not live:
             definition = json.dumps({"schema": self.schema, "key": self.key})
             files.write_note(self.spark, f"{self.path}/_table.json", definition)
-        number = versions[-1].number + 1 if versions else 1
+        number = live[-1].number + 1 if live else 1
         name = f"{number:09d}.{first or number}.{label}.{uuid.uuid4().hex[:8]}"
-        rows.withColumn("_version", F.lit(number)).write.parquet(f"{self.path}/{name}")
-        files.write_note(self.spark, f"{self.path}/_commits/{name}")
+        in_order = rows.withColumn("_version", F.lit(number)).sortWithinPartitions(self._fields.names[0])
+        in_order.write.parquet(f"{self.path}/{name}")
+        if label:
+            self._write_note(f"_labels/{label}", number)
+        staying = [version.folder.rpartition("/")[2] for version in live if version.number < (first or number)]
+        self._write_note(f"_commits/{number:09d}", [*staying, name])
+        self._write_note("_newest", number)

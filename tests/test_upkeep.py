@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citeloom.plans import corpus_sql, network, upkeep, upkeep_sql
-from citeloom.sources import inputs, stored
+from citeloom.sources import files, inputs, stored
 from citeloom.sources.stored import StoredTable
 from citeloom.sources.tables import load_table, table_path
 from tests import brute_force, samples, stops
@@ -52,6 +52,36 @@ def test_a_label_is_written_once_and_a_failed_write_does_not_count(names, table)
     assert_rows(names.read(), [(1, "new")])
 
 
+def test_a_commit_reads_as_few_notes_after_many_batches_as_after_one(names, table, monkeypatch):
+    rows, read_note, n_read = table(SCHEMA, [(1, "a")]), files.read_note, []
+    names.replace(rows)
+    monkeypatch.setattr(files, "child_names", stops.stop)
+    monkeypatch.setattr(files, "read_note", lambda *arguments: n_read.append(batch) or read_note(*arguments))
+    for batch in range(6):
+        names.replace(rows, f"batch-{batch}")
+    assert n_read.count(5) == n_read.count(0)
+
+
+def test_notes_that_a_stop_cut_short_lose_no_commit_and_fake_none(names, table, tmp_path):
+    for name in ("first", "second", "torn"):
+        names.upsert(table(SCHEMA, [(1, name)]), name)
+    for note in ("_commits/000000003", "_newest"):
+        files.write_note(names.spark, f"{tmp_path}/{note}", '{"val')
+    assert_rows(names.read(), [(1, "second")])
+    names.upsert(table(SCHEMA, [(1, "again")]), "torn")
+    assert_rows(names.read(), [(1, "again")])
+
+
+def test_a_few_wanted_keys_reach_the_scan_and_many_are_joined(spark, names, monkeypatch, capsys):
+    names.replace(spark.range(100).selectExpr("id", "'old' AS name"))
+    names.upsert(spark.range(1).selectExpr("id", "'new' AS name"))
+    names.look_up(spark.range(2)).explain("formatted")
+    assert "In(id, [" in capsys.readouterr().out
+    for limit in (2, 1):
+        monkeypatch.setattr(stored, "MAX_PUSHED_VALUES", limit)
+        assert_rows(names.look_up(spark.range(2)), [(0, "new"), (1, "old")])
+
+
 def test_the_same_dump_again_changes_neither_ids_nor_catalogue_nor_graph(spark, odd_dir, tmp_path):
     citations, papers, dump = (table_path(odd_dir, name) for name in ("citations", "papers", "dump_lines"))
 
@@ -79,14 +109,35 @@ def test_crawl_batches_go_on_after_a_stop_and_may_be_repeated(spark, odd_dir, tm
     assert_matches_sql(counts.read(), odd_dir, upkeep_sql.CITATION_COUNTS_UPSERT)
 
 
-def test_a_refreshed_index_equals_a_rebuild_and_ignores_a_repeated_delivery(spark, odd_dir, tmp_path):
+def test_a_refreshed_index_equals_a_rebuild_however_deliveries_overlap(spark, odd_dir, tmp_path):
     abstracts, store = load_table(spark, odd_dir, "abstracts"), str(tmp_path / "store")
-    abstracts.where("added_at >= '2024-10-01'").write.parquet(str(tmp_path / "later"))
-    upkeep.apply_abstracts(abstracts.where("added_at < '2024-10-01'"), store)
-    assert not upkeep.apply_abstracts(abstracts.where("added_at >= '2024-10-01'"), store).isEmpty()
-    assert upkeep.refresh_keyword_index(spark, str(tmp_path / "later"), store).isEmpty()
-    rebuilt = f"SELECT term, unnest(paper_ids) AS paper_id FROM ({corpus_sql.KEYWORD_INDEX_BUILD})"
-    assert_matches_sql(inputs.read_postings(spark, f"{store}/postings"), odd_dir, rebuilt)
+    growing = table_path(str(tmp_path), "abstracts")
+
+    def assert_equals_rebuild() -> None:
+        rebuilt = f"SELECT term, unnest(paper_ids) AS paper_id FROM ({corpus_sql.KEYWORD_INDEX_BUILD})"
+        assert_matches_sql(inputs.read_postings(spark, f"{store}/postings"), str(tmp_path), rebuilt)
+
+    for part in ("added_at < '2024-10-01'", "added_at >= '2024-10-01'"):
+        abstracts.where(part).write.mode("append").parquet(growing)
+        assert not upkeep.refresh_keyword_index(spark, growing, store).isEmpty()
+        assert_equals_rebuild()
+    assert upkeep.apply_abstracts(abstracts.where("paper_id % 2 = 1"), store).isEmpty()
+
+    fetched_again = abstracts.where("paper_id = 7").withColumn("added_at", F.expr("added_at + INTERVAL 1 YEAR"))
+    fetched_again.write.mode("append").parquet(growing)
+    assert not upkeep.apply_abstracts(fetched_again, store).isEmpty()
+    assert upkeep.refresh_keyword_index(spark, growing, store).isEmpty()
+    assert_equals_rebuild()
+
+
+def test_an_earlier_dump_that_comes_again_does_not_undo_a_later_one(spark, tmp_path):
+    papers = table_path(samples.write_tables(tmp_path, papers=[(1, "key", "old")]), "papers")
+    for title in ("old", "new"):
+        (tmp_path / title).write_text(f"#*{title}\n#indexkey\n")
+    dumps = (str(tmp_path / title) for title in ("old", "new", "old"))
+    results = (upkeep.upsert_catalog(spark, papers, dump, str(tmp_path / "store")) for dump in dumps)
+    effects = [tuple(result.select("title", "action").first()) for result in results]
+    assert effects == [("old", "unchanged"), ("new", "updated"), ("new", "unchanged")]
 
 
 def test_a_stored_graph_feeds_the_next_job_with_its_repeats(spark, table, tmp_path):
