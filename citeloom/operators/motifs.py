@@ -69,13 +69,24 @@ def path_counts(pairs: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     return probed.selectExpr("from_id", "to_id", "n_paths + coalesce(hit, 0) AS m", "is_cited")
 
 
+def _as_patterns(counts: DataFrame) -> DataFrame:
+    kinds = "IF(is_cited, m, 0) AS n_triangles", "m * (m - 1) div 2 AS n_diamonds"
+    return counts.selectExpr("from_id", "to_id", *kinds).where("n_triangles > 0 OR n_diamonds > 0")
+
+
 def patterns(pairs: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """``(from_id, to_id, n_triangles, n_diamonds)`` for the pairs with a pattern that begins at one of ``starts``."""
-    return (
-        path_counts(pairs, starts)
-        .selectExpr("from_id", "to_id", "IF(is_cited, m, 0) AS n_triangles", "m * (m - 1) div 2 AS n_diamonds")
-        .where("n_triangles > 0 OR n_diamonds > 0")
-    )
+    return _as_patterns(path_counts(pairs, starts))
+
+
+def patterns_between(ends: DataFrame, leaving: DataFrame, arriving: DataFrame) -> DataFrame:
+    """``patterns`` for given ``(from_id, to_id)`` pairs, from the edges that leave the one and arrive at the other."""
+    second_steps = arriving.selectExpr("src AS middle", "dst AS to_id")
+    first_steps = leaving.selectExpr("src AS from_id", "dst AS middle").join(second_steps, "middle", "left_semi")
+    paths = ends.join(first_steps, "from_id").join(second_steps, ["middle", "to_id"], "left_semi")
+    direct = arriving.selectExpr("src AS from_id", "dst AS to_id", "true AS is_cited")
+    counts = paths.where("from_id != to_id").groupBy("from_id", "to_id").agg(F.count("*").alias("m"))
+    return _as_patterns(counts.join(direct, ["from_id", "to_id"], "left"))
 
 
 def _for_readers(found: DataFrame, histories: DataFrame, count: str) -> DataFrame:

@@ -15,13 +15,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _scan(spark, path).selectExpr("_metadata.file_path AS file", "value AS line")
 
 
-def read_numbered_lines(spark: SparkSession, *paths: str, ids_from_names: bool = False) -> DataFrame:
-    """The text files under ``paths`` as ``(file_id, line_no, line)``, both numbers from 1.
+def read_numbered_lines(spark: SparkSession, *paths: str, with_paths: bool = False) -> DataFrame:
+    """The text files under ``paths`` as ``(file_id, line_no, line)``, both numbers from 1, and if asked the ``file``.
 
-    Files are numbered in natural name order (``2.txt`` before ``10.txt``), or with ``ids_from_names``
-    by the digits in their names. The ``part-NNNNN`` files of one folder count as one file, since
-    that is how Spark writes a long one. Each split numbers its own lines, and the line counts of
-    the splits before it turn those into line numbers.
+    Files are numbered in natural name order (``2.txt`` before ``10.txt``). The ``part-NNNNN`` files
+    of one folder count as one file, since that is how Spark writes a long one. Each split numbers
+    its own lines, and the line counts of the splits before it turn those into line numbers.
     """
     lines = materialize(
         _scan(spark, *paths).selectExpr(
@@ -37,14 +36,11 @@ def read_numbered_lines(spark: SparkSession, *paths: str, ids_from_names: bool =
         .withColumn("file", F.regexp_replace("part", r"/part-[0-9]{5}[^/]*$", ""))
     )
     names = splits.select("file", _natural_order("file").alias("sort_key")).distinct()
-    if ids_from_names:
-        file_ids = names.withColumn("file_id", _number_in_name("file"))
-    else:
-        file_ids = number_rows(names, ["sort_key", "file"], "file_id")
+    file_ids = number_rows(names, ["sort_key", "file"], "file_id")
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file").orderBy(_natural_order("part"), "part", "split"))
     shifts = splits.withColumn("shift", lines_so_far - F.col("n_lines") - F.col("first_serial") + 1)
     return lines.join(shifts.join(file_ids, "file"), ["part", "split"]).selectExpr(
-        "file_id", "serial + shift AS line_no", "line"
+        "file_id", "serial + shift AS line_no", "line", *["file"] * with_paths
     )
 
 
@@ -52,11 +48,18 @@ def _scan(spark: SparkSession, *paths: str) -> DataFrame:
     return apply_defaults(spark).read.text(list(map(str, paths)), lineSep="\n", recursiveFileLookup=True)
 
 
-def _number_in_name(path: str) -> Column:
-    """The digits of a file's name before its extensions: ``dump-2024-07.txt.bz2`` gives 202407."""
-    stem = F.substring_index(F.substring_index(F.url_decode(path), "/", -1), ".", 1)
-    number = F.regexp_replace(stem, "[^0-9]", "").try_cast("bigint")
-    return F.coalesce(number, F.raise_error(F.concat(F.lit("no usable number in the name of "), path)))
+def number_in_name(path: str) -> Column:
+    """A bigint that sorts files by the numbers in their names; null if there is none, or they do not fit.
+
+    Each number after the first takes four places: ``dump-2024-1-12.txt.bz2`` gives 2024 0001 0012.
+    """
+    stem = F.substring_index(F.substring_index(F.regexp_replace(path, "%[0-9A-F]{2}", "_"), "/", -1), ".", 1)
+    numbers = F.regexp_extract_all(stem, F.lit("[0-9]+"), 0)
+
+    def padded(number: Column, place: Column) -> Column:
+        return F.when(place == 0, number).when(F.length(number) <= 4, F.lpad(number, 4, "0"))
+
+    return F.array_join(F.transform(numbers, padded), "", null_replacement="?").try_cast("bigint")
 
 
 def _natural_order(name: str) -> Column:

@@ -39,21 +39,30 @@ def detect_patterns(
 ) -> DataFrame:
     """Keep ``patterns/`` current: the triangles and diamonds between two papers, however far apart edges arrive.
 
-    A new edge can only complete patterns that begin at its ``src`` or at a citer of it, so a batch
-    counts just those again. Counts never fall, and no stored row has to be withdrawn.
+    A batch counts the patterns that begin at the ``src`` of a new edge, and for a citer of it just
+    the one pair that the edge gives a path. It looks up only the edges that those need, and writes
+    only the pairs that changed. Counts never fall, and no stored row has to be withdrawn.
     """
     job = StreamJob(spark, store, files_per_batch, every)
-    edges = job.table("edges", "src bigint, dst bigint")
+    references = job.table("references", "src bigint, dst bigint")
+    citers = job.table("citers", "dst bigint, src bigint")
     patterns = job.table(
         "patterns", "from_id bigint, to_id bigint, n_triangles bigint, n_diamonds bigint", ["from_id", "to_id"]
     )
 
     def add_edges(new_edges: DataFrame, label: str) -> None:
-        edges.append(new_edges, label)
-        known = edges.read()
-        citers = known.join(new_edges.selectExpr("src AS dst"), "dst", "left_semi")
-        starts = materialize(new_edges.unionByName(citers).selectExpr("src AS paper_id").distinct())
-        patterns.upsert(motifs.patterns_from(known, starts), label)
+        references.append(new_edges, label)
+        citers.append(new_edges, label)
+        starts = materialize(new_edges.selectExpr("src AS paper_id").distinct())
+        near = materialize(references.look_up(starts).select("dst").union(starts).distinct())
+        counted = motifs.patterns(references.look_up(near), starts)
+
+        other_citers = citers.look_up(starts).join(starts.toDF("src"), "src", "left_anti").toDF("from_id", "middle")
+        reached = materialize(other_citers.join(new_edges.toDF("middle", "to_id"), "middle").drop("middle").distinct())
+        if not reached.isEmpty():
+            leaving, arriving = references.look_up(reached.select("from_id")), citers.look_up(reached.select("to_id"))
+            counted = counted.unionByName(motifs.patterns_between(reached, leaving, materialize(arriving)))
+        patterns.upsert(counted.join(patterns.look_up(starts), counted.columns, "left_anti"), label)
 
     job.run(job.read(inbox, "citations").where("src != dst").select("src", "dst").dropDuplicates(), add_edges)
     return patterns.read()

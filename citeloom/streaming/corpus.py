@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 from citeloom.operators import dump, tfidf
 from citeloom.plans.loaders import job_paths
-from citeloom.sources.text_files import read_numbered_lines
+from citeloom.sources.scratch import materialize
+from citeloom.sources.tables import SCHEMAS
+from citeloom.sources.text_files import number_in_name, read_numbered_lines
 from citeloom.streaming.job import StreamJob
 
+_RECORDS = (
+    "paper_key string, n_records bigint, file_id bigint, file string, line_no bigint, refs array<string>, "
+    "has_abstract boolean"
+)
+_WRITTEN_AT = "_metadata.file_modification_time"
+
 
 def ingest_dump(
     spark: SparkSession,
@@ -21,34 +29,49 @@ def ingest_dump(
 ) -> DataFrame:
     """Keep ``records/`` current: each key's number of records and its last one, whenever that arrived.
 
-    A dump file must arrive whole. Since its lines may lie in several Parquet files, a batch takes
-    all that is waiting; set ``files_per_batch`` only if every Parquet file holds whole dump files.
-    With ``text``, the inbox gets raw dump files, and the number in a file's name is its ``file_id``.
+    A dump file must arrive whole, though its lines may lie in several Parquet files. With ``text``,
+    the inbox gets raw dump files. Each is parsed by itself, and the numbers in its name give its
+    ``file_id``; files with the same numbers go by name. A file whose name has no usable number is
+    listed in ``quarantine/`` and holds up no other.
     """
     job = StreamJob(spark, store, files_per_batch, every)
-    records = job.table(
-        "records",
-        "paper_key string, n_records bigint, file_id bigint, line_no bigint, refs array<string>, has_abstract boolean",
-        ["paper_key"],
-    )
-
-    def add_files(lines: DataFrame, label: str) -> None:
-        arrived = dump.record_outlines(lines).withColumn("n_records", F.lit(1))
-        stored = records.read().join(dump.record_headers(lines), "paper_key", "left_semi")
-        last = F.max_by(F.struct("file_id", "line_no", "refs", "has_abstract"), F.struct("file_id", "line_no"))
-        merged = stored.unionByName(arrived).groupBy("paper_key")
+    records = job.table("records", _RECORDS, ["paper_key"])
+
+    def add_records(arrived: DataFrame, label: str) -> None:
+        arrived = materialize(arrived.withColumn("n_records", F.lit(1)))
+        order = ["file_id", "file", "line_no"]
+        last = F.max_by(F.struct(*order, "refs", "has_abstract"), F.struct(*order))
+        merged = records.look_up(arrived.select("paper_key")).unionByName(arrived).groupBy("paper_key")
         latest = merged.agg(F.sum("n_records").alias("n_records"), last.alias("last"))
         records.upsert(latest.select("paper_key", "n_records", "last.*"), label)
 
     def add_text_files(arrived: DataFrame, label: str) -> None:
-        if paths := [file.path for file in arrived.collect()]:
-            add_files(read_numbered_lines(spark, *paths, ids_from_names=True), label)
+        is_usable = number_in_name("path").isNotNull()
+        if not (unusable := arrived.where(~is_usable)).isEmpty():
+            quarantine = job.table("quarantine", "path string, reason string")
+            quarantine.append(unusable.withColumn("reason", F.lit("no_usable_number")), label)
+        if paths := [file.path for file in arrived.where(is_usable).collect()]:
+            lines = read_numbered_lines(spark, *paths, with_paths=True)
+            names = lines.select("file_id", "file").distinct()
+            outlines = dump.record_outlines(lines.drop("file")).join(names, "file_id")
+            add_records(outlines.withColumn("file_id", number_in_name("file")), label)
+
+    def add_begun_files(batch: DataFrame, label: str) -> None:
+        """Take whole the dump files that begin in this batch. Their other lines can only lie in files no older."""
+        taken = job.table("taken_files", "file_id bigint")
+        begun = materialize(batch.select("file_id").distinct().join(taken.read(), "file_id", "left_anti"))
+        oldest = F.timestamp_micros(F.lit(batch.agg(F.min("written_at")).first()[0]))
+        recent = spark.read.schema(SCHEMAS["dump_lines"]).parquet(inbox).where(F.col(_WRITTEN_AT) >= oldest)
+        lines = recent.join(begun, "file_id", "left_semi")
+        add_records(dump.record_outlines(lines).withColumn("file", F.lit("")), label)
+        taken.append(begun, label)
 
     if text:
         job.run(job.read_paths(inbox), add_text_files)
     else:
-        job.run(job.read(inbox, "dump_lines", batch_bytes=None), add_files)
-    return records.read()
+        arrivals = job.read(inbox, "dump_lines").select("file_id", F.unix_micros(_WRITTEN_AT).alias("written_at"))
+        job.run(arrivals, add_begun_files)
+    return records.read().drop("file")
 
 
 def track_document_frequencies(

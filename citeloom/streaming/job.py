@@ -43,13 +43,13 @@ class StreamJob:
         self._session = derived_session(spark, _STATE_SETTINGS)
         self._side_outputs: list[DataStreamWriter] = []
 
-    def read(self, inbox: str, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    def read(self, inbox: str, table: str) -> DataFrame:
         """The Parquet files that arrive in ``inbox``, as a stream with the declared schema of ``table``."""
         reader = self._session.readStream.schema(SCHEMAS[table])
         if self._files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
-        elif batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
         if files.is_file(self._spark, inbox):
             # The file source takes a folder or a glob, so a lone file is named by a glob.
             folder, slash, name = inbox.rpartition("/")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.times import micros, week_start
 from citeloom.operators import graph
-from citeloom.operators.by_history import LIST_LENGTH, recommend_to_readers
+from citeloom.operators.by_history import LIST_LENGTH, find_hubs, recommend_to_readers
 from citeloom.operators.ordering import top_k
 from citeloom.plans.loaders import job_paths
 from citeloom.sources.inputs import read_edges
@@ -62,13 +62,14 @@ def track_reader_recommendations(
         "reader_id bigint, rk int, paper_id bigint, referred double, support double",
         ["reader_id", "rk"],
     )
-    edges = materialize(graph.fold_repeats(read_edges(spark, citations)))
+    edges = materialize(graph.fold_repeats(read_edges(spark, citations, store)))
+    hubs = find_hubs(edges)
 
     def replace_lists(newly_read: DataFrame, label: str) -> None:
         read_papers.append(newly_read, label)
         readers = materialize(newly_read.select("reader_id").distinct())
-        histories = spread(read_papers.read()).join(readers, "reader_id", "left_semi")
-        fresh = materialize(recommend_to_readers(edges, histories, LIST_LENGTH, unread_only=True))
+        histories = spread(read_papers.look_up(readers))
+        fresh = materialize(recommend_to_readers(edges, histories, LIST_LENGTH, unread_only=True, hubs=hubs))
         places = readers.withColumn("rk", F.explode(F.sequence(F.lit(1), F.lit(LIST_LENGTH))))
         lists.upsert(fresh, label, delete=places.join(fresh, lists.key, "left_anti"))
 

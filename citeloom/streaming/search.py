@@ -30,7 +30,7 @@ def answer_requests(
     """
     job = StreamJob(spark, store, files_per_batch, every)
     answers = job.table("answers", "request_id bigint, rk int, paper_id bigint, citations bigint")
-    postings = read_postings(spark, index)
+    postings = read_postings(spark, index, store)
     sizes = matching.term_sizes(postings)
     counts = crawls.current_counts(read_table(spark, attempts, "citation_crawls"))
 

@@ -9,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from citeloom.sources import files
-from citeloom.sources.tables import table_path
+from citeloom.sources.stored import StoredTable
+from citeloom.sources.tables import SCHEMAS, table_path
 from citeloom.streaming import citations, corpus, reading, search
 from tests import stops
 from tests.compare import assert_matches_sql, assert_rows
+from tests.samples import arrow_table
 from tests.statements import STATEMENTS
 
 # Per query: its job, the tables that arrive as streams, and the tables that stay fixed.
@@ -51,7 +53,7 @@ class TestStoppedAndResumed:
 
         def commit_then_stop(session, path: str, text: str = "") -> None:
             write_note(session, path, text)
-            if (name := Path(path).relative_to(root).parts[0]) in to_stop:
+            if "/_commits/" in path and (name := Path(path).relative_to(root).parts[0]) in to_stop:
                 to_stop.remove(name)
                 stops.stop()
 
@@ -89,6 +91,43 @@ def test_raw_dump_files_are_ordered_by_their_numbers_not_by_arrival(spark, tmp_p
     assert_rows(records, [("A", 2, 10, 1, ["C"], False), ("B", 1, 9, 1, [], True)])
 
 
+def test_dump_files_never_mix_and_an_unusable_name_holds_up_nothing(spark, tmp_path):
+    contents = {
+        "dump-2024-1-12.txt": "#indexA\n#%X\n#%Y",
+        "dump-2024-11-2.txt": "#indexB\n#%P\n#%Q",
+        "east-7.txt": "#indexC\n#%E\n#indexD",
+        "west-7.txt": "#indexD\n#%W",
+        "notes.txt": "#indexN",
+    }
+    (tmp_path / "inbox").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "inbox" / name).write_text(content)
+    records = corpus.ingest_dump(spark, str(tmp_path / "inbox"), str(tmp_path), text=True)
+    expected = [("A", 2024_0001_0012, ["X", "Y"]), ("B", 2024_0011_0002, ["P", "Q"]), ("C", 7, ["E"]), ("D", 7, ["W"])]
+    assert_rows(records.select("paper_key", "file_id", "refs"), expected)
+    (set_aside,) = StoredTable.find(spark, f"{tmp_path}/quarantine").read().collect()
+    assert set_aside.path.endswith("/notes.txt")
+
+
+def test_a_dump_file_in_several_parquet_files_is_taken_whole_and_once(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for line_no, line in enumerate(["#indexA", "#%B"], start=1):
+        pq.write_table(arrow_table(SCHEMAS["dump_lines"], [(1, line_no, line)]), tmp_path / f"inbox/{line_no}.parquet")
+    records = corpus.ingest_dump(spark, str(tmp_path / "inbox"), str(tmp_path), files_per_batch=1)
+    assert_rows(records, [("A", 1, 1, 1, ["B"], False)])
+
+
+def test_a_new_edge_from_a_much_cited_paper_rewrites_only_the_changed_pairs(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    known = [(citer, cited) for citer in range(100, 400) for cited in (7, 8)] + [(7, 8), (100, 9), (101, 5), (5, 9)]
+    for name, delivery in {"known": known, "new": [(7, 9)]}.items():
+        pq.write_table(arrow_table(SCHEMAS["citations"], delivery), tmp_path / f"inbox/{name}.parquet")
+        patterns = citations.detect_patterns(spark, str(tmp_path / "inbox"), str(tmp_path))
+    rewritten = spark.read.parquet(StoredTable.find(spark, f"{tmp_path}/patterns").versions()[-1].folder)
+    assert_rows(rewritten.select(*patterns.columns), [(100, 9, 1, 0), (101, 9, 0, 1)])
+    assert patterns.count() == 302
+
+
 def test_late_reads_go_to_a_side_table_once(spark, odd_dir, tmp_path):
     for _ in range(2):
         reading.track_weekly_reads(spark, table_path(odd_dir, "reading_log"), str(tmp_path))
