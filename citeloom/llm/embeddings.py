@@ -5,8 +5,9 @@ By the Cauchy-Schwarz inequality the product of two quantised vectors is within
 ``e1 + e2 + e1 * e2`` of their cosine. Only pairs that may thus reach the threshold are recomputed
 in double precision, and no link is lost.
 
-The vectors of a label are cut into tiles of bounded size, and each task multiplies two tiles. It
-reports one row per linked vector and never the pairs, so crowds of near copies add nothing to the shuffle.
+The vectors of a label are cut into tiles of bounded size, and each task multiplies two tiles. Only
+the int8 codes are sent to all of them; the full vectors follow just where a link is possible. Tasks
+report vectors and never pairs, so a crowd of near copies does not flood the shuffle.
 """
 
 from __future__ import annotations
@@ -20,10 +21,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.llm.arrays import owners, pack, unpack
 from citeloom.operators.connectivity import components, smallest_reachable
 from citeloom.session import apply_defaults
 from citeloom.sources.scratch import materialize, release
 
+# The vectors of one label and length form a space, which is named by its smallest id.
+_TILE_PAIR = ["space", "left_tile", "right_tile"]
+_TILES = "space bigint, n_tiles bigint, tile bigint, ids binary, codes binary, scales binary, errors binary"
+_SCREENED = "space bigint, left_tile bigint, right_tile bigint, tile bigint, first_id bigint"
+
 # Covers the rounding of the single-precision arithmetic in which the bound is evaluated.
 _ROUNDING = 1e-5
 
@@ -85,9 +92,14 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, tile_siz
         .groupBy("digest", "check", "label", F.size("embedding").alias("length"))
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_copies"), F.first("embedding").alias("embedding"))
     )
+    tiles = materialize(_quantised_tiles(distinct, tile_size))
     linked = materialize(
-        _tile_pairs(distinct, tile_size)
-        .groupBy("label", "length", "left_tile", "right_tile")
+        tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+        .withColumns({"left_tile": F.least("tile", "other"), "right_tile": F.greatest("tile", "other")})
+        .groupBy(*_TILE_PAIR)
+        .applyInArrow(lambda pair: _screen_tiles(pair, threshold), _SCREENED)
+        .join(distinct.select("first_id", "n_copies", "embedding"), "first_id")
+        .groupBy(*_TILE_PAIR)
         .applyInArrow(lambda pair: _link_tiles(pair, threshold), "first_id bigint, n_links bigint, root bigint")
     )
     groups = components(linked.where("first_id != root").selectExpr("first_id AS src", "root AS dst"))
@@ -101,7 +113,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, tile_siz
             "coalesce(component_id, first_id) AS root",
         )
     )
-    release(distinct, linked)
+    release(distinct, tiles, linked)
     return rows.join(outcomes, ["digest", "check"], "left").selectExpr(
         "vec_id",
         "zeroifnull(n_links) AS n_links",
@@ -110,25 +122,57 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, tile_siz
     )
 
 
-def _tile_pairs(vectors: DataFrame, tile_size: int) -> DataFrame:
-    """Each vector once for every pair of tiles that its own ``tile`` is part of."""
-    sizes = vectors.groupBy("label", "length").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-    return (
-        vectors.drop("digest", "check")
-        .join(materialize(sizes), ["label", "length"])
-        .withColumn("tile", F.pmod(F.xxhash64("first_id"), "n_tiles"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        .withColumns({"left_tile": F.least("tile", "other"), "right_tile": F.greatest("tile", "other")})
-        .drop("n_tiles", "other")
+def _unit_vectors(embeddings: pa.ChunkedArray) -> np.ndarray:
+    vectors = pc.list_flatten(embeddings).to_numpy().reshape(len(embeddings), -1)
+    # Scaling by a power of two is exact, and keeps the squares of huge or tiny components in range.
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _quantised_tiles(vectors: DataFrame, tile_size: int) -> DataFrame:
+    """One row per tile, with the ids and the quantised form of its vectors packed."""
+
+    def as_row(tile: pa.Table) -> pa.Table:
+        parts = {"ids": tile["first_id"].to_numpy(), **quantise(_unit_vectors(tile["embedding"]))._asdict()}
+        packed = {name: pack(values, np.array([0, values.size])) for name, values in parts.items()}
+        return pa.table({name: tile[name][:1] for name in ("space", "n_tiles", "tile")} | packed)
+
+    spaces = vectors.groupBy("label", "length").agg(
+        F.min("first_id").alias("space"), F.ceil(F.count("*") / tile_size).alias("n_tiles")
+    )
+    dealt = vectors.join(materialize(spaces), ["label", "length"]).selectExpr(
+        "space", "n_tiles", "pmod(xxhash64(first_id), n_tiles) AS tile", "first_id", "embedding"
     )
+    return dealt.groupBy("space", "tile").applyInArrow(as_row, _TILES)
+
+
+def _possible_pairs(left: Quantised, right: Quantised, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of the left and right places of the pairs whose cosine may reach ``threshold``."""
+    for first in range(0, len(left.codes), _STRIP_ROWS):
+        strip = Quantised(*(part[first : first + _STRIP_ROWS] for part in left))
+        in_strip, in_right = np.nonzero(cosine_ceilings(strip, right) >= threshold)
+        yield first + in_strip, in_right
+
+
+def _screen_tiles(pair: pa.Table, threshold: float) -> pa.Table:
+    """The vectors that may have a link between two tiles, or inside one."""
+    ids, bounds = unpack(pair["ids"], np.int64)
+    types = {"codes": np.int8, "scales": np.float32, "errors": np.float32}
+    parts = [unpack(pair[name], dtype)[0].reshape(len(ids), -1) for name, dtype in types.items()]
+    left, right = (Quantised(*(part[own] for part in parts)) for own in (slice(bounds[1]), slice(bounds[-2], None)))
+    may_link = np.zeros(len(ids), bool)
+    for in_left, in_right in _possible_pairs(left, right, threshold):
+        ends = np.stack([in_left, bounds[-2] + in_right])
+        may_link[ends[:, ends[0] < ends[1]]] = True
+    rows = pair.select([*_TILE_PAIR, "tile"]).take(owners(bounds)[may_link])
+    return rows.append_column("first_id", pa.array(ids[may_link]))
 
 
 def _links(units: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
     """Batches of the linked pairs of a row of ``left`` and a later row of ``right``."""
-    columns, at_once = quantise(units[right]), max(_EXACT_COMPONENTS // units.shape[1], 1)
-    for strip in np.split(left, range(_STRIP_ROWS, len(left), _STRIP_ROWS)):
-        in_strip, in_right = np.nonzero(cosine_ceilings(quantise(units[strip]), columns) >= threshold)
-        possible = np.stack([strip[in_strip], right[in_right]])
+    at_once = max(_EXACT_COMPONENTS // units.shape[1], 1)
+    for in_left, in_right in _possible_pairs(quantise(units[left]), quantise(units[right]), threshold):
+        possible = np.stack([left[in_left], right[in_right]])
         possible = possible[:, possible[0] < possible[1]]
         parts = np.split(possible, range(at_once, possible.shape[1], at_once), axis=1)
         cosines = np.concatenate([np.einsum("ij,ij->i", *units[part]) for part in parts])
@@ -139,10 +183,7 @@ def _link_tiles(pair: pa.Table, threshold: float) -> pa.Table:
     """For each vector with a link in this pair of tiles: how many it links, and the smallest that it reaches."""
     pair = pair.sort_by("tile")
     ids, n_copies, tiles = (pair[name].to_numpy() for name in ("first_id", "n_copies", "tile"))
-    vectors = pc.list_flatten(pair["embedding"]).to_numpy().reshape(len(ids), -1)
-    # Scaling by a power of two is exact, and keeps the squares of huge or tiny components in range.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    units = _unit_vectors(pair["embedding"])
     left, right = (np.flatnonzero(tiles == pair[side][0].as_py()) for side in ("left_tile", "right_tile"))
     n_links, forest = np.zeros(len(ids), np.int64), np.zeros((2, 0), np.int64)
     for links in _links(units, left, right, threshold):
