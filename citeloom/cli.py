@@ -10,6 +10,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -28,21 +29,22 @@ from citeloom.plans import (
 )
 from citeloom.session import build_session
 from citeloom.sources import sinks
-from citeloom.sources.tables import SchemaError
+from citeloom.sources.tables import InputError
 from citeloom.streaming import citations, reading, search
 from citeloom.streaming import corpus as corpus_streams
 
 _BATCH = (dump, imports, corpus, network, keywords, history, chains, upkeep, evaluation, estimates, learning)
 _STREAMING = (corpus_streams, citations, reading, search)
+_MODULES = (*_BATCH, *_STREAMING)
 
 PREVIEW_ROWS = 20
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the plan and streaming modules that lead from a session to a result, by name."""
     return {
         name: function
-        for module in (*_BATCH, *_STREAMING)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_command(function)
     }
@@ -69,11 +71,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, h
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """One subcommand per job and query, described by its docstring."""
     parser = argparse.ArgumentParser(prog="citeloom", description="Paper recommendations on Apache Spark.")
     subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         description = inspect.getdoc(function).replace("``", "")
         command = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
         hints = typing.get_type_hints(function)
@@ -86,9 +88,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one command. A query whose result is not saved is previewed."""
-    parser = build_parser()
+    parser = build_parser(modules)
     options = vars(parser.parse_args(argv))
     name, save_to, show, master = (options.pop(key) for key in ("command", "save_to", "show", "master"))
     if show is None and "data_dir" in options and not save_to:
@@ -96,8 +98,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("citeloom").setLevel(logging.INFO)
     try:
-        result = commands()[name](build_session(master), **options)
-    except SchemaError as error:
+        result = commands(modules)[name](build_session(master), **options)
+    except InputError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if save_to:
         result = sinks.save_table(result, f"{save_to}/{name}")

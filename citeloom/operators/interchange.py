@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from citeloom.functions import text
 from citeloom.functions.formats import FIELD_SEPARATOR
 
+SKIPPED = "skipped"
+
 # An id has at most 18 digits, so that it always fits a bigint.
 _ID = r"\A[0-9]{1,18}\z"
 
@@ -41,49 +43,92 @@ def _with_each(head: Column, items: Column) -> Column:
     return F.inline(F.arrays_zip(F.array_repeat(head, F.size(items)), items))
 
 
-def _sort_out(lines: DataFrame, reason: Column) -> Parsed:
-    judged = lines.where(text.strip("line") != "").withColumn("reason", reason)
-    return Parsed(judged.where("reason IS NULL"), judged.where("reason IS NOT NULL"))
+def _abstract_id() -> Column:
+    return text.strip(F.substring_index("line", FIELD_SEPARATOR, 1))
+
+
+def _term_and_ids() -> tuple[Column, Column]:
+    line = text.strip_end("line")
+    is_tuple = line.rlike(_TUPLE_INDEX_LINE)
+    term = F.when(is_tuple, F.regexp_extract(line, _TUPLE_INDEX_LINE, 1)).otherwise(
+        F.regexp_extract(line, _PLAIN_INDEX_LINE, 1)
+    )
+    ids = F.when(is_tuple, F.split(F.regexp_extract(line, _TUPLE_INDEX_LINE, 2), ", ")).otherwise(
+        F.split(F.regexp_extract(line, _PLAIN_INDEX_LINE, 2), ",")
+    )
+    return term, ids
+
+
+def verdict(layout: str | None) -> Column:
+    """Null for a line that is valid in ``layout``, ``SKIPPED`` for a blank line or a comment, else what is wrong."""
+    blank = F.when(text.strip("line") == "", SKIPPED)
+    if layout == "edges":
+        unusable = blank.when(F.col("line").startswith("#"), SKIPPED).when(F.size(_fields()) < 2, "missing_field")
+        return unusable.when(~F.forall(F.slice(_fields(), 1, 2), _is_id), "bad_id")
+    if layout == "adjacency":
+        return blank.when(~F.forall(_fields(), _is_id), "bad_id")
+    if layout == "abstracts":
+        unusable = blank.when(~F.col("line").contains(FIELD_SEPARATOR), "missing_separator")
+        return unusable.when(~_is_id(_abstract_id()), "bad_id")
+    if layout == "index":
+        term, ids = _term_and_ids()
+        return blank.when(term == "", "unknown_form").when(~F.forall(ids, _is_id), "bad_id")
+    return blank.otherwise("unknown_layout")
+
+
+def judge(lines: DataFrame) -> DataFrame:
+    """Add the ``verdict`` as ``reason`` to lines that each name their ``layout``."""
+    reason = verdict(None)
+    for layout in LAYOUTS:
+        reason = F.when(F.col("layout") == layout, verdict(layout)).otherwise(reason)
+    return lines.withColumn("reason", reason)
+
+
+def line_counts() -> list[Column]:
+    """Aggregates that account for every line with a ``reason`` column."""
+    return [
+        F.count("*").alias("n_lines"),
+        F.count_if(F.col("reason") == SKIPPED).alias("n_skipped"),
+        F.count_if(F.col("reason").isNull()).alias("n_valid"),
+        F.count_if(F.col("reason") != SKIPPED).alias("n_malformed"),
+    ]
+
+
+def _sort_out(lines: DataFrame, layout: str) -> Parsed:
+    judged = lines.withColumn("reason", verdict(layout))
+    return Parsed(judged.where("reason IS NULL"), judged.where(F.col("reason") != SKIPPED))
 
 
 def parse_edges(lines: DataFrame) -> Parsed:
     """``src dst`` lines as ``(src, dst)``. Further fields and ``#`` comment lines are ignored."""
-    reason = F.when(F.size(_fields()) < 2, "missing_field").when(~F.forall(F.slice(_fields(), 1, 2), _is_id), "bad_id")
-    valid, rejects = _sort_out(lines.where(~F.col("line").startswith("#")), reason)
+    valid, rejects = _sort_out(lines, "edges")
     ends = (_fields()[place].cast("bigint").alias(name) for place, name in enumerate(("src", "dst")))
     return Parsed(valid.select(*ends), rejects)
 
 
 def parse_adjacency(lines: DataFrame) -> Parsed:
     """``id ref ref`` lines as one ``(src, dst)`` per reference. One bad id rejects its whole line."""
-    valid, rejects = _sort_out(lines, F.when(~F.forall(_fields(), _is_id), "bad_id"))
+    valid, rejects = _sort_out(lines, "adjacency")
     ids = _fields().try_cast("array<bigint>")
     return Parsed(valid.select(_with_each(ids[0], F.slice(ids, 2, F.size(ids))).alias("src", "dst")), rejects)
 
 
 def parse_abstracts(lines: DataFrame) -> Parsed:
     """``id###text`` lines as ``(paper_id, text)``. The text keeps any further ``###``."""
-    cut = F.instr("line", FIELD_SEPARATOR)
-    paper_id = text.strip(F.substring_index("line", FIELD_SEPARATOR, 1))
-    valid, rejects = _sort_out(lines, F.when(cut == 0, "missing_separator").when(~_is_id(paper_id), "bad_id"))
-    rest = text.strip_end(F.substr("line", cut + len(FIELD_SEPARATOR)))
-    return Parsed(valid.select(paper_id.cast("bigint").alias("paper_id"), rest.alias("text")), rejects)
+    valid, rejects = _sort_out(lines, "abstracts")
+    rest = text.strip_end(F.substr("line", F.instr("line", FIELD_SEPARATOR) + len(FIELD_SEPARATOR)))
+    return Parsed(valid.select(_abstract_id().cast("bigint").alias("paper_id"), rest.alias("text")), rejects)
 
 
 def parse_index(lines: DataFrame) -> Parsed:
     """Index lines of either form as one ``(term, paper_id)`` per listed id, repeats included."""
-    line = text.strip_end("line")
-    is_tuple = line.rlike(_TUPLE_INDEX_LINE)
-    term = F.when(is_tuple, F.regexp_extract(line, _TUPLE_INDEX_LINE, 1)).otherwise(
-        F.regexp_extract(line, _PLAIN_INDEX_LINE, 1)
-    )
-    ids = F.when(is_tuple, F.split(F.regexp_extract(line, _TUPLE_INDEX_LINE, 2), ", ")).otherwise(
-        F.split(F.regexp_extract(line, _PLAIN_INDEX_LINE, 2), ",")
-    )
-    valid, rejects = _sort_out(lines, F.when(term == "", "unknown_form").when(~F.forall(ids, _is_id), "bad_id"))
+    (term, ids), (valid, rejects) = _term_and_ids(), _sort_out(lines, "index")
     return Parsed(valid.select(_with_each(term, ids.try_cast("array<bigint>")).alias("term", "paper_id")), rejects)
 
 
+LAYOUTS = {"edges": parse_edges, "adjacency": parse_adjacency, "abstracts": parse_abstracts, "index": parse_index}
+
+
 def parse_token_lists(lines: DataFrame) -> DataFrame:
     """A lenient reading of abstract lines: the first token is the ``paper_id``, the others its ``tokens``."""
     first, tokens = F.regexp_extract("line", text.TOKEN_PATTERN, 0), text.tokens("line")

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from citeloom.functions import formats
 from citeloom.functions.text import tokens
-from citeloom.operators import keyword_index, tfidf
+from citeloom.operators import interchange, keyword_index, tfidf
 from citeloom.operators.keyword_index import by_term
 from citeloom.plans import defaults
 from citeloom.plans.loaders import job_paths, load_texts
 from citeloom.session import side_by_side
 from citeloom.sources import sinks
-from citeloom.sources.inputs import read_abstracts
+from citeloom.sources.inputs import read_abstracts, read_import_lines
 from citeloom.sources.scratch import materialize, scratch_path
-from citeloom.sources.tables import load_table, spread
+from citeloom.sources.tables import load_table, spread, table_path
 
 PREVIEW_ROWS = 20
 
@@ -25,9 +25,9 @@ OUTSIDE_DOCUMENTS = 50_000_000
 _TERM_VIEWS = {
     "term_frequencies": """
         SELECT paper_id, token, count(*) AS tf
-        FROM corpus_tokens LATERAL VIEW explode(tokens) AS token
+        FROM {prefix}corpus_tokens LATERAL VIEW explode(tokens) AS token
         GROUP BY paper_id, token""",
-    "document_frequencies": "SELECT token, count(*) AS df FROM term_frequencies GROUP BY token",
+    "document_frequencies": "SELECT token, count(*) AS df FROM {prefix}term_frequencies GROUP BY token",
 }
 
 
@@ -39,25 +39,85 @@ def build_keyword_index(
     Writes the table ``postings/``, ``term###id,id`` lines to ``index/`` and ``(term,List(id, id))``
     lines to ``index_tuples/``. The keyword recommender reads any of the three.
     """
-    postings = keyword_index.build_postings(read_abstracts(spark, abstracts), keywords_per_paper)
-    postings = sinks.save_table(by_term(postings), f"{output}/postings")
-    lines = materialize(keyword_index.posting_lines(postings))
+    postings = keyword_index.build_postings(read_abstracts(spark, abstracts, output), keywords_per_paper)
+    _, lists = side_by_side(
+        spark,
+        lambda: sinks.write_table(by_term(postings), f"{output}/postings"),
+        lambda: materialize(keyword_index.posting_lists(postings)),
+    )
     side_by_side(
         spark,
-        lambda: sinks.write_lines(lines, formats.index_line(), f"{output}/index"),
-        lambda: sinks.write_lines(lines, formats.index_tuple_line(), f"{output}/index_tuples"),
+        lambda: sinks.write_lines(lists, formats.index_line(), f"{output}/index"),
+        lambda: sinks.write_lines(lists, formats.index_tuple_line(), f"{output}/index_tuples"),
     )
-    return keyword_index.posting_lists(postings)
+    return lists
 
 
-def register_term_views(abstracts: DataFrame) -> None:
-    """Offer ``corpus_tokens``, ``term_frequencies`` and ``document_frequencies`` to SQL users of the session.
+def register_token_views(token_lists: DataFrame, cache: bool = False, prefix: str = "") -> list[DataFrame]:
+    """Offer ``corpus_tokens``, ``term_frequencies`` and ``document_frequencies`` to SQL users, and return the three.
 
-    The views are lazy; ``CACHE TABLE`` keeps one at hand for repeated questions.
+    The views are lazy, and their names start with ``prefix``. With ``cache`` each is computed once,
+    written to scratch space and held in memory, so that not even a lost executor reads the text again.
     """
-    spread(abstracts).select("paper_id", tokens("text").alias("tokens")).createOrReplaceTempView("corpus_tokens")
+
+    def view(name: str, rows: DataFrame) -> DataFrame:
+        rows = materialize(rows).cache() if cache else rows
+        rows.createOrReplaceTempView(prefix + name)
+        return rows
+
+    views = [view("corpus_tokens", token_lists)]
     for name, definition in _TERM_VIEWS.items():
-        abstracts.sparkSession.sql(definition).createOrReplaceTempView(name)
+        views.append(view(name, token_lists.sparkSession.sql(definition.format(prefix=prefix))))
+    return views
+
+
+def register_term_views(abstracts: DataFrame, cache: bool = False) -> None:
+    """``register_token_views`` for ``(paper_id, text)`` rows."""
+    register_token_views(spread(abstracts).select("paper_id", tokens("text").alias("tokens")), cache)
+
+
+def _preview(scores: DataFrame) -> dict[str, list[dict]]:
+    best = scores.orderBy(F.desc("tf_idf"), "paper_id", "token").take(PREVIEW_ROWS)
+    return {"highest_scores": [row.asDict() for row in best]}
+
+
+def score_tokens(spark: SparkSession, abstracts: str, output: str | None = None) -> DataFrame:
+    """The smoothed TF-IDF of every token in a table or ``id###text`` files; the highest scores are reported."""
+    scores = tfidf.smoothed_tf_idf(read_abstracts(spark, abstracts, output))
+    sinks.write_report(spark, output, _preview(scores))
+    return scores
+
+
+def summarise_tokens(spark: SparkSession, abstracts: str, cache: bool = False) -> DataFrame:
+    """Register the SQL views of a table or ``id###text`` files, cached if asked, and summarise each token from them."""
+    register_term_views(read_abstracts(spark, abstracts), cache)
+    return spark.sql(
+        "SELECT token, count(*) AS df, sum(tf) AS total_tf, max(tf) AS max_tf FROM term_frequencies GROUP BY token"
+    )
+
+
+def look_up_tokens(spark: SparkSession, abstracts: str, paper_id: int) -> DataFrame:
+    """The tokens of one paper's abstracts in a table or in ``id###text`` files."""
+    rows = read_abstracts(spark, abstracts).where(F.col("paper_id") == paper_id)
+    return rows.select("paper_id", "added_at", tokens("text").alias("tokens"))
+
+
+def explore_corpus(spark: SparkSession, lines: str, output: str, paper_id: str | None = None) -> DataFrame:
+    """Open ``id###text`` lines for exploration, whatever their ids, and return every token's smoothed TF-IDF.
+
+    The text is read once. Further questions go to the cached views ``imported_corpus_tokens``,
+    ``imported_term_frequencies`` and ``imported_document_frequencies``. The report holds the
+    corpus's size, its highest scores and the token lists of ``paper_id``.
+    """
+    token_lists = interchange.parse_token_lists(spread(read_import_lines(spark, lines, "abstracts")))
+    lists, frequencies, vocabulary = register_token_views(token_lists, cache=True, prefix="imported_")
+    sizes = {"n_rows": lists.count(), "vocabulary": vocabulary.count()}
+    counted = tfidf.with_vocabulary(*(rows.withColumnRenamed("token", "term") for rows in (frequencies, vocabulary)))
+    score = (F.col("tf") * tfidf.smoothed_idf(sizes["n_rows"])).alias("tf_idf")
+    scores = counted.select("paper_id", F.col("term").alias("token"), "tf", "df", score)
+    looked_up = [row.tokens for row in lists.where(F.col("paper_id") == paper_id).take(PREVIEW_ROWS)]
+    sinks.write_report(spark, output, {**sizes, **_preview(scores), "tokens": looked_up})
+    return scores.withColumns({name: F.lit(size).cast("bigint") for name, size in sizes.items()})
 
 
 def keyword_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,18 +151,12 @@ def author_keyword_index(spark: SparkSession, data_dir: str, output: str | None
 
 def smoothed_tfidf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The smoothed TF-IDF of every token of every abstract; the highest scores are reported as a preview."""
-    scores = tfidf.smoothed_tf_idf(load_texts(spark, data_dir))
-    preview = scores.orderBy(F.desc("tf_idf"), "paper_id", "token").take(PREVIEW_ROWS)
-    sinks.write_report(spark, output, {"highest_scores": [row.asDict() for row in preview]})
-    return scores
+    return score_tokens(spark, table_path(data_dir, "abstracts"), output)
 
 
-def term_statistics_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_statistics_sql(spark: SparkSession, data_dir: str, cache: bool = False) -> DataFrame:
     """Register the corpus's SQL views and summarise each token from them."""
-    register_term_views(load_texts(spark, data_dir))
-    return spark.sql(
-        "SELECT token, count(*) AS df, sum(tf) AS total_tf, max(tf) AS max_tf FROM term_frequencies GROUP BY token"
-    )
+    return summarise_tokens(spark, table_path(data_dir, "abstracts"), cache)
 
 
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,5 +166,9 @@ def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abstract_lookup(spark: SparkSession, data_dir: str, paper_id: int = defaults.PAPER_ID) -> DataFrame:
     """One paper's abstracts as tokens, to see what its scores were computed from."""
-    rows = load_table(spark, data_dir, "abstracts").where(F.col("paper_id") == paper_id)
-    return rows.select("paper_id", "added_at", tokens("text").alias("tokens"))
+    return look_up_tokens(spark, table_path(data_dir, "abstracts"), paper_id)
+
+
+def text_corpus_exploration(spark: SparkSession, data_dir: str, paper_id: str = str(defaults.PAPER_ID)) -> DataFrame:
+    """Token scores and the size of the imported abstract lines, which stay open to SQL questions."""
+    return explore_corpus(spark, *job_paths(spark, data_dir, "import_lines"), paper_id)

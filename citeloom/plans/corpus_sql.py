@@ -1,6 +1,7 @@
 """The results of the corpus plans, stated in DuckDB SQL."""
 
 from citeloom.plans.common_sql import statement
+from citeloom.plans.imports_sql import ABSTRACT_TOKEN_LISTS
 
 CORPUS = "corpus AS (SELECT * FROM abstracts)"
 
@@ -95,3 +96,11 @@ CORPUS_SUMMARY = statement(
 )
 
 ABSTRACT_LOOKUP = f"SELECT paper_id, added_at, {_TOKENS} AS tokens FROM abstracts WHERE paper_id = 6"
+
+TEXT_CORPUS_EXPLORATION = f"""
+    WITH lists AS ({ABSTRACT_TOKEN_LISTS}),
+    counts AS (
+        SELECT paper_id, token, count(*) AS tf FROM (SELECT paper_id, unnest(tokens) AS token FROM lists) GROUP BY ALL),
+    sizes AS (SELECT (SELECT count(*) FROM lists) AS n_rows, count(DISTINCT token) AS vocabulary FROM counts)
+    SELECT paper_id, token, tf, df, tf * log10((n_rows + 1) / (df + 1)) AS tf_idf, n_rows, vocabulary
+    FROM (SELECT *, count(*) OVER (PARTITION BY token) AS df FROM counts), sizes"""

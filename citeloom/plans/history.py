@@ -42,7 +42,7 @@ def recommend_by_history(
     ``citations`` is a table or edge-list files. ``reverse`` follows citations backwards, which finds
     recent work instead of classics.
     """
-    edges = read_edges(spark, citations)
+    edges = read_edges(spark, citations, output)
     edges = graph.reverse(edges) if reverse else edges
     read = _history_table(spark, history)
     papers = materialize(by_history.recommend(edges, read, threshold=threshold, unread_only=unread_only))

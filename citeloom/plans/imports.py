@@ -6,42 +6,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citeloom.functions import formats
 from citeloom.operators import graph, interchange, keyword_index
+from citeloom.operators.ordering import number_rows
 from citeloom.plans.loaders import job_paths
 from citeloom.sources import sinks
+from citeloom.sources.files import holds_parquet
 from citeloom.sources.inputs import read_import_lines
-from citeloom.sources.tables import table_path
-
-
-def _load(
-    spark: SparkSession, lines: str, layout: str, parse: Callable[[DataFrame], interchange.Parsed], output: str
-) -> DataFrame:
-    rows, rejects = parse(read_import_lines(spark, lines, layout))
+from citeloom.sources.tables import InputError, read_table, spread, table_path
+from citeloom.sources.text_files import read_numbered_lines
+
+
+def validate_inputs(spark: SparkSession, lines: str, output: str, layout: str | None = None) -> DataFrame:
+    """Account for every line of each layout as skipped, valid or malformed, and say whether a job would accept it.
+
+    Text files need their ``layout``: edges, adjacency, abstracts or index. Their lines get ids from 1 on.
+    """
+    if holds_parquet(spark, lines):
+        rows = read_table(spark, lines, "import_lines")
+    elif layout:
+        numbered = number_rows(read_numbered_lines(spark, lines), ["file_id", "line_no"], "line_id")
+        rows = numbered.withColumn("layout", F.lit(layout))
+    else:
+        raise InputError(f"{lines}: text files need a layout")
+    judged, is_malformed = interchange.judge(spread(rows)), F.col("reason") != interchange.SKIPPED
+    sinks.write_table(judged.where(is_malformed), f"{output}/quarantine")
+    first_malformed = F.min(F.when(is_malformed, F.col("line_id"))).alias("first_malformed_id")
+    counts = judged.groupBy("layout").agg(*interchange.line_counts(), first_malformed)
+    return counts.withColumn("accepted", F.col("n_valid") > 0)
+
+
+def _load(spark: SparkSession, lines: str, layout: str, output: str) -> DataFrame:
+    rows, rejects = interchange.LAYOUTS[layout](read_import_lines(spark, lines, layout))
     sinks.write_table(rejects, f"{output}/quarantine")
     return rows
 
 
 def load_edge_list(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Load ``src dst`` lines into the typed table ``edges/``, and return the pairs with their repeats."""
-    edges = _load(spark, lines, "edges", interchange.parse_edges, output)
+    edges = _load(spark, lines, "edges", output)
     return graph.counted_edges(sinks.save_table(edges, f"{output}/edges"))
 
 
 def load_adjacency(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Convert ``id ref ref`` lines into ``src dst`` lines in ``edges/``, and return the pairs with their repeats."""
-    edges = _load(spark, lines, "adjacency", interchange.parse_adjacency, output)
+    edges = _load(spark, lines, "adjacency", output)
     sinks.write_lines(edges, formats.edge_line(), f"{output}/edges")
     return graph.counted_edges(edges)
 
 
 def load_abstract_lines(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Load ``id###text`` lines into the typed table ``abstracts/``."""
-    abstracts = _load(spark, lines, "abstracts", interchange.parse_abstracts, output)
+    abstracts = _load(spark, lines, "abstracts", output)
     return sinks.save_table(abstracts, f"{output}/abstracts")
 
 
@@ -52,9 +71,9 @@ def load_token_lists(spark: SparkSession, lines: str) -> DataFrame:
 
 def load_term_index(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Unite index lines of both forms into the table ``postings/`` and ``term###id,id`` lines in ``index/``."""
-    listed = _load(spark, lines, "index", interchange.parse_index, output)
+    listed = _load(spark, lines, "index", output)
     postings = sinks.save_table(listed.distinct(), f"{output}/postings")
-    sinks.write_lines(keyword_index.posting_lines(postings), formats.index_line(), f"{output}/index")
+    sinks.write_lines(keyword_index.posting_lists(postings), formats.index_line(), f"{output}/index")
     return postings
 
 
@@ -81,3 +100,8 @@ def abstract_token_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_index_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct postings of the imported index lines."""
     return load_term_index(spark, *job_paths(spark, data_dir, "import_lines"))
+
+
+def job_input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each layout of the imported lines, how many are skipped, valid and malformed, and whether it is accepted."""
+    return validate_inputs(spark, *job_paths(spark, data_dir, "import_lines"))

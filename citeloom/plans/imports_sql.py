@@ -33,3 +33,21 @@ TERM_INDEX_LOAD = rf"""
         UNION ALL
         SELECT regexp_extract(line, '(?s)^\((.+),List\(({ID}(?:, {ID})*)\)\)$', ['term', 'ids']) FROM trimmed)
     SELECT DISTINCT part.term AS term, unnest(regexp_extract_all(part.ids, '[0-9]+'))::BIGINT AS paper_id FROM parts"""
+
+JOB_INPUT_VALIDATION = rf"""
+    WITH judged AS (
+        SELECT layout, line_id,
+               regexp_full_match(line, '{SPACE}*') OR layout = 'edges' AND starts_with(line, '#') AS is_skipped,
+               CASE layout
+                   WHEN 'edges' THEN regexp_full_match(line, '(?s){SPACE}*{ID}{SPACE}+{ID}({SPACE}.*)?')
+                   WHEN 'adjacency' THEN regexp_full_match(line, '{SPACE}*{ID}({SPACE}+{ID})*{SPACE}*')
+                   WHEN 'abstracts' THEN regexp_matches(line, '^{SPACE}*{ID}{SPACE}*###')
+                   WHEN 'index' THEN
+                       regexp_full_match(line, '(?s)(.+###{ID}(,{ID})*|\(.+,List\({ID}(, {ID})*\)\)){SPACE}*')
+                   ELSE false
+               END AS is_valid
+        FROM import_lines)
+    SELECT layout, count(*) AS n_lines, count(*) FILTER (is_skipped) AS n_skipped,
+           count(*) FILTER (is_valid) AS n_valid, n_lines - n_skipped - n_valid AS n_malformed,
+           min(line_id) FILTER (NOT is_skipped AND NOT is_valid) AS first_malformed_id, n_valid > 0 AS accepted
+    FROM judged GROUP BY layout"""

@@ -23,8 +23,8 @@ def recommend_by_keywords(
     Both inputs may be tables or text files. Empty keywords rank the whole graph. A word that the
     index lacks is ignored, or with ``strict`` lets nothing match.
     """
-    edges = read_edges(spark, citations)
-    ranks = by_keywords.rank_matches(edges, read_postings(spark, index), keywords, strict)
+    edges = read_edges(spark, citations, output)
+    ranks = by_keywords.rank_matches(edges, read_postings(spark, index, output), keywords, strict)
     sinks.write_ranking(ranks, f"{output}/ranking")
     return ranks
 

@@ -19,7 +19,7 @@ from citeloom.sources.tables import load_table
 
 def rank_graph(spark: SparkSession, citations: str, output: str, iterations: int = rank.ITERATIONS) -> DataFrame:
     """Rank every paper of a citation table or edge-list files, and write ``(id,rank)`` lines to ``ranking/``."""
-    edges = read_edges(spark, citations)
+    edges = read_edges(spark, citations, output)
     ranks = rank.rank_papers(edges, iterations=iterations)
     sinks.write_ranking(ranks, f"{output}/ranking")
     return ranks
@@ -32,10 +32,10 @@ def rank_graph_until_settled(
 
     Intermediate ranks are kept in ``progress/``, and a rerun on the same input goes on from there.
     """
-    edges = read_edges(spark, citations)
+    edges = read_edges(spark, citations, output)
     folder = f"{output}/progress/{files.fingerprint(spark, citations)}"
     saved = StoredTable(spark, folder, "paper_id bigint, rank double")
-    done = max((int(version.label) for version in saved.versions()), default=0)
+    done = max((int(version.label) for version in saved.live_versions()), default=0)
 
     def save(progress: rank.Progress) -> None:
         saved.replace(progress.ranks, label=str(done + progress.iterations))
@@ -95,9 +95,9 @@ def citation_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return connectivity.circles(graph.fold_repeats(load_edges(spark, data_dir)))
 
 
-def citation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Research communities found from citations alone, as related fields to recommend within."""
-    return communities.find_communities(load_citations(spark, data_dir))
+def citation_communities(spark: SparkSession, data_dir: str, tolerance: float = communities.TOLERANCE) -> DataFrame:
+    """Research communities from citations alone, refined while a step raises the modularity by ``tolerance``."""
+    return communities.find_communities(load_citations(spark, data_dir), tolerance)
 
 
 def cocited_papers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -1,14 +1,22 @@
-"""Job inputs, each accepted as Parquet files, as a stored table and as text files."""
+"""Job inputs, each accepted as Parquet files, as a stored table and as text files.
+
+Malformed lines of text files are counted and, given the job's ``output`` folder, kept with their
+reasons under ``rejected/LAYOUT/`` there. Text that has lines but no valid one is refused.
+"""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.operators import graph, interchange
-from citeloom.sources import text_files
+from citeloom.sources import sinks, text_files
 from citeloom.sources.files import holds_parquet
-from citeloom.sources.tables import conform, read_rows, read_table
+from citeloom.sources.tables import SCHEMAS, InputError, conform, read_rows, read_table
+
+log = logging.getLogger(__name__)
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
@@ -25,27 +33,42 @@ def read_import_lines(spark: SparkSession, path: str, layout: str) -> DataFrame:
     return text_files.read_lines(spark, path)
 
 
-def read_edges(spark: SparkSession, path: str) -> DataFrame:
-    """``(src, dst, n_edges)`` from a citation table or from the well-formed lines of ``src dst`` files.
+def _read_text(spark: SparkSession, path: str, layout: str, output: str | None) -> DataFrame:
+    """The rows of the valid lines of text files. Every line is accounted for, and none is dropped in silence."""
+    lines = text_files.read_lines(spark, path)
+    rows, rejects = interchange.LAYOUTS[layout](lines)
+    counts = lines.withColumn("reason", interchange.verdict(layout)).agg(*interchange.line_counts()).first()
+    if counts.n_malformed:
+        log.warning("%s: %d of %d lines are malformed", path, counts.n_malformed, counts.n_lines)
+    if output:
+        sinks.write_table(rejects if counts.n_malformed else rejects.limit(0), f"{output}/rejected/{layout}/quarantine")
+        sinks.write_report(spark, f"{output}/rejected/{layout}", counts.asDict())
+    if counts.n_lines and not counts.n_valid:
+        raise InputError(f"{path}: none of its {counts.n_lines} lines is valid in the layout '{layout}'")
+    return rows
+
+
+def read_edges(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """``(src, dst, n_edges)`` from a citation table or from ``src dst`` files.
 
     A table may count repeats in a column ``n_edges`` of its own, as a stored graph does.
     """
     if not holds_parquet(spark, path):
-        return graph.edge_rows(interchange.parse_edges(text_files.read_lines(spark, path)).rows)
+        return graph.edge_rows(_read_text(spark, path, "edges", output))
     rows = read_rows(spark, path)
     counted = rows if "n_edges" in rows.columns else rows.withColumn("n_edges", F.lit(1))
     return conform(counted, path, "src bigint, dst bigint, n_edges bigint").where("dst IS NOT NULL")
 
 
-def read_abstracts(spark: SparkSession, path: str) -> DataFrame:
-    """``(paper_id, text)`` from an abstract table or from the well-formed lines of ``id###text`` files."""
-    if holds_parquet(spark, path):
-        return read_table(spark, path, "abstracts", "paper_id", "text")
-    return interchange.parse_abstracts(text_files.read_lines(spark, path)).rows
+def read_abstracts(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """``(paper_id, text, added_at)`` from an abstract table or from ``id###text`` files. The time may be null."""
+    rows = read_rows(spark, path) if holds_parquet(spark, path) else _read_text(spark, path, "abstracts", output)
+    timed = rows if "added_at" in rows.columns else rows.withColumn("added_at", F.lit(None).cast("timestamp"))
+    return conform(timed, path, SCHEMAS["abstracts"])
 
 
-def read_postings(spark: SparkSession, path: str) -> DataFrame:
-    """``(term, paper_id)`` from a postings table or from the well-formed lines of index files."""
+def read_postings(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """``(term, paper_id)`` from a postings table or from index files."""
     if holds_parquet(spark, path):
         return read_table(spark, path, "term_postings")
-    return interchange.parse_index(text_files.read_lines(spark, path)).rows
+    return _read_text(spark, path, "index", output)

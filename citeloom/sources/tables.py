@@ -33,7 +33,11 @@ SCHEMAS = {
 _SELF_SPLITTING_BYTES = 64 << 20
 
 
-class SchemaError(ValueError):
+class InputError(ValueError):
+    """An input that a job refuses to work on."""
+
+
+class SchemaError(InputError):
     """An input lacks a column, or holds it with a type that cannot stand in for the declared one."""
 
 

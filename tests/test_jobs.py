@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import json
+import math
 from pathlib import Path
 
 import pytest
 
 from citeloom import cli
-from citeloom.operators import by_history, ids
+from citeloom.operators import by_history, by_keywords, ids, keyword_index
+from citeloom.plans import corpus, imports
 from citeloom.session import derived_session
 from citeloom.sources import inputs, text_files
 from tests import stops
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.samples import written_lines
 
 # A dump made up for the test: a count line, then three records.
@@ -159,3 +161,76 @@ def test_a_stopped_chain_goes_on_after_its_last_finished_stage(run, dump, output
     _text_file(dump, [*DUMP, "#%A"])
     run(*chain)
     assert written_lines(output / "recommendations") == ["(A,(0.0,4.0))"]
+
+
+def test_the_keyword_chain_writes_its_stages_and_restarts_after_the_last(run, dump, output, monkeypatch):
+    chain = ("run_keyword_chain", "--dump", dump, "--keywords", "unknown")
+    with monkeypatch.context() as patch, pytest.raises(stops.Stop):
+        patch.setattr(by_keywords, "rank_matches", stops.stop)
+        run(*chain)
+    assert all(any((output / stage).glob("*.parquet")) for stage in ("dictionary", "edges", "abstracts", "postings"))
+    monkeypatch.setattr(ids, "assign_ids", stops.stop)
+    monkeypatch.setattr(keyword_index, "build_postings", stops.stop)
+    run(*chain[:-1], "deep")
+    assert [line[:8] for line in written_lines(output / "ranking")] == ["(A,0.999", "(C,0.999"]
+
+
+def test_loaders_write_edge_lines_and_one_index_line_per_term(run, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(keyword_index, "ID_RANGE_BITS", 1)
+    run("load_adjacency", "--lines", _text_file(tmp_path / "adjacency.txt", ["1 2 3 2", "4"]))
+    assert sorted(written_lines(output / "edges")) == ["1 2", "1 2", "1 3"]
+    run("load_term_index", "--lines", _text_file(tmp_path / "index.txt", ["a###9,1", "(a,List(30, 9))", "b###2"]))
+    assert sorted(written_lines(output / "index")) == ["a###1,9,30", "b###2"]
+    run("build_keyword_index", "--abstracts", _text_file(tmp_path / "abstracts.txt", ["30###a", "1###a", "9###a"]))
+    assert written_lines(output / "index") == ["a###1,9,30"]
+    assert written_lines(output / "index_tuples") == ["(a,List(1, 9, 30))"]
+
+
+@pytest.mark.parametrize(
+    "command, layout, good",
+    [
+        (["rank_graph", "--iterations", 1, "--citations"], "edges", "1 2"),
+        (["recommend_by_history", "--history", 1, "--citations"], "edges", "1 2"),
+        (["build_keyword_index", "--abstracts"], "abstracts", "1###text"),
+    ],
+)
+def test_jobs_account_for_malformed_lines_and_refuse_useless_input(spark, run, output, capsys, command, layout, good):
+    with pytest.raises(SystemExit, match="1"):
+        run(*command, _text_file(output.parent / "commas.txt", ["1,2", "2,3"]))
+    assert "none of its 2 lines is valid" in capsys.readouterr().err
+    run(*command, _text_file(output.parent / "mixed.txt", [good, "", "1,2"]))
+    rejected = output / "rejected" / layout
+    assert_rows(spark.read.parquet(f"{rejected}/quarantine").select("line"), [("1,2",)])
+    counts = json.loads((rejected / "report.json").read_text())
+    assert counts == {"n_lines": 3, "n_skipped": 1, "n_valid": 1, "n_malformed": 1}
+
+
+def test_text_files_are_validated_under_a_given_layout(spark, tmp_path, output):
+    lines = str(_text_file(tmp_path / "lines.txt", ["# comment", "1 2", "1 x", " "]))
+    assert_rows(imports.validate_inputs(spark, lines, str(output), "csv"), [("csv", 4, 1, 0, 3, 1, False)])
+    assert_rows(imports.validate_inputs(spark, lines, str(output), "edges"), [("edges", 4, 2, 1, 1, 3, True)])
+    assert_rows(spark.read.parquet(f"{output}/quarantine").select("line", "reason"), [("1 x", "bad_id")])
+
+
+def test_text_files_are_explored_like_a_table(spark, table, tmp_path):
+    texts, session = [(1, "Deep deep nets"), (2, "deep 3D"), (2, "")], spark.newSession()
+    table("paper_id bigint, text string", texts).write.parquet(str(tmp_path / "table"))
+    _text_file(tmp_path / "text", [f"{paper}###{text}" for paper, text in texts])
+    for job in (corpus.score_tokens, corpus.summarise_tokens, lambda *given: corpus.look_up_tokens(*given, paper_id=2)):
+        from_text, from_table = (rows_of(job(session, str(tmp_path / form))) for form in ("text", "table"))
+        assert from_text and from_text == from_table
+
+
+def test_an_explored_corpus_answers_questions_without_its_text(spark, tmp_path, output):
+    lines = _text_file(tmp_path / "lines.txt", ["A-1###Deep deep", "02###deep nets", "3###", "!"])
+    session, token_lists = spark.newSession(), [("A-1", ["deep"] * 2), ("02", ["deep", "nets"]), ("3", [])]
+    assert_rows(imports.load_token_lists(spark, str(lines)), token_lists)
+    scores = corpus.explore_corpus(session, str(lines), str(output), paper_id="02")
+    lines.write_text("")
+    rare, common = math.log10(4 / 2), math.log10(4 / 3)
+    expected = [("02", "nets", 1, 1, rare), ("A-1", "deep", 2, 2, 2 * common), ("02", "deep", 1, 2, common)]
+    assert_rows(scores, [(*row, 3, 2) for row in expected])
+    assert_rows(session.sql("SELECT * FROM imported_document_frequencies"), [("deep", 2), ("nets", 1)])
+    report = json.loads((output / "report.json").read_text())
+    assert report["tokens"] == [["deep", "nets"]]
+    assert [(row["paper_id"], row["token"]) for row in report["highest_scores"]] == [row[:2] for row in expected]
