@@ -28,12 +28,12 @@ def sql_table(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def _tuples(table: pa.Table) -> list[tuple]:
+def tuples_of(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
-    return _tuples(sql_table(data_dir, sql))
+    return tuples_of(sql_table(data_dir, sql))
 
 
 def _order(row: tuple) -> tuple:
@@ -43,7 +43,7 @@ def _order(row: tuple) -> tuple:
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, in an order that does not depend on the partitions."""
-    return sorted(_tuples(frame.toArrow()), key=_order)
+    return sorted(tuples_of(frame.toArrow()), key=_order)
 
 
 def _same(left: object, right: object) -> bool:
@@ -75,4 +75,4 @@ def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, sql: str) ->
     found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     expected = sql_table(data_dir, sql)
     assert _columns(found) == _columns(expected), f"{_columns(found)} != {_columns(expected)}"
-    assert_rows(_tuples(found), _tuples(expected))
+    assert_rows(tuples_of(found), tuples_of(expected))

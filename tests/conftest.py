@@ -34,6 +34,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def supplied_dir() -> str:
     """The supplied bibliography of 2,500 papers."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -65,5 +67,5 @@ def run_ahead(request) -> Iterator[Callable[[Callable], dict[str, Future]]]:
     """Starts ``work(name)`` for the ``name`` of every selected test of a class. Small queries leave most cores idle."""
     names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
     pool = ThreadPoolExecutor(6)
-    yield lambda work: {name: pool.submit(work, name) for name in names}
+    yield lambda work: {name: pool.submit(work, name) for name in dict.fromkeys(names)}
     pool.shutdown(cancel_futures=True)

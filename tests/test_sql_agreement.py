@@ -1,17 +1,21 @@
-"""Every query returns what its DuckDB statement says, on ordinary, odd and empty tables."""
+"""Every query returns what its DuckDB statement says, on ordinary and odd tables, and what plain Python says."""
 
 from __future__ import annotations
 
+import json
+from statistics import fmean
+
 import pytest
 
 from citeloom.operators import by_history, cocitation, dump, evaluation, ordering, pieces, pinned, tfidf, unread
-from tests.compare import assert_matches_sql
+from tests.by_hand import ByHand
+from tests.compare import assert_matches_sql, assert_rows, rows_of, tuples_of
 from tests.statements import QUERIES, STATEMENTS
 
 # With these limits, the odd tables take the paths that are meant for huge tables and hot keys.
 TINY_LIMITS = {
-    by_history: {"HUB_REFERENCES": 4, "MAX_HUBS": 5},
-    cocitation: {"SHORT_LIST": 3},
+    by_history: {"HUB_REFERENCES": 4},
+    cocitation: {"SHORT_LIST": 3, "_BLOCK_LISTS": 4, "_LEAST_SAVING": 1.5},
     dump: {"BLOCK_LINES": 3},
     evaluation: {"MIN_BLOCK": 4},
     ordering: {"MAX_GROUP_ROWS": 6, "_MAP_SIDE_LIMIT": 6},
@@ -66,6 +70,15 @@ class TestOddTables:
         assert results[name].result().num_rows > 0
         assert_matches_sql(results[name].result(), odd_dir, STATEMENTS[name])
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def by_hand(cls, spark, odd_dir):
+        return ByHand(odd_dir, lambda name: rows_of(QUERIES[name](spark, odd_dir)))
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_matches_plain_python(self, results, by_hand, name):
+        assert_rows(tuples_of(results[name].result()), getattr(by_hand, name)())
+
 
 class TestPathsForHugeTables:
     @pytest.fixture(scope="class")
@@ -94,3 +107,16 @@ class TestEmptyTables:
             assert_matches_sql(results[name].result(), empty_dir, STATEMENTS[name])
         else:
             assert results[name].result().num_rows == 0
+
+
+def test_reports_summarise_the_results(spark, odd_dir, tmp_path):
+    def run(name: str) -> tuple[list[dict], dict]:
+        rows = QUERIES[name](spark, odd_dir, output=str(tmp_path)).toArrow().to_pylist()
+        return rows, json.loads((tmp_path / "report.json").read_text())
+
+    rows, report = run("smoothed_tfidf")
+    rows.sort(key=lambda row: (-row["tf_idf"], row["paper_id"], row["token"]))
+    assert report["highest_scores"] == rows[:20]
+    rows, report = run("keyword_experiment")
+    means = {f"mean_{name}": fmean(row[name] for row in rows) for name in ("inversions", "rank_distance")}
+    assert report == pytest.approx({"n_requests": len(rows), **means})
