@@ -1,8 +1,8 @@
 """Terms that are used alike, to widen keyword requests that match few papers.
 
-A term is described by the keywords of the papers it occurs in, weighted by how much more often
-they meet it than chance would have it. Terms with similar descriptions are used alike, whether or
-not they ever stand in the same abstract.
+A term is described by the keywords under which the papers that it occurs in are indexed, weighted
+by how much more often they meet it than chance would have it. Terms with similar descriptions are
+used alike, whether or not they ever stand in the same abstract.
 """
 
 from __future__ import annotations

@@ -46,7 +46,7 @@ def test_terms_are_related_by_their_contexts_without_ever_meeting(table):
 def test_every_context_of_a_term_counts(table):
     contexts = [f"context{first}{second}" for first in "abcdef" for second in "abcdef"]
     uses = [("asked", context) for context in contexts] + [("half", context) for context in contexts[::2]]
-    texts = [*map(" ".join, uses), *["other thing"] * 200]
+    texts = [*map(" ".join, uses * 2), *["other thing"] * 200]
     requests = table("keywords string", [("asked",)])
     widened = related_terms.widen_requests(table(ABSTRACTS, enumerate(texts)), requests, k=1, enough=99)
     ((related, cosine),) = rows_of(widened.select("related_term", "similarity"))
