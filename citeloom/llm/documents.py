@@ -53,6 +53,12 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
+    """Add fields of a ``struct``, which is computed once, in place of any columns of the same names."""
+    whole = free_name(rows, "whole")
+    return rows.withColumn(whole, struct).withColumns({name: F.col(whole)[name] for name in names}).drop(whole)
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``(doc_id, text)`` of the rows that have an id."""
     apply_defaults(docs.sparkSession)

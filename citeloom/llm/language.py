@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.llm.arrays import bounds_of, owners, ranges, unpack
-from citeloom.llm.documents import free_name
+from citeloom.llm.documents import with_fields
 from citeloom.llm.gru import PADDING, Network, label_probabilities, train
 from citeloom.llm.training import sample_per_label, uniform
 
@@ -84,10 +84,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         by_name = pa.MapArray.from_arrays(bounds_of(widths), names.take(ranges(0, widths)), pooled.ravel())
         return pa.StructArray.from_arrays([names.take(best), scores, by_name], ["lang_pred", "score", "lang_scores"])
 
-    verdict = free_name(docs, "verdict")
-    judged = docs.withColumn(verdict, judge(F.col("text").cast("string")))
-    fields = {name: F.col(verdict)[name] for name in ("lang_pred", "score", "lang_scores")}
-    return judged.withColumns(fields).drop(verdict)
+    return with_fields(docs, judge(F.col("text").cast("string")), "lang_pred", "score", "lang_scores")
 
 
 def keep_identified(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.llm.arrays import owners, reduce_lists, run_bounds, sort_lists
-from citeloom.llm.documents import column, free_name
+from citeloom.llm.documents import column, free_name, with_fields
 from citeloom.llm.training import uniform
 from citeloom.llm.words import split_words, word_hashes
 from citeloom.sources.scratch import advance, materialize
@@ -53,9 +53,7 @@ def with_tokens_and_topic(docs: DataFrame, n_topics: int = 8) -> DataFrame:
         topics = pa.array((best & 0xFFFFFFFF) % n_topics, pa.int32(), mask=best == 0)
         return pa.StructArray.from_arrays([np.diff(words.bounds), topics], ["n_tokens", "topic"])
 
-    found = free_name(docs, "found")
-    described = docs.withColumn(found, describe(F.col("text").cast("string")))
-    return described.withColumns({name: F.col(found)[name] for name in ("n_tokens", "topic")}).drop(found)
+    return with_fields(docs, describe(F.col("text").cast("string")), "n_tokens", "topic")
 
 
 def sample_mixture(

@@ -2,36 +2,37 @@
 
 One zstandard dictionary is built from good text and one from bad. A text compresses better with
 the dictionary that it resembles. The difference in size per byte of text is its *margin*, which
-Platt scaling turns into the probability that the text is good.
+isotonic regression turns into the probability that the text is good.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.llm.documents import identified_texts
+from citeloom.llm.documents import identified_texts, one_row_per_id, with_fields
 from citeloom.llm.training import sample_per_label, uniform
 from citeloom.sources.scratch import materialize, release
 
 _LEVEL = 3
 
-# Added to a text's length, so that a few bytes saved on a tiny text count as weak evidence.
-_PRIOR_BYTES = 200
+# Texts are compressed piece by piece. In one go, a long text would soon draw on itself instead of the dictionary.
+_PIECE_BYTES = 1024
 
 
 class QualityModel(NamedTuple):
-    """The two dictionaries, and the line that maps a margin to the log odds of good quality."""
+    """The two dictionaries, and the rising margins and probabilities between which scores are interpolated."""
 
     bad: bytes
     good: bytes
-    slope: float
-    intercept: float
+    margins: np.ndarray
+    probabilities: np.ndarray
 
 
 def fit_quality_model(
@@ -47,11 +48,11 @@ def fit_quality_model(
     The fit uses a bounded sample of at most ``docs_per_label`` documents of each label. Two thirds
     give a passage of ``chars_per_doc`` characters to a dictionary. The others, which no dictionary
     has seen, calibrate the score on their whole texts, weighted back to the labels' true shares.
-    Null and other labels are ignored. Without any, every text will score 0.5.
+    Null and other labels are ignored, and an id counts once. Without labels, every text will score 0.5.
     """
     known = labels.where("quality IN (0, 1)").selectExpr("doc_id", "quality AS label").distinct()
     drawn = materialize(sample_per_label(known, uniform("doc_id", seed=seed), docs_per_label))
-    sample = materialize(identified_texts(docs).join(F.broadcast(drawn), "doc_id"))
+    sample = materialize(one_row_per_id(identified_texts(docs).join(F.broadcast(drawn), "doc_id")))
     calibrates = F.col("rk") % 3 == 0
     start = uniform("doc_id", seed=seed + 1) * F.greatest(F.length("text") - chars_per_doc, F.lit(0))
     passage = F.col("text").substr(start.cast("int") + 1, F.lit(chars_per_doc)).cast("binary")
@@ -60,9 +61,10 @@ def fit_quality_model(
         _dictionary([bytes(text) for label, _, text in passages if label == wanted], dictionary_bytes)
         for wanted in (0, 1)
     )
-    margins = sorted(sample.where(calibrates).select(_margin("text", bad, good), "label", "n_rows").collect())
+    uncalibrated = QualityModel(bad, good, np.zeros(1), np.full(1, 0.5))
+    measured = score_quality(sample.where(calibrates), uncalibrated).select("margin", "label", "n_rows").collect()
     release(drawn, sample)
-    return QualityModel(bad, good, *platt_scaling(*np.array(margins, float).reshape(-1, 3).T))
+    return QualityModel(bad, good, *isotonic_fit(*np.array(measured, float).T)) if measured else uncalibrated
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -71,48 +73,55 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Every row is judged by its whole ``text`` alone, so repeated rows and null ids need no care. A
     null or empty text has margin 0. Existing columns of these two names are replaced.
     """
-    measured = docs.withColumn("margin", _margin("text", model.bad, model.good))
-    return measured.withColumn("score", 1 / (1 + F.exp(-model.slope * F.col("margin") - model.intercept)))
+
+    @F.arrow_udf("margin double, score double")
+    def judge(texts: pa.Array) -> pa.Array:
+        contents = texts.fill_null(b"").to_pylist()
+        saved = _compressed_sizes(contents, model.bad) - _compressed_sizes(contents, model.good)
+        margins = saved / np.array([len(content) or 1 for content in contents])
+        scores = np.interp(margins, model.margins, model.probabilities)
+        return pa.StructArray.from_arrays([margins, scores], ["margin", "score"])
+
+    return with_fields(docs, judge(F.col("text").cast("binary")), "margin", "score")
+
+
+def _pieces(content: bytes) -> list[bytes]:
+    return [content[start : start + _PIECE_BYTES] for start in range(0, len(content), _PIECE_BYTES)]
 
 
 def _dictionary(passages: list[bytes], size: int) -> bytes:
+    pieces = [piece for passage in passages for piece in _pieces(passage)]
     try:
-        return zstandard.train_dictionary(size, passages, k=200, d=8, level=_LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, pieces, k=50, d=8, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
-        # Too few passages to choose from: then they are the dictionary.
-        return b"".join(passages)[:size]
-
-
-def _margin(text: str, bad: bytes, good: bytes) -> Column:
-    @F.arrow_udf("double")
-    def margin(texts: pa.Array) -> pa.Array:
-        contents, sizes = texts.fill_null(b"").to_pylist(), []
-        for dictionary in map(zstandard.ZstdCompressionDict, (bad, good)):
-            compressor = zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False, write_dict_id=False)
-            sizes.append(np.array([len(compressor.compress(content)) for content in contents], float))
-        return pa.array((sizes[0] - sizes[1]) / (np.array([len(content) for content in contents]) + _PRIOR_BYTES))
-
-    return margin(F.col(text).cast("binary"))
-
-
-def platt_scaling(margins: np.ndarray, labels: np.ndarray, label_sizes: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of a logistic fit (Platt, 1999) to a sample whose labels have the given true sizes."""
-    if not len(margins):
-        return 0.0, 0.0
-    n_alike = np.where(labels == 1, labels.sum(), len(labels) - labels.sum())
-    weights = label_sizes / n_alike
-    targets = np.where(labels == 1, n_alike + 1, 1) / (n_alike + 2)
-    features = np.column_stack([margins, np.ones(len(margins))])
-
-    def loss(line: np.ndarray) -> float:
-        return weights @ (np.logaddexp(0, features @ line) - targets * (features @ line))
-
-    line = np.zeros(2)
-    while True:
-        predicted = (1 + np.tanh(features @ line / 2)) / 2
-        curvature = (features.T * (weights * predicted * (1 - predicted))) @ features
-        step = np.linalg.lstsq(curvature, features.T @ (weights * (targets - predicted)))[0]
-        better = min((line + step / 2**halvings for halvings in range(12)), key=loss)
-        if loss(better) >= loss(line) * (1 - 1e-10):
-            return float(line[0]), float(line[1])
-        line = better
+        # Too few pieces to choose from: then they are the dictionary.
+        return b"".join(pieces)[:size]
+
+
+def _compressed_sizes(contents: list[bytes], dictionary: bytes) -> np.ndarray:
+    compress = zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False).compress
+    return np.array([sum(len(compress(piece)) for piece in _pieces(content)) for content in contents], float)
+
+
+def isotonic_fit(margins: np.ndarray, labels: np.ndarray, label_sizes: np.ndarray) -> np.ndarray:
+    """Rising margins and their probabilities, for a sample whose labels have the given true sizes.
+
+    Neighbours are pooled until the share of good texts rises from each pool to the next. Half a
+    vote for either label keeps small pools from claiming certainty.
+    """
+    order = np.lexsort((-labels, margins))
+    margins, labels = margins[order], labels[order]
+    weights = label_sizes[order] / np.where(labels == 1, labels.sum(), len(labels) - labels.sum())
+    total, good = (np.concatenate([[0], np.cumsum(values)]) for values in (weights, weights * labels))
+
+    def share(start: int, end: int) -> float:
+        return (good[end] - good[start]) / (total[end] - total[start])
+
+    bounds = [0]
+    for end in range(1, len(margins) + 1):
+        while len(bounds) > 1 and share(bounds[-2], bounds[-1]) > share(bounds[-1], end) - 1e-9:
+            bounds.pop()
+        bounds.append(end)
+    ends = [margins[place] for start, end in pairwise(bounds) for place in (start, end - 1)]
+    shares = [(share(start, end) * (end - start) + 0.5) / (end - start + 1) for start, end in pairwise(bounds)]
+    return np.stack([ends, np.maximum.accumulate(shares).repeat(2)])

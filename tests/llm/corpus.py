@@ -10,7 +10,7 @@ from collections.abc import Iterable
 DOCS = "doc_id bigint, text string"
 
 # Extra columns named like the operators' working and result columns.
-CLASHING = "block shard size place lines removed words item cell chance found verdict row key_0 a.b".split()
+CLASHING = "block shard size place lines removed words item cell chance whole margin row key_0 a.b".split()
 
 ODD_TEXTS = [None, None, "", " \t\n", "one", "ONE", "one  two", "one\x0btwo\n", "É", "é", "a\xa0b", "\0", "x" * 70_000]
 

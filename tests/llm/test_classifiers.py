@@ -96,4 +96,5 @@ def test_quality_with_no_labels_or_one_kind(cluttered, labels, low, high):
 def test_calibration_undoes_the_balancing_of_the_sample():
     labels = np.repeat([0, 1], 20_000)
     margins = np.random.default_rng(5).normal(2 * labels - 1)
-    assert quality.platt_scaling(margins, labels, np.where(labels, 9e6, 1e6)) == pytest.approx((2, np.log(9)), abs=0.08)
+    curve, points = quality.isotonic_fit(margins, labels, np.where(labels, 9e6, 1e6)), np.linspace(-2, 1, 7)
+    assert np.interp(points, *curve) == pytest.approx(1 / (1 + np.exp(-2 * points) / 9), abs=0.06)
