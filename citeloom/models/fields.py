@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators import tfidf
 from citeloom.operators.ordering import top_k
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize, tidy
 
 # How much of a field's term distribution is the corpus's own. Heavy smoothing lets a term speak for
 # a field only if it is clearly more common there, which also absorbs wrongly labelled papers.
@@ -43,6 +43,7 @@ def predict(model: DataFrame, paper_terms: DataFrame) -> DataFrame:
     return best.selectExpr("paper_id", "field AS predicted_field")
 
 
+@tidy
 def classify(abstracts: DataFrame, labels: DataFrame, unlabelled: DataFrame) -> DataFrame:
     """``unlabelled`` with a ``predicted_field`` learned from ``labels``; without evidence, the commonest field."""
 

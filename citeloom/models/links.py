@@ -11,7 +11,7 @@ from citeloom.models.logistic import fit_probability
 from citeloom.operators import graph
 from citeloom.operators.by_history import find_hubs
 from citeloom.operators.ordering import top_k
-from citeloom.sources.scratch import materialize, release
+from citeloom.sources.scratch import materialize, release, tidy
 from citeloom.sources.tables import spread
 
 
@@ -105,6 +105,7 @@ def _described_nominations(
     )
 
 
+@tidy
 def suggest_references(
     known: DataFrame, papers: DataFrame, keywords: DataFrame, k: int, seed: int, leaders: Leaders = DEFAULT_LEADERS
 ) -> DataFrame:

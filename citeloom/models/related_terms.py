@@ -14,7 +14,7 @@ from citeloom.functions.text import terms
 from citeloom.operators import matching, tfidf
 from citeloom.operators.similarity import nearest_neighbours
 from citeloom.session import side_by_side
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize, tidy
 
 
 def _usage_vectors(uses: DataFrame, keywords: DataFrame, width: int) -> DataFrame:
@@ -36,6 +36,7 @@ def _usage_vectors(uses: DataFrame, keywords: DataFrame, width: int) -> DataFram
     return folded.agg(F.sum(weight).alias("weight"))
 
 
+@tidy
 def widen_requests(
     abstracts: DataFrame, requests: DataFrame, k: int, enough: int, width: int = 4096, quality: float = 0.7
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citeloom.operators.cocitation import top_cocited
 from citeloom.operators.ordering import top_k
 from citeloom.operators.unread import most_popular_unread
-from citeloom.sources.scratch import materialize, release
+from citeloom.sources.scratch import materialize, release, tidy
 from citeloom.sources.tables import spread
 
 _DEEPENING = 4
@@ -48,6 +48,7 @@ def _voted_lists(voters: DataFrame, histories: DataFrame, popularity: DataFrame,
     return lists.join(has_more, "reader_id", "left_anti").unionByName(deeper)
 
 
+@tidy
 def recommend(histories: DataFrame, k: int, neighbours: int = 20) -> DataFrame:
     """``(reader_id, rk, paper_id, score)``: ``k`` unread papers per reader of the materialized ``histories``.
 

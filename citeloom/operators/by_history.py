@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from citeloom.operators import graph
 from citeloom.operators.ordering import top_k
 from citeloom.operators.unread import first_unread, most_popular_unread, outside_history
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize, tidy
 
 LIST_LENGTH = 5
 
@@ -141,6 +141,7 @@ def _weigh_around_hubs(
     return either.agg(F.max("referred").alias("referred"), F.max("support").alias("support"))
 
 
+@tidy
 def cold_start(edges: DataFrame, histories: DataFrame, readers: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The ``k`` most cited unread papers for those ``readers`` to whom their history recommends nothing."""
     cold = materialize(readers.join(recommend_to_readers(edges, histories, k=1), "reader_id", "left_anti"))

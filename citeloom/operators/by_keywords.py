@@ -11,7 +11,7 @@ from citeloom.operators import graph, matching, rank
 from citeloom.operators.ordering import top_papers
 from citeloom.operators.unread import first_unread, unread_when_asked
 from citeloom.session import side_by_side
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize, tidy
 from citeloom.sources.tables import spread
 
 LIST_LENGTH = 8
@@ -20,8 +20,12 @@ LIST_LENGTH = 8
 _WHOLE_GRAPH = ","
 
 
+@tidy
 def rank_matches(edges: DataFrame, postings: DataFrame, keywords: str, strict: bool = False) -> DataFrame:
-    """``(paper_id, rank)`` of the matching papers that are in the graph. No keywords rank the whole graph."""
+    """``(paper_id, rank)`` of the matching papers that are in the graph. No keywords rank the whole graph.
+
+    Most queries match few papers, so the subgraph is measured before it is given a distributed loop.
+    """
     if not keywords:
         return rank.rank_papers(edges)
     matches = materialize(matching.matching_papers(postings, keywords, strict))
@@ -29,8 +33,9 @@ def rank_matches(edges: DataFrame, postings: DataFrame, keywords: str, strict: b
     for end in ("src", "dst"):
         matched = edges.join(graph.at_end(matches, end, match="paper_id"), end, "left")
         edges = matched.withColumn(end, F.col("match")).drop("match")
-    touching = materialize(edges.where("src IS NOT NULL OR dst IS NOT NULL"))
-    return rank.rank_papers(touching.dropna(), graph.vertices(touching).dropna())
+    touching = materialize(edges.where("src IS NOT NULL OR dst IS NOT NULL").withColumn("query", F.lit(0)))
+    members = graph.vertices(touching, ["query"]).dropna()
+    return materialize(rank.rank_subgraphs(touching.dropna(), members, "query").drop("query"))
 
 
 def rank_groups(edges: DataFrame, members: DataFrame, by: str) -> DataFrame:
@@ -65,6 +70,7 @@ def _rank_requests(
     return answerable, ranks if whole_graph is None else ranks.unionByName(whole_graph)
 
 
+@tidy
 def answer_requests(requests: DataFrame, postings: DataFrame, edges: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The ``k`` best papers for every ``(request_id, keywords)``. Null or empty keywords match every paper."""
     requests = requests.select("request_id", "keywords")
@@ -72,6 +78,7 @@ def answer_requests(requests: DataFrame, postings: DataFrame, edges: DataFrame,
     return asked.join(lists, "query").select("request_id", "rk", "paper_id", "rank")
 
 
+@tidy
 def answer_requests_unread(
     requests: DataFrame, postings: DataFrame, edges: DataFrame, reads: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from citeloom.operators import graph
 from citeloom.operators.ordering import number_rows, top_k, top_partners
 from citeloom.operators.running import Running, sum_so_far, with_running, xor_so_far
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize, tidy
 from citeloom.sources.tables import spread
 
 # The longest reference list that is expanded in one piece, and about the size of a longer one's tiles.
@@ -115,6 +115,7 @@ def _pair_up(entries: DataFrame, partners: DataFrame) -> DataFrame:
     return entries.selectExpr("src", "dst AS paper_id").join(partners.selectExpr("src", "dst AS other_id"), "src")
 
 
+@tidy
 def top_cocited(pairs: DataFrame, k: int) -> DataFrame:
     """For every paper, the ``k`` others with most common citers as ``rk``, ties to the smaller id. Exact.
 
@@ -140,6 +141,7 @@ def _frequent_pairs(entries: DataFrame, min_support: int) -> DataFrame:
     return counts.where(F.col("n_citers") >= min_support)
 
 
+@tidy
 def frequent_sets(pairs: DataFrame, min_support: int) -> DataFrame:
     """``(paper_ids, n_citers)`` for every two or three papers that at least ``min_support`` papers cite in full.
 

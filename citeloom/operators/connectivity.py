@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators import graph, pieces
 from citeloom.operators.pinned import PinnedEdges
-from citeloom.sources.scratch import advance, materialize, release
+from citeloom.sources.scratch import advance, materialize, release, tidy
 
 # How many propagation steps run as one Spark job before the loop checks whether it is done.
 STEPS_PER_CHECK = 8
@@ -151,6 +151,7 @@ def _first_reaching(pairs: DataFrame, seed: int) -> DataFrame:
     return materialize(labels.groupBy("paper_id").agg(*sides))
 
 
+@tidy
 def strong_components(pairs: DataFrame) -> DataFrame:
     """``(paper_id, label)``, with one label for papers that all reach each other; lone papers may be left out.
 
@@ -200,6 +201,7 @@ def _label_in_tasks(bundles: GroupedData) -> DataFrame:
     return bundles.applyInArrow(label, "paper_id bigint, label bigint")
 
 
+@tidy
 def circles(edges: DataFrame) -> DataFrame:
     """``(paper_id, group_id, n_papers, is_closed)`` for the papers on a circle of distinct ``(src, dst)`` pairs.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.ordering import top_k
-from citeloom.sources.scratch import materialize
+from citeloom.sources.scratch import materialize, tidy
 
 _FIRST_DEPTH_FACTOR = 4
 _DEEPENING = 8
@@ -62,6 +62,7 @@ def unread_when_asked(reads: DataFrame) -> UnreadOffers:
     return offers
 
 
+@tidy
 def first_unread(
     askers: DataFrame, asker: str, best: Callable[[int], DataFrame], unread: UnreadOffers, k: int
 ) -> DataFrame:

@@ -31,7 +31,7 @@ def relabel_dump(spark: SparkSession, dump: str, output: str) -> DataFrame:
     """Write a slimmer dump with integer ids to ``dump/``, in line order, and its ``dictionary/``."""
     lines = read_dump(spark, dump)
     dictionary = ids.assign_ids(lines)
-    relabelled = materialize(ids.relabel_lines(lines, dictionary))
+    relabelled = ids.relabel_lines(lines, dictionary)
     write_dictionary(dictionary, f"{output}/dictionary")
     sinks.write_dump(relabelled, f"{output}/dump")
     return relabelled

@@ -38,6 +38,11 @@ def input_size(rows: DataFrame, max_files: int) -> int | None:
     return sum(total_size(rows.sparkSession, unquote(uri)) for uri in uris) if 0 < len(uris) <= max_files else None
 
 
+def input_listing(rows: DataFrame) -> str:
+    """The paths of all files behind ``rows`` as one text, which takes a single call however many there are."""
+    return rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.arrayToString(rows._jdf.inputFiles())
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside ``folder``; none if it does not exist."""
     file_system, location = locate(spark, folder)

@@ -13,6 +13,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,8 @@ from citeloom.sources import files
 # Spark decides on broadcasts by file size, and dictionary encoding could make a huge table look tiny.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_Arguments = ParamSpec("_Arguments")
+
 _run_folders: dict[str, str] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
@@ -104,6 +108,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             _remove(spark, path)
 
 
+def tidy(operator: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make an operator release, on return, the tables that it materialized and that its result does not scan."""
+
+    @wraps(operator)
+    def run(*arguments: _Arguments.args, **options: _Arguments.kwargs) -> DataFrame:
+        made, outer = [], _scope.get()
+        token = _scope.set(made)
+        try:
+            result = operator(*arguments, **options)
+        finally:
+            _scope.reset(token)
+            if outer is not None:
+                outer.extend(made)
+        scanned = files.input_listing(result)
+        for path in made:
+            if path.rpartition("/")[2] not in scanned:
+                _remove(result.sparkSession, path)
+        return result
+
+    return run
+
+
 def _remove(spark: SparkSession, own_path: str) -> None:
     file_system, location = files.locate(spark, own_path)
     file_system.delete(location, True)

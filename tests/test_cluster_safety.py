@@ -59,6 +59,18 @@ def test_a_kept_table_outlives_its_scope_but_not_the_one_around_it(spark):
     assert not any(file.exists() for file in made)
 
 
+def test_a_tidy_operator_leaves_only_the_tables_that_its_result_scans(spark):
+    @scratch.tidy
+    def doubled(given):
+        between = scratch.materialize(given)
+        made.extend(_files(between))
+        return scratch.materialize(between).union(given)
+
+    made = []
+    assert doubled(scratch.materialize(spark.range(3))).count() == 6
+    assert made and not any(file.exists() for file in made)
+
+
 def test_a_derived_session_leaves_the_callers_settings_alone(spark):
     first = derived_session(spark, {"spark.sql.shuffle.partitions": 3})
     second = derived_session(first, {"spark.sql.adaptive.enabled": "false"})
