@@ -52,7 +52,7 @@ def _unit_vectors(entries: DataFrame, of: DataFrame | None, among: DataFrame | N
     vectors = (
         entries.where("weight > 0")
         .groupBy("id")
-        .agg(F.collect_list(entry).alias("entries"), F.expr("sqrt(sum(weight * weight)) AS length"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.expr("sqrt(sum(weight * weight)) AS length"))
         .selectExpr("id", "entries.feature AS features", "transform(entries.weight, w -> w / length) AS weights")
     )
     for flag, ids in (("seeks", of), ("is_offered", among)):
@@ -77,6 +77,20 @@ def _total(neighbours: DataFrame) -> float:
     return neighbours.agg(F.sum("similarity")).first()[0] or 0.0
 
 
+def _race(features: pa.ListArray, weights: pa.ListArray, line: int) -> np.ndarray:
+    """Names for the first few features of each vector to finish the race of one line."""
+    names, lengths = features.flatten().to_numpy().view(np.uint64), features.value_lengths().to_numpy()
+    draws = names * (np.random.default_rng(line).integers(2**64, dtype=np.uint64) | np.uint64(1))
+    times = (-np.log((draws + 1.0) / 2**64) if line else 1.0) / weights.flatten().to_numpy() ** 2
+    # Positive floats sort like their bits, so one minimum finds both the best time and whose it is.
+    keys, winners = times.astype(np.float32).view(np.int32).astype(np.int64) << 32 | np.arange(len(names)), []
+    for _ in range(_WINNERS):
+        best = np.minimum.reduceat(keys, np.cumsum(lengths) - lengths) & 0xFFFFFFFF
+        keys[best] |= 0x7FFFFFFF << 32
+        winners.append(draws[best].view(np.int64))
+    return np.column_stack(winners)
+
+
 def _line_up(vectors: DataFrame, lines: range) -> DataFrame:
     """Every vector once per ``line``, sorted so that similar vectors tend to stand close together.
 
@@ -84,11 +98,15 @@ def _line_up(vectors: DataFrame, lines: range) -> DataFrame:
     sorted by its winners (Moulton and Jiang, 2018). Line 0 goes by weight alone. Range partitioning
     spreads even a huge group of equal vectors evenly.
     """
-    handicap = f"IF(line = 0, 1D, -ln((shiftrightunsigned(xxhash64(line, f), 12) + 1) / {2**52}D))"
-    race = f"sort_array(zip_with(features, weights, (f, w) -> ({handicap} / w / w AS time, xxhash64(f, line) AS name)))"
-    entered = spread(vectors).withColumn("line", F.explode(F.sequence(F.lit(lines.start), F.lit(lines.stop - 1))))
-    order = ["line", "winners", F.xxhash64("line", "id")]
-    raced = entered.withColumn("winners", F.expr(f"slice({race}.name, 1, {_WINNERS})"))
+
+    @F.arrow_udf("array<array<bigint>>")
+    def winners(features: pa.Array, weights: pa.Array) -> pa.Array:
+        names = np.hstack([_race(features, weights, line) for line in lines]).ravel()
+        by_line = pa.ListArray.from_arrays(np.arange(0, len(names) + 1, _WINNERS), names)
+        return pa.ListArray.from_arrays(np.arange(0, len(by_line) + 1, len(lines)), by_line)
+
+    raced = spread(vectors).select("*", F.posexplode(winners("features", "weights")).alias("line", "winners"))
+    order = ["line", "winners", F.xxhash64(F.col("line") + lines.start, "id")]
     return raced.repartitionByRange(*order).sortWithinPartitions(*order).drop("winners")
 
 

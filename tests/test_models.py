@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -50,7 +51,8 @@ def test_every_context_of_a_term_counts(table):
     requests = table("keywords string", [("asked",)])
     widened = related_terms.widen_requests(table(ABSTRACTS, enumerate(texts)), requests, k=1, enough=99)
     ((related, cosine),) = rows_of(widened.select("related_term", "similarity"))
-    assert related == "half" and 0.5 < cosine < 0.75
+    shared, own = (math.log(2 * 4 * len(texts) / (4 * len(contexts) * n_meetings)) for n_meetings in (8, 4))
+    assert related == "half" and cosine == pytest.approx(shared / math.hypot(shared, own))
 
 
 def test_topics_use_terms_of_any_length_and_place_papers_with_only_rare_ones(table):
