@@ -47,8 +47,8 @@ def fit_language_model(
     """Learn from ``text`` and ``lang``. Rows without a language or without a letter are ignored.
 
     The network is trained on a bounded sample: a random passage of ``chars_per_doc`` characters from
-    each of at most ``docs_per_language`` documents. The same rows always give the same model. By
-    default each direction has one hidden unit per language, and at least eight.
+    each of at most ``docs_per_language`` different texts. The same rows always give the same model.
+    By default each direction has one hidden unit per language, and at least eight.
     """
     rows = docs.selectExpr("CAST(lang AS string) AS label", "CAST(text AS string) AS text")
     drawn = sample_per_label(rows.where(F.col("text").rlike(_LETTER)), uniform("text", seed=seed), docs_per_language)
@@ -90,7 +90,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows identified with ``min_score`` or more as one of ``languages`` (default: any learned), unchanged."""
+    """The rows identified with ``min_score`` or more as one of ``languages`` (default: any learned), unchanged.
+
+    A model that has learned nothing has no ground to reject a text, unless it has no letter.
+    """
+    if not model.languages and languages is None:
+        return docs.where(F.col("text").rlike(_LETTER))
     judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
     return judged.where(wanted & (F.col("score") >= min_score)).select("row.*")

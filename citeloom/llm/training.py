@@ -24,13 +24,16 @@ def uniform(*values: Column | str, seed: int) -> Column:
 def sample_per_label(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
     """The ``limit`` rows with the smallest uniform ``draw`` of each non-null ``label``, or all if it has fewer.
 
-    ``rk`` numbers them from 1, and ``n_rows`` is the size of the label before sampling.
+    Rows with the same draw are copies and count once. ``rk`` numbers the sample from 1, and
+    ``n_rows`` is the size of the label before sampling.
     """
-    labelled = rows.where("label IS NOT NULL")
-    sizes = labelled.groupBy("label").count().limit(MAX_LABELS + 1).collect()
+    labelled = rows.where("label IS NOT NULL").withColumn("draw", draw)
+    sizes = labelled.groupBy("label").agg(F.count("*"), F.approx_count_distinct("draw")).take(MAX_LABELS + 1)
     if len(sizes) > MAX_LABELS:
         raise ValueError(f"cannot learn more than {MAX_LABELS} labels")
-    n_rows = F.coalesce(*(F.when(F.col("label") == label, size) for label, size in sizes), F.lit(0))
+    n_rows, n_draws = (
+        F.coalesce(*(F.when(F.col("label") == row.label, row[place]) for row in sizes), F.lit(0)) for place in (1, 2)
+    )
     # This filter keeps nearly all rows out of the shuffle, and almost surely none that is wanted.
-    likely = labelled.withColumns({"n_rows": n_rows, "draw": draw}).where(f"draw * n_rows < {2 * limit + 100}")
-    return top_k(likely, ["draw"], limit, ["label"]).drop("draw")
+    likely = labelled.where(F.col("draw") * n_draws < 2 * limit + 100).dropDuplicates(["label", "draw"])
+    return top_k(likely, ["draw"], limit, ["label"]).drop("draw").withColumn("n_rows", n_rows)

@@ -23,7 +23,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents of which no one language makes up half, and those whose text is null or has no letter.
 
-    The model is learned from the documents' own ``lang``, so without any the stage keeps nothing.
+    The model is learned from the documents' own ``lang``. If that is null throughout, all texts with a letter stay.
     """
     return language.keep_identified(spread(docs.select(*COLUMNS)), language.fit_language_model(docs))
 

@@ -71,6 +71,7 @@ def test_without_labels_every_language_is_undetermined(cluttered):
     found = language.identify_languages(cluttered([(1, "a")]), model)
     assert rows_of(found.select("lang_pred", "score")) == [("und", 0)]
     assert rows_of(language.identify_languages(cluttered([]), model)) == []
+    assert rows_of(language.keep_identified(cluttered([(1, "a"), (2, "1")]), model).select("doc_id")) == [(1,)]
 
 
 def test_quality_is_learned_and_odd_texts_get_a_score(cluttered):

@@ -71,5 +71,7 @@ def test_samples_are_bounded_per_label_and_keep_rare_labels_whole(spark):
     rows = spark.range(5000).selectExpr("id", "CASE WHEN id < 3 THEN 'rare' WHEN id > 9 THEN 'common' END AS label")
     sample = training.sample_per_label(rows, training.uniform("id", seed=0), 20)
     assert rows_of(sample.groupBy("label", "n_rows").count()) == [("common", 4990, 20), ("rare", 3, 3)]
+    few_kinds = training.sample_per_label(rows, training.uniform(rows.id % 2, seed=0), 20)
+    assert rows_of(few_kinds.groupBy("label").count()) == [("common", 2), ("rare", 2)]
     with pytest.raises(ValueError, match="labels"):
         training.sample_per_label(rows.selectExpr("id AS label"), training.uniform("label", seed=0), 20)
