@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from citeloom.llm.arrays import bucket_of, pack, run_bounds, scramble, unpack
-from citeloom.llm.documents import Blocks, n_parts
+from citeloom.llm.documents import Blocks, by_part, n_parts
 
 # The largest count of each level: 1, 2, 3, ... and then four steps to every doubling.
 LEVEL_COUNTS = np.unique(np.ceil(2 ** (np.arange(250) / 4)))
@@ -57,7 +57,7 @@ def _sparse_sketch(block: pa.Table, cells: np.ndarray) -> pa.Table:
     return pa.table(
         {
             "block": pa.repeat(block["block"][0], len(bounds) - 1),
-            "shard": shards[bounds[:-1]],
+            "shard": shards[bounds[:-1]].astype(np.int32),
             "upper": pack((cells >> 16 & (1 << _SHARD_BITS - 16) - 1).astype(np.uint8), bounds),
             "lower": pack(cells.astype(np.uint16), bounds),
             "levels": pack(level_of(np.diff(runs)), bounds),
@@ -95,7 +95,8 @@ def visit_with_counts(
 
     sketches = blocks.visit(
         lambda block: _sparse_sketch(block, cells_of(keys_of(block))),
-        "block bigint, shard bigint, upper binary, lower binary, levels binary",
+        "block int, shard int, upper binary, lower binary, levels binary",
     )
-    merged = sketches.groupBy("shard").applyInArrow(_merge_shard, "block bigint, shard bigint, levels binary")
+    shards = by_part(sketches, "shard", depth * shards_per_row)
+    merged = shards.applyInArrow(_merge_shard, "block int, shard int, levels binary")
     return blocks.visit_with(merged, lambda block, sums: work(block, partial(estimate, sums)), schema)

@@ -80,6 +80,12 @@ def n_parts(rows: DataFrame, amount: float, per_part: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(amount / per_part))
 
 
+def by_part(rows: DataFrame, part: str, count: int) -> GroupedData:
+    """Group by an int ``part`` below ``count``. Tasks take parts in turn; hashing would deal so few unevenly."""
+    parts_per_task = max(count // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    return rows.repartitionById(math.ceil(count / parts_per_task), part).groupBy(part)
+
+
 def _in_id_order(block: pa.Table) -> pa.Table:
     order = pc.sort_indices(block, [("doc_id", "ascending"), ("text", "descending")]).to_numpy()
     return block.take(order[starts_run(block["doc_id"].to_numpy()[order])])
@@ -99,8 +105,8 @@ class Blocks:
         self.count = n_parts(docs, self.n_bytes, block_bytes)
 
     def _grouped(self) -> GroupedData:
-        block = F.pmod(F.xxhash64("doc_id"), F.lit(self.count))
-        return self.texts.toDF("doc_id", "text").withColumn("block", block).groupBy("block")
+        block = F.pmod(F.xxhash64("doc_id"), F.lit(self.count)).cast("int")
+        return by_part(self.texts.toDF("doc_id", "text").withColumn("block", block), "block", self.count)
 
     def visit(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows that ``work`` makes of each block."""
@@ -108,5 +114,5 @@ class Blocks:
 
     def visit_with(self, notes: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows that ``work`` makes of each block and the ``notes`` whose column ``block`` names it."""
-        paired = self._grouped().cogroup(notes.groupBy("block"))
+        paired = self._grouped().cogroup(by_part(notes, "block", self.count))
         return paired.applyInArrow(lambda block, own_notes: work(_in_id_order(block), own_notes), schema)

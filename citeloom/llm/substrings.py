@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 
 from citeloom.llm.arrays import bounds_of, bucket_of, owners, pack, reduce_lists, run_bounds, unpack
 from citeloom.llm.count_min import Estimator, visit_with_counts
-from citeloom.llm.documents import BLOCK_BYTES, Blocks
+from citeloom.llm.documents import BLOCK_BYTES, Blocks, by_part
 from citeloom.llm.words import split_words, window_hashes, window_starts, word_hashes
 
-_SUSPECTS = "block bigint, shard bigint, is_settled boolean, start binary, doc_id binary, high binary, low binary"
+_SUSPECTS = "block int, shard int, is_settled boolean, start binary, doc_id binary, high binary, low binary"
 
 
 def remove_repeated_windows(
@@ -47,7 +47,7 @@ def remove_repeated_windows(
         sketch_depth,
         cells_per_byte,
     )
-    repeats = suspects.groupBy("shard").applyInArrow(_repeats_in_shard, "block bigint, start binary")
+    repeats = by_part(suspects, "shard", blocks.count).applyInArrow(_repeats_in_shard, "block int, start binary")
     return blocks.visit_with(
         repeats, partial(_cut_windows, width=width), "doc_id bigint, text string, n_words bigint, n_removed bigint"
     )
@@ -88,7 +88,7 @@ def _suspect_windows(block: pa.Table, estimate: Estimator, width: int, n_shards:
     return pa.table(
         {
             "block": pa.repeat(block["block"][0], len(rows) - 1),
-            "shard": shards[order[rows[:-1]]],
+            "shard": shards[order[rows[:-1]]].astype(np.int32),
             "is_settled": settled[order[rows[:-1]]],
             "start": pack(starts[order].astype(np.uint32), rows),
             "doc_id": pack(doc_ids[unsettled], unsettled_rows),
