@@ -70,11 +70,14 @@ def near_duplicate_groups(
         visit_with_counts(blocks, lambda block: _shingle_sets(block, width)[0], describe, _SETS, 1, cells_per_byte=2)
     )
     suspects = sets.where("scan_cost > 0")
-    firsts = materialize(suspects.groupBy("high", "low").agg(F.min("doc_id").alias("first_id")))
-    distinct = materialize(suspects.join(firsts.selectExpr("first_id AS doc_id"), "doc_id", "left_semi"))
+    copies = suspects.groupBy("high", "low")
+    firsts = materialize(copies.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")))
+    representatives = suspects.drop("shingles").join(firsts.selectExpr("first_id AS doc_id", "n_copies"), "doc_id")
+    distinct = materialize(_without_own_elements(representatives))
     if boundary is None:
         boundary = cheapest_boundary(_costs_by_size(distinct, subset_size))
-    labels = _connect(_list_entries(distinct, ratio, subset_size, boundary), distinct, ratio)
+    labels = _connect(_list_entries(distinct, ratio, subset_size, boundary), suspects, ratio)
+    release(distinct)
     named = firsts.join(labels.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     grouped = suspects.join(named, ["high", "low"]).select("doc_id", "size", F.coalesce("component_id", "first_id"))
     alone = sets.where("scan_cost = 0").select("doc_id", "size", F.col("doc_id").alias("component_id"))
@@ -120,6 +123,18 @@ def _describe_sets(block: pa.Table, estimate: Estimator, width: int, threshold:
     )
 
 
+def _without_own_elements(sets: DataFrame) -> DataFrame:
+    """Elements that only a set's ``n_copies`` have are as good as unique, and leave its prefix too."""
+    n_own_levels = F.size(F.filter(F.lit(LEVEL_COUNTS), lambda count: count <= F.col("n_copies")))
+    n_own = F.expr(f"size(filter(prefix, element -> shiftrightunsigned(element, {HASH_BITS}) < n_own_levels))")
+    shortened = {
+        "prefix": F.expr("slice(prefix, n_own + 1, size(prefix))"),
+        "n_unique": F.expr("n_unique + n_own"),
+        "scan_cost": F.expr("scan_cost - n_own * n_copies"),
+    }
+    return sets.withColumn("n_own_levels", n_own_levels).withColumn("n_own", n_own).withColumns(shortened)
+
+
 def _costs_by_size(sets: DataFrame, subset_size: int) -> list[tuple[int, float, float]]:
     """For each class of sizes: its largest size, its sets' subsets, and the list entries that they would scan."""
     factors = (F.greatest(F.size("prefix") - taken, F.lit(0)) / (taken + 1) for taken in range(subset_size))
@@ -166,28 +181,32 @@ def _connect(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     """
     entries, links = entries.withColumns({"component_id": F.col("doc_id"), "n_members": F.lit(1)}), []
     for n_passes in itertools.count():
-        pivots = materialize(top_k(entries, ["n_members", "doc_id"], _PIVOT_GROWTH**n_passes, ["signature"]))
-        links.append(materialize(_verified(_candidates(entries, pivots), sets, threshold)))
+        met = _meet_pivots(entries, _PIVOT_GROWTH**n_passes)
+        pairs = met.where("may_link").selectExpr("least(doc_id, pivot_id) AS src", "greatest(doc_id, pivot_id) AS dst")
+        links.append(materialize(_verified(pairs.distinct(), sets, threshold)))
         if not (n_passes and links[-1].isEmpty()):
             labels = materialize(components(reduce(DataFrame.union, links)).toDF("doc_id", "component_id", "n_members"))
-        others = entries.drop("component_id", "n_members").join(pivots, ["signature", "doc_id"], "left_anti")
+        others = met.where("stays").select("signature", "doc_id", "size", "reach", "scans")
         relabelled = materialize(
-            others.join(labels, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+            others.join(labels, "doc_id", "left")
+            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+            .fillna(1, ["n_members"])
         )
         entries = advance(entries, _still_open(relabelled))
-        release(pivots, relabelled)
+        release(met, relabelled)
         if entries.isEmpty():
-            release(entries, sets, *links)
+            release(entries, *links)
             return labels
 
 
-def _candidates(entries: DataFrame, pivots: DataFrame) -> DataFrame:
-    may_link = F.expr(
-        "a.signature = b.signature AND a.component_id != b.component_id AND (a.scans OR b.scans) "
-        "AND a.size <= b.reach AND b.size <= a.reach"
-    )
-    pairs = entries.alias("a").join(pivots.alias("b"), may_link)
-    return pairs.selectExpr("least(a.doc_id, b.doc_id) AS src", "greatest(a.doc_id, b.doc_id) AS dst").distinct()
+def _meet_pivots(entries: DataFrame, n_pivots: int) -> DataFrame:
+    """Each entry with every earlier pivot of its list that it ``may_link``, and once if it ``stays`` in the list."""
+    pivots = materialize(top_k(entries, ["n_members", "doc_id"], n_pivots, ["signature"]))
+    follows = F.expr("e.signature = p.signature AND (e.n_members, e.doc_id) > (p.n_members, p.doc_id)")
+    may_link = "e.component_id != p.component_id AND (e.scans OR p.scans) AND e.size <= p.reach AND p.size <= e.reach"
+    met = entries.alias("e").join(pivots.alias("p"), follows)
+    judged = met.selectExpr("e.*", "p.doc_id AS pivot_id", f"{may_link} AS may_link", f"p.rk = {n_pivots} AS stays")
+    return advance(pivots, judged.where("may_link OR stays"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
