@@ -79,6 +79,11 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(starts_run(*columns)), len(columns[0]))
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of 32-bit keys. Sorting them together with their places is several times faster."""
+    return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
+
+
 def sort_lists(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A copy of ``values`` in which every list is sorted."""
     values = values.copy()

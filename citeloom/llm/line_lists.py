@@ -14,8 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.llm.arrays import bucket_of, owners, pack, ranges, reduce_lists, run_bounds, scramble, starts_run, unpack
-from citeloom.llm.documents import n_parts
+from citeloom.llm.arrays import (
+    bucket_of,
+    owners,
+    pack,
+    ranges,
+    reduce_lists,
+    run_bounds,
+    scramble,
+    stable_order,
+    starts_run,
+    unpack,
+)
+from citeloom.llm.documents import by_part, n_parts
 from citeloom.llm.prefixes import least_overlap, reach
 
 # A line under some packed, consecutive ``words`` of its sorted set, before which stand ``n_skipped`` others.
@@ -38,9 +49,9 @@ _POSTING = np.dtype(
 )
 _FOUND = f"{POSTED}, piece int, asks boolean, answers boolean, earlier_doc_id bigint, earlier_line_no int"
 
-# The postings, and the pairs of them, that a task holds at once.
-_TASK_POSTINGS = 200_000
-_TASK_PAIRS = 200_000
+# The postings that a task holds at once. It filters their pairs in batches that fit a core's cache.
+_TASK_POSTINGS = 400_000
+_BATCH_ASKERS, _BATCH_PAIRS = 2_000, 64_000
 
 
 def bitmaps(elements: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
@@ -60,35 +71,37 @@ def search(posted: DataFrame, threshold: Fraction, quota: int) -> DataFrame:
     """
     n_shards = n_parts(posted, (posted.agg(F.sum(F.length("words"))).first()[0] or 0) / 8, _TASK_POSTINGS)
     shards = posted.select(*_POSTING.names).mapInArrow(
-        lambda batches: (_deal(batch, n_shards) for batch in batches), "shard bigint, postings binary"
+        lambda batches: (_deal(batch, n_shards) for batch in batches), "shard int, postings binary"
     )
-    return shards.groupBy("shard").applyInArrow(lambda shard: _search_shard(shard, threshold, quota), _FOUND)
+    return by_part(shards, "shard", n_shards).applyInArrow(lambda shard: _search_shard(shard, threshold, quota), _FOUND)
 
 
-def _list_of(postings: np.ndarray) -> np.ndarray:
-    return scramble(postings["words"] ^ scramble(postings["piece"]))
+def _list_of(words: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    return scramble(scramble(words) + pieces.astype(np.uint64))
 
 
 def _deal(batch: pa.RecordBatch, n_shards: int) -> pa.RecordBatch:
     words, bounds = unpack(batch["words"], np.uint64)
-    lines = np.zeros(len(batch), _POSTING)
+    lines, line = np.zeros(len(batch), _POSTING), owners(bounds)
     for name in set(_POSTING.names) - {"words"}:
         lines[name] = batch[name].to_numpy(zero_copy_only=False)
-    postings = lines.take(owners(bounds))
-    postings["words"] = words
-    postings["n_skipped"] += ranges(0, np.diff(bounds))
-    shards = bucket_of(_list_of(postings), n_shards)
-    order = np.argsort(shards)
-    rows = run_bounds(shards[order])
-    return pa.record_batch({"shard": shards[order[rows[:-1]]], "postings": pack(postings.take(order), rows)})
+    shards = bucket_of(_list_of(words, lines["piece"][line]), n_shards)
+    order = stable_order(shards)
+    line, rows = line[order], run_bounds(shards[order])
+    postings = lines.take(line)
+    postings["words"] = words[order]
+    postings["n_skipped"] += order - bounds[line]
+    return pa.record_batch({"shard": shards[order[rows[:-1]]].astype(np.int32), "postings": pack(postings, rows)})
 
 
 def _search_shard(shard: pa.Table, threshold: Fraction, quota: int) -> pa.Table:
     postings = unpack(shard["postings"], _POSTING)[0]
-    postings = postings.take(np.argsort(postings["doc_id"]))
-    lists = np.unique(_list_of(postings), return_inverse=True)[1]
-    order = np.argsort((lists << 32) + postings["size"], kind="stable")
-    postings, lists = postings.take(order), lists[order]
+    # Should two lists of a shard agree in these 32 bits, they are searched as one, which loses nothing.
+    lists = _list_of(postings["words"], postings["piece"]).astype(np.int32)
+    order = np.argsort(postings["doc_id"])
+    for key in (postings["size"].copy(), lists):
+        order = order[stable_order(key[order])]
+    postings, lists = postings.take(order), np.cumsum(starts_run(lists[order]))
 
     n_found = np.zeros(len(postings), np.int64)
     own, other = np.hstack([np.zeros((2, 0), np.int64), *_candidates(postings, lists, threshold, quota, n_found)])
@@ -103,29 +116,39 @@ def _search_shard(shard: pa.Table, threshold: Fraction, quota: int) -> pa.Table:
     return pa.table({**columns, **partners})
 
 
+def _most_different(both_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """How many elements may stand in only one of two similar sets."""
+    top, bottom = threshold.as_integer_ratio()
+    return both_sizes * (bottom - top) // (bottom + top)
+
+
 def _candidates(
     postings: np.ndarray, lists: np.ndarray, threshold: Fraction, quota: int, n_found: np.ndarray
 ) -> Iterator[np.ndarray]:
     """Batches of ``(asker, earlier)`` places. Counts each asker's in ``n_found``, and stops it once over ``quota``."""
     doc_id, line_no, size, n_skipped, *halves = (postings[name].astype(np.int64) for name in _POSTING.names[:6])
-    reaches, (top, bottom) = np.minimum(reach(size, n_skipped, threshold), 1 << 31), threshold.as_integer_ratio()
+    reaches = np.minimum(reach(size, n_skipped, threshold), 1 << 31)
+    most_flipped = np.clip(_most_different(size + reaches, threshold), 0, 128).astype(np.uint8)
 
     # Within a list the postings are sorted by size, so those that a line reaches are one range.
     hosts, list_starts = np.flatnonzero(postings["answers"]), lists << 32
     places = (list_starts + size)[hosts]
     cursor = np.searchsorted(places, list_starts + least_overlap(size, threshold))
     end = np.searchsorted(places, list_starts + reaches, side="right")
-    active = np.flatnonzero(postings["asks"] & (cursor < end))
-    while len(active):
-        step = np.minimum(end[active] - cursor[active], max(_TASK_PAIRS // len(active), 1))
-        own, other = np.repeat(active, step), hosts[ranges(cursor[active], step)]
-        n_flipped = sum(np.bitwise_count((bits[own] ^ bits[other]).view(np.uint64)) for bits in halves)
-        close = np.flatnonzero(n_flipped <= (size[own] + size[other]) * (bottom - top) // (bottom + top))
-        own, other = own[close], other[close]
-        is_earlier = np.where(doc_id[other] == doc_id[own], line_no[other] < line_no[own], doc_id[other] < doc_id[own])
-        pairs = np.stack([own, other])[:, is_earlier & (size[own] <= reaches[other])]
-        finders, n_new = pairs[0, starts_run(pairs[0])], np.diff(run_bounds(pairs[0]))
-        yield pairs[:, ranges(n_found[finders], n_new) < quota]
-        n_found[finders] += n_new
-        cursor[active] += step
-        active = active[(cursor[active] < end[active]) & (n_found[active] <= quota)]
+    askers, halves = np.flatnonzero(postings["asks"] & (cursor < end)), [half.view(np.uint64) for half in halves]
+    for active in np.split(askers, range(_BATCH_ASKERS, len(askers), _BATCH_ASKERS)):
+        while len(active):
+            step = np.minimum(end[active] - cursor[active], _BATCH_PAIRS // len(active))
+            own, other = np.repeat(active, step), hosts.take(ranges(cursor[active], step))
+            n_flipped = sum(np.bitwise_count(bits.take(own) ^ bits.take(other)) for bits in halves)
+            close = np.flatnonzero(n_flipped <= most_flipped.take(own))
+            own, other = own[close], other[close]
+            same_doc = doc_id[other] == doc_id[own]
+            is_earlier = np.where(same_doc, line_no[other] < line_no[own], doc_id[other] < doc_id[own])
+            is_close = n_flipped[close] <= _most_different(size[own] + size[other], threshold)
+            pairs = np.stack([own, other])[:, is_earlier & is_close & (size[own] <= reaches[other])]
+            finders, n_new = pairs[0, starts_run(pairs[0])], np.diff(run_bounds(pairs[0]))
+            yield pairs[:, ranges(n_found[finders], n_new) < quota]
+            n_found[finders] += n_new
+            cursor[active] += step
+            active = active[(cursor[active] < end[active]) & (n_found[active] <= quota)]

@@ -37,6 +37,9 @@ _LINES = f"{line_lists.POSTED}, n_rare int, high bigint, low bigint, is_copy boo
 _FIRST_QUOTA = 4
 _QUOTA_GROWTH = 128
 
+# The places of up to this many candidate pairs are broadcast to fetch their lines. More are joined by shuffle.
+MAX_BROADCAST_PAIRS = 500_000
+
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with the ``repeated_lines`` taken out of ``text``, and their number as ``n_lines_removed``.
@@ -79,6 +82,7 @@ def repeated_lines(
         open_lists = found.where("earlier_doc_id IS NULL")
         askers = materialize(open_lists.where("asks").join(matches[-1], _LINE, "left_anti").drop("piece").distinct())
         if askers.isEmpty():
+            release(found, askers)
             return reduce(DataFrame.union, matches, lines.where("is_copy").select(*_LINE))
         posted = _in_every_piece(askers, open_lists.where("answers"))
 
@@ -154,6 +158,16 @@ def _in_every_piece(askers: DataFrame, lists: DataFrame) -> DataFrame:
     return materialize(hosts.unionByName(guests))
 
 
+def _texts_of(pairs: DataFrame, n_pairs: int, docs: DataFrame) -> DataFrame:
+    """``(doc_id, line_no, line)`` for both ends of the pairs, materialized."""
+    ends = pairs.selectExpr("stack(2, doc_id, line_no, earlier_doc_id, earlier_line_no) AS (doc_id, line_no)")
+    wanted = ends.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
+    holders = identified_texts(docs).join(F.broadcast(wanted) if n_pairs <= MAX_BROADCAST_PAIRS else wanted, "doc_id")
+    texts = one_row_per_id(holders).withColumn("lines", F.split("text", "\n"))
+    numbered = texts.withColumn("line_no", F.explode("numbers"))
+    return materialize(numbered.select(*_LINE, F.get("lines", "line_no").alias("line")))
+
+
 def _verified(candidates: DataFrame, docs: DataFrame, threshold: Fraction) -> DataFrame:
     """``(doc_id, line_no)`` of the lines that do match one of their candidates."""
 
@@ -164,16 +178,12 @@ def _verified(candidates: DataFrame, docs: DataFrame, threshold: Fraction) -> Da
         return pa.array((n_left + n_right - n_either) * threshold.denominator >= n_either * threshold.numerator)
 
     pairs = materialize(candidates.select(*_LINE, "earlier_doc_id", "earlier_line_no").distinct())
-    if pairs.isEmpty():
+    if not (n_pairs := pairs.count()):
         return pairs.select(*_LINE)
-    ends = pairs.selectExpr("stack(2, doc_id, line_no, earlier_doc_id, earlier_line_no) AS (doc_id, line_no)")
-    wanted = materialize(ends.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")))
-    texts = one_row_per_id(identified_texts(docs).join(wanted, "doc_id")).withColumn("lines", F.split("text", "\n"))
-    numbered = texts.withColumn("line_no", F.explode("numbers"))
-    lines = materialize(numbered.select(*_LINE, F.get("lines", "line_no").alias("line")))
+    lines = _texts_of(pairs, n_pairs, docs)
     earlier = lines.toDF("earlier_doc_id", "earlier_line_no", "earlier_line")
     both = pairs.join(earlier, ["earlier_doc_id", "earlier_line_no"]).join(lines, _LINE)
     judged = both.groupBy(*_LINE).agg(F.bool_or(is_similar("line", "earlier_line")).alias("matches"))
     matched = materialize(judged.where("matches").select(*_LINE))
-    release(pairs, wanted, lines)
+    release(pairs, lines)
     return matched

@@ -41,6 +41,7 @@ def test_equals_brute_force_however_lists_are_cut(cluttered, monkeypatch, thresh
 
 def test_a_line_searches_on_when_its_first_candidates_fail(cluttered, monkeypatch):
     monkeypatch.setattr(lines, "_FIRST_QUOTA", 1)
+    monkeypatch.setattr(lines, "MAX_BROADCAST_PAIRS", 0)
     monkeypatch.setattr(lines, "bitmaps", lambda _, bounds: [0 * bounds[1:]] * 2)
     rows = _corpus(7)
     assert rows_of(lines.repeated_lines(cluttered(rows))) == list(_brute_force(rows, 0.8))
