@@ -3,6 +3,8 @@
 Prefix sums of the turns' tokens place every turn on a line, and a grid on that line groups whole
 turns into spans. A window is the system turn, as much of the history before a span as is allowed
 and fits, and the span. Only the span's assistant texts are under the loss mask, so each is learned once.
+
+All of this happens after one shuffle of the text, which deals very long conversations to tasks in sections.
 """
 
 from __future__ import annotations
@@ -15,10 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.session import apply_defaults
-from citeloom.sources.scratch import materialize, release
+from citeloom.sources.scratch import materialize
+
+_SECTION = ["conv_id", "section"]
+
+# Sections are made of blocks, which get one turn number for every so many tokens of a section.
+_TOKENS_PER_BLOCK_TURN = 1000
 
-# Prefix sums run inside blocks of this many turn numbers, so no task sorts a whole long conversation.
-_BLOCK_TURNS = 64
+# History reaches into two cells of the grid at most, and a section's border may cut one of them in two.
+_HISTORY_SPANS = 3
 
 _MARKERS_PER_TURN = 3
 
@@ -71,6 +78,7 @@ def format_windows(
     history_tokens: int = 256,
     template: Template = DEFAULT_TEMPLATE,
     count_tokens: Callable[[Column], Column] = estimated_tokens,
+    section_tokens: int = 1_000_000,
 ) -> DataFrame:
     """Format ``(conv_id, turn, role, text)`` rows as ``(conv_id, first_token, text, loss_spans, ...)`` windows.
 
@@ -80,33 +88,27 @@ def format_windows(
     from 0. ``n_tokens`` is at most ``max_tokens``, except that no turn is ever cut: one that does not
     fit beside the system turn gets a window of its own, marked ``over_budget``.
 
+    A conversation that may have more than ``section_tokens`` is formatted in numbered sections of about
+    that size; for all others ``section`` is null. A span ends with its section, but repeats cross the border.
+
     Null texts and roles are empty. Rows without a turn number come last, and equal numbers go by
     role and text; repeated rows are all kept. Rows without a conversation are left out, other
     columns are ignored, and no rows give no rows.
     """
-    if max_tokens < 1 or history_tokens < 0:
-        raise ValueError("a window needs a positive budget, and its history none below 0")
+    if min(max_tokens, section_tokens) < 1 or history_tokens < 0:
+        raise ValueError("windows and sections need a positive budget, and the history none below 0")
     apply_defaults(turns.sparkSession)
-    escaped = (template.escape(F.expr(f"ifnull(string({name}), '')")).alias(name) for name in ("role", "text"))
-    rows = turns.where("conv_id IS NOT NULL").select("conv_id", F.col("turn").cast("bigint"), *escaped)
-    n_tokens = count_tokens(F.col("role")) + count_tokens(F.col("text")) + _MARKERS_PER_TURN
-    placed = _with_prefix_sums(rows.withColumn("n_tokens", n_tokens.cast("bigint")))
-    members = _window_members(placed, max_tokens, history_tokens).join(placed, ["conv_id", "start"])
+    texts = (f"ifnull(string({name}), '') AS {name}" for name in ("role", "text"))
+    rows = turns.where("conv_id IS NOT NULL").selectExpr("conv_id", "bigint(turn) AS turn", *texts)
 
-    in_window = Window.partitionBy("conv_id", "first_token").orderBy("start")
-    spelled = F.concat(F.lit(template.opening), "role", F.lit(template.separator), "text", F.lit(template.closing))
-    text_start = F.sum(F.length(spelled)).over(in_window) - len(template.closing) - F.length("text")
-    is_repeat = F.col("start") < F.col("first_token")
-    is_target = ~is_repeat & (F.col("role") == "assistant")
-    span = F.struct(F.col("text_start").alias("start"), F.length("text").cast("bigint").alias("length"))
-    windows = members.withColumn("text_start", text_start).groupBy("conv_id", "first_token")
-    return windows.agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("start", spelled.alias("turn"))))["turn"], "").alias("text"),
-        F.sort_array(F.collect_list(F.when(is_target, span))).alias("loss_spans"),
-        F.count_if(is_repeat).alias("n_repeated"),
-        F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_tokens") > max_tokens).alias("over_budget"),
-    )
+    def measure(plain: DataFrame) -> DataFrame:
+        escaped = plain.withColumns({name: template.escape(name) for name in ("role", "text")})
+        n_tokens = count_tokens(F.col("role")) + count_tokens(F.col("text")) + _MARKERS_PER_TURN
+        return escaped.withColumn("n_tokens", n_tokens.cast("bigint"))
+
+    long = _of_long_conversations(rows, section_tokens)
+    sections = _in_sections(measure(rows), measure(long), min(history_tokens, max_tokens), section_tokens)
+    return _with_repeats(_spans(sections, max_tokens, history_tokens, template), max_tokens)
 
 
 def new_turns(template: Template = DEFAULT_TEMPLATE) -> Column:
@@ -126,55 +128,103 @@ def loss_text(template: Template = DEFAULT_TEMPLATE) -> Column:
     return F.array_join(F.transform(masked, lambda text: template.unescape(text)), "")
 
 
-def _with_prefix_sums(turns: DataFrame) -> DataFrame:
-    """Add ``start``, the tokens of the conversation before each turn."""
-    blocks = materialize(turns.withColumn("block", F.expr(f"ifnull(turn div {_BLOCK_TURNS}, {2**63 - 1})")))
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_blocks = F.sum("n_tokens").over(before.partitionBy("conv_id").orderBy("block"))
-    totals = blocks.groupBy("conv_id", "block").agg(F.sum("n_tokens").alias("n_tokens"))
-    carried = materialize(totals.select("conv_id", "block", earlier_blocks.alias("carried")).where("carried > 0"))
-    in_block = before.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
-    start = F.zeroifnull("carried") + F.zeroifnull(F.sum("n_tokens").over(in_block))
-    placed = blocks.join(carried, ["conv_id", "block"], "left").withColumn("start", start)
-    placed = materialize(placed.select("conv_id", "start", "n_tokens", "role", "text"))
-    release(blocks, carried)
-    return placed
+def _of_long_conversations(turns: DataFrame, section_tokens: int) -> DataFrame:
+    """The turns of the conversations that may exceed a section. Bytes bound their tokens and cost less to count."""
+    n_bytes = F.sum(F.octet_length("role") + F.octet_length("text") + _MARKERS_PER_TURN).alias("n_bytes")
+    long = turns.groupBy("conv_id").agg(n_bytes).where(F.col("n_bytes") > section_tokens)
+    return turns.join(materialize(long), "conv_id", "left_semi")
 
 
-def _window_members(placed: DataFrame, max_tokens: int, history_tokens: int) -> DataFrame:
-    """``(conv_id, first_token, start)``: the turns of each window.
+def _in_sections(turns: DataFrame, long: DataFrame, history_tokens: int, section_tokens: int) -> DataFrame:
+    """The ``turns`` partitioned by section, of which only the ``long`` conversations have several.
+
+    Besides the turns that are ``is_own``, a section gets the blocks that may hold its history, and
+    ``skipped`` counts the tokens before those. It also gets the opening system turn, with a null ``skipped``.
+    """
+    block = F.expr(f"ifnull(turn div {max(section_tokens // _TOKENS_PER_BLOCK_TURN, 1)}, {2**63 - 1})").alias("block")
+    own = F.expr(f"(end - n_tokens) div {section_tokens}")
+    following = F.expr(f"sequence(end div {section_tokens}, (end + {history_tokens}) div {section_tokens})")
+    skipped = F.min(F.expr("end - n_tokens")).over(Window.partitionBy(*_SECTION))
+    routes = materialize(
+        long.groupBy("conv_id", block)
+        .agg(F.sum("n_tokens").alias("n_tokens"))
+        .withColumn("end", F.sum("n_tokens").over(Window.partitionBy("conv_id").orderBy("block")))
+        .withColumn("section", F.explode(F.array_union(F.array(own), following)))
+        .select(*_SECTION, "block", (F.col("section") == own).alias("is_own"), skipped.alias("skipped"))
+    )
+    dealt = turns.select("*", block).join(routes, ["conv_id", "block"], "left").fillna({"is_own": True, "skipped": 0})
+
+    opening = F.min(F.struct(block, "turn", "role", F.expr("IF(role = 'system', text, '') AS text"), "n_tokens"))
+    openings = long.groupBy("conv_id").agg(opening.alias("opening")).select("conv_id", "opening.*")
+    later_sections = routes.where("skipped > 0").select(*_SECTION).distinct()
+    retained = later_sections.join(openings.where("role = 'system'"), "conv_id").withColumn("is_own", F.lit(False))
+    return dealt.unionByName(retained, allowMissingColumns=True).repartition(*_SECTION)
+
+
+def _spans(sections: DataFrame, max_tokens: int, history_tokens: int, template: Template) -> DataFrame:
+    """One row per span, with its spelled ``turns`` and the places of its ``targets`` in the section's text.
 
     After the system turn, cell ``c`` of the grid covers ``room`` tokens from ``c * stride`` on, so
     neighbouring cells overlap by the history. A turn belongs to the first cell that reaches its end.
     If it starts before that cell, it is a span by itself.
     """
-    systems = placed.where("start = 0 AND role = 'system'").selectExpr("conv_id", "n_tokens AS system")
-    spanned = materialize(
-        placed.selectExpr("conv_id", "start", "start + n_tokens AS end")
-        .join(systems, "conv_id", "left")
-        .withColumn("system", F.zeroifnull("system"))
+    in_order = Window.partitionBy(*_SECTION).orderBy(F.asc_nulls_last("turn"), "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n_chars = F.length("role") + F.length("text") + len(template.opening + template.separator + template.closing)
+    prefix_sums = {
+        "end": F.col("skipped") + F.sum(F.expr("IF(skipped IS NULL, 0, n_tokens)")).over(so_far),
+        "chars_end": F.sum("n_chars").over(so_far),
+        "system": F.first(F.expr("IF(role = 'system' AND zeroifnull(skipped) = 0, n_tokens, 0)")).over(so_far),
+    }
+    spelled = F.concat(F.lit(template.opening), "role", F.lit(template.separator), "text", F.lit(template.closing))
+    text_start = F.col("chars_end") - len(template.closing) - F.length("text")
+    target = F.struct(text_start.alias("start"), F.length("text").cast("bigint").alias("length"))
+    return (
+        sections.withColumn("n_chars", n_chars)
+        .withColumns(prefix_sums)
+        .withColumn("end", F.coalesce("end", "n_tokens"))
+        .withColumn("start", F.expr("end - n_tokens"))
         .withColumn("room", F.expr(f"greatest({max_tokens} - system, 1)"))
         .withColumn("history", F.expr(f"least({history_tokens}, room div 2)"))
         .withColumn("stride", F.expr("room - history"))
         .withColumn("cell", F.expr("greatest(end - system - history - 1, 0) div stride"))
         .withColumn("span", F.expr("IF(start <= system, 0, 2 * cell - int(start - system < cell * stride))"))
-    )
-    windows = materialize(
-        spanned.groupBy("conv_id", "span", "system").agg(
+        .groupBy(*_SECTION, "span", "is_own", "system")
+        .agg(
             F.min("start").alias("first_token"),
+            F.min(F.expr("chars_end - n_chars")).alias("first_char"),
             F.expr("greatest(min(start - history), max(end - room), system) AS history_start"),
+            F.sort_array(F.collect_list(F.struct("start", "n_tokens", spelled.alias("text")))).alias("turns"),
+            F.sort_array(F.collect_list(F.when(F.col("role") == "assistant", target))).alias("targets"),
         )
     )
-    # History is found by an equi-join: a turn can only precede windows in its own stretch or the next.
-    stretch = max(history_tokens, 1)
-    near = placed.selectExpr("conv_id", "start", "explode(array(0, 1)) AS ahead")
-    history = near.withColumn("stretch", F.expr(f"start div {stretch} + ahead")).join(
-        windows.where("span > 0").withColumn("stretch", F.expr(f"first_token div {stretch}")), ["conv_id", "stretch"]
+
+
+def _with_repeats(spans: DataFrame, max_tokens: int) -> DataFrame:
+    """Make a window of each of a section's own spans, by putting the system turn and the history before it."""
+    in_order = Window.partitionBy(*_SECTION).orderBy("first_token")
+    before = {
+        "opening": F.first(F.slice("turns", 1, 1)).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+        "earlier": F.collect_list("turns").over(in_order.rowsBetween(-_HISTORY_SPANS, -1)),
+    }
+    system = F.slice("opening", 1, F.expr("int(system > 0 AND first_token > 0)"))
+    history = F.filter(F.flatten("earlier"), lambda turn: turn["start"] >= F.col("history_start"))
+    windows = (
+        spans.withColumns(before)
+        .where("is_own")
+        .withColumn("repeated", F.concat(system, history))
+        .withColumn("context", F.array_join("repeated.text", ""))
+        .withColumn("shift", F.length("context") - F.col("first_char"))
+        .withColumn("n_tokens", F.expr("aggregate(concat(repeated.n_tokens, turns.n_tokens), 0L, (a, b) -> a + b)"))
     )
-    parts = (
-        spanned.join(windows, ["conv_id", "span"]),
-        history.where("start >= history_start AND start < first_token"),
-        windows.where("span > 0 AND system > 0").withColumn("start", F.lit(0).cast("bigint")),
+    loss_spans = F.transform("targets", lambda span: span.withField("start", span["start"] + F.col("shift")))
+    return windows.select(
+        "conv_id",
+        "first_token",
+        F.concat("context", F.array_join("turns.text", "")).alias("text"),
+        loss_spans.alias("loss_spans"),
+        F.size("repeated").cast("bigint").alias("n_repeated"),
+        "n_tokens",
+        (F.col("n_tokens") > max_tokens).alias("over_budget"),
+        "section",
     )
-    fresh, repeated, retained = (part.select("conv_id", "first_token", "start") for part in parts)
-    return fresh.union(repeated).union(retained)

@@ -77,19 +77,36 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest what can be read back from each one's windows: its turns and its loss text."""
+    """Format conversations, and digest what can be read back from each one's windows: its turns and its loss text.
 
-    def in_order(part: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct("first_token", part)))[part], "")
+    A conversation in one piece is digested where it was formatted. Only one in sections has its text shuffled again.
+    """
+    parts, counts = ("listed", "loss"), ("n_turns", "loss_chars", "formatted_chars", "n_windows")
+
+    def joined(pieces: DataFrame, keys: list[str], order: str) -> DataFrame:
+        texts = F.sort_array(F.collect_list(F.struct(order, *parts)))
+        return pieces.groupBy(*keys).agg(
+            *(F.array_join(texts[part], "").alias(part) for part in parts),
+            *(F.sum(count).alias(count) for count in counts),
+        )
+
+    def digested(pieces: DataFrame, is_due: Column) -> DataFrame:
+        return pieces.withColumns({part: F.when(is_due, F.sha2(part, 256)).otherwise(F.col(part)) for part in parts})
 
     windows = chat.format_windows(turns).withColumns({"turns": chat.new_turns(), "loss": chat.loss_text()})
-    listed = F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')")
-    conversations = windows.withColumn("listed", listed).groupBy("conv_id")
-    return conversations.agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sha2(in_order("listed"), 256).alias("turns_sha256"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        F.sha2(in_order("loss"), 256).alias("loss_sha256"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.count("*").alias("n_windows"),
+    read_back = {
+        "listed": F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"),
+        "n_turns": F.size("turns"),
+        "loss_chars": F.length("loss"),
+        "formatted_chars": F.length("text"),
+        "n_windows": F.lit(1),
+        "is_whole": F.col("section").isNull(),
+    }
+    sections = joined(windows.withColumns(read_back), ["conv_id", "is_whole", "section"], "first_token")
+    conversations = joined(digested(sections, F.col("is_whole")), ["conv_id", "is_whole"], "section")
+    named = digested(conversations, ~F.col("is_whole")).withColumnsRenamed(
+        {"listed": "turns_sha256", "loss": "loss_sha256"}
+    )
+    return named.select(
+        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_windows"
     )
