@@ -4,18 +4,23 @@ A sketch of fixed size fills up and then calls everything frequent. This one gro
 is never held in one place. Every block sketches its own keys, sparsely. The sketches are added up
 shard by shard, and each block gets back the sums of just the cells that it touched.
 
+With very many shards, a block would have a row for nearly every cell. Then *relays* first merge the
+sketches of many blocks over a wide shard, and cut that into narrow ones, so that all rows stay full.
+
 Counts travel as one-byte *levels*, rounded up, so an estimate is never below the true count.
 Level 0 therefore proves that a key occurs once in the whole corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from citeloom.llm.arrays import bucket_of, pack, run_bounds, scramble, unpack
 from citeloom.llm.documents import Blocks, by_part, n_parts
@@ -26,6 +31,12 @@ LEVEL_COUNTS = np.unique(np.ceil(2 ** (np.arange(250) / 4)))
 # A shard has 2 ** 23 cells, which a task adds up in 64 MB.
 _SHARD_BITS = 23
 
+# A sketch of more shards than this is merged through relays.
+MAX_DIRECT_SHARDS = 16_384
+
+_SKETCHES = "block int, shard int, upper binary, lower binary, levels binary"
+_SUMS = "block int, shard int, levels binary"
+
 Estimator = Callable[[np.ndarray], np.ndarray]
 
 
@@ -47,31 +58,70 @@ def _cells(keys: np.ndarray, depth: int, shards_per_row: int) -> np.ndarray:
     return np.concatenate(rows)
 
 
-def _sparse_sketch(block: pa.Table, cells: np.ndarray) -> pa.Table:
-    """One row for each shard. The upper halves of sorted addresses are kept apart because they compress to nothing."""
-    cells.sort()
-    runs = run_bounds(cells)
-    cells = cells[runs[:-1]]
-    shards = cells >> _SHARD_BITS
+def _upper_type(shard_bits: int) -> np.dtype:
+    return np.min_scalar_type((1 << shard_bits - 16) - 1)
+
+
+def _sparse_sketch(block: pa.Scalar, cells: np.ndarray, counts: np.ndarray, shard_bits: int) -> pa.Table:
+    """One row for each shard. The upper parts of sorted addresses are kept apart because they compress well."""
+    shards = cells >> shard_bits
     bounds = run_bounds(shards)
     return pa.table(
         {
-            "block": pa.repeat(block["block"][0], len(bounds) - 1),
+            "block": pa.repeat(block, len(bounds) - 1),
             "shard": shards[bounds[:-1]].astype(np.int32),
-            "upper": pack((cells >> 16 & (1 << _SHARD_BITS - 16) - 1).astype(np.uint8), bounds),
+            "upper": pack((cells >> 16 & (1 << shard_bits - 16) - 1).astype(_upper_type(shard_bits)), bounds),
             "lower": pack(cells.astype(np.uint16), bounds),
-            "levels": pack(level_of(np.diff(runs)), bounds),
+            "levels": pack(level_of(counts), bounds),
         }
     )
 
 
-def _merge_shard(sketches: pa.Table) -> pa.Table:
+def _unpacked(sketches: pa.Table, shard_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cells of one shard's sketches, counted from its start, with their counts and their bounds by sketch."""
+    upper, lower = unpack(sketches["upper"], _upper_type(shard_bits))[0], unpack(sketches["lower"], np.uint16)[0]
     levels, bounds = unpack(sketches["levels"], np.uint8)
-    cells = unpack(sketches["upper"], np.uint8)[0].astype(np.int64) << 16 | unpack(sketches["lower"], np.uint16)[0]
-    sums = np.bincount(cells, LEVEL_COUNTS[levels])
+    return upper.astype(np.int64) << 16 | lower, LEVEL_COUNTS[levels], bounds
+
+
+def _merge_shard(sketches: pa.Table) -> pa.Table:
+    cells, counts, bounds = _unpacked(sketches, _SHARD_BITS)
+    sums = np.bincount(cells, counts)
     return sketches.select(["block", "shard"]).append_column("levels", pack(level_of(sums[cells]), bounds))
 
 
+def _looked_up(cells: np.ndarray, sums: pa.Table) -> np.ndarray:
+    """The level of each of the cells, from the ``sums`` that came back for their sketch."""
+    return unpack(sums.sort_by("shard")["levels"], np.uint8)[0][np.unique(cells, return_inverse=True)[1]]
+
+
+def _merged(sketches: DataFrame, n_shards: int) -> DataFrame:
+    """For each row of the sketches, the corpus-wide levels of its cells."""
+    return by_part(sketches, "shard", n_shards).applyInArrow(_merge_shard, _SUMS)
+
+
+def _merged_by_relays(sketches: DataFrame, n_blocks: int, n_shards: int, wide_bits: int) -> DataFrame:
+    """The same for wide shards. A relay holds about as many cells as a block, and stands in for one."""
+    n_wide = math.ceil(n_shards / (1 << wide_bits - _SHARD_BITS))
+    n_relays = math.ceil(n_blocks / n_wide) * n_wide
+
+    def by_relay() -> GroupedData:
+        relay = F.expr(f"block - block % {n_wide} + shard")
+        return by_part(sketches.toDF(*sketches.columns).withColumn("relay", relay), "relay", n_relays)
+
+    def pass_on(wide: pa.Table) -> pa.Table:
+        cells, counts, _ = _unpacked(wide, wide_bits)
+        cells, places = np.unique(wide["shard"][0].as_py() << wide_bits | cells, return_inverse=True)
+        return _sparse_sketch(wide["relay"][0], cells, np.bincount(places, counts), _SHARD_BITS)
+
+    def hand_back(wide: pa.Table, sums: pa.Table) -> pa.Table:
+        cells, _, bounds = _unpacked(wide, wide_bits)
+        return wide.select(["block", "shard"]).append_column("levels", pack(_looked_up(cells, sums), bounds))
+
+    merged = _merged(by_relay().applyInArrow(pass_on, _SKETCHES), n_shards)
+    return by_relay().cogroup(by_part(merged, "block", n_relays)).applyInArrow(hand_back, _SUMS)
+
+
 def visit_with_counts(
     blocks: Blocks,
     keys_of: Callable[[pa.Table], np.ndarray],
@@ -87,16 +137,19 @@ def visit_with_counts(
     """
     shards_per_row = n_parts(blocks.texts, blocks.n_bytes * cells_per_byte, 1 << _SHARD_BITS)
     cells_of = partial(_cells, depth=depth, shards_per_row=shards_per_row)
-
-    def estimate(sums: pa.Table, keys: np.ndarray) -> np.ndarray:
-        levels, _ = unpack(sums.sort_by("shard")["levels"], np.uint8)
-        _, places = np.unique(cells_of(keys), return_inverse=True)
-        return levels[places].reshape(depth, len(keys)).min(axis=0)
-
-    sketches = blocks.visit(
-        lambda block: _sparse_sketch(block, cells_of(keys_of(block))),
-        "block int, shard int, upper binary, lower binary, levels binary",
-    )
-    shards = by_part(sketches, "shard", depth * shards_per_row)
-    merged = shards.applyInArrow(_merge_shard, "block int, shard int, levels binary")
-    return blocks.visit_with(merged, lambda block, sums: work(block, partial(estimate, sums)), schema)
+    n_shards = depth * shards_per_row
+    is_direct = n_shards <= MAX_DIRECT_SHARDS
+    shard_bits = _SHARD_BITS if is_direct else _SHARD_BITS + n_shards.bit_length() // 2
+
+    def sketch(block: pa.Table) -> pa.Table:
+        cells = cells_of(keys_of(block))
+        cells.sort()
+        runs = run_bounds(cells)
+        return _sparse_sketch(block["block"][0], cells[runs[:-1]], np.diff(runs), shard_bits)
+
+    def visit(block: pa.Table, sums: pa.Table) -> pa.Table:
+        return work(block, lambda keys: _looked_up(cells_of(keys), sums).reshape(depth, len(keys)).min(axis=0))
+
+    sketches = blocks.visit(sketch, _SKETCHES)
+    sums = _merged(sketches, n_shards) if is_direct else _merged_by_relays(sketches, blocks.count, n_shards, shard_bits)
+    return blocks.visit_with(sums, visit, schema)

@@ -40,9 +40,11 @@ def test_a_window_hash_depends_on_the_order_of_its_words_but_not_on_its_place():
     assert len(set(window_hashes(hashes, 7)[:-6].tolist())) == 7
 
 
+@pytest.mark.parametrize("direct_shards", [count_min.MAX_DIRECT_SHARDS, 1], ids=["direct", "relayed"])
 @pytest.mark.parametrize("shard_bits, depth", [(23, 2), (16, 1)])
-def test_the_sketch_never_underestimates_even_when_crowded(cluttered, monkeypatch, shard_bits, depth):
+def test_the_sketch_never_underestimates_even_when_crowded(cluttered, monkeypatch, shard_bits, depth, direct_shards):
     monkeypatch.setattr(count_min, "_SHARD_BITS", shard_bits)
+    monkeypatch.setattr(count_min, "MAX_DIRECT_SHARDS", direct_shards)
     rows = [*related_docs(1), (10**6, " ".join(map(str, range(200_000))))]
 
     def keys_of(block):

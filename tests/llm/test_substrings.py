@@ -26,6 +26,13 @@ def test_equals_brute_force_whatever_the_sketch(cluttered, monkeypatch, width, s
     assert [(doc_id, words_of(text), *counts) for doc_id, text, *counts in found] == list(_brute_force(rows, width))
 
 
+def test_equals_brute_force_with_a_sketch_wide_enough_for_relays(cluttered):
+    rows = [(doc_id, " ".join(map(str, range(7 * doc_id, 7 * doc_id + 12)))) for doc_id in range(30)]
+    found = remove_repeated_windows(cluttered(rows), width=3, cells_per_byte=5e10)
+    assert "relay" in found._jdf.queryExecution().toString()
+    assert [(doc_id, words_of(text), *counts) for doc_id, text, *counts in rows_of(found)] == [*_brute_force(rows, 3)]
+
+
 def test_hand_worked_cuts_keep_the_other_white_space(cluttered):
     rows = [(1, "a b c a b c"), (2, " x\ta b c\n\ny  b c a "), (3, "c y b"), (4, None), (5, "A b c")]
     repeated_and_unnamed = [(1, "a b c a b c"), (1, "a"), (None, "A b c")]
