@@ -12,7 +12,9 @@ report vectors and never pairs, so a crowd of near copies does not flood the shu
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -34,8 +36,14 @@ _SCREENED = "space bigint, left_tile bigint, right_tile bigint, tile bigint, fir
 # Covers the rounding of the single-precision arithmetic in which the bound is evaluated.
 _ROUNDING = 1e-5
 
-# The rows of a tile that are multiplied at once, and the vector components that are recomputed at once.
-_STRIP_ROWS = 256
+# A tile is sent once for every other tile of its space, so large spaces get tiles of up to this weight.
+MAX_TILE_BYTES = 4 << 20
+
+# What a vector weighs in a tile besides its codes.
+_VECTOR_BYTES = 64
+
+# The rows of two tiles whose product fits a core's cache, and the vector components that are recomputed at once.
+_LEFT_ROWS, _RIGHT_ROWS = 256, 2048
 _EXACT_COMPONENTS = 1 << 20
 
 
@@ -46,6 +54,11 @@ class Quantised(NamedTuple):
     scales: np.ndarray
     errors: np.ndarray
 
+    def strips(self, n_rows: int) -> Iterator[tuple[int, Quantised]]:
+        """Runs of ``n_rows`` vectors, each with the place of its first."""
+        for first in range(0, len(self.codes), n_rows):
+            yield first, self._make(part[first : first + n_rows] for part in self)
+
 
 def quantise(units: np.ndarray) -> Quantised:
     scales = np.abs(units).max(axis=1, keepdims=True) / 127
@@ -71,7 +84,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, tile_siz
 
     Vectors of one label and length link if their cosine is ``threshold`` or more. ``n_links`` counts
     a vector's direct links, ``component_id`` is the smallest id that it reaches, and that one is
-    ``kept``. Equal vectors always link, and are multiplied only once.
+    ``kept``. Equal vectors always link, and are multiplied only once. Tiles hold ``tile_size`` vectors,
+    or more where their pairs still keep all cores busy; this affects only the cost.
 
     A vector links with nothing if its label is null, or if it is null, empty or zero or has a null
     or non-finite component. Rows without an id are left out, and of rows with the same id the
@@ -137,9 +151,11 @@ def _quantised_tiles(vectors: DataFrame, tile_size: int) -> DataFrame:
         packed = {name: pack(values, np.array([0, values.size])) for name, values in parts.items()}
         return pa.table({name: tile[name][:1] for name in ("space", "n_tiles", "tile")} | packed)
 
-    spaces = vectors.groupBy("label", "length").agg(
-        F.min("first_id").alias("space"), F.ceil(F.count("*") / tile_size).alias("n_tiles")
-    )
+    # So many tiles make about four pairs for every core.
+    enough = math.isqrt(8 * vectors.sparkSession.sparkContext.defaultParallelism)
+    fewest = F.ceil(F.sum(F.col("length") + _VECTOR_BYTES) / MAX_TILE_BYTES)
+    n_tiles = F.greatest(F.least(F.ceil(F.count("*") / tile_size), F.lit(enough)), fewest)
+    spaces = vectors.groupBy("label", "length").agg(F.min("first_id").alias("space"), n_tiles.alias("n_tiles"))
     dealt = vectors.join(materialize(spaces), ["label", "length"]).selectExpr(
         "space", "n_tiles", "pmod(xxhash64(first_id), n_tiles) AS tile", "first_id", "embedding"
     )
@@ -148,10 +164,11 @@ def _quantised_tiles(vectors: DataFrame, tile_size: int) -> DataFrame:
 
 def _possible_pairs(left: Quantised, right: Quantised, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of the left and right places of the pairs whose cosine may reach ``threshold``."""
-    for first in range(0, len(left.codes), _STRIP_ROWS):
-        strip = Quantised(*(part[first : first + _STRIP_ROWS] for part in left))
-        in_strip, in_right = np.nonzero(cosine_ceilings(strip, right) >= threshold)
-        yield first + in_strip, in_right
+    for (row, rows), (column, columns) in product(left.strips(_LEFT_ROWS), right.strips(_RIGHT_ROWS)):
+        may_link = cosine_ceilings(rows, columns) >= threshold
+        if may_link.any():
+            in_rows, in_columns = np.nonzero(may_link)
+            yield row + in_rows, column + in_columns
 
 
 def _screen_tiles(pair: pa.Table, threshold: float) -> pa.Table:
@@ -185,9 +202,11 @@ def _link_tiles(pair: pa.Table, threshold: float) -> pa.Table:
     ids, n_copies, tiles = (pair[name].to_numpy() for name in ("first_id", "n_copies", "tile"))
     units = _unit_vectors(pair["embedding"])
     left, right = (np.flatnonzero(tiles == pair[side][0].as_py()) for side in ("left_tile", "right_tile"))
-    n_links, forest = np.zeros(len(ids), np.int64), np.zeros((2, 0), np.int64)
+    n_links, edges = np.zeros(len(ids), np.int64), np.zeros((2, 0), np.int64)
     for links in _links(units, left, right, threshold):
         np.add.at(n_links, links.ravel(), n_copies[links[::-1].ravel()])
-        forest = np.stack(smallest_reachable(*np.concatenate([forest, ids[links]], axis=1)))
-    linked = np.flatnonzero(n_links)
-    return pa.table({"first_id": forest[0], "n_links": n_links[linked[np.argsort(ids[linked])]], "root": forest[1]})
+        edges = np.concatenate([edges, ids[links]], axis=1)
+        if edges.shape[1] > 2 * len(ids):
+            edges = np.stack(smallest_reachable(*edges))
+    linked, (members, roots) = np.flatnonzero(n_links), smallest_reachable(*edges)
+    return pa.table({"first_id": members, "n_links": n_links[linked[np.argsort(ids[linked])]], "root": roots})

@@ -22,8 +22,9 @@ def test_the_bound_holds_and_is_tight(length):
     assert codes.codes.dtype == np.int8 and slack.min() >= 0 and np.median(slack) < 0.08
 
 
-@pytest.mark.parametrize("tile_size", [40, 2048])
-def test_equals_brute_force(cluttered, tile_size):
+@pytest.mark.parametrize("tile_size, tile_bytes", [(40, 3200), (2048, embeddings.MAX_TILE_BYTES)])
+def test_equals_brute_force(cluttered, monkeypatch, tile_size, tile_bytes):
+    monkeypatch.setattr(embeddings, "MAX_TILE_BYTES", tile_bytes)
     random = np.random.default_rng(tile_size)
     vectors = random.normal(size=(12, 16))[random.integers(12, size=700) // 2**random.integers(4, size=700)]
     vectors += random.normal(size=vectors.shape) * random.choice([0, 0.02, 0.3, 0.5], (700, 1))
@@ -35,6 +36,14 @@ def test_equals_brute_force(cluttered, tile_size):
     assert rows_of(embeddings.near_duplicate_vectors(rows, tile_size=tile_size)) == expected
 
 
+def test_a_large_tile_is_multiplied_strip_by_strip(cluttered):
+    originals = np.random.default_rng(0).normal(size=(2500, 64))
+    vectors = np.concatenate([originals, originals + 0.05]).tolist()
+    rows = cluttered(((n, vector, 0) for n, vector in enumerate(vectors)), VECTORS)
+    expected = [(n, 1, n % 2500, n < 2500) for n in range(5000)]
+    assert rows_of(embeddings.near_duplicate_vectors(rows, tile_size=5000)) == expected
+
+
 def test_borderline_and_odd_vectors(cluttered):
     def at(cosine, side):
         return [cosine, side * (1 - cosine**2) ** 0.5]
