@@ -58,6 +58,8 @@ def discover_topics(
 
 def _cluster(papers: DataFrame, k_means: KMeans, n_features: int) -> DataFrame:
     """A paper whose terms are all in every other paper has no direction to cluster by, and gets topic 0."""
+    if papers.isEmpty():
+        return papers.withColumn("topic", F.lit(0))
     stages = [
         HashingTF(inputCol="terms", outputCol="counts", numFeatures=n_features),
         IDF(inputCol="counts", outputCol="features"),
