@@ -6,8 +6,9 @@ and each partition gets a bottom-k MinHash signature with k tuned to its largest
 MinHash sketch is scaled instead: it holds all hashes up to the signatures' ceiling, and so grows
 with the document. The share of a signature found in a sketch estimates the containment.
 
-k exceeds the number of shingles that a contained item may lack, so the search misses nothing.
-Candidates are then verified on the shingles themselves.
+k exceeds the number of shingles that a contained item may lack. A long verbatim run is a leak however
+small a share of its item it is, so a signature also holds the smallest hashes inside each such run.
+The search thus misses neither kind. Candidates are then verified on the shingles and runs themselves.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from citeloom.llm.documents import identified_texts, one_row_per_id
 from citeloom.llm.prefixes import exact_threshold
 from citeloom.sources.scratch import materialize, release
 
+# So many consecutive words of an item are a leak, whatever has become of the rest of it.
+RUN_WORDS = 13
+
 # A candidate shows at least this many values of a signature, so that one stock phrase makes none.
 _LEAST_HITS = 3
 
@@ -33,53 +37,62 @@ _ROW_BYTES = 48
 _spelled_out = partial(F.concat_ws, " ")
 
 
-def find_test_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
+def find_test_items(
+    docs: DataFrame, items: DataFrame, threshold: float = 0.8, width: int = 5, run: int = RUN_WORDS
+) -> DataFrame:
     """``(doc_id, item_id, containment)`` for each document that holds ``threshold`` or more of an item's shingles.
 
+    A document that holds ``run`` or more consecutive words of an item is reported at any containment.
+
     Words are lower-cased runs of letters and digits, so case and punctuation hide nothing. Shingles
     have ``width`` words, and a shorter item has to stand in the document as a whole. Null and
     wordless texts match nothing, and texts of any length are read whole. Documents without an id
     are left out and those with the same id count once. Items may share a text or lack an id; several
     under one id report their best containment. Other columns are ignored, and no rows give no rows.
     """
-    if width < 1:
-        raise ValueError("a shingle needs at least one word")
+    if min(width, run) < 1:
+        raise ValueError("a shingle or a run needs at least one word")
     texts = identified_texts(docs)
     worded = items.select("item_id", _words("text")).where("size(words) > 0")
     keyed = materialize(worded.withColumn("item", F.xxhash64("words")))
-    index = materialize(_index(keyed.dropDuplicates(["item"]), exact_threshold(threshold), width))
-    weight = F.octet_length(F.array_join("shingles", "")) + _ROW_BYTES * F.size("shingles")
+    index = materialize(_index(keyed.dropDuplicates(["item"]), exact_threshold(threshold), width, run))
+    passages = F.concat("shingles", "runs")
+    weight = F.octet_length(F.array_join(passages, "")) + _ROW_BYTES * F.size(passages)
     partitions = index.groupBy("width", "max_size").agg(F.max(F.array_max("signature")), F.sum(weight)).collect()
     widths, _, ceilings, weights = zip(*partitions or [(width, 0, 0, 0)])
     shared = F.broadcast if sum(weights) <= MAX_BROADCAST_BYTES else lambda rows: rows
 
-    sketches = _shingles(texts, set(widths), F.xxhash64).where(F.col("shingle") <= max(ceilings))
+    sketches = _shingles(texts, {*widths, min(width, run)}, F.xxhash64).where(F.col("shingle") <= max(ceilings))
     signatures = index.select("item", "least_hits", F.explode("signature").alias("shingle"))
     hits = sketches.join(shared(signatures), "shingle").groupBy("doc_id", "item", "least_hits")
     candidates = materialize(hits.agg(_n_distinct("n_hits")).where("n_hits >= least_hits").select("doc_id", "item"))
 
     suspects = one_row_per_id(texts).join(candidates, "doc_id", "left_semi")
-    wanted = index.select("item", "size", "least_shared", F.explode("shingles").alias("shingle"))
-    common = _shingles(suspects, set(widths), _spelled_out).join(shared(wanted), "shingle")
+    wanted = index.select("item", "size", "least_shared", F.posexplode(passages).alias("place", "shingle"))
+    common = _shingles(suspects, {*widths, run}, _spelled_out).join(shared(wanted), "shingle")
     pairs = common.join(candidates, ["doc_id", "item"], "left_semi").groupBy("doc_id", "item", "size", "least_shared")
-    contained = pairs.agg(_n_distinct("n_shared")).where("n_shared >= least_shared")
+    is_run = F.col("place") >= F.col("size")
+    overlaps = pairs.agg(_n_distinct("n_shared", F.when(~is_run, F.col("place"))), F.bool_or(is_run).alias("has_run"))
+    contained = overlaps.where("n_shared >= least_shared OR has_run")
     named = contained.join(keyed.select("item", "item_id").distinct(), "item").groupBy("doc_id", "item_id")
     found = materialize(named.agg(F.max(F.col("n_shared") / F.col("size")).alias("containment")))
     release(keyed, index, candidates)
     return found
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, threshold: float = 0.8, width: int = 5, run: int = RUN_WORDS
+) -> DataFrame:
     """The documents in which ``find_test_items`` finds nothing, once each and with all their columns."""
-    return one_row_per_id(docs).join(find_test_items(docs, items, threshold, width), "doc_id", "left_anti")
+    return one_row_per_id(docs).join(find_test_items(docs, items, threshold, width, run), "doc_id", "left_anti")
 
 
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0).alias("words")
 
 
-def _n_distinct(name: str) -> Column:
-    return F.size(F.collect_set("shingle")).alias(name)
+def _n_distinct(name: str, values: Column | str = "shingle") -> Column:
+    return F.size(F.collect_set(values)).alias(name)
 
 
 def _starts(width: int) -> Column:
@@ -91,13 +104,21 @@ def _words_from(start: Column, width: int) -> list[Column]:
     return [F.get("words", start + offset) for offset in range(width)]
 
 
-def _index(items: DataFrame, threshold: Fraction, width: int) -> DataFrame:
-    """Each item's shingles, its size partition ``(width, max_size)``, its signature and what a match must reach."""
+def _index(items: DataFrame, threshold: Fraction, width: int, run: int) -> DataFrame:
+    """Each item's shingles, runs, size partition ``(width, max_size)`` and signature, and what a match must reach."""
     top, bottom = threshold.as_integer_ratio()
 
     def distinct_shingles(form: Callable[..., Column]) -> Column:
         return F.array_distinct(F.transform(_starts(width), lambda start: form(*_words_from(start, width))))
 
+    def of_each_run(form: Callable[[Column], Column]) -> Column:
+        return F.transform(F.filter(_starts(run), lambda start: start + run <= F.size("words")), form)
+
+    def smallest_hashes(first: Column) -> Column:
+        starts = F.sequence(first, first + max(run - width, 0))
+        hashes = F.transform(starts, lambda start: F.xxhash64(*_words_from(start, min(width, run))))
+        return F.slice(F.sort_array(F.array_distinct(hashes)), 1, _LEAST_HITS)
+
     def may_lack(size: str) -> Column:
         return F.expr(f"CAST({size} * {bottom - top}L div {bottom} AS int)")
 
@@ -107,12 +128,17 @@ def _index(items: DataFrame, threshold: Fraction, width: int) -> DataFrame:
             F.least(F.size("words"), F.lit(width)).alias("width"),
             distinct_shingles(_spelled_out).alias("shingles"),
             F.sort_array(distinct_shingles(F.xxhash64)).alias("signature"),
+            F.array_distinct(of_each_run(lambda start: _spelled_out(*_words_from(start, run)))).alias("runs"),
+            of_each_run(smallest_hashes).alias("run_signatures"),
         )
         .withColumn("size", F.size("shingles"))
         .withColumn("max_size", F.pow(2, F.ceil(F.log2("size"))).cast("bigint"))
         .withColumn("signature", F.slice("signature", 1, may_lack("max_size") + _LEAST_HITS))
         .withColumn("least_hits", F.size("signature") - may_lack("size"))
         .withColumn("least_shared", F.col("size") - may_lack("size"))
+        .withColumn("signature", F.array_union("signature", F.flatten("run_signatures")))
+        .withColumn("least_hits", F.least("least_hits", F.array_min(F.transform("run_signatures", F.size))))
+        .drop("run_signatures")
     )
 
 

@@ -19,6 +19,9 @@ from citeloom.sources.tables import spread
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+# Line dedup may have cut lines out of a leaked item, and each cut also breaks the shingles around it.
+LEAK_CONTAINMENT = 0.5
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents of which no one language makes up half, and those whose text is null or has no letter.
@@ -41,8 +44,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark`` table."""
-    return decontamination.drop_contaminated(docs.select(*COLUMNS), load(spark, data_dir, "benchmark"))
+    """Drop the documents that hold half of an item of the folder's ``benchmark`` table, or 13 of its words in a row."""
+    items = load(spark, data_dir, "benchmark")
+    return decontamination.drop_contaminated(docs.select(*COLUMNS), items, LEAK_CONTAINMENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,17 +12,17 @@ from tests.llm.corpus import ODD_TEXTS, edited, numbered, prose
 ITEMS = "item_id bigint, text string"
 
 
-def _brute_force(docs, items):
+def _brute_force(docs, items, percent=80, max_width=5):
     def shingles(text, width):
         words = re.findall(r"[^\W_]+", (text or "").lower())
         return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
 
     for item_id, item in items:
-        width = max((width for width in range(1, 6) if shingles(item, width)), default=1)
-        wanted = shingles(item, width)
+        width = max((width for width in range(1, max_width + 1) if shingles(item, width)), default=1)
+        wanted, runs = shingles(item, width), shingles(item, 13)
         for doc_id, text in docs:
             n_shared = len(wanted & shingles(text, width))
-            if n_shared and 5 * n_shared >= 4 * len(wanted):
+            if (n_shared and 100 * n_shared >= percent * len(wanted)) or runs & shingles(text, 13):
                 yield doc_id, item_id, n_shared / len(wanted)
 
 
@@ -43,6 +43,18 @@ def test_equals_brute_force_for_all_sizes(cluttered, monkeypatch, max_broadcast)
     assert_rows(decontamination.find_test_items(cluttered(docs), cluttered(items, ITEMS)), expected)
 
 
+@pytest.mark.parametrize("percent, width", [(80, 5), (50, 5), (50, 20)])
+def test_every_run_of_thirteen_words_is_found_and_no_shorter_one(cluttered, percent, width):
+    # The items and their excerpts are made up for the test.
+    words = [f"word{n}" for n in range(150)]
+    items = list(enumerate(map(" ".join, [words, words[:24], ["again"] * 13 + words[::-1]])))
+    excerpts = [words[start : start + length] for length in (12, 13) for start in range(len(words))]
+    excerpts += [["again"] * 12, ["again"] * 13, [*words[50:62], "gap", *words[58:70]]]
+    docs = list(enumerate(" ".join([*edge, *excerpt, *edge]) for excerpt in excerpts for edge in ([], ["filler"])))
+    found = decontamination.find_test_items(cluttered(docs), cluttered(items, ITEMS), percent / 100, width)
+    assert_rows(found, _brute_force(docs, items, percent, width))
+
+
 def test_case_and_punctuation_hide_nothing_and_clean_documents_stay(cluttered):
     question = "What is the boiling point of made-up metal?"
     items = cluttered([(1, question), (1, question), (2, question), (None, question)], ITEMS)

@@ -82,6 +82,18 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, planted_dir):
     }
 
 
+@pytest.mark.parametrize("lengths, kept", [((13, 40, 3), [1]), ((12, 4, 12), [1]), ((6, 40, 6), [1, 2])])
+def test_an_item_that_lost_a_line_to_line_dedup_is_judged_by_what_is_left(spark, table, tmp_path, lengths, kept):
+    first, repeated, last = (" ".join(f"{name}{n}" for n in range(length)) for name, length in zip("abc", lengths))
+    item, folder = f"{first}\n{repeated}\n{last}", str(tmp_path)
+    pq.write_table(arrow_table(SCHEMAS["benchmark"], [(1, item)]), table_path(folder, "benchmark"))
+    reordered = " ".join(reversed(repeated.split()))
+    docs = table(SCHEMAS["documents"], [(1, reordered, "xx", "a", None), (2, item, "xx", "a", None)])
+    shortened = materialize(corpus_pipeline.remove_repeated_lines(spark, docs, folder))
+    assert_rows(shortened.select("doc_id", "text"), [(1, reordered), (2, f"{first}\n{last}")])
+    assert_rows(corpus_pipeline.decontaminate(spark, shortened, folder).select("doc_id"), zip(kept))
+
+
 def test_the_whole_pipeline_runs_on_supplied_and_on_empty_tables(spark, supplied_dir, tmp_path):
     for name in ("documents", "benchmark"):
         pq.write_table(arrow_table(SCHEMAS[name], []), table_path(str(tmp_path), name))
