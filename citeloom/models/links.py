@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.models.logistic import fit_probability
-from citeloom.operators import graph
+from citeloom.operators import graph, unread
 from citeloom.operators.by_history import find_hubs
 from citeloom.operators.ordering import top_k
 from citeloom.sources.scratch import materialize, release, tidy
@@ -18,8 +18,9 @@ from citeloom.sources.tables import spread
 class Leaders(NamedTuple):
     """How many of its most cited papers the whole graph nominates to everyone, a field to its papers, and a hub.
 
-    An ordinary reference nominates all that it cites. A hub cites thousands, so its offers are
-    worked out once for all its citers. Paths through it count for every nomination all the same.
+    An ordinary reference nominates all that it cites. A hub cites thousands, so its first offers,
+    which the model learns from, are worked out once for all its citers. Paths through it count for every
+    nomination all the same, and all its other references compete for the suggestions too.
     """
 
     overall: int = 3
@@ -32,6 +33,9 @@ DEFAULT_LEADERS = Leaders()
 # One known edge in this many is kept out of the evidence, to serve as an example of a missing one.
 _EXAMPLE_EVERY = 10
 
+# A shared ranking is first read to this many times the length of a list, and then this many times further.
+_DEEPENING = 8
+
 _FEATURES = {
     "paths": "ln(1 + n_paths)",
     "has_path": "IF(n_paths > 0, 1, 0)",
@@ -57,11 +61,12 @@ def _profiles(known: DataFrame, evidence: DataFrame, papers: DataFrame, keywords
     )
 
 
-def _nominate(citing: DataFrame, evidence: DataFrame, profiles: DataFrame, leaders: Leaders) -> DataFrame:
+def _nominate(
+    citing: DataFrame, evidence: DataFrame, hubs: DataFrame, profiles: DataFrame, leaders: Leaders
+) -> DataFrame:
     """``(src, dst, n_paths, overall)``: references of references, leaders of the own field, and overall leaders."""
     cited = graph.at_end(profiles, "dst", n_citers="n_citers", field="field")
     most_cited = [F.desc("n_citers"), "dst"]
-    hubs = graph.at_end(find_hubs(evidence), "middle")
     first_steps, second_steps = evidence.toDF("src", "middle"), evidence.toDF("middle", "dst")
     by_path = spread(first_steps).join(second_steps.join(hubs, "middle", "left_anti"), "middle")
 
@@ -90,19 +95,87 @@ def _nominate(citing: DataFrame, evidence: DataFrame, profiles: DataFrame, leade
     return summed(nominated.union(hub_paths.selectExpr("src", "dst", "1", "0")))
 
 
-def _described_nominations(
+def _first_nominations(
     known: DataFrame, evidence: DataFrame, papers: DataFrame, keywords: DataFrame, leaders: Leaders
-) -> DataFrame:
-    """The features of what the ``evidence`` nominates and does not hold already."""
-    profiles = _profiles(known, evidence, papers, keywords)
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What the ``evidence`` nominates without a model and does not hold already, then its profiles and its hubs."""
+    profiles, hubs = _profiles(known, evidence, papers, keywords), graph.at_end(find_hubs(evidence), "middle")
+    nominated = _nominate(known.select("src").distinct(), evidence, hubs, profiles, leaders)
+    return nominated.join(evidence, ["src", "dst"], "left_anti"), profiles, hubs
+
+
+def _features(pairs: DataFrame, *kept: str) -> DataFrame:
+    return pairs.selectExpr(*kept, *(f"CAST({value} AS float) AS {name}" for name, value in _FEATURES.items()))
+
+
+def _describe(nominated: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``src``, ``dst`` and the features of each nomination."""
     described = profiles.select("paper_id", F.struct("*").alias("profile"))
-    return (
-        _nominate(known.select("src").distinct(), evidence, profiles, leaders)
-        .join(evidence, ["src", "dst"], "left_anti")
-        .join(graph.at_end(described, "src", citing="profile"), "src")
-        .join(graph.at_end(described, "dst", cited="profile"), "dst")
-        .selectExpr("src", "dst", *(f"CAST({value} AS float) AS {name}" for name, value in _FEATURES.items()))
-    )
+    citing, cited = graph.at_end(described, "src", citing="profile"), graph.at_end(described, "dst", cited="profile")
+    return _features(nominated.join(citing, "src").join(cited, "dst"), "src", "dst")
+
+
+def _with_rest_of_hubs(
+    nominated: DataFrame, known: DataFrame, hubs: DataFrame, profiles: DataFrame, score: Column, k: int
+) -> DataFrame:
+    """Add every reference of a hub that can be among a citer's best ``k``, without pairing all with all.
+
+    Those that share a keyword with the citer are found by a join. The others stand in the same order
+    for all citers with the same hubs, field and year, so each needs only the first ``k`` that it lacks.
+    """
+    to_hubs = materialize(known.toDF("src", "middle").join(hubs, "middle"))
+    from_hubs = materialize(known.toDF("middle", "dst").join(hubs, "middle"))
+
+    def with_keywords(steps: DataFrame, end: str) -> DataFrame:
+        return materialize(steps.join(graph.at_end(profiles, end, keyword="explode(keywords)"), end))
+
+    def taken(nominations: DataFrame) -> DataFrame:
+        return nominations.select("src", "dst").union(known).union(to_hubs.selectExpr("src", "src AS dst"))
+
+    nominated = materialize(nominated)
+    alike = spread(with_keywords(to_hubs, "src")).join(with_keywords(from_hubs, "dst"), ["middle", "keyword"])
+    by_keyword = alike.groupBy("src", "dst").agg(F.count_distinct("middle").alias("n_paths"), F.lit(0).alias("overall"))
+    nominated = nominated.unionByName(materialize(by_keyword.join(taken(nominated), ["src", "dst"], "left_anti")))
+
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "middle")).alias(half) for half in ("high", "low"))
+    digests = materialize(to_hubs.groupBy("src").agg(F.struct(*halves).alias("hubs")))
+    paths = to_hubs.join(digests, "src").select("hubs", "middle").distinct().join(from_hubs, "middle")
+    traits = "field, pub_year, CAST(NULL AS array<int>) AS keywords"
+    cited = graph.at_end(profiles, "dst", cited=f"struct(n_citers, {traits})")
+    citing = graph.at_end(profiles, "src", citing=f"struct(0 AS n_references, {traits})")
+    reached = materialize(paths.groupBy("hubs", "dst").agg(F.count("*").alias("n_paths")).join(cited, "dst"))
+
+    waiting, excluded, depth = materialize(digests.join(citing, "src")), taken(nominated), k
+    while not waiting.isEmpty():
+        depth *= _DEEPENING
+        listed = unread.Leaders(_shared_rankings(waiting, reached, score, depth), ["hubs", "citing"], depth)
+        offered = listed.offered_to(waiting).join(excluded, ["src", "dst"], "left_anti")
+        picks = materialize(top_k(offered, ["place"], k, ["src"]).select("src", "rk", "dst", "n_paths"))
+        short = waiting.join(picks.where(F.col("rk") == k), "src", "left_anti")
+        waiting = materialize(short.join(listed.rows.where(F.col("place") == depth), listed.by, "left_semi"))
+        nominated = nominated.union(picks.join(waiting, "src", "left_anti").selectExpr("src", "dst", "n_paths", "0"))
+        release(listed.rows)
+    return nominated
+
+
+def _shared_rankings(citers: DataFrame, reached: DataFrame, score: Column, depth: int) -> DataFrame:
+    """For each ``(hubs, citing)`` of the ``citers``, the best ``depth`` papers that those hubs reach, as ``place``.
+
+    A citer's year does not reorder the papers of one year, so each year's best are found once per field.
+    """
+
+    def best(pairs: DataFrame, *by: str) -> DataFrame:
+        kept = ["hubs", "citing", "cited", "dst", "n_paths"]
+        scored = _features(pairs.withColumn("overall", F.lit(0)), *kept).select(*kept, score)
+        return materialize(top_k(scored, [F.desc("score"), "dst"], depth, ["hubs", "citing", *by], "place"))
+
+    undated = F.col("citing").withField("pub_year", F.lit(None).cast("int"))
+    kinds = materialize(citers.select("hubs", "citing").distinct().withColumn("undated", undated))
+    fields = kinds.selectExpr("hubs", "undated AS citing").distinct()
+    yearly = best(spread(reached).join(fields, "hubs"), "cited.pub_year")
+    listed = best(spread(yearly).withColumnRenamed("citing", "undated").join(kinds, ["hubs", "undated"]))
+    release(kinds, yearly)
+    return listed
 
 
 @tidy
@@ -116,12 +189,16 @@ def suggest_references(
     """
     known, keywords = known.select("src", "dst"), materialize(keywords.select("paper_id", "term"))
     is_example = F.pmod(F.xxhash64(F.lit(seed), "src", "dst"), F.lit(_EXAMPLE_EVERY)) == 0
+    nominated, profiles, _ = _first_nominations(known, known.where(~is_example), papers, keywords, leaders)
     examples = materialize(
-        _described_nominations(known, known.where(~is_example), papers, keywords, leaders)
+        _describe(nominated, profiles)
         .join(known.where(is_example).withColumn("is_withheld", F.lit(True)), ["src", "dst"], "left")
         .fillna(False, ["is_withheld"])
     )
     score = fit_probability(examples, list(_FEATURES), "is_withheld").alias("score")
     release(examples)
-    missing = _described_nominations(known, known, papers, keywords, leaders).select("src", "dst", score)
+    nominated, profiles, hubs = _first_nominations(known, known, papers, keywords, leaders)
+    if not hubs.isEmpty():
+        nominated = _with_rest_of_hubs(nominated, known, hubs, profiles, score, k)
+    missing = _describe(nominated, profiles).select("src", "dst", score)
     return top_k(missing, [F.desc("score"), "dst"], k, ["src"]).select("src", "rk", "dst", "score")

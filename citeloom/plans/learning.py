@@ -65,8 +65,8 @@ def citation_prediction(
 ) -> DataFrame:
     """Suggest missing references with a tenth of the edges hidden, and report the share of those recovered.
 
-    Besides the references of references, the ``leaders`` are considered: so many of the most cited
-    papers overall, of the own field, and of each cited paper with thousands of references.
+    Besides all references of references, the ``leaders`` are considered: so many of the most cited papers
+    overall and of the own field. The third count is what a paper with thousands of references offers in training.
     """
     pairs, is_hidden = load_pairs(spark, data_dir), _one_in(10, "src", "dst")
     papers = load_table(spark, data_dir, "papers", "paper_id", "field", "pub_year")

@@ -6,11 +6,12 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from citeloom.models import links, related_terms, taste, topics
 from citeloom.operators import by_history, similarity
 from tests import brute_force, samples
-from tests.compare import rows_of
+from tests.compare import assert_rows, rows_of
 from tests.statements import QUERIES
 
 ABSTRACTS = "paper_id bigint, text string"
@@ -65,7 +66,7 @@ def test_topics_use_terms_of_any_length_and_place_papers_with_only_rare_ones(tab
     assert [leading[topic_of[paper]] for paper in (0, 1, 2, 3, 20)] == [*names, "unheard"]
 
 
-@pytest.mark.parametrize("hub_references, expected", [(99, [10, 11, 12, 20]), (2, [10, 12, 20])])
+@pytest.mark.parametrize("hub_references, expected", [(99, [10, 11, 12, 20]), (2, [10, 11, 12, 20])])
 def test_references_are_nominated_through_every_reference(table, monkeypatch, hub_references, expected):
     monkeypatch.setattr(by_history, "HUB_REFERENCES", hub_references)
     known = table("src bigint, dst bigint", [(1, 2), (1, 3), (2, 10), (2, 11), (2, 12), (3, 20), (4, 12)])
@@ -75,6 +76,25 @@ def test_references_are_nominated_through_every_reference(table, monkeypatch, hu
     assert rows_of(suggested.select("src", "dst")) == [(1, paper) for paper in expected]
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+def test_hubs_give_the_same_suggestions_as_scoring_all_their_references(table, monkeypatch, sign):
+    blend = "paths + 0.7 * popularity + 1.3 * same_field - 1.9 * is_newer + 0.9 * shared_keywords + is_overall_leader"
+    monkeypatch.setattr(links, "fit_probability", lambda *_: F.expr(f"{sign} * ({blend}) + list_length"))
+    monkeypatch.setattr(links, "_DEEPENING", 3)
+    dice, ids = random.Random(3), range(60)
+    pairs = {(hub, paper) for hub in range(3) for paper in dice.sample(ids, 30)}
+    pairs |= {(paper, other) for paper in ids for other in [*dice.sample(range(4), 2), *dice.sample(ids, 2)]}
+    known = table("src bigint, dst bigint", [(src, dst) for src, dst in pairs if src != dst])
+    details = [(paper, dice.choice(["a", "b", None]), dice.choice([2001, 2002, None])) for paper in ids[:55]]
+    papers = table("paper_id bigint, field string, pub_year int", details)
+    terms = [(paper, term) for paper in ids[5:] for term in dice.sample("abcdefghijklmnop", 2)]
+    keywords, suggested = table("paper_id bigint, term string", terms), []
+    for hub_references in (10, 99):
+        monkeypatch.setattr(by_history, "HUB_REFERENCES", hub_references)
+        suggested.append(rows_of(links.suggest_references(known, papers, keywords, 3, 1, links.Leaders(1, 1, 2))))
+    assert_rows(*suggested)
+
+
 def test_a_reader_who_has_read_the_closest_partners_gets_further_ones_before_popular_papers(table):
     read = {1: [1, 2], 2: [1, 2, 3], 3: [1, 2], **{reader: [9] for reader in range(4, 9)}}
     histories = table("reader_id bigint, paper_id bigint", [(own, paper) for own in read for paper in read[own]])
