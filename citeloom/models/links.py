@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,8 @@ from citeloom.models.logistic import fit_probability
 from citeloom.operators import graph, unread
 from citeloom.operators.by_history import find_hubs
 from citeloom.operators.ordering import top_k
-from citeloom.sources.scratch import materialize, release, tidy
+from citeloom.session import sized_session
+from citeloom.sources.scratch import materialize, release, reopen, tidy
 from citeloom.sources.tables import spread
 
 
@@ -36,6 +38,16 @@ _EXAMPLE_EVERY = 10
 # A shared ranking is first read to this many times the length of a list, and then this many times further.
 _DEEPENING = 8
 
+# Nominations are made from two views of the graph: without the examples for training, and whole for suggesting.
+# A column that differs between them ends in the name of its view.
+_VIEWS = {"training": "NOT is_example", "whole": "true"}
+
+# The nominations for a hub are dealt to so many tasks.
+_HUB_PARTS = 256
+
+# The features that are the same in both views.
+_LIKENESS = ("same_field", "is_newer", "shared_keywords")
+
 _FEATURES = {
     "paths": "ln(1 + n_paths)",
     "has_path": "IF(n_paths > 0, 1, 0)",
@@ -48,64 +60,121 @@ _FEATURES = {
 }
 
 
-def _profiles(known: DataFrame, evidence: DataFrame, papers: DataFrame, keywords: DataFrame) -> DataFrame:
+def _stacked(tables: list[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+def _profiles(known: DataFrame, papers: DataFrame, keywords: DataFrame) -> DataFrame:
     """What is known about each end of a known edge."""
-    degrees = graph.degrees(evidence.withColumn("n_edges", F.lit(1)))
+    ends = known.select("is_example", F.posexplode(F.array("src", "dst")).alias("is_cited", "paper_id"))
+    degrees = (
+        F.expr(f"count_if(is_cited = {is_cited} AND {is_seen}) AS {name}_{view}")
+        for view, is_seen in _VIEWS.items()
+        for is_cited, name in enumerate(("n_references", "n_citers"))
+    )
     hashed = keywords.groupBy("paper_id").agg(F.collect_list(F.hash("term")).alias("keywords"))
     return materialize(
-        graph.vertices(known)
-        .join(degrees.selectExpr("paper_id", "out_degree AS n_references", "n_citers"), "paper_id", "left")
+        ends.groupBy("paper_id")
+        .agg(*degrees)
         .join(papers.select("paper_id", "field", "pub_year"), "paper_id", "left")
         .join(hashed, "paper_id", "left")
-        .fillna(0, ["n_references", "n_citers"])
     )
 
 
-def _nominate(
-    citing: DataFrame, evidence: DataFrame, hubs: DataFrame, profiles: DataFrame, leaders: Leaders
-) -> DataFrame:
-    """``(src, dst, n_paths, overall)``: references of references, leaders of the own field, and overall leaders."""
-    cited = graph.at_end(profiles, "dst", n_citers="n_citers", field="field")
-    most_cited = [F.desc("n_citers"), "dst"]
-    first_steps, second_steps = evidence.toDF("src", "middle"), evidence.toDF("middle", "dst")
-    by_path = spread(first_steps).join(second_steps.join(hubs, "middle", "left_anti"), "middle")
-
-    to_hubs, from_hubs = (steps.join(hubs, "middle") for steps in (first_steps, second_steps))
-    by_hub = to_hubs.join(top_k(from_hubs.join(cited, "dst"), most_cited, leaders.of_hub, ["middle"]), "middle")
-
-    field_leaders = materialize(top_k(cited.where("field IS NOT NULL"), most_cited, leaders.of_field, ["field"]))
-    by_field = citing.join(graph.at_end(profiles, "src", field="field"), "src").join(field_leaders, "field")
-
-    best = [row.dst for row in cited.orderBy(*most_cited).take(leaders.overall)]
-    overall = citing.withColumn("dst", F.explode(F.lit(best).cast("array<bigint>")))
-
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("src", "dst").agg(F.sum("n_paths").alias("n_paths"), F.max("overall").alias("overall"))
-
-    nominated = summed(
-        by_path.selectExpr("src", "dst", "1 AS n_paths", "0 AS overall")
-        .union(by_hub.selectExpr("src", "dst", "0", "0"))
-        .union(by_field.selectExpr("src", "dst", "0", "0"))
-        .union(overall.selectExpr("src", "dst", "0", "1"))
-        .where("src != dst")
+def _offers(known: DataFrame, hubs: dict[str, DataFrame], profiles: DataFrame, leaders: Leaders) -> DataFrame:
+    """References of references, leaders of the own field, and overall leaders, each with its profile as ``cited``.
+
+    A pair has a row for each way to it. ``n_paths`` is null in a view that lacks this way.
+    """
+    traits = "struct(n_citers_training, n_citers_whole, field, pub_year, keywords)"
+    cited = graph.at_end(profiles, "dst", cited=traits)
+    citing = graph.at_end(profiles.where("n_references_whole > 0"), "src", field="field")
+    first_steps, second_steps = known.withColumnRenamed("dst", "middle"), known.withColumnRenamed("src", "middle")
+
+    walked, of_hubs, of_fields, overall = second_steps, [], [], []
+    for view, is_seen in _VIEWS.items():
+        n_paths, most_cited = f"n_paths_{view}", [F.desc(f"cited.n_citers_{view}"), "dst"]
+        walked = walked.join(hubs[view].withColumn("is_hub", F.lit(True)), "middle", "left")
+        walked = walked.withColumn(n_paths, F.expr(f"IF({is_seen} AND is_hub IS NULL, 1, NULL)")).drop("is_hub")
+        pathless = cited.withColumn(n_paths, F.lit(0))
+        if not hubs[view].isEmpty():
+            from_hubs = second_steps.where(is_seen).join(hubs[view], "middle").join(pathless, "dst")
+            of_hubs.append(top_k(from_hubs, most_cited, leaders.of_hub, ["middle"]))
+        in_fields = pathless.withColumn("field", F.col("cited.field")).where("field IS NOT NULL")
+        of_fields.append(top_k(in_fields, most_cited, leaders.of_field, ["field"]))
+        overall.append(pathless.orderBy(*most_cited).limit(leaders.overall).withColumn(f"overall_{view}", F.lit(1)))
+
+    def shared(lists: list[DataFrame], by: list[str], *names: str) -> DataFrame:
+        merged = (F.max(f"{name}_{view}").alias(f"{name}_{view}") for name in names for view in _VIEWS)
+        return materialize(_stacked(lists).groupBy(*by, "dst", "cited").agg(*merged))
+
+    walked = walked.where("coalesce(n_paths_training, n_paths_whole) = 1").join(cited, "dst")
+    by_path = spread(first_steps).join(_stacked([walked, *of_hubs]).drop("is_example", "rk"), "middle")
+    by_path = by_path.withColumn("n_paths_training", F.when(~F.col("is_example"), F.col("n_paths_training")))
+    by_field = citing.join(shared(of_fields, ["field"], "n_paths"), "field")
+    to_all = citing.crossJoin(F.broadcast(shared(overall, [], "n_paths", "overall")))
+    return _stacked([by_path, by_field, to_all]).drop("middle", "field", "is_example").where("src != dst")
+
+
+def _candidates(known: DataFrame, hubs: dict[str, DataFrame], profiles: DataFrame, leaders: Leaders) -> DataFrame:
+    """One narrow row for each pair that a view nominates and does not hold already, materialized.
+
+    Offers are shuffled once, for both views, to the citing paper. They are compared and added up there.
+    """
+    flagged = profiles.join(hubs["whole"].selectExpr("middle AS paper_id", "true AS is_hub"), "paper_id", "left")
+    n_passed_on = f"IF(is_hub, {leaders.of_hub}, n_references_whole)"
+    n_offers = flagged.selectExpr(f"sum(n_citers_whole * (1 + {n_passed_on}) + {leaders.overall + leaders.of_field})")
+    known = reopen(known, sized_session(known.sparkSession, n_offers.first()[0] or 0))
+
+    parts = F.broadcast(hubs["whole"].selectExpr("middle AS src", f"{_HUB_PARTS} AS n_parts"))
+    each_part = f"explode(sequence(0, IF(is_hub, {_HUB_PARTS - 1}, 0)))"
+    citing = graph.at_end(flagged, "src", part=each_part, citing="struct(*)")
+    figures = [f"max({_FEATURES[name]}) AS {name}" for name in _LIKENESS] + ["max(is_example) AS is_example"]
+    for view in _VIEWS:
+        figures += [
+            f"int(sum(n_paths_{view})) AS n_paths_{view}",
+            f"max(overall_{view}) AS overall_{view}",
+            f"int(max(cited.n_citers_{view})) AS n_citers_{view}",
+            f"int(max(citing.n_references_{view})) AS n_references_{view}",
+        ]
+    return materialize(
+        _stacked([known, _offers(known, hubs, profiles, leaders)])
+        .join(parts, "src", "left")
+        .withColumn("part", F.expr("pmod(hash(dst), coalesce(n_parts, 1))"))
+        .repartition("src", "part")
+        .join(citing.repartition("src", "part").hint("shuffle_hash"), ["src", "part"])
+        .groupBy("src", "part", "dst")
+        .agg(*map(F.expr, figures))
+        .where("is_example IS NOT false")
+        .drop("part")
+    )
+
+
+def _nominations(candidates: DataFrame, known: DataFrame, hubs: DataFrame, view: str) -> DataFrame:
+    """The candidates as one view has them, with the paths through its hubs counted in."""
+    nominated = candidates.where(f"n_paths_{view} IS NOT NULL").selectExpr(
+        "src",
+        "dst",
+        *_LIKENESS,
+        "is_example IS true AS is_withheld",
+        f"n_paths_{view} AS n_paths",
+        f"zeroifnull(overall_{view}) AS overall",
+        f"struct(n_citers_{view} AS n_citers) AS cited",
+        f"struct(n_references_{view} AS n_references) AS citing",
     )
     if hubs.isEmpty():
         return nominated
+    evidence = known.where(_VIEWS[view]).select("src", "dst")
+    to_hubs, from_hubs = (evidence.toDF(*ends).join(hubs, "middle") for ends in (("src", "middle"), ("middle", "dst")))
     hub_paths = nominated.join(to_hubs, "src").join(from_hubs, ["middle", "dst"], "left_semi")
-    return summed(nominated.union(hub_paths.selectExpr("src", "dst", "1", "0")))
-
-
-def _first_nominations(
-    known: DataFrame, evidence: DataFrame, papers: DataFrame, keywords: DataFrame, leaders: Leaders
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """What the ``evidence`` nominates without a model and does not hold already, then its profiles and its hubs."""
-    profiles, hubs = _profiles(known, evidence, papers, keywords), graph.at_end(find_hubs(evidence), "middle")
-    nominated = _nominate(known.select("src").distinct(), evidence, hubs, profiles, leaders)
-    return nominated.join(evidence, ["src", "dst"], "left_anti"), profiles, hubs
+    counted = nominated.join(materialize(hub_paths.groupBy("src", "dst").count()), ["src", "dst"], "left")
+    return counted.withColumn("n_paths", F.expr("n_paths + zeroifnull(count)")).drop("count")
 
 
 def _features(pairs: DataFrame, *kept: str) -> DataFrame:
-    return pairs.selectExpr(*kept, *(f"CAST({value} AS float) AS {name}" for name, value in _FEATURES.items()))
+    """The ``kept`` columns and all features. Those that ``pairs`` has already are not worked out again."""
+    values = {name: name if name in pairs.columns else value for name, value in _FEATURES.items()}
+    return pairs.selectExpr(*kept, *(f"CAST({value} AS float) AS {name}" for name, value in values.items()))
 
 
 def _describe(nominated: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -115,10 +184,10 @@ def _describe(nominated: DataFrame, profiles: DataFrame) -> DataFrame:
     return _features(nominated.join(citing, "src").join(cited, "dst"), "src", "dst")
 
 
-def _with_rest_of_hubs(
+def _rest_of_hubs(
     nominated: DataFrame, known: DataFrame, hubs: DataFrame, profiles: DataFrame, score: Column, k: int
 ) -> DataFrame:
-    """Add every reference of a hub that can be among a citer's best ``k``, without pairing all with all.
+    """Every further reference of a hub that can be among a citer's best ``k``, without pairing all with all.
 
     Those that share a keyword with the citer are found by a join. The others stand in the same order
     for all citers with the same hubs, field and year, so each needs only the first ``k`` that it lacks.
@@ -129,13 +198,11 @@ def _with_rest_of_hubs(
     def with_keywords(steps: DataFrame, end: str) -> DataFrame:
         return materialize(steps.join(graph.at_end(profiles, end, keyword="explode(keywords)"), end))
 
-    def taken(nominations: DataFrame) -> DataFrame:
-        return nominations.select("src", "dst").union(known).union(to_hubs.selectExpr("src", "src AS dst"))
-
-    nominated = materialize(nominated)
+    taken = materialize(nominated.select("src", "dst").union(known).join(to_hubs, "src", "left_semi"))
+    taken = taken.union(to_hubs.selectExpr("src", "src AS dst"))
     alike = spread(with_keywords(to_hubs, "src")).join(with_keywords(from_hubs, "dst"), ["middle", "keyword"])
     by_keyword = alike.groupBy("src", "dst").agg(F.count_distinct("middle").alias("n_paths"), F.lit(0).alias("overall"))
-    nominated = nominated.unionByName(materialize(by_keyword.join(taken(nominated), ["src", "dst"], "left_anti")))
+    further = materialize(by_keyword.join(taken, ["src", "dst"], "left_anti"))
 
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "middle")).alias(half) for half in ("high", "low"))
     digests = materialize(to_hubs.groupBy("src").agg(F.struct(*halves).alias("hubs")))
@@ -145,7 +212,7 @@ def _with_rest_of_hubs(
     citing = graph.at_end(profiles, "src", citing=f"struct(0 AS n_references, {traits})")
     reached = materialize(paths.groupBy("hubs", "dst").agg(F.count("*").alias("n_paths")).join(cited, "dst"))
 
-    waiting, excluded, depth = materialize(digests.join(citing, "src")), taken(nominated), k
+    waiting, excluded, depth = materialize(digests.join(citing, "src")), taken.union(further.select("src", "dst")), k
     while not waiting.isEmpty():
         depth *= _DEEPENING
         listed = unread.Leaders(_shared_rankings(waiting, reached, score, depth), ["hubs", "citing"], depth)
@@ -153,9 +220,9 @@ def _with_rest_of_hubs(
         picks = materialize(top_k(offered, ["place"], k, ["src"]).select("src", "rk", "dst", "n_paths"))
         short = waiting.join(picks.where(F.col("rk") == k), "src", "left_anti")
         waiting = materialize(short.join(listed.rows.where(F.col("place") == depth), listed.by, "left_semi"))
-        nominated = nominated.union(picks.join(waiting, "src", "left_anti").selectExpr("src", "dst", "n_paths", "0"))
+        further = further.union(picks.join(waiting, "src", "left_anti").selectExpr("src", "dst", "n_paths", "0"))
         release(listed.rows)
-    return nominated
+    return further
 
 
 def _shared_rankings(citers: DataFrame, reached: DataFrame, score: Column, depth: int) -> DataFrame:
@@ -182,23 +249,24 @@ def _shared_rankings(citers: DataFrame, reached: DataFrame, score: Column, depth
 def suggest_references(
     known: DataFrame, papers: DataFrame, keywords: DataFrame, k: int, seed: int, leaders: Leaders = DEFAULT_LEADERS
 ) -> DataFrame:
-    """``(src, rk, dst, score)``: up to ``k`` papers that each citing paper of the materialized ``known`` edges lacks.
+    """``(src, rk, dst, score)``: up to ``k`` papers that each citing paper of the ``known`` edges lacks, materialized.
 
     For training, a tenth of the known edges is withheld from the evidence, and the model learns to
     tell those from the other nominations. The suggestions are then made from all known edges.
     """
-    known, keywords = known.select("src", "dst"), materialize(keywords.select("paper_id", "term"))
     is_example = F.pmod(F.xxhash64(F.lit(seed), "src", "dst"), F.lit(_EXAMPLE_EVERY)) == 0
-    nominated, profiles, _ = _first_nominations(known, known.where(~is_example), papers, keywords, leaders)
-    examples = materialize(
-        _describe(nominated, profiles)
-        .join(known.where(is_example).withColumn("is_withheld", F.lit(True)), ["src", "dst"], "left")
-        .fillna(False, ["is_withheld"])
-    )
+    known = materialize(known.select("src", "dst", is_example.alias("is_example")))
+    profiles = _profiles(known, papers, keywords)
+    hubs = {view: graph.at_end(find_hubs(known.where(is_seen)), "middle") for view, is_seen in _VIEWS.items()}
+    candidates = _candidates(known, hubs, profiles, leaders)
+
+    examples = _features(_nominations(candidates, known, hubs["training"], "training"), "is_withheld")
     score = fit_probability(examples, list(_FEATURES), "is_withheld").alias("score")
-    release(examples)
-    nominated, profiles, hubs = _first_nominations(known, known, papers, keywords, leaders)
-    if not hubs.isEmpty():
-        nominated = _with_rest_of_hubs(nominated, known, hubs, profiles, score, k)
-    missing = _describe(nominated, profiles).select("src", "dst", score)
-    return top_k(missing, [F.desc("score"), "dst"], k, ["src"]).select("src", "rk", "dst", "score")
+    nominated = _nominations(candidates, known, hubs["whole"], "whole").where("NOT is_withheld")
+    missing = _features(nominated, "src", "dst")
+    if not hubs["whole"].isEmpty():
+        whole = profiles.withColumnsRenamed({"n_citers_whole": "n_citers", "n_references_whole": "n_references"})
+        further = _rest_of_hubs(nominated, known.select("src", "dst"), hubs["whole"], whole, score, k)
+        missing = missing.unionByName(_describe(further, whole))
+    best = top_k(missing.select("src", "dst", score), [F.desc("score"), "dst"], k, ["src"])
+    return materialize(best.select("src", "rk", "dst", "score"), known.sparkSession)

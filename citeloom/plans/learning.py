@@ -72,7 +72,7 @@ def citation_prediction(
     papers = load_table(spark, data_dir, "papers", "paper_id", "field", "pub_year")
     keywords = paper_keywords(spark, data_dir)
     known = pairs.where(~is_hidden)
-    suggested = materialize(links.suggest_references(known, papers, keywords, k, seed, links.Leaders(*leaders)))
+    suggested = links.suggest_references(known, papers, keywords, k, seed, links.Leaders(*leaders))
     hidden = pairs.where(is_hidden).join(suggested, ["src", "dst"], "left")
     figures = hidden.selectExpr("count(*) AS n_hidden", "try_divide(count(rk), count(*)) AS share_recovered")
     sinks.write_report(spark, output, figures.first().asDict())
