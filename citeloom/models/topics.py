@@ -39,12 +39,12 @@ def discover_topics(
     ``max_row_share`` of all. If it has none, all its terms describe it. However many there are,
     terms are hashed into ``n_features`` dimensions, which bounds the model and leaves none out.
     """
-    n_rows, most_rows = tfidf.row_counts(abstracts)
+    size = tfidf.corpus_size(abstracts)
     vocabulary = materialize(tfidf.document_frequencies(abstracts))
-    is_telling = F.col("df").between(min_rows, max(min_rows, max_row_share * n_rows))
+    is_telling = F.col("df").between(min_rows, max(min_rows, max_row_share * size.n_rows))
     telling = F.collect_list(F.when(is_telling, F.col("term")))
     description = F.when(F.size(telling) > 0, telling).otherwise(F.collect_list("term")).alias("terms")
-    present = tfidf.with_vocabulary(tfidf.term_frequencies(abstracts, most_rows=most_rows), vocabulary)
+    present = tfidf.with_vocabulary(tfidf.term_frequencies(abstracts, size=size), vocabulary)
     papers = materialize(present.groupBy("paper_id").agg(description))
     k_means = KMeans(k=n_topics, predictionCol="topic", distanceMeasure="cosine", maxIter=iterations, seed=seed)
     assigned = advance(papers, _cluster(papers, k_means, n_features))

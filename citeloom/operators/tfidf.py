@@ -7,13 +7,14 @@ the document frequencies count rows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.text import terms, tokens
 from citeloom.operators.ordering import top_k
-from citeloom.session import side_by_side
+from citeloom.session import deal, side_by_side
 from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import spread
 
@@ -31,23 +32,35 @@ _COMMON_TERM_BYTES = 40
 # The most rows of one paper that are brought to a single task.
 MAX_GATHERED_ROWS = 1_000
 
+# A text yields about one term row for so many of its bytes.
+_TEXT_BYTES_PER_TERM = 8
 
-def row_counts(abstracts: DataFrame) -> tuple[int, int]:
-    """The number of rows and the most that one paper has, from a single pass over the ids."""
-    counts = abstracts.groupBy("paper_id").count()
-    return tuple(counts.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first())
 
+class CorpusSize(NamedTuple):
+    """The number of rows, the most that one paper has, and the bytes of all texts."""
 
-def term_frequencies(abstracts: DataFrame, tokenise: Tokeniser = terms, most_rows: int | None = None) -> DataFrame:
+    n_rows: int
+    most_rows: int
+    n_bytes: int
+
+
+def corpus_size(abstracts: DataFrame) -> CorpusSize:
+    """Measure a corpus in a single pass, without splitting its texts."""
+    papers = abstracts.groupBy("paper_id").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
+    return CorpusSize(*papers.selectExpr("zeroifnull(sum(n))", "zeroifnull(max(n))", "zeroifnull(sum(bytes))").first())
+
+
+def term_frequencies(abstracts: DataFrame, tokenise: Tokeniser = terms, size: CorpusSize | None = None) -> DataFrame:
     """``(paper_id, term, tf)``
 
     The texts are gathered by paper before they are split, so that counting terms and choosing
     keywords need no shuffle of the far more numerous term rows. If a paper has too many rows for
-    that, terms are counted where the rows lie and then shuffled by paper and term. ``most_rows``
-    spares the measuring, where ``row_counts`` are known.
+    that, terms are counted where the rows lie and then shuffled by paper and term. Either way a task
+    gets a fixed amount of text. ``size`` spares the measuring, where the ``corpus_size`` is known.
     """
-    can_gather = (row_counts(abstracts)[1] if most_rows is None else most_rows) <= MAX_GATHERED_ROWS
-    texts = abstracts.repartition("paper_id") if can_gather else spread(abstracts)
+    size = size or corpus_size(abstracts)
+    keys = ["paper_id"] if size.most_rows <= MAX_GATHERED_ROWS else []
+    texts = deal(abstracts, size.n_bytes / _TEXT_BYTES_PER_TERM, *keys)
     occurrences = texts.select("paper_id", F.explode(tokenise("text")).alias("term"))
     return occurrences.groupBy("paper_id", "term").agg(F.count("*").alias("tf"))
 
@@ -64,8 +77,9 @@ def with_vocabulary(frequencies: DataFrame, vocabulary: DataFrame) -> DataFrame:
     Of a large vocabulary, the commonest terms are broadcast. They are the hot join keys and most
     of the rows, so only the thin, evenly spread tail is shuffled.
     """
-    if vocabulary.count() <= COMMON_TERMS:
-        return frequencies.join(vocabulary, "term")
+    n_terms, n_bytes = vocabulary.selectExpr("count(*)", "zeroifnull(sum(octet_length(term)))").first()
+    if n_terms <= COMMON_TERMS and n_bytes <= COMMON_TERMS * _COMMON_TERM_BYTES:
+        return frequencies.join(F.broadcast(vocabulary), "term")
     short = vocabulary.where(F.octet_length("term") <= _COMMON_TERM_BYTES)
     common = F.broadcast(short.where(F.col("df") > _df_at_place(short, COMMON_TERMS + 1)))
     tail = frequencies.join(common, "term", "left_anti").join(vocabulary, "term")
@@ -91,12 +105,12 @@ def score_terms(frequencies: DataFrame, vocabulary: DataFrame, n_documents: int)
 
 def tf_idf(abstracts: DataFrame, tokenise: Tokeniser = terms) -> DataFrame:
     """``(term, paper_id, tf, df, score)`` for every term of every paper."""
-    (n_documents, most_rows), vocabulary = side_by_side(
+    size, vocabulary = side_by_side(
         abstracts.sparkSession,
-        lambda: row_counts(abstracts),
+        lambda: corpus_size(abstracts),
         lambda: materialize(document_frequencies(abstracts, tokenise)),
     )
-    return score_terms(term_frequencies(abstracts, tokenise, most_rows), vocabulary, n_documents)
+    return score_terms(term_frequencies(abstracts, tokenise, size), vocabulary, size.n_rows)
 
 
 def smoothed_idf(n_documents: int) -> Column:
@@ -106,10 +120,10 @@ def smoothed_idf(n_documents: int) -> Column:
 
 def smoothed_tf_idf(abstracts: DataFrame) -> DataFrame:
     """Token scores with the ``smoothed_idf``, where ``df`` counts papers rather than rows."""
-    n_documents, most_rows = row_counts(abstracts)
-    frequencies = materialize(term_frequencies(abstracts, tokens, most_rows))
+    size = corpus_size(abstracts)
+    frequencies = materialize(term_frequencies(abstracts, tokens, size))
     vocabulary = materialize(frequencies.groupBy("term").agg(F.count("*").alias("df")))
-    idf = smoothed_idf(n_documents)
+    idf = smoothed_idf(size.n_rows)
     return with_vocabulary(frequencies, vocabulary).select(
         "paper_id", F.col("term").alias("token"), "tf", "df", idf.alias("idf"), (F.col("tf") * idf).alias("tf_idf")
     )

@@ -9,7 +9,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 import citeloom
 
@@ -89,6 +89,12 @@ def sized_session(spark: SparkSession, n_rows: float) -> SparkSession:
     return derived_session(spark, {**_SMALL_TASKS, "spark.sql.shuffle.partitions": partitions})
 
 
+def deal(rows: DataFrame, n_rows: float, *keys: str) -> DataFrame:
+    """Partition by ``keys``, or evenly without any, for a step that makes about ``n_rows`` rows in bounded tasks."""
+    n_tasks, cores = math.ceil(n_rows / TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(*keys) if keys and n_tasks <= cores else rows.repartition(max(n_tasks, cores), *keys)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that none waits while cores are idle, and return their results.
 
