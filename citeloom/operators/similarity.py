@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from citeloom.functions.text import terms
 from citeloom.operators import tfidf
 from citeloom.operators.ordering import top_k, top_papers
-from citeloom.session import side_by_side
-from citeloom.sources.scratch import advance, materialize, release
+from citeloom.session import side_by_side, sized_session
+from citeloom.sources.scratch import materialize, release, reopen
 from citeloom.sources.tables import spread
 
 # The neighbour search sorts all vectors into lines, and compares them within blocks of a line.
@@ -22,6 +22,9 @@ FURTHER_LINES = 8
 BLOCK_VECTORS = 128
 _WINNERS = 4
 
+# So many entries of a vector take about the memory of one narrow row.
+_ENTRIES_PER_ROW = 4
+
 # How many vectors test the search, and by how much they must find it better than asked: three standard errors.
 PANEL_SIZE = 225
 _PANEL_MARGIN = 0.1
@@ -153,16 +156,20 @@ def nearest_neighbours(
     required = quality + _PANEL_MARGIN
     if not _PANEL_MARGIN < required < 1:
         raise ValueError(f"quality must be above 0 and below {1 - _PANEL_MARGIN}")
-    vectors = _unit_vectors(entries, of, among)
+    spark, stored = entries.sparkSession, _unit_vectors(entries, of, among)
+    n_entries = stored.agg(F.sum(F.size("features"))).first()[0] or 0
+    vectors = reopen(stored, sized_session(spark, n_entries * FURTHER_LINES / _ENTRIES_PER_ROW))
     panel = materialize(vectors.where("seeks").orderBy(F.xxhash64("id")).limit(PANEL_SIZE))
     possible, found = side_by_side(
-        entries.sparkSession,
+        spark,
         lambda: _best_possible(panel, vectors, k),
-        lambda: materialize(_best(_compare_in_blocks(_line_up(vectors, range(FIRST_LINES)), k), k)),
+        lambda: materialize(_best(_compare_in_blocks(_line_up(vectors, range(FIRST_LINES)), k), k), spark),
     )
     n_lines = FIRST_LINES
     while _total(found.join(panel, "id", "left_semi")) < required * possible:
         further = _compare_in_blocks(_line_up(vectors, range(n_lines, n_lines + FURTHER_LINES)), k)
-        found, n_lines = advance(found, _best(found.drop("rk").union(further), k)), n_lines + FURTHER_LINES
-    release(vectors, panel)
+        earlier, n_lines = found, n_lines + FURTHER_LINES
+        found = materialize(_best(further.union(earlier.drop("rk")), k), spark)
+        release(earlier)
+    release(stored, panel)
     return found
