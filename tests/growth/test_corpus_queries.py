@@ -11,6 +11,7 @@ NAMES = [
     "author_keyword_index",
     "keyword_popularity",
     "keyword_index_build",
+    "keyword_reading_list",
 ]
 
 
