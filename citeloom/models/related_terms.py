@@ -7,33 +7,64 @@ used alike, whether or not they ever stand in the same abstract.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.text import terms
 from citeloom.operators import matching, tfidf
 from citeloom.operators.similarity import nearest_neighbours
-from citeloom.session import side_by_side
-from citeloom.sources.scratch import materialize, tidy
+from citeloom.session import side_by_side, sized_session
+from citeloom.sources.scratch import materialize, reopen, tidy
+
+# Meetings of the same two terms are counted in one row, so a task takes this many for each row that it may hold.
+_MEETINGS_PER_ROW = 3
+
+# A context with more meetings is counted by several tasks, each for a slice of the terms.
+_SLICE_MEETINGS = 20_000_000
 
 
 def _usage_vectors(uses: DataFrame, keywords: DataFrame, width: int) -> DataFrame:
     """``(id, feature, weight)``: all contexts of each used term, hashed into ``width`` features.
 
-    A context weighs the root of its count times its positive pointwise mutual information.
+    A context weighs the root of its count times its positive pointwise mutual information. A paper's
+    terms travel to each of its contexts as one text, and are counted and folded where they arrive.
     """
-    in_context = uses.selectExpr("paper_id", "term AS id").join(keywords.toDF("paper_id", "feature"), "paper_id")
-    meetings = materialize(in_context.groupBy("id", "feature").count())
-    of_term, of_context, total = side_by_side(
-        uses.sparkSession,
-        lambda: materialize(meetings.groupBy("id").agg(F.sum("count").alias("of_term"))),
-        lambda: materialize(meetings.groupBy("feature").agg(F.sum("count").alias("of_context"))),
-        lambda: meetings.agg(F.sum("count")).first()[0] or 0,
+    spark = uses.sparkSession
+    listed = uses.groupBy("paper_id").agg(F.collect_list("term").alias("terms"))
+    contexts = keywords.groupBy("paper_id").agg(F.collect_list("term").alias("contexts"))
+    papers = materialize(listed.join(contexts, "paper_id"))
+
+    def n_meetings(own: str, other: str) -> DataFrame:
+        met = papers.select(own, F.size(other).alias("n")).select(F.explode(own).alias("term"), "n")
+        return materialize(met.groupBy("term").agg(F.sum("n").alias("df")))
+
+    of_term, of_context = side_by_side(
+        spark, lambda: n_meetings("terms", "contexts"), lambda: n_meetings("contexts", "terms")
+    )
+    total, most = (figure or 1 for figure in of_context.agg(F.sum("df"), F.max("df")).first())
+    n_slices = math.ceil(most / _SLICE_MEETINGS)
+    in_slice = f"array_join(filter(terms, term -> pmod(xxhash64(term), {n_slices}) = slice), ' ') AS text"
+    meetings = (
+        reopen(papers, sized_session(spark, total / _MEETINGS_PER_ROW))
+        .withColumn("slice", F.expr(f"explode(sequence(0, {n_slices - 1}))"))
+        .selectExpr("contexts", "slice", in_slice)
+        .select("slice", "text", F.explode("contexts").alias("context"))
+        .withColumn("feature", F.pmod(F.xxhash64("context"), F.lit(width)))
+    )
+    counted = (
+        tfidf.with_vocabulary(meetings.withColumnRenamed("context", "term"), of_context)
+        .repartition("feature", "slice")
+        .selectExpr("feature", "slice", "term AS context", "df AS of_context", "text")
+        .withColumn("term", F.explode(F.split("text", " ")))
+        .where("term != '' AND term != context")
+        .groupBy("feature", "slice", "context", "of_context", "term")
+        .count()
     )
-    weight = F.sqrt("count") * F.log(F.col("count") / F.col("of_term") * total / F.col("of_context"))
-    weighted = meetings.where("id != feature").join(of_term, "id").join(of_context, "feature").where(weight > 0)
-    folded = weighted.groupBy("id", F.pmod(F.xxhash64("feature"), F.lit(width)).alias("feature"))
-    return folded.agg(F.sum(weight).alias("weight"))
+    weight = F.sqrt("count") * F.log(F.col("count") / F.col("df") * total / F.col("of_context"))
+    folded = tfidf.with_vocabulary(counted, of_term).where(weight > 0).groupBy("feature", "slice", "term")
+    return folded.agg(F.sum(weight).alias("weight")).selectExpr("term AS id", "feature", "weight")
 
 
 @tidy
