@@ -19,7 +19,7 @@ from citeloom.sources.scratch import advance, materialize, release, tidy
 # How many propagation steps run as one Spark job before the loop checks whether it is done.
 STEPS_PER_CHECK = 8
 
-# Citation paths are short. A search that is still going after this many checks has met a long chain.
+# Citation paths are short. A search whose news no longer halves after this many checks has met a long chain.
 CHECKS_BEFORE_LEAPING = 4
 
 _HAS_NEWS = "value IS DISTINCT FROM before"
@@ -29,23 +29,31 @@ def _least_arriving(pairs: DataFrame, start: Column, cost: int) -> DataFrame:
     """``(forward, paper_id, value)``: the least value that arrives at each paper along the edges, and against them.
 
     Every paper begins with ``start``, which may be null, and each edge adds ``cost``. Both
-    directions run side by side, and a paper sends only when its value has just improved.
+    directions run side by side, and a paper sends only when its value has just improved. After the
+    first check, the steps carry only the papers that have improved since the last one.
     """
     least = F.expr(f"min(IF(src = dst, value, value + {cost})) AS value")
     before = F.expr("min(IF(src = dst, value, NULL)) AS before")
-    worth_sending, saved = F.expr(f"src = dst OR {_HAS_NEWS}"), None
+    worth_sending, keys = F.expr(f"src = dst OR {_HAS_NEWS}"), ["forward", "paper_id"]
+    merged = "coalesce(value, resting) AS value", "IF(value IS NULL, resting, before) AS before"
     edges = graph.both_ways(pairs.select("src", "dst").union(graph.loops(pairs)))
     with PinnedEdges(edges, ["forward"]) as pinned:
         papers = pinned.edges.where("src = dst").selectExpr("forward", "src AS paper_id")
         state = papers.withColumns({"value": start, "before": F.lit(None)})
+        for _ in range(STEPS_PER_CHECK):
+            state = pinned.send(state, worth_sending).agg(least, before)
+        saved, earlier_news = pinned.save(state), 0
         for checks in itertools.count(1):
+            if not (n_news := saved.where(_HAS_NEWS).count()):
+                return saved.select(*keys, "value")
+            if checks >= CHECKS_BEFORE_LEAPING and 2 * n_news > earlier_news:
+                saved = _leap(edges, saved, cost)
+            state, resting, earlier_news = saved.where(_HAS_NEWS), pinned.rest(saved, "value"), n_news
             for _ in range(STEPS_PER_CHECK):
-                state = pinned.send(state, worth_sending).agg(least, before)
-            state = saved = pinned.save(state, replacing=saved)
-            if saved.where(_HAS_NEWS).isEmpty():
-                return saved.drop("before")
-            if checks >= CHECKS_BEFORE_LEAPING:
-                state = saved = _leap(edges, saved, cost)
+                arrived = pinned.send(state, worth_sending).agg(least, before).hint("shuffle_hash")
+                state = arrived.join(resting, keys).where("resting IS NULL OR value < resting").drop("resting")
+            state = state.hint("shuffle_hash").join(resting, keys, "right").selectExpr(*keys, *merged)
+            saved = pinned.save(state, replacing=saved)
 
 
 def _leap(edges: DataFrame, state: DataFrame, cost: int) -> DataFrame:

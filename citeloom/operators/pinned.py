@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.session import derived_session
-from citeloom.sources.scratch import materialize, release
+from citeloom.sources.scratch import materialize, release, reopen
 
 # A partition is worth a task of its own from the first size on. Up to the second, the states of its
 # senders fit a hash table.
@@ -46,6 +46,7 @@ class PinnedEdges:
         self._spark = edges.sparkSession
         session = derived_session(self._spark, _LOOP_SETTINGS)
         self._table = materialize(edges, session)
+        self._resting: DataFrame | None = None
 
         self.n_edges = self._table.count()
         partitions = _partition_count(self._spark, self.n_edges)
@@ -84,6 +85,18 @@ class PinnedEdges:
         condition = self._from_sender if only is None else self._from_sender & only
         return self._outgoing.join(state.hint("shuffle_hash"), condition).groupBy(*self._receiver)
 
+    def rest(self, saved: DataFrame, column: str) -> DataFrame:
+        """Cache one column of a saved state beside the edges, as ``resting``, in place of the one cached before.
+
+        Receivers look it up without a shuffle, so iterations need not carry the papers that nothing reaches.
+        """
+        if self._resting is not None:
+            self._resting.unpersist()
+        keys = [*self.by, "paper_id"]
+        values = reopen(saved, self._table.sparkSession).select(*keys, F.col(column).alias("resting"))
+        self._resting = values.repartition(*keys).persist()
+        return self._resting
+
     def save(self, state: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Run the iterations behind ``state`` into a scratch table, which outlives the block."""
         table = materialize(state, self._spark)
@@ -95,4 +108,6 @@ class PinnedEdges:
 
     def __exit__(self, *error: object) -> None:
         self.edges.unpersist()
+        if self._resting is not None:
+            self._resting.unpersist()
         release(self._table)
