@@ -30,6 +30,9 @@ TOLERANCE = 1e-4
 # How many iterations run as one Spark job, and so how many a lost executor can cost.
 ITERATIONS_PER_SAVE = 17
 
+# Papers that have fallen silent drop out at a save, so the first one comes early.
+_FIRST_SAVE = 4
+
 # On the way to settled ranks: after a warm-up, the change over one period is extrapolated.
 _WARM_UP, _PERIOD = 12, 6
 _FIRST_CHECK = 10
@@ -74,16 +77,28 @@ def _iterate(pinned: PinnedEdges, ranks: DataFrame, base: Column, times: int) ->
     return state
 
 
+def _pass_on_changes(pinned: PinnedEdges, saved: DataFrame, times: int) -> DataFrame:
+    """Go on from a saved result of ``_iterate``, shuffling only the papers that a change reaches."""
+    keys, resting, state = [*pinned.by, "paper_id"], pinned.rest(saved, "rank"), saved.where(_IS_MOVING)
+    worth_sending = F.expr(f"share IS NULL OR {_IS_MOVING}")
+    before = F.expr("max(IF(share IS NULL, rank, NULL)) AS rank")
+    change = F.expr("sum(coalesce(share * change, 0D)) AS change")
+    for _ in range(times):
+        arrived = pinned.send(state, worth_sending).agg(before, change).hint("shuffle_hash")
+        state = arrived.join(resting, keys).selectExpr(*keys, "coalesce(rank, resting) + change AS rank", "change")
+    merged = state.hint("shuffle_hash").join(resting, keys, "right")
+    return merged.selectExpr(*keys, "coalesce(rank, resting) AS rank", "coalesce(change, 0D) AS change")
+
+
 def _ranks_after(edges: DataFrame, base: Column, iterations: int, reset: float, by: Sequence[str] = ()) -> DataFrame:
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     with _pin(edges, reset, by) as pinned:
-        state = _at_base(pinned, base)
-        for left in range(iterations, 0, -ITERATIONS_PER_SAVE):
-            stretch = min(left, ITERATIONS_PER_SAVE) if pinned.n_edges else 1
-            state = pinned.save(_iterate(pinned, state, base, stretch), replacing=state)
-            if left == stretch or state.where(_IS_MOVING).isEmpty():
-                break
+        done = min(iterations, _FIRST_SAVE) if pinned.n_edges else 1
+        state = pinned.save(_iterate(pinned, _at_base(pinned, base), base, done))
+        while done < iterations and not state.where(_IS_MOVING).isEmpty():
+            stretch = min(iterations - done, 3 * done, ITERATIONS_PER_SAVE)
+            state, done = pinned.save(_pass_on_changes(pinned, state, stretch), replacing=state), done + stretch
     return state.drop("change")
 
 
