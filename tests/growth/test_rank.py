@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from citeloom.operators import rank
+from citeloom.operators import pieces, rank
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.growth.loops import last_carried
@@ -13,3 +13,13 @@ def test_silent_papers_are_not_carried_while_a_circle_goes_on_changing(edges, mo
     carried = last_carried(monkeypatch)
     assert_rows(rank.rank_papers(edges(citations), iterations=8), brute_force.ranks(citations, 8).items())
     assert carried[-1] == {1, 2, 3}
+
+
+def test_large_subgraphs_carry_only_their_changing_papers(table, monkeypatch):
+    monkeypatch.setattr(pieces, "MAX_TASK_EDGES", 1)
+    groups = {"a": [(1, 2), (2, 1), (5, 1), (6, 7)], "b": [(1, 1), (1, 3), (5, 2)]}
+    citations = table("g string, src bigint, dst bigint", [(g, *edge) for g in groups for edge in groups[g]])
+    expected = [(g, *ranked) for g in groups for ranked in brute_force.ranks(groups[g], 7).items()]
+    members, carried = table("g string, paper_id bigint", [row[:2] for row in expected]), last_carried(monkeypatch)
+    assert_rows(rank.rank_subgraphs(citations.selectExpr("*", "1L AS n_edges"), members, "g", iterations=7), expected)
+    assert carried[-1] == {1, 2, 3}
