@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators import graph
-from citeloom.sources.scratch import materialize
+from citeloom.session import deal, sized_session
+from citeloom.sources.scratch import materialize, reopen
 from citeloom.sources.tables import spread
 
 
@@ -53,10 +54,12 @@ def path_counts(pairs: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """
     first_steps = _leaving(pairs, starts).selectExpr("src AS from_id", "dst AS middle")
     onward = first_steps.join(graph.at_end(_reference_counts(pairs), "middle", length="n_references"), "middle")
-    longest = materialize(onward.groupBy("from_id").agg(F.max_by("middle", "length").alias("probed")))
+    n_walked = (F.sum("length") - F.max("length") + F.count("*")).alias("n_walked")
+    longest = materialize(onward.groupBy("from_id").agg(F.max_by("middle", "length").alias("probed"), n_walked))
+    session = sized_session(pairs.sparkSession, longest.agg(F.sum("n_walked")).first()[0] or 0)
 
     second_steps = pairs.selectExpr("src AS middle", "dst AS to_id")
-    marked = first_steps.join(longest, "from_id")
+    marked = reopen(longest, session).join(first_steps, "from_id")
     walked = marked.where("middle != probed").join(second_steps, "middle").where("from_id != to_id")
     reached = (
         walked.selectExpr("from_id", "probed", "to_id", "1 AS n_paths", "false AS is_cited")
@@ -92,10 +95,10 @@ def patterns_between(ends: DataFrame, leaving: DataFrame, arriving: DataFrame) -
 def _for_readers(found: DataFrame, histories: DataFrame, count: str) -> DataFrame:
     """Add up each read paper's patterns, which were found once however many readers share the paper."""
     per_paper = materialize(found.where(F.col(count) > 0).select("from_id", "to_id", count))
+    offered = histories.withColumnRenamed("paper_id", "from_id").join(per_paper, "from_id")
     return (
-        histories.withColumnRenamed("paper_id", "from_id")
-        .join(per_paper, "from_id")
-        .groupBy("reader_id", F.col("to_id").alias("paper_id"))
+        deal(offered.withColumnRenamed("to_id", "paper_id"), offered.count(), "reader_id", "paper_id")
+        .groupBy("reader_id", "paper_id")
         .agg(F.sum(count).alias("n_patterns"))
         .join(histories, ["reader_id", "paper_id"], "left_anti")
     )
