@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators import graph
 from citeloom.operators.connectivity import chain_labels, name_groups, relabel_edges
+from citeloom.operators.pinned import PinnedEdges
 from citeloom.sources.scratch import advance, materialize, release
 
 TOLERANCE = 0.02
@@ -20,6 +21,9 @@ TOLERANCE = 0.02
 # The share of nodes that may move in one sweep. If all did, neighbours would swap places forever.
 _MOVING_PERCENT = 75
 
+# A node with more links has its neighbours' labels weighed in several parts, by different tasks.
+_PART_LINKS = 20_000
+
 
 def find_communities(citations: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """``(paper_id, community_id, n_papers)`` for every paper that is linked to another.
@@ -50,39 +54,48 @@ def _summed(links: DataFrame, *by: str) -> DataFrame:
 
 def _settle(links: DataFrame, total_degree: int, tolerance: float, seed: int) -> tuple[DataFrame, float]:
     """The labelled nodes of one level and the modularity gained. One unlucky sweep does not end it; two do."""
-    degrees = links.groupBy(F.col("dst").alias("paper_id")).agg(F.sum("weight").alias("degree"))
+    degrees = links.groupBy(F.col("dst").alias("paper_id")).agg(
+        F.sum("weight").alias("degree"), F.ceil(F.count("*") / _PART_LINKS).alias("n_parts")
+    )
     nodes, reached = materialize(degrees.withColumn("label", F.col("paper_id"))), []
-    for sweep in itertools.count():
-        lot = F.xxhash64(F.lit(seed), F.lit(sweep), "paper_id")
-        nodes = _move(links, nodes, total_degree, lot)
-        worth, wanted = (total or 0.0 for total in nodes.agg(F.sum("worth"), F.sum("best_worth")).first())
-        reached.append(worth / total_degree)
-        if wanted - worth < 1e-6 or (sweep >= 2 and reached[-1] - reached[-3] < 2 * tolerance):
-            return nodes, reached[-1] - reached[0]
-
-
-def _move(links: DataFrame, nodes: DataFrame, total_degree: int, lot: Column) -> DataFrame:
+    hubs = F.broadcast(graph.at_end(nodes.where("n_parts > 1"), "dst", n_parts="n_parts"))
+    routes = links.where("src != dst").union(nodes.selectExpr("paper_id", "paper_id", "0L")).join(hubs, "dst", "left")
+    with PinnedEdges(routes) as pinned:
+        for sweep in itertools.count():
+            lot = F.xxhash64(F.lit(seed), F.lit(sweep), "paper_id")
+            nodes = _move(pinned, nodes, total_degree, lot)
+            worth, wanted = (total or 0.0 for total in nodes.agg(F.sum("worth"), F.sum("best_worth")).first())
+            reached.append(worth / total_degree)
+            if wanted - worth < 1e-6 or (sweep >= 2 and reached[-1] - reached[-3] < 2 * tolerance):
+                return nodes, reached[-1] - reached[0]
+
+
+def _move(pinned: PinnedEdges, nodes: DataFrame, total_degree: int, lot: Column) -> DataFrame:
     """One sweep: each node whose ``lot`` lets it move takes the best of its own and its neighbours' labels.
 
     ``worth`` is what the node's old label added to the modularity, times the total degree, and
-    ``best_worth`` is the same for the best label.
+    ``best_worth`` is the same for the best label. The links stay in place, and what they offer is shuffled once.
     """
     volumes = materialize(nodes.groupBy("label").agg(F.sum("degree").alias("volume")))
-    offered = graph.at_end(nodes.join(volumes, "label"), "src", label="label", volume="volume")
-    neighbours = links.where("src != dst").selectExpr("src", "dst AS paper_id", "weight")
-    options = neighbours.union(nodes.selectExpr("paper_id AS src", "paper_id", "0L")).join(offered, "src")
+    offered = materialize(nodes.join(volumes, "label").select("paper_id", "label", "volume"))
+    options = pinned.messages(offered).selectExpr(
+        "dst AS paper_id", "pmod(xxhash64(label), coalesce(n_parts, 1)) AS part", "label", "volume", "weight"
+    )
+    own = nodes.selectExpr(
+        "paper_id", "explode(sequence(0, n_parts - 1)) AS part", "degree", "n_parts", "label AS own_label"
+    )
     worth = F.expr(f"weight - degree * ((volume - IF(label = own_label, degree, 0)) / {total_degree})")
     tie_break = F.xxhash64(lot, "label") / 2.0**63 * 1e-9
     may_move = F.pmod(lot, F.lit(100)) < _MOVING_PERCENT
-    moved = materialize(
-        _summed(options, "paper_id", "label", "volume")
-        .join(nodes.selectExpr("paper_id", "degree", "label AS own_label"), "paper_id")
-        .groupBy("paper_id", "degree", "own_label")
+    moved = pinned.save(
+        _summed(options.repartition("paper_id", "part"), "paper_id", "part", "label", "volume")
+        .join(own.hint("shuffle_hash"), ["paper_id", "part"])
+        .groupBy("paper_id", "degree", "n_parts", "own_label")
         .agg(
             F.when(may_move, F.max_by("label", worth + tie_break)).otherwise(F.col("own_label")).alias("label"),
             F.max(F.when(F.col("label") == F.col("own_label"), worth)).alias("worth"),
             F.max(worth).alias("best_worth"),
         )
     )
-    release(nodes, volumes)
+    release(nodes, volumes, offered)
     return moved

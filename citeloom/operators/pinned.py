@@ -78,12 +78,16 @@ class PinnedEdges:
         counted = rows.join(self._hubs.withColumnRenamed("src", sender), [*self.by, sender], "left")
         return counted.withColumn("shard", shard).drop("n_shards")
 
-    def send(self, state: DataFrame, only: Column | None = None) -> GroupedData:
-        """Every edge, or ``only`` some, with the state of its sender, grouped by its receiver as ``paper_id``."""
+    def messages(self, state: DataFrame, only: Column | None = None) -> DataFrame:
+        """Every edge, or ``only`` some, with the state of its sender."""
         if self._hubs is not None:
             state = self._with_shard(state, "paper_id", F.expr("explode(sequence(0, coalesce(n_shards, 1) - 1))"))
         condition = self._from_sender if only is None else self._from_sender & only
-        return self._outgoing.join(state.hint("shuffle_hash"), condition).groupBy(*self._receiver)
+        return self._outgoing.join(state.hint("shuffle_hash"), condition)
+
+    def send(self, state: DataFrame, only: Column | None = None) -> GroupedData:
+        """The ``messages``, grouped by their receiver as ``paper_id``."""
+        return self.messages(state, only).groupBy(*self._receiver)
 
     def rest(self, saved: DataFrame, column: str) -> DataFrame:
         """Cache one column of a saved state beside the edges, as ``resting``, in place of the one cached before.
