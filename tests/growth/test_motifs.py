@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from citeloom.operators import motifs
 from tests.compare import assert_rows
+from tests.growth.plans import shuffle_tasks
 
 DIAMONDS = [(top, middle) for top in range(20) for middle in (50, 51, 52)] + [(50, 99), (51, 99), (52, 99)]
 
 
+def test_paths_are_counted_in_as_many_tasks_as_they_need(table, many_tasks):
+    usual = many_tasks(100)
+    found = motifs.patterns(table("src bigint, dst bigint", DIAMONDS))
+    assert_rows(found, [(top, 99, 0, 3) for top in range(20)])
+    assert shuffle_tasks(found) > usual
+
+
 def test_readers_add_up_their_diamonds_in_as_many_tasks_as_they_need(table, many_tasks):
     usual = many_tasks(20)
     histories = table("reader_id bigint, paper_id bigint", [(top % 2, top) for top in range(20)] + [(1, 99)])
