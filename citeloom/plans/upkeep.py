@@ -13,7 +13,7 @@ from citeloom.functions.times import equal_periods, instant
 from citeloom.operators import catalog, crawls, graph, ids, keyword_index, rank, tfidf
 from citeloom.plans import defaults
 from citeloom.plans.loaders import job_paths
-from citeloom.session import side_by_side
+from citeloom.session import deal, side_by_side
 from citeloom.sources import files
 from citeloom.sources.inputs import read_abstracts, read_dump, read_edges
 from citeloom.sources.scratch import materialize, release, scratch_path
@@ -145,10 +145,11 @@ def apply_abstracts(abstracts: DataFrame, store: str) -> DataFrame:
     def totals(kind: str, *by: str) -> DataFrame:
         return counts.where(F.col("kind") == kind).groupBy(*by).agg(F.sum("n").alias(kind))
 
-    frequencies = totals("tf", "paper_id", "term")
-    vocabulary, n_documents = side_by_side(
-        spark, lambda: materialize(totals("df", "term")), lambda: totals("row").first()[0] or 0
+    of_papers = counts.where("kind = 'tf'")
+    vocabulary, n_documents, n_counts = side_by_side(
+        spark, lambda: materialize(totals("df", "term")), lambda: totals("row").first()[0] or 0, of_papers.count
     )
+    frequencies = deal(of_papers, n_counts, "paper_id").groupBy("paper_id", "term").agg(F.sum("n").alias("tf"))
     keywords = tfidf.best_terms(tfidf.score_terms(frequencies, vocabulary, n_documents))
 
     index = stored_table(spark, store, "postings")
