@@ -12,6 +12,7 @@ NAMES = [
     "keyword_popularity",
     "keyword_index_build",
     "keyword_reading_list",
+    "outside_idf_keywords",
 ]
 
 
