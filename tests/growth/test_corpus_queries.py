@@ -13,6 +13,7 @@ NAMES = [
     "keyword_index_build",
     "keyword_reading_list",
     "outside_idf_keywords",
+    "content_recommendation",
 ]
 
 
