@@ -14,6 +14,7 @@ NAMES = [
     "keyword_reading_list",
     "outside_idf_keywords",
     "content_recommendation",
+    "abstract_topics",
 ]
 
 
