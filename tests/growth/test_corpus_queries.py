@@ -15,6 +15,7 @@ NAMES = [
     "outside_idf_keywords",
     "content_recommendation",
     "abstract_topics",
+    "smoothed_tfidf",
 ]
 
 
