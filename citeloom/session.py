@@ -80,19 +80,38 @@ def derived_session(spark: SparkSession, settings: Mapping[str, object]) -> Spar
     return derived
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions of a shuffle that names none of its own."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def sized_session(spark: SparkSession, n_rows: float) -> SparkSession:
     """A session for steps that make about ``n_rows`` rows: more rows get more tasks rather than larger ones."""
     n_tasks = math.ceil(n_rows / TASK_ROWS)
     if n_tasks <= spark.sparkContext.defaultParallelism:
         return spark
-    partitions = max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = max(n_tasks, shuffle_partitions(spark))
     return derived_session(spark, {**_SMALL_TASKS, "spark.sql.shuffle.partitions": partitions})
 
 
+def sized(rows: DataFrame, n_rows: float | None = None) -> DataFrame:
+    """The same rows in a ``sized_session`` for ``n_rows`` (default: their count), where all steps from them run."""
+    session = sized_session(rows.sparkSession, rows.count() if n_rows is None else n_rows)
+    if session is rows.sparkSession:
+        return rows
+    # A union belongs to the session of its first part, and the empty part is planned away.
+    return session.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
 def deal(rows: DataFrame, n_rows: float, *keys: str) -> DataFrame:
-    """Partition by ``keys``, or evenly without any, for a step that makes about ``n_rows`` rows in bounded tasks."""
-    n_tasks, cores = math.ceil(n_rows / TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(*keys) if keys and n_tasks <= cores else rows.repartition(max(n_tasks, cores), *keys)
+    """Partition by ``keys``, or evenly without any, for a step that makes about ``n_rows`` rows in bounded tasks.
+
+    The rows are also ``sized``, so a later shuffle does not gather them in the session's few tasks again.
+    """
+    large = sized(rows, n_rows)
+    if large is not rows:
+        return large.repartition(shuffle_partitions(large.sparkSession), *keys)
+    return rows.repartition(*keys) if keys else rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
