@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.text import terms, tokens
 from citeloom.operators.ordering import top_k
-from citeloom.session import deal, side_by_side
+from citeloom.session import deal, shuffle_partitions, side_by_side
 from citeloom.sources.scratch import materialize
 from citeloom.sources.tables import spread
 
@@ -82,7 +82,10 @@ def with_vocabulary(frequencies: DataFrame, vocabulary: DataFrame) -> DataFrame:
         return frequencies.join(F.broadcast(vocabulary), "term")
     short = vocabulary.where(F.octet_length("term") <= _COMMON_TERM_BYTES)
     common = F.broadcast(short.where(F.col("df") > _df_at_place(short, COMMON_TERMS + 1)))
-    tail = frequencies.join(common, "term", "left_anti").join(vocabulary, "term")
+    tail = frequencies.join(common, "term", "left_anti").join(vocabulary.hint("merge"), "term")
+    if "paper_id" in frequencies.columns:
+        # Dealt like the texts, the tail rejoins its papers, whose common terms can then stay where they are.
+        tail = tail.repartition(shuffle_partitions(tail.sparkSession), "paper_id")
     return frequencies.join(common, "term").unionByName(tail)
 
 

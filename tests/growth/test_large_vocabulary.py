@@ -34,3 +34,19 @@ def test_author_terms_are_merged_in_as_many_tasks_as_the_corpus_needs(abstracts,
     postings = keyword_index.with_author_terms(tfidf.keywords(abstracts), papers)
     assert_rows(postings, [("ab"[n % 2], n, "abstract" if n else "both") for n in PAPERS] + [("b", 99, "author")])
     assert shuffle_tasks(postings) > usual
+
+
+@pytest.mark.parametrize("task_rows", [0.5, 1000])
+def test_rare_terms_are_shuffled_and_rejoin_their_papers(abstracts, monkeypatch, task_rows):
+    monkeypatch.setattr(session, "TASK_ROWS", task_rows)
+    keywords = tfidf.keywords(abstracts)
+    assert {"paper_id", "term", "tf"} in shuffles(keywords)
+    assert not any("score" in columns for columns in shuffles(keywords))
+    expected = [(n, *ranked) for n in PAPERS for ranked in ((1, f"x{n}x"), (2, "ab"[n % 2]))]
+    assert_rows(keywords.select("paper_id", "rk", "term"), expected)
+
+
+def test_popular_keywords_are_found_in_as_many_tasks_as_the_corpus_needs(abstracts, usual):
+    popular = keyword_index.popular_keywords(tfidf.keywords(abstracts), 2)
+    assert_rows(popular, [(1, "a", 6, 6, 1.0), (2, "b", 6, 6, 1.0)])
+    assert shuffle_tasks(popular) > usual
