@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from citeloom.functions.text import terms
 from citeloom.operators import tfidf
 from citeloom.operators.ordering import top_k
+from citeloom.session import sized
 from citeloom.sources.scratch import materialize
 
 # One task sorts at most 2 ** 20 ids of a term.
@@ -37,7 +38,7 @@ def posting_lists(postings: DataFrame) -> DataFrame:
     A list is sorted in ranges of ids, on many tasks. Its one row then only joins the ranges end to end.
     """
     id_range = F.shiftright("paper_id", ID_RANGE_BITS)
-    ranges = postings.groupBy("term", id_range).agg(F.sort_array(F.collect_list("paper_id")).alias("ids"))
+    ranges = sized(postings).groupBy("term", id_range).agg(F.sort_array(F.collect_list("paper_id")).alias("ids"))
     lists = ranges.groupBy("term").agg(F.flatten(F.sort_array(F.collect_list("ids"))).alias("paper_ids"))
     return lists.select("term", F.size("paper_ids").cast("bigint").alias("n_papers"), "paper_ids")
 

@@ -50,3 +50,9 @@ def test_popular_keywords_are_found_in_as_many_tasks_as_the_corpus_needs(abstrac
     popular = keyword_index.popular_keywords(tfidf.keywords(abstracts), 2)
     assert_rows(popular, [(1, "a", 6, 6, 1.0), (2, "b", 6, 6, 1.0)])
     assert shuffle_tasks(popular) > usual
+
+
+def test_posting_lists_are_gathered_in_as_many_tasks_as_the_postings_need(table, usual):
+    lists = keyword_index.posting_lists(table("term string, paper_id bigint", [("ab"[n % 2], n) for n in PAPERS]))
+    assert_rows(lists, [("a", 6, list(PAPERS[::2])), ("b", 6, list(PAPERS[1::2]))])
+    assert shuffle_tasks(lists) > usual
