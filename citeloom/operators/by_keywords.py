@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from citeloom.operators import graph, matching, rank
 from citeloom.operators.ordering import top_papers
 from citeloom.operators.unread import first_unread, unread_when_asked
-from citeloom.session import side_by_side
+from citeloom.session import side_by_side, sized
 from citeloom.sources.scratch import materialize, tidy
 from citeloom.sources.tables import spread
 
@@ -26,6 +26,7 @@ def rank_matches(edges: DataFrame, postings: DataFrame, keywords: str, strict: b
 
     Most queries match few papers, so the subgraph is measured before it is given a distributed loop.
     """
+    edges = sized(edges)
     if not keywords:
         return rank.rank_papers(edges)
     matches = materialize(matching.matching_papers(postings, keywords, strict))

@@ -56,3 +56,10 @@ def test_posting_lists_are_gathered_in_as_many_tasks_as_the_postings_need(table,
     lists = keyword_index.posting_lists(table("term string, paper_id bigint", [("ab"[n % 2], n) for n in PAPERS]))
     assert_rows(lists, [("a", 6, list(PAPERS[::2])), ("b", 6, list(PAPERS[1::2]))])
     assert shuffle_tasks(lists) > usual
+
+
+def test_an_index_is_sorted_and_its_matches_ranked_in_as_many_tasks_as_they_need(abstracts, edges, usual):
+    postings = keyword_index.by_term(keyword_index.build_postings(abstracts))
+    ranks = by_keywords.rank_matches(edges([(n, 0) for n in PAPERS[1:]]), postings, "a")
+    assert_rows(ranks, [(n, 0.15 if n else 0.15 + 0.85 * 5 * 0.15) for n in PAPERS[::2]])
+    assert shuffle_tasks(postings) > usual and shuffle_tasks(ranks) > usual
