@@ -71,18 +71,18 @@ def document_frequencies(abstracts: DataFrame, tokenise: Tokeniser = terms) -> D
     return present.groupBy("term").agg(F.count("*").alias("df"))
 
 
-def with_vocabulary(frequencies: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Join term rows with a materialized vocabulary that has a ``df`` column.
+def with_vocabulary(frequencies: DataFrame, vocabulary: DataFrame, how: str = "inner") -> DataFrame:
+    """Join term rows with a materialized vocabulary that has a ``df`` column. A "left" join keeps unknown terms.
 
     Of a large vocabulary, the commonest terms are broadcast. They are the hot join keys and most
     of the rows, so only the thin, evenly spread tail is shuffled.
     """
     n_terms, n_bytes = vocabulary.selectExpr("count(*)", "zeroifnull(sum(octet_length(term)))").first()
     if n_terms <= COMMON_TERMS and n_bytes <= COMMON_TERMS * _COMMON_TERM_BYTES:
-        return frequencies.join(F.broadcast(vocabulary), "term")
+        return frequencies.join(F.broadcast(vocabulary), "term", how)
     short = vocabulary.where(F.octet_length("term") <= _COMMON_TERM_BYTES)
     common = F.broadcast(short.where(F.col("df") > _df_at_place(short, COMMON_TERMS + 1)))
-    tail = frequencies.join(common, "term", "left_anti").join(vocabulary.hint("merge"), "term")
+    tail = frequencies.join(common, "term", "left_anti").join(vocabulary.hint("merge"), "term", how)
     if "paper_id" in frequencies.columns:
         # Dealt like the texts, the tail rejoins its papers, whose common terms can then stay where they are.
         tail = tail.repartition(shuffle_partitions(tail.sparkSession), "paper_id")
@@ -134,8 +134,9 @@ def smoothed_tf_idf(abstracts: DataFrame) -> DataFrame:
 
 def outside_tf_idf(abstracts: DataFrame, outside_terms: DataFrame, outside_documents: int) -> DataFrame:
     """Term scores with the ``doc_count`` of another corpus; a term unknown there counts as in one document."""
-    idf = F.log10(F.lit(float(outside_documents)) / F.greatest("doc_count", F.lit(1)))
-    return term_frequencies(abstracts).join(outside_terms, "term", "left").withColumn("score", F.col("tf") * idf)
+    df = F.greatest("doc_count", F.lit(1))
+    counted = with_vocabulary(term_frequencies(abstracts), outside_terms.withColumn("df", df), "left").drop("df")
+    return counted.withColumn("score", F.col("tf") * F.log10(F.lit(float(outside_documents)) / df))
 
 
 def best_terms(scores: DataFrame, k: int = KEYWORDS_PER_PAPER) -> DataFrame:

@@ -63,3 +63,16 @@ def test_an_index_is_sorted_and_its_matches_ranked_in_as_many_tasks_as_they_need
     ranks = by_keywords.rank_matches(edges([(n, 0) for n in PAPERS[1:]]), postings, "a")
     assert_rows(ranks, [(n, 0.15 if n else 0.15 + 0.85 * 5 * 0.15) for n in PAPERS[::2]])
     assert shuffle_tasks(postings) > usual and shuffle_tasks(ranks) > usual
+
+
+def test_outside_counts_go_to_the_terms_without_automatic_broadcasts(spark, abstracts, table):
+    texts = materialize(abstracts, session.derived_session(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}))
+    scores = tfidf.outside_tf_idf(texts, table("term string, doc_count bigint", [("a", 10)]), 100)
+    assert shuffles(tfidf.best_terms(scores)) == [{"paper_id", "text"}]
+
+
+def test_terms_that_a_large_outside_vocabulary_lacks_count_as_in_one_document(abstracts, table):
+    outside = table("term string, doc_count bigint", [("a", 100), ("x0x", 10), ("x1x", 0), ("x2x", -3), ("y", 10)])
+    scores = tfidf.outside_tf_idf(abstracts, outside, 100).select("paper_id", "term", "score")
+    rare = [(n, f"x{n}x", 2.0 if n else 1.0) for n in PAPERS]
+    assert_rows(scores, rare + [(n, "b", 2.0) if n % 2 else (n, "a", 0.0) for n in PAPERS])
