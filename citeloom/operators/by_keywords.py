@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators import graph, matching, rank
-from citeloom.operators.ordering import top_papers
+from citeloom.operators.ordering import number_rows, top_papers
 from citeloom.operators.unread import first_unread, unread_when_asked
 from citeloom.session import side_by_side, sized
 from citeloom.sources.scratch import materialize, tidy
@@ -40,9 +40,18 @@ def rank_matches(edges: DataFrame, postings: DataFrame, keywords: str, strict: b
 
 
 def rank_groups(edges: DataFrame, members: DataFrame, by: str) -> DataFrame:
-    """``members`` that are in the graph, each with its ``rank`` by the citations inside its group."""
-    members = materialize(members.join(materialize(graph.vertices(edges)), "paper_id", "left_semi"))
-    return rank.rank_subgraphs(graph.subgraphs(graph.fold_repeats(edges), members, by), members, by)
+    """``members`` that are in the graph, each with its ``rank`` by the citations inside its group.
+
+    Groups go by number on the way, since their names would outweigh the edges that carry them.
+    """
+    n_edges = edges.count()
+    in_graph = materialize(graph.vertices(sized(edges, n_edges)))
+    members = materialize(sized(members, n_edges).join(in_graph, "paper_id", "left_semi"))
+    groups = number_rows(members.groupBy(by).count(), [F.desc("count"), by], "_group")
+    groups = groups.select(by, F.col("_group").cast("int"))
+    numbered = materialize(members.join(groups, by, "left").drop(by))
+    ranks = rank.rank_subgraphs(graph.subgraphs(edges, numbered, "_group"), numbered, "_group")
+    return ranks.join(groups, "_group", "left").select(*members.columns, "rank")
 
 
 def _rank_requests(
@@ -62,7 +71,7 @@ def _rank_requests(
     def rank_whole_graph() -> DataFrame | None:
         if requests.where(unfiltered).isEmpty():
             return None
-        return materialize(keep(rank.rank_papers(edges).withColumn("query", F.lit(_WHOLE_GRAPH))))
+        return materialize(keep(rank.rank_papers(sized(edges)).withColumn("query", F.lit(_WHOLE_GRAPH))))
 
     (queries, ranks), whole_graph = side_by_side(requests.sparkSession, rank_queries, rank_whole_graph)
     resolved = requests.distinct().join(queries, "keywords", "left")

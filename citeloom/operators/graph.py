@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from citeloom.sources.scratch import materialize
 
+# The most groups of one paper that travel along its edges as a list.
+MAX_LISTED_GROUPS = 64
+
 
 def edge_rows(citations: DataFrame) -> DataFrame:
     """One edge per resolved citation, repeats and self-citations included. Needs no shuffle."""
@@ -83,10 +86,28 @@ def subgraph(edges: DataFrame, papers: DataFrame) -> DataFrame:
 def subgraphs(edges: DataFrame, members: DataFrame, by: str) -> DataFrame:
     """The subgraph of every group in the materialized ``members``, which may overlap.
 
-    An edge is tried only in the groups of the end that belongs to fewer, so a paper that is in
-    very many groups does not multiply all its edges by their number.
+    An edge meets the lists of groups of its two ends and stays in those on both, so it is shuffled
+    as one row however many they are. Papers in too many groups for a list have their edges probed.
     """
     reach = materialize(members.groupBy("paper_id").agg(F.count("*").alias("n_groups")))
+    crowded = materialize(reach.where(F.col("n_groups") > MAX_LISTED_GROUPS))
+    listed = members.join(crowded, "paper_id", "left_anti").groupBy("paper_id")
+    lists = materialize(listed.agg(F.sort_array(F.collect_list(by)).alias("groups")))
+    inside = (
+        at_end(lists, "src", src_groups="groups")
+        .join(edges, "src")
+        .join(at_end(lists, "dst", dst_groups="groups"), "dst")
+        .select(F.explode(F.array_intersect("src_groups", "dst_groups")).alias(by), *edges.columns)
+    )
+    if crowded.isEmpty():
+        return inside
+    leaving = edges.join(at_end(crowded, "src"), "src", "left_semi")
+    arriving = edges.join(at_end(crowded, "dst"), "dst", "left_semi").join(at_end(crowded, "src"), "src", "left_anti")
+    return inside.unionByName(_probe_groups(leaving.unionByName(arriving), members, reach, by))
+
+
+def _probe_groups(edges: DataFrame, members: DataFrame, reach: DataFrame, by: str) -> DataFrame:
+    """Try each edge only in the groups of the end that has fewer, so that very many groups never multiply it."""
     oriented = (
         edges.join(at_end(reach, "src", src_groups="n_groups"), "src")
         .join(at_end(reach, "dst", dst_groups="n_groups"), "dst")
@@ -104,7 +125,8 @@ def subgraphs(edges: DataFrame, members: DataFrame, by: str) -> DataFrame:
 def with_weights(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fold repeats and add ``weight``, the pair's share of all edges that leave its ``src``."""
     out_degrees = materialize(edges.groupBy(*by, "src").agg(F.sum("n_edges").alias("out_degree")))
-    weighted = fold_repeats(edges, by).join(out_degrees, [*by, "src"])
+    # Folding after the join needs no shuffle of its own.
+    weighted = fold_repeats(edges.join(out_degrees, [*by, "src"]), [*by, "out_degree"])
     return weighted.selectExpr(*by, "src", "dst", "n_edges", "n_edges / out_degree AS weight")
 
 

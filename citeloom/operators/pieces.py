@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from citeloom.sources.scratch import materialize
 
-# The most edges of a graph that is handled inside a task, and about the size of a task's bundle of graphs.
+# The most edges of a graph that is bundled with others for a task, and about the size of such a bundle.
 MAX_TASK_EDGES = 250_000
 
+# However few the cores, a task's fair share is taken as one of at least so many.
+_LEAST_SHARES = 8
+
 
 class Pieces(NamedTuple):
     """The edges of the ``small`` graphs, grouped into bundles of whole graphs, and those of the ``large``, if any."""
@@ -24,14 +27,22 @@ class Pieces(NamedTuple):
     large: DataFrame | None
 
 
-def split_by_size(edges: DataFrame, by: str) -> Pieces:
-    """Measure every graph of ``edges``, told apart by the column ``by``, and separate the small from the large."""
-    edges = materialize(edges)
-    sizes = edges.groupBy(by).count().withColumn("is_large", F.col("count") > MAX_TASK_EDGES)
-    totals = dict(sizes.groupBy("is_large").sum("count").collect())
-    small, large = edges, None
-    if True in totals:
-        large_graphs = materialize(sizes.where("is_large").select(by))
-        small, large = edges.join(large_graphs, by, "left_anti"), edges.join(large_graphs, by, "left_semi")
-    n_bundles = max(edges.sparkSession.sparkContext.defaultParallelism, totals.get(False, 0) // MAX_TASK_EDGES)
-    return Pieces(small.withColumn("bundle", F.pmod(F.xxhash64(by), F.lit(n_bundles))).groupBy("bundle"), large)
+def split_by_size(edges: DataFrame, by: str, max_lone_edges: int = 0) -> Pieces:
+    """Measure every graph of ``edges``, told apart by the column ``by``, and separate the small from the large.
+
+    A graph that is too big to share a bundle gets one of its own if it has at most ``max_lone_edges``
+    and no more than a task's fair share of all edges. A loop would not keep more cores busy with it.
+    """
+    edges, cores = materialize(edges), edges.sparkSession.sparkContext.defaultParallelism
+    sizes = edges.groupBy(by).count().withColumn("is_big", F.col("count") > MAX_TASK_EDGES)
+    totals = dict(sizes.groupBy("is_big").sum("count").collect())
+    bundle = F.pmod(F.xxhash64(by), F.lit(max(cores, totals.get(False, 0) // MAX_TASK_EDGES)))
+    if True not in totals:
+        return Pieces(edges.withColumn("bundle", bundle).groupBy("bundle"), None)
+    is_large = F.col("count") > min(max_lone_edges, sum(totals.values()) // max(cores, _LEAST_SHARES))
+    big = materialize(sizes.where("is_big").select(by, is_large.alias("is_large")))
+    marked = edges.join(F.broadcast(big), by, "left")
+    bundle = F.when(F.isnull("is_large"), bundle).otherwise(F.xxhash64(by))
+    small = marked.where("is_large IS NOT TRUE").select(*edges.columns, bundle.alias("bundle"))
+    large = None if big.where("is_large").isEmpty() else marked.where("is_large").select(*edges.columns)
+    return Pieces(small.groupBy("bundle"), large)

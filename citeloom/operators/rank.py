@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators import graph
 from citeloom.operators.pieces import split_by_size
-from citeloom.operators.pinned import PinnedEdges
+from citeloom.operators.pinned import MAX_PARTITION_EDGES, PinnedEdges
 from citeloom.sources.scratch import materialize
 
 RESET = 0.15
@@ -175,9 +175,10 @@ def rank_subgraphs(
     """Rank many graphs at once: ``members`` with the ``rank`` that each has among its group's ``edges``.
 
     Groups are measured first. The large ones share one distributed loop. The small ones, usually
-    nearly all, are dealt to tasks by a single shuffle and iterated there.
+    nearly all, are dealt to tasks by a single shuffle and iterated there. None of those has more edges
+    than a partition of the loop may hold.
     """
-    small, large = split_by_size(edges.select(by, "src", "dst", "n_edges"), by)
+    small, large = split_by_size(edges.select(by, "src", "dst", "n_edges"), by, MAX_PARTITION_EDGES)
     ranks = _ranks_in_tasks(small, by, edges.schema[by].dataType.simpleString(), iterations, reset)
     if large is not None:
         ranks = ranks.unionByName(_ranks_after(large, F.lit(reset), iterations, reset, [by]))
