@@ -5,11 +5,16 @@ Keywords are split at commas and compared exactly, without trimming or case fold
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.sources.scratch import materialize
 
+# A term sets this many of the 64 bits in the signature of a paper or a query.
+_BITS_PER_TERM = 3
+
 
 def matching_papers(postings: DataFrame, keywords: str, strict: bool = False) -> DataFrame:
     """The ``paper_id`` of every paper posted under all the keywords.
@@ -44,20 +49,35 @@ def resolve_queries(requests: DataFrame, sizes: DataFrame) -> DataFrame:
     )
 
 
+def _signature(term: Column) -> Column:
+    places = (F.pmod(F.hash(F.lit(seed), term), F.lit(64)) for seed in range(_BITS_PER_TERM))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+
+def _candidates(queries: DataFrame, posted: DataFrame) -> DataFrame:
+    """The papers of each query's ``term`` whose signature has the bits of all its ``words``, as every match has."""
+    wanted = F.aggregate("words", F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseOR(_signature(word)))
+    signatures = posted.groupBy("paper_id").agg(F.bit_or(_signature(F.col("term"))).alias("carried"))
+    listed = queries.withColumn("wanted", wanted).join(posted.join(signatures, "paper_id"), "term")
+    return listed.where("(carried & wanted) = wanted")
+
+
 def match_queries(queries: DataFrame, postings: DataFrame) -> DataFrame:
     """``(query, paper_id)`` for every paper that carries all words of a resolved query.
 
     Only the rarest word's papers are listed; the other words are looked up by ``(term, paper_id)``.
-    A common word therefore costs nothing extra, however many queries contain it.
+    A common word therefore costs nothing extra, however many queries contain it. Papers whose
+    signature shows that they lack a word are dropped first, so few besides the matches are shuffled.
     """
     posted = postings.select("term", "paper_id").distinct()
     words = queries.select("query").distinct().withColumn("words", F.split("query", ","))
-    candidates = words.withColumn("term", F.col("words")[0]).join(posted, "term")
-    lookups = candidates.selectExpr(
+    rarest = words.withColumn("term", F.col("words")[0])
+    lookups = _candidates(rarest.where("size(words) > 1"), posted).selectExpr(
         "query", "paper_id", "size(words) - 1 AS n_others", "explode(slice(words, 2, size(words))) AS term"
     )
     confirmed = lookups.join(posted, ["term", "paper_id"]).groupBy("query", "paper_id", "n_others").count()
-    single_word = candidates.where("size(words) = 1").select("query", "paper_id")
+    single_word = rarest.where("size(words) = 1").join(posted, "term").select("query", "paper_id")
     return single_word.unionByName(confirmed.where("count = n_others").select("query", "paper_id"))
 
 
