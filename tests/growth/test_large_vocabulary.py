@@ -76,3 +76,10 @@ def test_terms_that_a_large_outside_vocabulary_lacks_count_as_in_one_document(ab
     scores = tfidf.outside_tf_idf(abstracts, outside, 100).select("paper_id", "term", "score")
     rare = [(n, f"x{n}x", 2.0 if n else 1.0) for n in PAPERS]
     assert_rows(scores, rare + [(n, "b", 2.0) if n % 2 else (n, "a", 0.0) for n in PAPERS])
+
+
+def test_cosines_to_a_history_are_ordered_in_as_many_tasks_as_the_corpus_needs(abstracts, usual):
+    closest = similarity.closest_to_history(abstracts, [0], 2)
+    cosine = math.log10(2) ** 2 / (math.log10(2) ** 2 + math.log10(12) ** 2)
+    assert_rows(closest, [(1, 2, cosine), (2, 4, cosine)])
+    assert shuffle_tasks(closest) > usual
