@@ -83,3 +83,9 @@ def test_cosines_to_a_history_are_ordered_in_as_many_tasks_as_the_corpus_needs(a
     cosine = math.log10(2) ** 2 / (math.log10(2) ** 2 + math.log10(12) ** 2)
     assert_rows(closest, [(1, 2, cosine), (2, 4, cosine)])
     assert shuffle_tasks(closest) > usual
+
+
+def test_topics_are_described_in_as_many_tasks_as_the_corpus_needs(abstracts, usual):
+    found = topics.discover_topics(abstracts, 2, seed=1, max_row_share=0.5)
+    assert_rows(found.leading_terms.drop("topic"), [(1, "a", 6), (1, "b", 6)])
+    assert shuffle_tasks(found.leading_terms) > usual
