@@ -89,3 +89,10 @@ def test_topics_are_described_in_as_many_tasks_as_the_corpus_needs(abstracts, us
     found = topics.discover_topics(abstracts, 2, seed=1, max_row_share=0.5)
     assert_rows(found.leading_terms.drop("topic"), [(1, "a", 6), (1, "b", 6)])
     assert shuffle_tasks(found.leading_terms) > usual
+
+
+def test_smoothed_scores_are_joined_in_as_many_tasks_as_the_corpus_needs(abstracts, usual):
+    scores = tfidf.smoothed_tf_idf(abstracts)
+    idfs = [(n, term, math.log10(13 / (df + 1))) for n in PAPERS for term, df in (("ab"[n % 2], 6), (f"x{n}x", 1))]
+    assert_rows(scores.select("paper_id", "token", "tf_idf"), idfs)
+    assert shuffle_tasks(scores) > usual
