@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators import graph
-from citeloom.session import deal, sized_session
+from citeloom.session import deal, sized, sized_session
 from citeloom.sources.scratch import materialize, reopen
 from citeloom.sources.tables import spread
 
@@ -52,6 +52,7 @@ def path_counts(pairs: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     otherwise. This keeps a hub from pairing all its citers with all its references, and loses no
     pattern, since a pattern reaches D from A in at least two ways.
     """
+    pairs = sized(pairs)
     first_steps = _leaving(pairs, starts).selectExpr("src AS from_id", "dst AS middle")
     onward = first_steps.join(graph.at_end(_reference_counts(pairs), "middle", length="n_references"), "middle")
     n_walked = (F.sum("length") - F.max("length") + F.count("*")).alias("n_walked")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citeloom.session import sized
 from citeloom.sources import files
 
 # A write holds only its changes. Once a read would need more folders than this, the newer ones are merged.
@@ -85,7 +86,9 @@ class StoredTable:
         column = self._fields.names[0]
         values = wanted.distinct().take(MAX_PUSHED_VALUES + 1)
         if len(values) > MAX_PUSHED_VALUES:
-            return self.read().join(wanted.toDF(column).distinct(), column, "left_semi")
+            live = self.live_versions()
+            rows = sized(self.read(), self._scan(live).count() if live else 0)
+            return rows.join(wanted.toDF(column).distinct(), column, "left_semi")
         return self.read().where(F.col(column).isin([row[0] for row in values]))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:

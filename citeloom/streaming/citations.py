@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators import motifs
 from citeloom.plans.loaders import job_paths
+from citeloom.session import sized
 from citeloom.sources.scratch import materialize
 from citeloom.streaming.job import StreamJob
 
@@ -51,11 +52,12 @@ def detect_patterns(
     )
 
     def add_edges(new_edges: DataFrame, label: str) -> None:
+        new_edges = sized(new_edges)
         references.append(new_edges, label)
         citers.append(new_edges, label)
         starts = materialize(new_edges.selectExpr("src AS paper_id").distinct())
         near = materialize(references.look_up(starts).select("dst").union(starts).distinct())
-        counted = motifs.patterns(references.look_up(near), starts)
+        counted = motifs.patterns(materialize(references.look_up(near)), starts)
 
         other_citers = citers.look_up(starts).join(starts.toDF("src"), "src", "left_anti").toDF("from_id", "middle")
         reached = materialize(other_citers.join(new_edges.toDF("middle", "to_id"), "middle").drop("middle").distinct())
