stream_pattern_detection: stop shuffling the same rows again

Symptom: stream_pattern_detection shuffled about forty times the size of its input.
Evidence: 13 MB of citations caused 565 MB of shuffle. Every two-step path was shuffled twice (148 and 142 MB), the second time only to probe one reference list, and most of the rest was the batch's edges, shuffled over and over to find them in the store and to choose that list.
Fix: Probe only for hubs and their citers; every other paper walks all its references and counts its paths after one shuffle. Look up stored edges before appending the batch, so that its own edges skip those joins. No broadcast is forced. diamond_recommendations and reversed_pattern_recommendation share the path counting.
Effect: at 1 GB of input CPU 1397 -> 946 s, shuffle 6.15 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.17 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 419 -> 455 MB; at 6 GB of input CPU 5898 -> 4316 s, shuffle 38.64 -> 14.64 GB, spill 0.23 -> 0.21 GB, read 12.25 -> 12.99 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 1849 -> 1584 MB; with hot keys, at 1 GB of input CPU 1107 -> 913 s, shuffle 4.12 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.70 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 370 -> 202 MB.

@@ -14,6 +14,9 @@ from citeloom.session import deal, sized, sized_session
 from citeloom.sources.scratch import materialize, reopen
 from citeloom.sources.tables import spread
 
+# A paper with so many references, each with as many of its own, has no more paths than one task can count.
+MAX_WALKED_LIST = 1_000
+
 
 def _reference_counts(pairs: DataFrame) -> DataFrame:
     return materialize(pairs.groupBy(F.col("src").alias("paper_id")).agg(F.count("*").alias("n_references")))
@@ -46,15 +49,58 @@ def triangles(pairs: DataFrame, starts: DataFrame | None = None) -> DataFrame:
 
 
 def path_counts(pairs: DataFrame, starts: DataFrame | None = None) -> DataFrame:
-    """``(from_id, to_id, m, is_cited)`` for what a start cites, or reaches through any reference but its longest.
+    """``(from_id, to_id, m, is_cited)`` for papers within two steps of a start, including all that form a pattern.
+
+    A hub has more references than an average paper has paths, or than ``MAX_WALKED_LIST``. Probing a
+    list rather than walking it shuffles all other paths of a start once more, which pays only near hubs.
+    """
+    pairs = sized(pairs)
+    first_steps = _leaving(pairs, starts).selectExpr("src AS from_id", "dst AS middle")
+    if starts is not None:
+        first_steps = materialize(first_steps)
+    lengths = _reference_counts(pairs)
+    mean_length, longest = lengths.selectExpr("zeroifnull(avg(n_references))", "zeroifnull(max(n_references))").first()
+    limit = min(int(mean_length**2), MAX_WALKED_LIST)
+    # A task holds what it counts twice, in the partial and in the final aggregate.
+    n_rows = 2 * _count_ways(first_steps, lengths.where(F.col("n_references") <= limit))
+    if longest <= limit:
+        return _walk_all(first_steps, pairs, n_rows)
+
+    hubs = materialize(lengths.where(F.col("n_references") > limit))
+    citers = first_steps.join(graph.at_end(hubs, "middle"), "middle", "left_semi").select("from_id")
+    near_hubs = materialize(citers.union(graph.at_end(hubs, "from_id")).distinct())
+    probed = _probe_longest(materialize(first_steps.join(near_hubs, "from_id", "left_semi")), pairs, lengths)
+    walked = _walk_all(first_steps.join(near_hubs, "from_id", "left_anti"), pairs, n_rows)
+    return sized(probed, n_rows).unionByName(walked)
+
+
+def _count_ways(first_steps: DataFrame, lengths: DataFrame) -> int:
+    """The number of first steps, plus that of the paths that go on from them through a list in ``lengths``."""
+    arrivals = first_steps.groupBy("middle").count()
+    onward = arrivals.join(graph.at_end(lengths, "middle", length="n_references"), "middle", "left")
+    return onward.selectExpr("zeroifnull(sum(count * (1 + zeroifnull(length))))").first()[0]
+
+
+def _walk_all(first_steps: DataFrame, pairs: DataFrame, n_rows: int) -> DataFrame:
+    """``path_counts`` for starts whose paths are few enough to meet in one task, after a single shuffle."""
+    walked = first_steps.join(pairs.selectExpr("src AS middle", "dst AS to_id"), "middle").where("from_id != to_id")
+    cited = first_steps.selectExpr("from_id", "middle AS to_id", "true AS is_cited")
+    reached = walked.selectExpr("from_id", "to_id", "false AS is_cited").union(cited)
+    return (
+        deal(reached, n_rows, "from_id")
+        .groupBy("from_id", "to_id")
+        .agg(F.count_if(~F.col("is_cited")).alias("m"), F.max("is_cited").alias("is_cited"))
+    )
+
+
+def _probe_longest(first_steps: DataFrame, pairs: DataFrame, lengths: DataFrame) -> DataFrame:
+    """``path_counts`` for starts with any number of paths.
 
     The longest list among a paper's references is not walked, only probed for the papers found
     otherwise. This keeps a hub from pairing all its citers with all its references, and loses no
     pattern, since a pattern reaches D from A in at least two ways.
     """
-    pairs = sized(pairs)
-    first_steps = _leaving(pairs, starts).selectExpr("src AS from_id", "dst AS middle")
-    onward = first_steps.join(graph.at_end(_reference_counts(pairs), "middle", length="n_references"), "middle")
+    onward = first_steps.join(graph.at_end(lengths, "middle", length="n_references"), "middle")
     n_walked = (F.sum("length") - F.max("length") + F.count("*")).alias("n_walked")
     longest = materialize(onward.groupBy("from_id").agg(F.max_by("middle", "length").alias("probed"), n_walked))
     session = sized_session(pairs.sparkSession, longest.agg(F.sum("n_walked")).first()[0] or 0)
@@ -68,7 +114,8 @@ def path_counts(pairs: DataFrame, starts: DataFrame | None = None) -> DataFrame:
         .groupBy("from_id", "probed", "to_id")
         .agg(F.sum("n_paths").alias("n_paths"), F.max("is_cited").alias("is_cited"))
     )
-    probes = pairs.selectExpr("src AS probed", "dst AS to_id", "1 AS hit")
+    probed_lists = materialize(longest.selectExpr("probed AS src").distinct())
+    probes = pairs.join(probed_lists, "src", "left_semi").selectExpr("src AS probed", "dst AS to_id", "1 AS hit")
     probed = reached.join(probes, ["probed", "to_id"], "left")
     return probed.selectExpr("from_id", "to_id", "n_paths + coalesce(hit, 0) AS m", "is_cited")
 

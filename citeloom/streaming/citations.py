@@ -9,6 +9,7 @@ from citeloom.operators import motifs
 from citeloom.plans.loaders import job_paths
 from citeloom.session import sized
 from citeloom.sources.scratch import materialize
+from citeloom.sources.stored import StoredTable
 from citeloom.streaming.job import StreamJob
 
 
@@ -52,19 +53,32 @@ def detect_patterns(
     )
 
     def add_edges(new_edges: DataFrame, label: str) -> None:
-        new_edges = sized(new_edges)
+        n_new = new_edges.count()
+        new_edges = sized(new_edges, n_new)
+        starts = materialize(new_edges.selectExpr("src AS paper_id").distinct())
+
+        # Looking up before the batch is appended spares shuffling it just to find it again.
+        def earlier(edges: StoredTable, wanted: DataFrame) -> DataFrame:
+            return sized(edges.look_up(wanted), n_new)
+
+        if references.live_versions():
+            # A batch that is replayed after a stop may be stored already.
+            unstored = new_edges.limit(0) if references.has_label(label) else new_edges
+            near = materialize(earlier(references, starts).union(unstored).select("dst").union(starts).distinct())
+            counted = motifs.patterns(materialize(earlier(references, near)).union(unstored), starts)
+        else:
+            counted = motifs.patterns(new_edges)
+        other_citers = earlier(citers, starts).join(starts.toDF("src"), "src", "left_anti").toDF("from_id", "middle")
         references.append(new_edges, label)
         citers.append(new_edges, label)
-        starts = materialize(new_edges.selectExpr("src AS paper_id").distinct())
-        near = materialize(references.look_up(starts).select("dst").union(starts).distinct())
-        counted = motifs.patterns(materialize(references.look_up(near)), starts)
 
-        other_citers = citers.look_up(starts).join(starts.toDF("src"), "src", "left_anti").toDF("from_id", "middle")
         reached = materialize(other_citers.join(new_edges.toDF("middle", "to_id"), "middle").drop("middle").distinct())
         if not reached.isEmpty():
             leaving, arriving = references.look_up(reached.select("from_id")), citers.look_up(reached.select("to_id"))
             counted = counted.unionByName(motifs.patterns_between(reached, leaving, materialize(arriving)))
-        patterns.upsert(counted.join(patterns.look_up(starts), counted.columns, "left_anti"), label)
+        changed = counted.join(patterns.look_up(starts), counted.columns, "left_anti")
+        # Written out first, so that no task holds both its path counts and the table's sort buffer.
+        patterns.upsert(materialize(changed), label)
 
     job.run(job.read(inbox, "citations").where("src != dst").select("src", "dst").dropDuplicates(), add_edges)
     return patterns.read()

@@ -113,3 +113,11 @@ def popular_hits(known: Iterable[tuple], later: set[tuple], k: int) -> int:
     order = sorted(popularity, key=lambda paper: (-popularity[paper], paper))
     offers = {owner: [paper for paper in order[: k + len(own)] if paper not in own][:k] for owner, own in held.items()}
     return sum((owner, paper) in later for owner, papers in offers.items() for paper in papers)
+
+
+def patterns(citations: Edges) -> list[tuple]:
+    """``(from_id, to_id, n_triangles, n_diamonds)`` of distinct citations, from all paths of two steps."""
+    references = grouped(citations)
+    paths = Counter((src, end) for src, dst in citations for end in references.get(dst, ()) if end != src)
+    rows = [(src, end, m * (end in references[src]), m * (m - 1) // 2) for (src, end), m in paths.items()]
+    return [row for row in rows if any(row[2:])]

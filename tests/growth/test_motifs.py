@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from citeloom.operators import motifs
+from tests import brute_force, samples
 from tests.compare import assert_rows
-from tests.growth.plans import shuffle_tasks
+from tests.growth.plans import shuffle_tasks, shuffles
 
 DIAMONDS = [(top, middle) for top in range(20) for middle in (50, 51, 52)] + [(50, 99), (51, 99), (52, 99)]
 
@@ -22,3 +25,24 @@ def test_readers_add_up_their_diamonds_in_as_many_tasks_as_they_need(table, many
     found = motifs.recommend_diamonds(table("src bigint, dst bigint", DIAMONDS), histories)
     assert_rows(found, [(0, 99, 30)])
     assert found.rdd.getNumPartitions() > usual
+
+
+def test_paths_away_from_hubs_are_shuffled_once(table):
+    ring = [(paper, (paper + step) % 30) for paper in range(30) for step in (1, 2, 3)]
+    found = motifs.patterns(table("src bigint, dst bigint", ring))
+    of_paths = [columns for columns in shuffles(found) if {"from_id", "to_id"} <= columns]
+    assert of_paths == [{"from_id", "to_id", "is_cited"}]
+    assert_rows(found, brute_force.patterns(ring))
+
+
+@pytest.mark.parametrize("walked_list", [0, 5, 1000])
+def test_patterns_are_the_same_whichever_lists_are_probed(table, monkeypatch, walked_list):
+    monkeypatch.setattr(motifs, "MAX_WALKED_LIST", walked_list)
+    hubs = [(hub, paper) for hub in (3, 4) for paper in range(0, 300, hub)]
+    citations = {edge for edge in [*samples.random_graph(2, 80, 400), *hubs] if edge[0] != edge[1]}
+    assert_rows(motifs.patterns(table("src bigint, dst bigint", citations)), brute_force.patterns(citations))
+
+
+def test_the_citers_of_a_hub_do_not_walk_its_references(table):
+    star = [(citer, 0) for citer in range(1, 51)] + [(0, cited) for cited in range(100, 150)]
+    assert motifs.path_counts(table("src bigint, dst bigint", star)).count() <= len(star)

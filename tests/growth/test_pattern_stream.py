@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
+
 from citeloom.operators import motifs
 from citeloom.sources import stored
+from citeloom.streaming import citations
+from tests import brute_force, samples
 from tests.compare import assert_rows
 from tests.growth.plans import shuffle_tasks
 
@@ -26,3 +30,25 @@ def test_reference_lists_are_measured_in_as_many_tasks_as_they_need(table, many_
     usual, tasks = many_tasks(len(DIAMONDS)), written(motifs, shuffle_tasks)
     assert_rows(motifs.patterns(table(PAIRS, DIAMONDS)), [(top, 99, 0, 1) for top in range(10)])
     assert min(tasks) > usual
+
+
+def deliver(spark, folder, name: str, rows: list[tuple]):
+    (folder / "inbox").mkdir(exist_ok=True)
+    pq.write_table(samples.arrow_table(PAIRS, rows), folder / "inbox" / f"{name}.parquet")
+    return citations.detect_patterns(spark, str(folder / "inbox"), str(folder / "store"))
+
+
+def test_a_batch_does_not_look_up_its_own_edges(spark, tmp_path, monkeypatch):
+    look_up, found = stored.StoredTable.look_up, []
+    monkeypatch.setattr(stored.StoredTable, "look_up", lambda *asked: found.append(rows := look_up(*asked)) or rows)
+    for shift in (0, 100):
+        patterns = deliver(spark, tmp_path, str(shift), [(src + shift, dst + shift) for src, dst in DIAMONDS])
+    assert_rows(patterns, [(top + shift, 99 + shift, 0, 1) for shift in (0, 100) for top in range(10)])
+    assert found and all(rows.isEmpty() for rows in found)
+
+
+def test_nulls_repeats_and_batches_without_edges_change_no_pattern(spark, tmp_path):
+    odd, closing = [(0, None), (None, 50), (None, None), (50, 50)], [(0, 99), (99, 0), (50, 51)]
+    assert deliver(spark, tmp_path, "odd", odd).isEmpty()
+    assert_rows(deliver(spark, tmp_path, "twice", 2 * DIAMONDS + odd), brute_force.patterns(DIAMONDS))
+    assert_rows(deliver(spark, tmp_path, "again", DIAMONDS + closing), brute_force.patterns(DIAMONDS + closing))
