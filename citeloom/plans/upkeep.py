@@ -122,9 +122,10 @@ def _count_new_rows(abstracts: DataFrame, counts: StoredTable) -> None:
         .selectExpr("'row' AS kind", "paper_id", "digest", "text", "n_delivered - zeroifnull(n_counted) AS n")
         .where("n > 0")
     )
-    if not new.isEmpty():
-        rows = new.selectExpr("paper_id", "text", "explode(sequence(1, n))")
-        frequencies = tfidf.term_frequencies(rows).selectExpr("'tf' AS kind", "paper_id", "term", "tf AS n")
+    rows = new.selectExpr("paper_id", "text", "explode(sequence(1, n))")
+    size = tfidf.corpus_size(rows)
+    if size.n_rows:
+        frequencies = tfidf.term_frequencies(rows, size=size).selectExpr("'tf' AS kind", "paper_id", "term", "tf AS n")
         of_terms = frequencies.union(tfidf.document_frequencies(rows).selectExpr("'df'", "NULL", "term", "df"))
         counts.append(new.unionByName(of_terms, allowMissingColumns=True))
     release(new)
@@ -142,15 +143,18 @@ def apply_abstracts(abstracts: DataFrame, store: str) -> DataFrame:
     _count_new_rows(abstracts, table)
     counts = table.read()
 
-    def totals(kind: str, *by: str) -> DataFrame:
-        return counts.where(F.col("kind") == kind).groupBy(*by).agg(F.sum("n").alias(kind))
+    def totals(by: str, *kinds: str) -> DataFrame:
+        return counts.where(F.col("kind").isin(*kinds)).groupBy(by).sum("n")
 
-    of_papers = counts.where("kind = 'tf'")
-    vocabulary, n_documents, n_counts = side_by_side(
-        spark, lambda: materialize(totals("df", "term")), lambda: totals("row").first()[0] or 0, of_papers.count
+    vocabulary, sums = side_by_side(
+        spark,
+        lambda: materialize(totals("term", "df").toDF("term", "df")),
+        lambda: dict(totals("kind", "row", "df").collect()),
     )
-    frequencies = deal(of_papers, n_counts, "paper_id").groupBy("paper_id", "term").agg(F.sum("n").alias("tf"))
-    keywords = tfidf.best_terms(tfidf.score_terms(frequencies, vocabulary, n_documents))
+    # Each 'tf' row has added at least 1 to a 'df', so that sum bounds their number without a scan of them.
+    of_papers = deal(counts.where("kind = 'tf'"), sums.get("df", 0), "paper_id")
+    frequencies = of_papers.groupBy("paper_id", "term").agg(F.sum("n").alias("tf"))
+    keywords = tfidf.best_terms(tfidf.score_terms(frequencies, vocabulary, sums.get("row", 0)))
 
     index = stored_table(spark, store, "postings")
     postings = keyword_index.shared_terms_only(keywords.select("term", "paper_id"))

@@ -1,4 +1,4 @@
-"""Stored term counts are scored again in tasks of a bounded size."""
+"""Stored term counts are read once and scored again in tasks of a bounded size."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators import tfidf
 from citeloom.plans import upkeep
+from citeloom.sources.stored import StoredTable
 from tests.compare import assert_rows
 
 
@@ -16,3 +17,37 @@ def test_stored_counts_are_scored_in_as_many_tasks_as_they_need(table, monkeypat
     changes = upkeep.apply_abstracts(abstracts.withColumn("added_at", F.timestamp_seconds(F.lit(0))), str(tmp_path))
     assert_rows(changes, [(term, n, "added") for term in ("deep", "graphs") for n in range(20)])
     assert scored[0].rdd.getNumPartitions() > usual
+
+
+def deliver(table, rows: list[tuple], store):
+    abstracts = table("paper_id bigint, text string", rows).withColumn("added_at", F.timestamp_seconds(F.lit(0)))
+    return upkeep.apply_abstracts(abstracts, str(store))
+
+
+def test_a_delivery_reads_the_stored_term_counts_once(spark, table, tmp_path, monkeypatch):
+    n_read, read = spark.sparkContext.accumulator(0), StoredTable.read
+
+    @F.udf("boolean")
+    def tally(kind):
+        n_read.add(int(kind == "tf"))
+        return True
+
+    def read_and_tally(stored: StoredTable):
+        rows = read(stored)
+        return rows.where(tally("kind")) if "kind" in rows.columns else rows
+
+    monkeypatch.setattr(StoredTable, "read", read_and_tally)
+    deliver(table, [(paper, "deep graphs") for paper in range(20)], tmp_path)
+    assert n_read.value == 40
+
+
+def test_null_texts_and_repeated_rows_count_towards_the_corpus_size(table, tmp_path):
+    assert deliver(table, [], tmp_path).isEmpty()
+    rare = "abcdefghij"
+    texts = [(paper, f"{' '.join(rare)} often often") for paper in (1, 2)] + 2 * [(3, "often")]
+    assert_rows(deliver(table, texts, tmp_path), [(term, paper, "added") for term in rare for paper in (1, 2)])
+    # At 8 rows, 2 * log(N / 4) ties with log(N / 2); the ninth makes "often" the better keyword.
+    assert deliver(table, [(4, None), (4, None), (5, ""), (6, "123")], tmp_path).isEmpty()
+    changes = [("often", paper, "added") for paper in (1, 2, 3)] + [("j", paper, "removed") for paper in (1, 2)]
+    assert_rows(deliver(table, [(7, None)], tmp_path), changes)
+    assert deliver(table, texts, tmp_path).isEmpty()
